@@ -17,7 +17,7 @@ from touchline.operators.reporting import (
     session_results,
 )
 from touchline.operators.scoring import score_journeys
-from touchline.operators.skew import salted_join
+from touchline.operators.skew import join_orders, salted_join
 from touchline.operators.timeline import (
     busy_users,
     buyer_timeline,
@@ -237,5 +237,5 @@ def _with_link_fault(credits: DataFrame, sessions: DataFrame, conversions: DataF
         .when(F.col("ts").isNull() | F.col("conv_ts").isNull(), "invalid_time")
         .when(F.col("ts") >= F.col("conv_ts"), "not_before")
     )
-    linked = credits.join(orders, "conv_id", "left").join(visits, "session_id", "left")
+    linked = join_orders(credits, orders, "left").join(visits, "session_id", "left")
     return linked.select(*STORED_CREDITS.columns, fault.alias("fault"))

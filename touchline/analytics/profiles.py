@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import WEEK_SECONDS, utc_date, week_start
-from touchline.functions.kpis import quotient
+from touchline.functions.expressions import quotient
 from touchline.operators.ordered import OrderedGroups, count, minimum
 from touchline.operators.skew import find_hot_keys, salted_join
 from touchline.operators.timeline import (
@@ -71,8 +71,9 @@ def acquisition_cohorts(sessions: DataFrame, conversions: DataFrame) -> DataFram
     sizes = users.groupBy(*cohort).agg(F.count("*").alias("cohort_users"))
     age = F.col("ts") - F.col("first_ts")
     revenue_so_far = F.sum("revenue").over(Window.partitionBy(*cohort).orderBy("age_weeks"))
+    orders = timed_conversions(conversions)
     return (
-        salted_join(timed_conversions(conversions), users, busy_users(conversions), salt_by="conv_id")
+        salted_join(orders, users, busy_users(conversions), salt_by="conv_id")
         .where(age > 0)
         .groupBy(*cohort, quotient(age, WEEK_SECONDS).cast("int").alias("age_weeks"))
         .agg(F.count_distinct("user_id").alias("buyers"), F.sum("revenue").alias("revenue"))

@@ -30,8 +30,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 def calendar_date(date_column: str) -> Column:
     """The date in a ``yyyy-MM-dd`` text column; null for any other text."""
-    text = F.col(date_column)
-    return F.when(text.rlike(_DATE_PATTERN), text.try_cast("date"))
+    return F.expr(_date_sql(date_column))
 
 
 def epoch_seconds(date_column: str, time_column: str) -> Column:
@@ -40,11 +39,14 @@ def epoch_seconds(date_column: str, time_column: str) -> Column:
     A fraction of a second is dropped. Spark's own cast is too lenient here: it reads an empty
     time as midnight and applies the session's time zone.
     """
-    time = F.col(time_column)
-    hours, minutes, seconds = (time.substr(start, 2).try_cast("int") for start in (1, 4, 7))
-    midnight = F.unix_date(calendar_date(date_column)).cast("bigint") * DAY_SECONDS
-    instant = midnight + hours * HOUR_SECONDS + minutes * 60 + seconds
-    return F.when(time.rlike(_TIME_PATTERN), instant)
+    return F.expr(f"""
+        CASE WHEN `{time_column}` RLIKE r'{_TIME_PATTERN}' THEN
+            unix_date({_date_sql(date_column)}) * {DAY_SECONDS}L
+            + try_cast(substr(`{time_column}`, 1, 2) AS INT) * {HOUR_SECONDS}
+            + try_cast(substr(`{time_column}`, 4, 2) AS INT) * 60
+            + try_cast(substr(`{time_column}`, 7, 2) AS INT)
+        END
+    """)
 
 
 def session_seconds() -> Column:
@@ -143,3 +145,7 @@ class Period:
     def holds(self, seconds: Column) -> Column:
         """Whether a time lies in the period."""
         return (seconds >= self.start) & (seconds < self.end)
+
+
+def _date_sql(column: str) -> str:
+    return f"CASE WHEN `{column}` RLIKE r'{_DATE_PATTERN}' THEN try_cast(`{column}` AS DATE) END"

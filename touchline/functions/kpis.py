@@ -21,11 +21,6 @@ def amounts(*names: str) -> list[Column]:
     return [amount(name).alias(name) for name in names]
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Exact integer division, which a detour through doubles would not be."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def cost_per_order() -> Column:
     """Cost per attributed order; null without credit. A missing credit counts as 1."""
     return F.try_divide("cost", F.coalesce("credit", F.lit(1.0)))

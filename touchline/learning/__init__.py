@@ -1,4 +1,6 @@
 """Models that are fitted to the data. Spark reduces the rows; only parameters are collected."""
 
-# The models keep a few numbers per channel label, or per pair of labels, in one process.
-MAX_CHANNELS = 2_000
+# How many channel labels fit a model that keeps a few numbers per label,
+# and one that keeps a dense vector or matrix over them.
+MAX_CHANNELS = 100_000
+MAX_DENSE_CHANNELS = 5_000

@@ -55,11 +55,12 @@ def reallocate_budget(daily: DataFrame, max_shift: float = 0.5) -> DataFrame:
     """
     if not 0 <= max_shift < 1:
         raise ValueError(f"max_shift must lie in [0, 1), not {max_shift}")
+    curves = spend_response_curves(daily).select("channel_name", "elasticity")
     paid = (
         daily.groupBy("channel_name")
         .agg(F.sum("cost").alias("cost"), F.sum("credit_revenue").alias("revenue"))
         .where(F.col("cost") > 0)
-        .join(spend_response_curves(daily).select("channel_name", "elasticity"), "channel_name", "left")
+        .join(curves, "channel_name", "left")
     )
     channels = sorted(collect_at_most(paid, MAX_CHANNELS, "channels"))
     movable = [row for row in channels if row.elasticity is not None and row.revenue > 0]

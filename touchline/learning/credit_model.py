@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import HOUR_SECONDS
 from touchline.operators.journeys import Journeys
-from touchline.operators.scoring import phase_shares
-from touchline.operators.skew import find_hot_keys, salted_join
+from touchline.operators.scoring import SCORED_COLUMNS, phase_shares, project_attribution
+from touchline.operators.skew import join_orders
 from touchline.operators.timeline import is_closer, is_holder
 from touchline.scratch import materialize
 
@@ -40,10 +40,9 @@ class CreditModel:
     @classmethod
     def train(cls, journeys: Journeys, credits: DataFrame, path: str) -> CreditModel:
         """Learn from the ``credits`` in [0, 1] that lie in ``journeys``, and store the model."""
-        labels = credits.where(F.col("credit").between(0, 1))
-        examples = materialize(
-            _featured(journeys).join(labels, ["conv_id", "session_id"]).drop("conv_id", "session_id")
-        )
+        labels = project_attribution(credits).where(F.col("credit").between(0, 1))
+        labelled = _featured(journeys).join(labels, ["conv_id", "session_id"])
+        examples = materialize(labelled.drop(*SCORED_COLUMNS))
         if examples.where(F.col("credit") > 0).count() < _MIN_EXAMPLES:
             stages = [SQLTransformer(statement="SELECT *, 1D AS weight FROM __THIS__")]
         else:
@@ -55,12 +54,10 @@ class CreditModel:
         """Predict every journey session's ``credit``."""
         weight = F.greatest("weight", F.lit(_SMALLEST_WEIGHT)).alias("weight")
         predicted = PipelineModel.load(self.path).transform(_featured(journeys))
-        rows = materialize(predicted.select("conv_id", "conv_ts", "session_id", weight))
+        rows = materialize(predicted.select(*SCORED_COLUMNS, weight))
         totals = rows.groupBy("conv_id").agg(F.sum("weight").alias("total"))
-        long_journeys = find_hot_keys(rows, ["conv_id"])
-        return salted_join(rows, totals, long_journeys, salt_by="session_id").select(
-            "conv_id", "conv_ts", "session_id", (F.col("weight") / F.col("total")).alias("credit")
-        )
+        credit = (F.col("weight") / F.col("total")).alias("credit")
+        return join_orders(rows, totals).select(*SCORED_COLUMNS, credit)
 
 
 def _numeric_features() -> dict[str, Column]:
@@ -86,7 +83,7 @@ def _numeric_features() -> dict[str, Column]:
 def _featured(journeys: Journeys) -> DataFrame:
     numeric = [value.cast("double").alias(name) for name, value in _numeric_features().items()]
     terms = F.array(F.lit("any"), F.concat(F.lit("channel "), "channel_name"))
-    return journeys.rows().select("conv_id", "conv_ts", "session_id", terms.alias("terms"), *numeric)
+    return journeys.rows().select(*SCORED_COLUMNS, terms.alias("terms"), *numeric)
 
 
 def _regression_stages() -> list:

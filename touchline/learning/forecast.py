@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import utc_date
-from touchline.functions.kpis import amounts, quotient
+from touchline.functions.expressions import quotient
+from touchline.functions.kpis import amounts
 from touchline.operators.reporting import join_session_costs
 from touchline.operators.timeline import timed_sessions
 from touchline.scratch import materialize

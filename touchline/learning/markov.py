@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.learning import MAX_CHANNELS
+from touchline.learning import MAX_DENSE_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
 from touchline.operators.ordered import nearest
 from touchline.operators.timeline import (
@@ -42,7 +42,7 @@ def markov_removal_effects(sessions: DataFrame, conversions: DataFrame) -> DataF
     """Per channel, the share of the chance to convert that is lost without it, and its credit."""
     transitions = materialize(path_transitions(sessions, conversions))
     entered = transitions.select("target").dropna().distinct()
-    channels = sorted(row.target for row in collect_at_most(entered, MAX_CHANNELS, "channels"))
+    channels = sorted(name for (name,) in collect_at_most(entered, MAX_DENSE_CHANNELS, "channels"))
     rows = _solve(channels, transitions.collect())
     ddl = "channel_name string, removal_effect double, credit double"
     return small_frame(sessions.sparkSession, rows, ddl)

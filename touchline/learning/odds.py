@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.learning import MAX_CHANNELS
+from touchline.functions.expressions import constant
+from touchline.learning import MAX_DENSE_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
 from touchline.operators.journeys import channels_before, first_contacts
 from touchline.operators.timeline import timed_conversions
@@ -17,6 +15,10 @@ from touchline.scratch import materialize
 
 _RESULT_DDL = "channel_name string, users bigint, buyers bigint, odds_ratio double"
 
+_MAX_STEPS = 100
+_LONGEST_STEP = 3.0
+_TOLERANCE = 1e-6
+
 
 def exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """The number of ``users`` per set of ``channels`` met before any order, and per ``bought``."""
@@ -44,25 +46,52 @@ def channel_conversion_odds(
     """
     spark = sessions.sparkSession
     patterns = materialize(exposure_patterns(sessions, conversions))
-    users, outcomes = patterns.agg(F.sum("users"), F.count_distinct("bought")).first()
-    if outcomes < 2:
-        return small_frame(spark, [], _RESULT_DDL)
     per_channel = (
         patterns.withColumn("channel", F.explode("channels"))
         .groupBy("channel")
-        .agg(F.sum("users"), F.sum(F.col("users") * F.col("bought")))
-    )
-    exposed = sorted(collect_at_most(per_channel, MAX_CHANNELS, "channels"))
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.channel for row in exposed], inputCol="channels", outputCol="features"
+        .agg(F.sum("users").alias("users"), F.sum(F.col("users") * F.col("bought")).alias("buyers"))
     )
-    model = LogisticRegression(
-        labelCol="bought",
-        weightCol="users",
-        regParam=penalty / users,
-        standardization=False,
-        tol=1e-15,
-        maxIter=500,
-    ).fit(encoder.transform(patterns))
-    rows = [(*row, math.exp(b)) for row, b in zip(exposed, model.coefficients.toArray(), strict=True)]
+    exposed = sorted(collect_at_most(per_channel, MAX_DENSE_CHANNELS, "channels"))
+    if all(row.buyers == 0 for row in exposed) or all(row.buyers == row.users for row in exposed):
+        return small_frame(spark, [], _RESULT_DDL)
+    odds = np.exp(_fit(patterns, [row.channel for row in exposed], penalty)[1:]).tolist()
+    rows = [(*row, ratio) for row, ratio in zip(exposed, odds, strict=True)]
     return small_frame(spark, rows, _RESULT_DDL)
+
+
+def _fit(patterns: DataFrame, channels: list[str], penalty: float) -> np.ndarray:
+    """The intercept and one coefficient per channel, by Newton's method.
+
+    Each step is one aggregation of the gradient and the curvature. It takes a handful of steps to
+    full precision, where MLlib's L-BFGS takes dozens and stalls on the rare channels.
+    """
+    known = constant(channels, "array<string>")
+    numbers = F.transform("channels", lambda name: F.array_position(known, name))
+    numbered = patterns.withColumn("inputs", F.array_prepend(numbers.cast("array<int>"), 0))
+    ridge = np.diag([0.0] + [penalty] * len(channels))
+    fit = np.zeros(len(ridge))
+    for _ in range(_MAX_STEPS):
+        gradient, curvature = ridge @ fit, ridge.copy()
+        for row, column, residual, variance in _loss_derivatives(numbered, fit).collect():
+            curvature[row, column] += variance
+            gradient[row] += residual if column == 0 else 0.0
+        step = np.linalg.solve(curvature, gradient)
+        length = np.abs(step).max()
+        fit -= step / max(1.0, length / _LONGEST_STEP)
+        if length < _TOLERANCE:
+            return fit
+    raise ArithmeticError(f"the regression did not converge in {_MAX_STEPS} steps")
+
+
+def _loss_derivatives(patterns: DataFrame, fit: np.ndarray) -> DataFrame:
+    """Summed residuals and variances for each two inputs that occur together."""
+    coefficients = constant(fit.tolist(), "array<double>")
+    margin = F.aggregate("inputs", F.lit(0.0), lambda so_far, index: so_far + coefficients[index])
+    chance, users = F.col("chance"), F.col("users")
+    return (
+        patterns.withColumn("chance", 1 / (1 + F.exp(-margin)))
+        .withColumn("row", F.explode("inputs"))
+        .withColumn("column", F.explode("inputs"))
+        .groupBy("row", "column")
+        .agg(F.sum(users * (chance - F.col("bought"))), F.sum(users * chance * (1 - chance)))
+    )

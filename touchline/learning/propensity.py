@@ -36,7 +36,7 @@ _LONG_AGO = -(2**40)
 def session_examples(
     sessions: DataFrame, conversions: DataFrame, horizon_seconds: int = DAY_SECONDS
 ) -> DataFrame:
-    """Per timed session: ``ts``, features of its user's strictly earlier past, and ``converted``."""
+    """Per timed session: ``ts``, features of the strictly earlier past, and ``converted``."""
     ts = F.col("ts")
     order_time = F.when(is_order(), ts)
     past = {

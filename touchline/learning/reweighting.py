@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import constant
 from touchline.learning import MAX_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
 from touchline.operators.journeys import channel_timeline, journey_channels
@@ -54,9 +53,11 @@ def _journey_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def _share_orders(mixes: DataFrame, weights: dict[str, float]) -> dict[str, tuple[float, float]]:
     """Each channel's credit and revenue when sessions earn in proportion to ``weights``."""
-    weight_of = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+    weight_of = constant(weights, "map<string, double>")
     journey_weight = F.aggregate(
-        "mix", F.lit(0.0), lambda so_far, part: so_far + part.sessions * weight_of[part.channel_name]
+        "mix",
+        F.lit(0.0),
+        lambda so_far, part: so_far + part["sessions"] * weight_of[part["channel_name"]],
     )
     share = F.col("sessions") * weight_of[F.col("channel_name")] / F.col("journey_weight")
     totals = (

@@ -10,8 +10,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.learning import MAX_CHANNELS
+from touchline.learning import MAX_DENSE_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
+from touchline.operators.skew import find_hot_keys, salted_join
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
 from touchline.session import shuffle_partitions
@@ -22,6 +23,7 @@ SEGMENT_PROFILES = TableSpec(
     key=("segment", "channel_name"),
 )
 
+_CENTRES_DDL = "segment int, size bigint, mean array<double>"
 _MEMBERS_DDL = "user_id string, sessions bigint, segment int, distance double"
 
 
@@ -40,7 +42,7 @@ def segment_buyers(
     spark = sessions.sparkSession
     buyers = materialize(_buyer_mixes(sessions, conversions))
     used = buyers.select(F.explode("mix.channel_name").alias("name")).distinct()
-    channels = sorted(row.name for row in collect_at_most(used, MAX_CHANNELS, "channels"))
+    channels = sorted(row.name for row in collect_at_most(used, MAX_DENSE_CHANNELS, "channels"))
     if not channels:
         return Segmentation(
             small_frame(spark, [], _MEMBERS_DDL), small_frame(spark, [], SEGMENT_PROFILES.ddl)
@@ -50,16 +52,18 @@ def segment_buyers(
     shares = F.transform(F.lit(channels), lambda name: F.coalesce(share_of[name], F.lit(0.0)))
     # A fixed placement and order of the rows makes the seeded start repeatable.
     mixes = materialize(
-        buyers.groupBy("mix")
+        buyers.groupBy("mix_id", "mix")
         .agg(F.count("*").alias("users"))
-        .repartition(shuffle_partitions(spark), "mix")
-        .sortWithinPartitions("mix")
+        .repartition(shuffle_partitions(spark), "mix_id")
+        .sortWithinPartitions("mix_id")
         .withColumn("shares", shares)
         .withColumn("features", array_to_vector(F.col("shares")))
     )
     kmeans = KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", tol=1e-2)
-    assigned, centres = _fill_segments(kmeans.fit(mixes).transform(mixes), min(segments, mixes.count()))
-    members = buyers.join(materialize(assigned.select("mix", "segment", "distance")), "mix")
+    clustered = kmeans.fit(mixes).transform(mixes)
+    assigned, centres = _fill_segments(clustered, min(segments, mixes.count()))
+    placed = assigned.select("mix_id", "segment", "distance")
+    members = salted_join(buyers, placed, find_hot_keys(buyers, ["mix_id"]), salt_by="user_id")
     profiles = [
         (segment, users, channel, share)
         for segment, users, centre in centres
@@ -90,6 +94,7 @@ def _buyer_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("channel_name", "count"))).alias("counts"),
         )
         .select("user_id", "sessions", mix.alias("mix"))
+        .withColumn("mix_id", F.md5(F.to_json("mix")))
     )
 
 
@@ -102,13 +107,12 @@ def _fill_segments(mixes: DataFrame, wanted: int) -> tuple[DataFrame, list[tuple
         mean = Summarizer.mean(F.col("features"), F.col("users").cast("double"))
         totals = mixes.groupBy("segment").agg(F.sum("users"), mean).collect()
         centres = [(segment, users, centre.toArray().tolist()) for segment, users, centre in totals]
-        table = small_frame(mixes.sparkSession, centres, "segment int, size bigint, mean array<double>")
+        table = small_frame(mixes.sparkSession, centres, _CENTRES_DDL)
         squares = F.zip_with("shares", "mean", lambda own, mean: (own - mean) * (own - mean))
         distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
         measured = mixes.join(F.broadcast(table), "segment").withColumn("distance", distance)
         empty = set(range(wanted)) - {segment for segment, _, _ in centres}
         if not empty:
             return measured, centres
-        farthest = measured.orderBy(F.desc("distance"), "mix").first().shares
-        founds = F.col("shares") == F.lit(farthest)
+        founds = F.col("mix_id") == measured.orderBy(F.desc("distance"), "mix_id").first().mix_id
         mixes = mixes.withColumn("segment", F.when(founds, min(empty)).otherwise(F.col("segment")))

@@ -17,7 +17,7 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows of ``keys``, ready for semi and anti joins against a large table.
+    """The distinct rows of ``keys``, ready to be joined to a large table.
 
     A set that is measured to be small is broadcast, which spares the large table a shuffle. A
     larger one is joined by shuffle, in a plain shape whose hot keys adaptive execution can split.

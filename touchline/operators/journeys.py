@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import Period, format_seconds
-from touchline.functions.kpis import quotient
+from touchline.functions.expressions import quotient
 from touchline.operators.ordered import OrderedGroups, count, minimum, nearest
-from touchline.operators.skew import max_group_rows, salted_join
+from touchline.operators.skew import salted_join, small_group_rows
 from touchline.operators.timeline import (
     busy_users,
     buyer_timeline,
@@ -56,7 +56,7 @@ class Journeys:
         on the tile. Nearly all users fit in one tile; a busy user's tiles go to different tasks.
         """
         spark = self.visits.sparkSession
-        width = max(1, max_group_rows(spark) // 8)
+        width = max(1, small_group_rows(spark) // 4)
         height = min(width, _MAX_ORDERS_PER_TILE)
         tile = ["user_id", "_visit_tile", "_order_tile"]
         visits = self.visits.select(
@@ -222,7 +222,9 @@ def journey_channels(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def channel_timeline(sessions: DataFrame, conversions: DataFrame, orders: DataFrame) -> OrderedGroups:
+def channel_timeline(
+    sessions: DataFrame, conversions: DataFrame, orders: DataFrame
+) -> OrderedGroups:
     """One timeline per user and channel, with each of ``orders`` in those of its ``channels``."""
     markers = orders.withColumn("channel_name", F.explode("channels")).drop("channels")
     busy = busy_users(sessions, conversions)

@@ -156,8 +156,8 @@ class OrderedGroups:
         totals = self.blocked.groupBy(*block).agg(
             *(block_total(fold).alias(name) for name, fold in folds.items())
         )
-        carried = [f.reduce(F.col(name)).over(other_blocks).alias(name) for name, f in folds.items()]
-        carry = totals.select(*block, *carried).select(*block, F.struct(*folds).alias("_carry"))
+        carried = {name: f.reduce(F.col(name)).over(other_blocks) for name, f in folds.items()}
+        carry = totals.withColumns(carried).select(*block, F.struct(*folds).alias("_carry"))
         merged = {name: f.merge(F.col(name), F.col("_carry")[name]) for name, f in folds.items()}
         return partial.join(carry, block).withColumns(merged).drop("_carry")
 

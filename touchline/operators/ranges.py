@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import HOUR_SECONDS, Period
-from touchline.functions.kpis import quotient
+from touchline.functions.expressions import quotient
 from touchline.operators.journeys import journey_summaries
 from touchline.operators.timeline import (
     filter_time_range,

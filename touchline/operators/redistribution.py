@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.kpis import amount
-from touchline.operators.skew import find_hot_keys, salted_join
+from touchline.operators.bounded import key_set
+from touchline.operators.journeys import Journeys
+from touchline.operators.scoring import SCORED_COLUMNS, Scorer
+from touchline.operators.skew import join_orders
 from touchline.scratch import materialize
 
 
@@ -28,10 +31,9 @@ def redistribute_credit(scores: DataFrame, rules: DataFrame) -> DataFrame:
     """
     before, fraction = F.col("credit_before"), F.col("fraction")
     receives = fraction.isNull()
+    fractions = key_set(usable_rules(rules))
     rows = materialize(
-        scores.select("conv_id", "session_id", "channel_name", "credit")
-        .withColumnRenamed("credit", "credit_before")
-        .join(usable_rules(rules), "channel_name", "left")
+        scores.withColumnRenamed("credit", "credit_before").join(fractions, "channel_name", "left")
     )
     pools = (
         rows.groupBy("conv_id")
@@ -48,7 +50,14 @@ def redistribute_credit(scores: DataFrame, rules: DataFrame) -> DataFrame:
         .when(receives, before + F.col("pool") * share)
         .otherwise(before * (1 - fraction))
     )
-    long_journeys = find_hot_keys(rows, ["conv_id"])
-    return salted_join(rows, pools, long_journeys, salt_by="session_id", how="left").select(
-        "conv_id", "session_id", "channel_name", before, credit.alias("credit")
-    )
+    others = scores.drop("credit").columns
+    return join_orders(rows, pools, "left").select(*others, before, credit.alias("credit"))
+
+
+def redistributing(scorer: Scorer, rules: DataFrame) -> Scorer:
+    """A scorer that applies the redistribution ``rules`` to what ``scorer`` gives."""
+
+    def score(journeys: Journeys) -> DataFrame:
+        return redistribute_credit(scorer(journeys).select(*SCORED_COLUMNS, "credit"), rules)
+
+    return score

@@ -1,8 +1,4 @@
-"""Rolling credit, revenue and spend up by channel and day.
-
-Credits meet conversions in a plain join of two scans, so adaptive execution splits the very long
-journey of a shared device. Everything after that is keyed by session or is pre-aggregated.
-"""
+"""Rolling credit, revenue and spend up by channel and day."""
 
 from __future__ import annotations
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import conversion_seconds
 from touchline.functions.kpis import amounts, default_cost
+from touchline.operators.skew import join_orders
 from touchline.operators.timeline import with_session_time
 from touchline.schemas import COSTS, REPORT, SESSIONS, STORED_CREDITS
 from touchline.semantics import Semantics
@@ -30,11 +27,9 @@ def channel_day() -> list[Column]:
 def join_credit_conversions(credits: DataFrame, conversions: DataFrame) -> DataFrame:
     """Attach the order's user, time, revenue and ``credit_revenue``; unknown orders drop out."""
     conv_ts = conversion_seconds().alias("conv_ts")
-    return (
-        credits.select(*STORED_CREDITS.columns)
-        .join(conversions.select("conv_id", "user_id", conv_ts, "revenue"), "conv_id")
-        .withColumn("credit_revenue", F.col("credit") * F.col("revenue"))
-    )
+    orders = conversions.select("conv_id", "user_id", conv_ts, "revenue")
+    joined = join_orders(credits.select(*STORED_CREDITS.columns), orders)
+    return joined.withColumn("credit_revenue", F.col("credit") * F.col("revenue"))
 
 
 def join_credit_sessions(credits: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from touchline.schemas import STORED_CREDITS
 
 PHASES = ("initializer", "holder", "closer")
 
-# A scorer returns at least conv_id, conv_ts, session_id and credit for the journeys it is given.
+# A scorer gives journey rows a ``credit``, and keeps at least these columns of theirs.
+SCORED_COLUMNS = ("conv_id", "conv_ts", "revenue", "session_id", "channel_name", "event_date")
 Scorer = Callable[[Journeys], DataFrame]
 
 

@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 
 from touchline.session import shuffle_partitions
 
-MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
-# A key that is not among this many largest holds less than 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+SMALL_GROUP_SETTING = "spark.touchline.smallGroupRows"
+DEFAULT_SMALL_GROUP_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_GROUP = 64
-_PIECES_PER_PARTITION = 4
+_TYPICAL_ROW_BYTES = 128
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task may take. It never affects a result."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+def small_group_rows(spark: SparkSession) -> int:
+    """The number of rows that is never worth splitting over tasks. It affects no result."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -50,26 +47,33 @@ class HotKeys:
 
 
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate from a sample of the key columns which keys exceed :func:`max_group_rows`.
+    """Estimate from a sample which keys would fill more than half of a shuffle partition.
 
-    The estimate only chooses how rows are spread over tasks. Every row is processed either way.
+    There are at most two such keys per partition, which bounds what is collected. The estimate
+    only chooses how rows are spread over tasks: every row is processed either way.
     """
     spark = frame.sparkSession
-    limit = max_group_rows(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
-    largest = (
+    small, most = small_group_rows(spark), 2 * shuffle_partitions(spark)
+    if _input_bytes(frame) <= small * _TYPICAL_ROW_BYTES:
+        return HotKeys(tuple(columns), {})
+    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / small)
+    sizes = dict(
         frame.select(*columns)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*columns).alias("key"))
-        .agg((F.count("*") / (limit * fraction)).alias("loads"))
-        .where(F.col("loads") > 1)
-        .orderBy(F.desc("loads"))
-        .limit(MAX_HOT_KEYS)
+        .select(F.xxhash64(*columns).alias("key"))
+        .rollup("key")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .orderBy(F.desc("rows"))
+        .limit(most + 1)
         .collect()
     )
+    load = max(small, sizes.pop(None, 0) / most)
     # Powers of two keep the number of distinct counts, and so the generated code, small.
-    most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-    pieces = {row.key: min(2 ** math.ceil(math.log2(2 * row.loads)), most) for row in largest}
+    pieces = {
+        key: 2 ** math.ceil(math.log2(2 * rows / load))
+        for key, rows in sizes.items()
+        if rows > load
+    }
     return HotKeys(tuple(columns), pieces)
 
 
@@ -88,3 +92,15 @@ def salted_join(
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), pieces).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_orders(credits: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows per order and session to one row per order, splitting very long journeys."""
+    long_journeys = find_hot_keys(credits, ["conv_id"])
+    return salted_join(credits, orders, long_journeys, salt_by="session_id", how=how)
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of everything that ``frame`` reads, as Spark knows it without running a job."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import DAY, Period, conversion_seconds, session_seconds
+from touchline.functions.expressions import evaluated_once
 from touchline.operators.ordered import Fold, OrderedGroups, count
 from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.schemas import CONVERSIONS, SESSIONS
@@ -72,12 +73,14 @@ def with_conversion_time(conversions: DataFrame) -> DataFrame:
 
 def timed_sessions(sessions: DataFrame) -> DataFrame:
     """The sessions that have a readable time, with it as ``ts``."""
-    return with_session_time(sessions).where(F.col("ts").isNotNull())
+    ts = evaluated_once(session_seconds()).alias("ts")
+    return sessions.select(*SESSIONS.columns, ts).where(F.col("ts").isNotNull())
 
 
 def timed_conversions(conversions: DataFrame) -> DataFrame:
     """The conversions that have a readable time, with it as ``ts``."""
-    return with_conversion_time(conversions).where(F.col("ts").isNotNull())
+    ts = evaluated_once(conversion_seconds()).alias("ts")
+    return conversions.select(*CONVERSIONS.columns, ts).where(F.col("ts").isNotNull())
 
 
 def busy_users(first: DataFrame, *others: DataFrame) -> HotKeys:

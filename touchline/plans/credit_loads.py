@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import together
 from touchline.functions.clock import timestamp_day
 from touchline.operators.bounded import key_set
 from touchline.schemas import RESPONSES, TableSpec
 from touchline.scratch import materialize
 from touchline.service.batches import admit_batches
 from touchline.service.responses import (
+    LOADED_CREDIT,
     latest_credits,
     load_fault,
     parse_responses,
@@ -61,7 +63,7 @@ def upsert_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """
     offered = usable_credits(_screen(warehouse, responses, load_fault()))
     orders = key_set(offered.select("conv_id"))
-    stored = warehouse.credits.read().join(orders, "conv_id", "left_semi")
+    stored = warehouse.credits.read().join(orders, "conv_id", "left_semi").select(*LOADED_CREDIT)
     warehouse.credits.upsert(latest_credits(offered.unionByName(stored)).distinct(), ["conv_id"])
 
 
@@ -88,7 +90,11 @@ def _screen(warehouse: Warehouse, responses: DataFrame, reason: Column) -> DataF
         .withColumn("body", F.when(rejected, F.col("body")))
     )
     quarantine = warehouse.quarantine(RESPONSES, timestamp_day("received_at"))
-    if held := quarantine.upsert(parsed.where(rejected), ["response_id"], same_day=True):
+    held, _ = together(
+        warehouse.spark,
+        lambda: quarantine.upsert(parsed.where(rejected), ["response_id"], same_day=True),
+        lambda: log_partial_errors(warehouse, parsed, PARTIAL_ERRORS),
+    )
+    if held:
         log.warning("quarantined %d response(s) in %s", held, quarantine.path)
-    log_partial_errors(warehouse, parsed, PARTIAL_ERRORS)
     return parsed

@@ -17,8 +17,8 @@ from touchline.functions.clock import Period, report_day
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS, range_seconds
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.operators.timeline import conversions_in, timed_conversions
-from touchline.plans.attribution import rescore
-from touchline.plans.reports import report_days, store_report
+from touchline.plans.attribution import history_of, rescore
+from touchline.plans.reports import refresh_report_days, report_days
 from touchline.sources.cursor import Progress
 from touchline.sources.dataset import Inputs
 from touchline.sources.warehouse import Warehouse
@@ -101,11 +101,12 @@ def store_work(
     warehouse: Warehouse, inputs: Inputs, work: PendingWork, scorer: Scorer = score_journeys
 ) -> None:
     """Store the pending orders' credits and rewrite the report days that the work touches."""
-    days = set(work.session_days)
+    credit_days = set()
     if work.period is not None:
         orders = conversions_in(inputs.conversions, work.period)
-        days |= report_days(rescore(warehouse, inputs.sessions, orders, scorer).visits)
-    store_report(warehouse, inputs, days)
+        history = history_of(inputs.sessions, orders)
+        credit_days = report_days(rescore(warehouse, history, orders, scorer, same_day=True).visits)
+    refresh_report_days(warehouse, inputs, credit_days, work.session_days)
 
 
 def sessions_per_day(sessions: DataFrame) -> dict[str, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import timestamp_day
 from touchline.operators.journeys import Journeys
+from touchline.operators.scoring import SCORED_COLUMNS
 from touchline.plans.credit_loads import log_partial_errors
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
@@ -73,14 +74,15 @@ class RemoteScorer:
 
     def __call__(self, journeys: Journeys) -> DataFrame:
         """Score all journeys that fit a request; fail if any answer is not accepted."""
-        requests = self._encode(set_aside_oversize(self.warehouse, journeys, self.service.limits))
+        sendable = set_aside_oversize(self.warehouse, journeys, self.service.limits)
+        requests = self._encode(sendable)
         self._send_unanswered(requests)
         answers = self.answers.read().join(requests, "request_key", "left_semi")
         parsed = materialize(parse_bodies(answers, self.service.credit_field).drop("body"))
         log_partial_errors(self.warehouse, parsed, SERVICE_ERRORS)
         require_accepted(parsed)
-        order_times = journeys.orders.select("conv_id", "conv_ts")
-        return parsed.select(F.inline("scores")).join(order_times, "conv_id", "left")
+        sent = sendable.rows().select(*SCORED_COLUMNS)
+        return parsed.select(F.inline("scores")).join(sent, ["conv_id", "session_id"], "left")
 
     def _encode(self, journeys: Journeys) -> DataFrame:
         service = self.service

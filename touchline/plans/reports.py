@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import Instant, report_day
-from touchline.operators.reporting import channel_report, counting_credits, unreported_rows
+from touchline.functions.kpis import amounts
+from touchline.operators.reporting import (
+    add_spend,
+    channel_day,
+    channel_report,
+    counting_credits,
+    unreported_rows,
+)
+from touchline.schemas import REPORT
 from touchline.scratch import materialize
 from touchline.sources.dataset import Inputs
 from touchline.sources.export import export_report_csv, publish_report, read_report_csv
@@ -18,8 +26,7 @@ from touchline.sources.warehouse import Warehouse
 
 def report_days(sessions: DataFrame) -> set[str]:
     """The report partitions that rows with an event_date fall into; at most one per real date."""
-    dates = sessions.select("event_date").distinct()
-    return {day for (day,) in dates.select(report_day("event_date")).distinct().collect()}
+    return {day for (day,) in sessions.select(report_day("event_date")).distinct().collect()}
 
 
 def store_report(
@@ -28,7 +35,10 @@ def store_report(
     days: Collection[str] | None = None,
     credits: DataFrame | None = None,
 ) -> None:
-    """Recompute the whole report or every channel of some days, by default from stored credits."""
+    """Rebuild the report, or every channel of some days, by joining credits to the inputs.
+
+    ``credits`` are by default the stored ones.
+    """
     if days is not None and not days:
         return
     credits = warehouse.credits.read() if credits is None else credits
@@ -36,6 +46,30 @@ def store_report(
     warehouse.report.replace(channel_report(credits, scope), days)
 
 
+def refresh_report(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Like :func:`store_report`, but credits that carry their channel and date need no join."""
+    warehouse.report.replace(add_spend(_stored_earnings(warehouse, inputs), inputs))
+
+
+def refresh_report_days(
+    warehouse: Warehouse, inputs: Inputs, credit_days: set[str], spend_days: set[str]
+) -> None:
+    """Rewrite the days whose credits have changed and those whose sessions or costs have.
+
+    New orders reach back to nearly every day. So sessions and costs are only joined for
+    ``spend_days`` and for days that are new to the report; the others keep their stored cost.
+    """
+    days = credit_days | spend_days
+    if not days:
+        return
+    costed = (credit_days - spend_days) & warehouse.report.days()
+    known = _stored_earnings(warehouse, inputs).where(report_day("date").isin(list(days)))
+    if costed:
+        costs = warehouse.report.read_by_day(costed).select(*REPORT.key, "cost")
+        known = known.unionByName(costs, allowMissingColumns=True)
+    warehouse.report.replace(add_spend(known, inputs.on_report_days(days - costed)), days)
+
+
 def merge_report(
     warehouse: Warehouse, inputs: Inputs, new_credits: DataFrame, credits: DataFrame | None = None
 ) -> DataFrame:
@@ -72,3 +106,13 @@ def publish_snapshot(
     """Publish a time-stamped copy of ``report``, by default now and inside the warehouse."""
     run_time = datetime.now(timezone.utc) if run_time is None else run_time
     return publish_report(report, location or warehouse.folder("published"), run_time)
+
+
+def _stored_earnings(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Stored credit and revenue by channel and date. Only credits without those are looked up."""
+    credits, unplaced = warehouse.credits.read(), F.col("channel_name").isNull()
+    totals = materialize(credits.groupBy(*REPORT.key).agg(*amounts("credit", "credit_revenue")))
+    if not totals.where(unplaced).count():
+        return totals
+    placed = counting_credits(credits.where(unplaced), inputs.sessions, inputs.conversions)
+    return totals.where(~unplaced).union(placed.select(*channel_day(), "credit", "credit_revenue"))

@@ -28,7 +28,7 @@ def customer_journeys(spark: SparkSession, folder: str) -> DataFrame:
 def customer_journeys_coded(
     spark: SparkSession, folder: str, start: Instant = DEFAULT_START, end: Instant = DEFAULT_END
 ) -> DataFrame:
-    """Journey rows under the coded rules: a closed range's sessions with all their users' orders."""
+    """Journey rows under the coded rules: a closed range's sessions with their users' orders."""
     data, period = Dataset(spark, folder), Period.closed(start, end)
     return journeys.customer_journeys(data.sessions, data.conversions, period, Semantics.CODED)
 
@@ -61,7 +61,8 @@ def redistribute_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Model credit before and after the listed channels pass theirs on to the rest of a journey."""
     data = Dataset(spark, folder)
     scores = scoring.score_journeys(journeys.build_journeys(data.sessions, data.conversions))
-    return redistribution.redistribute_credit(scores, data.table(REDISTRIBUTION_RULES))
+    credits = scores.select("conv_id", "session_id", "channel_name", "credit")
+    return redistribution.redistribute_credit(credits, data.table(REDISTRIBUTION_RULES))
 
 
 def sessions_in_range(

@@ -33,7 +33,7 @@ def fit_phase_weights(spark: SparkSession, folder: str) -> DataFrame:
 def learn_service_credit(
     spark: SparkSession, folder: str, train_before: Instant = "2023-09-25"
 ) -> DataFrame:
-    """Imitate the service from earlier orders' credits; predict the later orders' next to its own."""
+    """Later orders' credits as learned from the earlier ones, next to the service's own."""
     data = Dataset(spark, folder)
     journeys = build_journeys(data.sessions, data.conversions)
     earlier = F.col("conv_ts") < to_seconds(train_before)

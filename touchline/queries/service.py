@@ -66,7 +66,7 @@ def upsert_credits(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = Dataset(spark, folder), Warehouse.fresh(spark)
     warehouse.credits.append(data.credits)
     credit_loads.upsert_responses(warehouse, data.responses)
-    return warehouse.credits.read().drop("received_at")
+    return warehouse.credits.read().select("conv_id", "session_id", "credit", "response_id")
 
 
 def responses_to_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""The single steps of the attribution job, each on its own, for tracing where a figure comes from."""
+"""The steps of the attribution job, each on its own, for tracing where a figure comes from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.functions import clock, kpis
 from touchline.operators import journeys, ranges, reporting, scoring
@@ -25,7 +24,8 @@ def scan_table(spark: SparkSession, folder: str, table: str = SESSIONS.name) ->
 def event_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every session's date and time texts with the timestamp they mean; null if unreadable."""
     event_ts = clock.event_timestamp("event_date", "event_time").alias("event_ts")
-    return Dataset(spark, folder).sessions.select("session_id", "event_date", "event_time", event_ts)
+    sessions = Dataset(spark, folder).sessions
+    return sessions.select("session_id", "event_date", "event_time", event_ts)
 
 
 def event_time_bounds(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,12 @@ SESSION_ARRIVALS = SESSIONS.arrivals("session_arrivals")
 CONVERSION_ARRIVALS = CONVERSIONS.arrivals("conversion_arrivals")
 COST_ARRIVALS = COSTS.arrivals("cost_arrivals")
 
+ARRIVALS_FOR = {
+    SESSIONS.name: SESSION_ARRIVALS,
+    CONVERSIONS.name: CONVERSION_ARRIVALS,
+    COSTS.name: COST_ARRIVALS,
+}
+
 STORED_CREDITS = TableSpec(
     "stored_credits",
     {"conv_id": "string", "session_id": "string", "credit": "double"},
@@ -101,12 +107,21 @@ REDISTRIBUTION_RULES = TableSpec(
     optional=("channel_name", "fraction"),
 )
 
-# Credits loaded from a scoring response remember it, so that an older one cannot displace them.
+# A credit that is scored from a journey notes where it goes in the report, which saves two joins.
+# One that is loaded from a response notes that instead, so that an older one cannot displace it.
+_CREDIT_NOTES = {
+    "channel_name": "string",
+    "date": "string",
+    "credit_revenue": "double",
+    "response_id": "bigint",
+    "received_at": "timestamp",
+}
+
 CREDITS = TableSpec(
     "credits",
-    {**STORED_CREDITS.types, "response_id": "bigint", "received_at": "timestamp"},
+    {**STORED_CREDITS.types, **_CREDIT_NOTES},
     key=STORED_CREDITS.key,
-    optional=("response_id", "received_at"),
+    optional=tuple(_CREDIT_NOTES),
 )
 
 REPORT = TableSpec(

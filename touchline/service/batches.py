@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import HotKeys, find_hot_keys, max_group_rows, salted_join
+from touchline.operators.skew import HotKeys, find_hot_keys, salted_join, small_group_rows
 from touchline.schemas import CREDITS
 from touchline.scratch import materialize
 from touchline.service.responses import load_fault
@@ -66,7 +66,7 @@ def _losers(claims: DataFrame, hot: HotKeys) -> DataFrame:
         remaining = contested.count()
         if remaining == 0:
             return losers
-        if passes >= _PASSES_BEFORE_CHAINS and remaining <= max_group_rows(claims.sparkSession):
+        if passes >= _PASSES_BEFORE_CHAINS and remaining <= small_group_rows(claims.sparkSession):
             return losers.union(_losers_in_turn(contested))
         behind = contested.where(F.col("response_id") != F.col("leader"))
         waiting = behind.select(F.col("response_id").alias("leader"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.kpis import quotient
+from touchline.functions.expressions import quotient
 from touchline.operators.journeys import Journeys, flag_converting_session, journey_fields
 from touchline.operators.ordered import OrderedGroups, total
 from touchline.operators.skew import find_hot_keys

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import evaluated_once
 from touchline.operators.scoring import PHASES
-from touchline.schemas import CREDITS
+from touchline.schemas import STORED_CREDITS
 
 # The status codes that the service puts in a body, and what each one means.
 STATUS_OUTCOMES = {200: "success", 206: "partial", 400: "invalid_input", 406: "journey_error"}
 ACCEPTED_OUTCOMES = ("success", "partial")
 
+# A credit, with the response that it came from.
+LOADED_CREDIT = (*STORED_CREDITS.columns, "response_id", "received_at")
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ERROR_SCHEMA = "conversion_id string, message string"
 
@@ -28,10 +32,11 @@ def parse_bodies(responses: DataFrame, credit_field: str = "credit") -> DataFram
     raw JSON texts, since their form is up to the service.
     """
     body = F.col("body")
-    # The parser stops after the first value. A field placed behind the body is only reached if
-    # the body is exactly one value, neither cut off nor followed by anything.
-    framed = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    complete = F.from_json(framed, "complete boolean", _STRICT_JSON)["complete"]
+    # The parser stops after the first value. Put in a list, the body is directly followed by a
+    # marker only if it is exactly one value, neither cut off nor trailed by anything.
+    framed = F.concat(F.lit("["), body, F.lit(',{"end of body":true}]'))
+    markers = F.from_json(framed, "array<struct<`end of body`: boolean>>", _STRICT_JSON)
+    complete = markers["end of body"] == F.lit([None, True])
     schema = (
         f"statusCode int, value {_scores_type('conversion_id', credit_field)}, "
         "partialFailureErrors array<string>"
@@ -42,9 +47,8 @@ def parse_bodies(responses: DataFrame, credit_field: str = "credit") -> DataFram
     outcome = F.when(answer.isNull(), "unreadable")
     for status, name in STATUS_OUTCOMES.items():
         outcome = outcome.when(answer["statusCode"] == status, name)
-    # The generator keeps later filters from being pushed down as further copies of the parse.
     return (
-        responses.withColumn("_answer", F.explode(F.array(parsed)))
+        responses.withColumn("_answer", evaluated_once(parsed))
         .withColumns(
             {
                 "status_code": answer["statusCode"],
@@ -125,7 +129,7 @@ def reported_errors(parsed: DataFrame) -> DataFrame:
 def usable_credits(parsed: DataFrame) -> DataFrame:
     """The credits of all responses without a :func:`load_fault`."""
     usable = parsed.where(load_fault().isNull())
-    return usable.select("response_id", "received_at", F.inline("scores")).select(*CREDITS.columns)
+    return usable.select("response_id", "received_at", F.inline("scores")).select(*LOADED_CREDIT)
 
 
 def latest_credits(credits: DataFrame) -> DataFrame:
@@ -155,13 +159,14 @@ def failed_journeys(parsed: DataFrame) -> DataFrame:
     mentions = F.concat(F.transform("errors", failure), F.transform(scored, success))
     failed = F.col("position").isNotNull()
     turn = F.struct("received_at", "response_id")
+    error = F.struct(turn.alias("turn"), "position", "message")
     return (
         parsed.select("received_at", "response_id", F.inline(mentions))
         .where(F.col("conv_id").isNotNull())
         .groupBy("conv_id")
         .agg(
             F.count_distinct(F.when(failed, F.col("response_id"))).alias("failures"),
-            F.max(F.when(failed, F.struct(turn.alias("turn"), "position", "message"))).alias("last"),
+            F.max(F.when(failed, error)).alias("last"),
             F.max(F.when(~failed, turn)).alias("last_scored"),
         )
         .where(F.col("failures") > 0)

@@ -90,5 +90,4 @@ class Dataset:
     @property
     def arrivals(self) -> Inputs:
         """The new and corrected rows that are offered to each of the inputs."""
-        specs = (schemas.SESSION_ARRIVALS, schemas.CONVERSION_ARRIVALS, schemas.COST_ARRIVALS)
-        return Inputs(*map(self.table, specs))
+        return Inputs(*map(self.table, schemas.ARRIVALS_FOR.values()))

@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import DAY, UNDATED
 from touchline.operators.bounded import key_set, small_frame
 from touchline.operators.constraints import ConstraintError, require_constraints
+from touchline.operators.skew import small_group_rows
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
 from touchline.sources import files
 
 log = logging.getLogger(__name__)
 
-# Up to this many rows, a write gives each day to one task; larger days are split by size.
-_ROWS_PER_FILE = 2_000_000
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -42,7 +40,8 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is absent. Existing rows stay."""
-        self._blank_rows([]).write.mode("ignore").partitionBy(DAY).parquet(self.path)
+        if not files.exists(self.spark, self.path):
+            self._blank_rows([]).write.partitionBy(DAY).parquet(self.path)
 
     def days(self) -> set[str]:
         """The days that have a partition."""
@@ -55,11 +54,12 @@ class Table:
 
     def read_by_day(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of all days or of the given ones, with the partition column."""
-        if not files.exists(self.spark, self.path):
+        wanted = self.days() if days is None else self.days() & set(days)
+        if not wanted:
             return self._blank_rows([])
-        rows = self.spark.read.schema(f"{self.spec.ddl}, {DAY} string").parquet(self.path)
-        rows = rows.where(F.col(self.spec.required[0]).isNotNull())
-        return rows if days is None else rows.where(F.col(DAY).isin(list(days)))
+        folders = [f"{self.path}/{DAY}={day}" for day in sorted(wanted)]
+        rows = self.spark.read.schema(self._ddl).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col(self.spec.required[0]).isNotNull())
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` or, if one breaks a constraint, none. Returns their number."""
@@ -143,7 +143,8 @@ class Table:
         emptied = [day for day, size in sizes.items() if size == 0]
         if emptied:
             rows = rows.unionByName(self._blank_rows(emptied))
-        if max(sizes.values()) <= _ROWS_PER_FILE:
+        # Small days get one file each. Rebalancing splits large ones by size.
+        if max(sizes.values()) <= small_group_rows(self.spark):
             tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
             rows = rows.repartition(tasks, DAY)
         else:
@@ -153,5 +154,9 @@ class Table:
         log.info("%s: wrote %d rows in %d day(s)", self.spec.name, sum(sizes.values()), len(sizes))
 
     def _blank_rows(self, days: Collection[str]) -> DataFrame:
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items()]
-        return small_frame(self.spark, zip(days), f"{DAY} string").select(*nulls, DAY)
+        blanks = [(*(None for _ in self.spec.columns), day) for day in days]
+        return small_frame(self.spark, blanks, self._ddl)
+
+    @property
+    def _ddl(self) -> str:
+        return f"{self.spec.ddl}, {DAY} string"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.operators.scoring import Scorer, score_journeys
-from touchline.plans.attribution import rescore
+from touchline.plans.attribution import history_of, rescore
 from touchline.plans.incremental import changed_days, sessions_per_day
-from touchline.plans.reports import report_days, store_report
+from touchline.plans.reports import refresh_report_days, report_days
 from touchline.schemas import CONVERSIONS
 from touchline.sources.dataset import Inputs
 from touchline.sources.warehouse import Warehouse
@@ -23,25 +23,27 @@ def attribute_arriving_orders(
     costs: DataFrame,
     scorer: Scorer = score_journeys,
 ) -> None:
-    """Score each delivery of new orders against stored sessions, and refresh the days it touches.
+    """Score each delivery of orders against stored sessions, and refresh the days it touches.
 
-    Orders may be arbitrarily late, since nothing waits in a state store. When the stream has
-    caught up, days that gained sessions but no credit are refreshed as well.
+    Orders may come twice or arbitrarily late, since nothing waits in a state store. Days that
+    have gained sessions since the last run are refreshed too, even if no order has arrived.
     """
-    refreshed: set[str] = set()
+    spark = warehouse.spark
+    cursor, counts = warehouse.cursor(JOB), sessions_per_day(sessions)
+    grown = changed_days(cursor.read().seen, counts)
 
-    def refresh(days: set[str]) -> None:
-        store_report(warehouse, Inputs(sessions, warehouse.conversions.read(), costs), days)
-        refreshed.update(days)
+    def refresh(credit_days: set[str]) -> None:
+        inputs = Inputs(sessions, orders.read(spark, CONVERSIONS).distinct(), costs)
+        refresh_report_days(warehouse, inputs, credit_days, grown)
+        if grown:
+            cursor.move(None, counts)
+            grown.clear()
 
     def attribute(delivery: DataFrame, batch_id: int) -> None:
-        delivery = delivery.distinct()
-        warehouse.conversions.upsert(delivery, CONVERSIONS.key)
-        refresh(report_days(rescore(warehouse, sessions, delivery, scorer).visits))
-
-    drain(warehouse, JOB, orders.stream(warehouse.spark, CONVERSIONS), attribute)
+        history = history_of(sessions, delivery)
+        journeys = rescore(warehouse, history, delivery.distinct(), scorer, same_day=True)
+        refresh(report_days(journeys.visits))
 
-    cursor, counts = warehouse.cursor(JOB), sessions_per_day(sessions)
-    if grown := changed_days(cursor.read().seen, counts):
-        refresh(grown - refreshed)
-        cursor.move(None, counts)
+    drain(warehouse, JOB, orders.stream(spark, CONVERSIONS), attribute)
+    if grown:
+        refresh(set())

@@ -31,6 +31,10 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
+    def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        """Everything that has been delivered so far."""
+        return spark.read.schema(spec.ddl).parquet(self.folder, recursiveFileLookup=True)
+
 
 @dataclass(frozen=True)
 class BatchLog:

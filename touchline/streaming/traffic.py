@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import together
 from touchline.functions.clock import event_timestamp, timestamp_day
 from touchline.operators.arrivals import missing_value_reason
 from touchline.schemas import SESSION_ARRIVALS, TableSpec
@@ -53,8 +54,11 @@ def count_arriving_traffic(
     def store(updated: DataFrame, batch_id: int) -> None:
         windows.upsert(updated, TRAFFIC_WINDOWS.key, same_day=True)
 
-    drain(warehouse, "traffic_rejects", stream.where(F.col("reason").isNotNull()), hold)
-    drain(warehouse, "traffic", _window_counts(accepted, hours), store, output_mode="update")
+    together(
+        warehouse.spark,
+        lambda: drain(warehouse, "traffic_rejects", stream.where("reason IS NOT NULL"), hold),
+        lambda: drain(warehouse, "traffic", _window_counts(accepted, hours), store, "update"),
+    )
     return windows
 
 
