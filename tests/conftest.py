@@ -19,7 +19,7 @@ from touchline.sources.warehouse import Warehouse
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """Runs in a zone far from UTC, whose clocks change within the data: no zone may matter."""
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -16,7 +16,8 @@ from touchline.sources.export import (
     read_snapshots,
 )
 
-LABELS = [*odd_shop.ODD_CHANNELS, "a\rb", "a\r\nb", "\n", "\t", '"', '""', '\\"', "#", "x" * 9_000]
+CONTROL_CHARACTERS = ["a\rb", "a\r\nb", "\n", "\t", "a\0b", "\x1a", "\x85", "\u2028", "\ufeff"]
+LABELS = [*odd_shop.ODD_CHANNELS, *CONTROL_CHARACTERS, '"', '""', '\\"', "#", "x" * 9_000]
 
 
 @pytest.fixture

@@ -8,9 +8,9 @@ from operator import xor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, settings
 from touchline.operators import bounded
-from touchline.operators.bounded import collect_at_most, key_set, small_frame
+from touchline.operators.bounded import collect_at_most, key_set, narrowed, small_frame
 from touchline.operators.ordered import OrderedGroups, checksum, count, minimum, nearest, total
 from touchline.operators.skew import find_hot_keys, salted_join
 
@@ -100,6 +100,28 @@ def test_keys_are_only_broadcast_while_they_are_small(spark, monkeypatch):
     assert "BroadcastHashJoin" not in plan()
 
 
+def test_keys_too_large_to_broadcast_leave_a_join_that_spark_can_split(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 40_000, numPartitions=8).select(key, F.md5(F.hex("id")))
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    }
+    with settings(spark, scaled_down):
+        joined = rows.join(key_set(rows.select("key").where("key < 9")), "key", "left_semi")
+        assert len(joined.collect()) == 20_004
+        assert "skew=true" in physical_plan(joined)
+
+
+def test_narrowing_keeps_every_match_whether_or_not_it_can_broadcast(spark, monkeypatch):
+    table, keys = spark.range(100), spark.range(98, 200)
+    assert_rows(narrowed(table, keys), [(98,), (99,)])
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 1_000)
+    assert narrowed(table, keys) is table
+
+
 def test_collecting_too_much_fails_and_never_truncates(spark):
     assert len(collect_at_most(spark.range(3), 3, "channels")) == 3
     with pytest.raises(ValueError, match="more than 3 channels"):

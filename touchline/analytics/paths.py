@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.kpis import amount
-from touchline.operators.bounded import small_frame
+from touchline.operators.bounded import key_set, small_frame
 from touchline.operators.journeys import journey_channels
 from touchline.operators.ordered import OrderedGroups, checksum, count, nearest, total
 from touchline.operators.timeline import (
@@ -49,7 +49,7 @@ def top_conversion_paths(sessions: DataFrame, conversions: DataFrame, top: int =
     )
     ranking = [F.desc("conversions"), "length", "path"]
     return (
-        labels.join(finalists, "user_id")
+        labels.join(key_set(finalists), "user_id")
         .where(F.col("label.step") <= length)
         .groupBy("user_id", "length", "conversions", "revenue")
         .agg(F.sort_array(F.collect_list("label"))["channel_name"].alias("path"))

@@ -57,7 +57,7 @@ def journey_length_profile(sessions: DataFrame, conversions: DataFrame) -> DataF
 def acquisition_cohorts(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Buyers and revenue by the week and channel of users' first session and the weeks since."""
     cohort = ["cohort_week", "channel_name"]
-    users = (
+    users = materialize(
         timed_sessions(sessions)
         .groupBy("user_id")
         .agg(F.min(F.struct("ts", "session_id", "channel_name")).alias("first"))

@@ -7,6 +7,7 @@ Its predictions are then scaled to sum to 1 per journey.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
@@ -61,18 +62,23 @@ class CreditModel:
 
 
 def _numeric_features() -> dict[str, Column]:
-    """What sets a session apart, and how much competition it has in its journey."""
+    """A session's traits, alone and in pairs, and how much competition it has in its journey."""
     position, length = F.col("position"), F.col("sessions")
-    hours = (F.col("conv_ts") - F.col("ts")) / HOUR_SECONDS
+    hours, shares = (F.col("conv_ts") - F.col("ts")) / HOUR_SECONDS, phase_shares()
+    traits = {
+        "opens": shares["initializer"],
+        "ends": (position == length).cast("double"),
+        "holds": is_holder().cast("double"),
+        "closes": is_closer().cast("double"),
+        "log_days": F.log1p(hours / 24),
+    }
     return {
-        **{f"{phase}_share": share for phase, share in phase_shares().items()},
-        "is_last": position == length,
-        "is_alone": length == 1,
-        "is_holder": is_holder(),
-        "is_closer": is_closer(),
+        **traits,
+        **{f"{a}_{b}": traits[a] * traits[b] for a, b in combinations(traits, 2)},
         "is_impression": F.col("impression_interaction") == 1,
         "log_hours": F.log1p(hours),
-        "log_days": F.log1p(hours / 24),
+        "holder_share": shares["holder"],
+        "closer_share": shares["closer"],
         "log_length": F.log(length),
         "inverse_length": 1 / length,
         "holder_rate": F.col("holders") / length,
@@ -82,6 +88,7 @@ def _numeric_features() -> dict[str, Column]:
 
 def _featured(journeys: Journeys) -> DataFrame:
     numeric = [value.cast("double").alias(name) for name, value in _numeric_features().items()]
+    # The term that every row has keeps the vocabulary from being empty.
     terms = F.array(F.lit("any"), F.concat(F.lit("channel "), "channel_name"))
     return journeys.rows().select(*SCORED_COLUMNS, terms.alias("terms"), *numeric)
 

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from touchline.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+# What a broadcast hash table needs per row, beyond the text in it.
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -28,6 +30,19 @@ def key_set(keys: DataFrame) -> DataFrame:
     return F.broadcast(distinct) if size <= MAX_BROADCAST_BYTES else distinct
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of ``table`` that match a row of ``keys``, without shuffling it.
+
+    While the keys' hashes are few enough to broadcast, nearly all other rows are dropped in one
+    scan. Beyond that the table is returned whole, and the caller's own join does the filtering.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = materialize(keys.select(key_hash.alias("_wanted")).distinct())
+    if hashes.count() * _ROW_OVERHEAD_BYTES > MAX_BROADCAST_BYTES:
+        return table
+    return materialize(table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi"))
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized aggregate, and fail rather than cut it short if it is too large."""
     rows = frame.limit(limit + 1).collect()

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.clock import DAY, day_label
 from touchline.schemas import TableSpec
 
 
@@ -40,22 +41,32 @@ def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return counts.withColumn("passed", faults == 0)
 
 
-def require_constraints(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise :class:`ConstraintError` if a required value is missing or a key occurs twice."""
-    incomplete = any_null(spec.required)
-    if spec.key:
-        # A 128-bit fingerprint is shuffled in place of the long ids.
-        fingerprint = [F.xxhash64(F.lit(seed), *spec.key) for seed in (1, 2)]
-        per_key = rows.groupBy(*fingerprint).agg(
-            (F.count("*") - 1).alias("repeats"), F.count_if(incomplete).alias("nulls")
+def count_valid_rows(rows: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """The number of rows per ``day``, if no required value is missing and no key occurs twice.
+
+    Otherwise :class:`ConstraintError` is raised. To keep the shuffle narrow and its aggregation
+    hash-based, a 128-bit fingerprint stands in for the key and a date for the day's label.
+    """
+    date, incomplete = F.col(DAY).try_cast("date"), any_null(spec.required)
+    identity = [F.xxhash64(F.lit(seed), *spec.key) for seed in (1, 2)] if spec.key else [date]
+    per_day = (
+        rows.groupBy(*identity)
+        .agg(
+            F.min(date).alias("date"),
+            F.count("*").alias("n"),
+            F.count_if(incomplete).alias("nulls"),
         )
-        repeats, nulls = per_key.agg(F.sum("repeats"), F.sum("nulls")).first()
-    else:
-        repeats, nulls = 0, rows.where(incomplete).count()
+        .groupBy(day_label(F.col("date")).alias(DAY))
+        .agg(F.sum("n").alias("size"), F.sum("nulls").alias("nulls"), F.count("*").alias("unique"))
+        .collect()
+    )
+    nulls = sum(row.nulls for row in per_day)
+    repeats = sum(row.size - row.unique for row in per_day) if spec.key else 0
     if repeats or nulls:
         raise ConstraintError(
             f"{spec.name}: {nulls} row(s) lack a required value, {repeats} row(s) repeat a key"
         )
+    return {row[DAY]: row.size for row in per_day}
 
 
 def _any(conditions: Iterable[Column]) -> Column:

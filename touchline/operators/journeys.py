@@ -29,6 +29,8 @@ from touchline.scratch import materialize
 from touchline.semantics import Semantics
 from touchline.session import shuffle_partitions
 
+# A tile yields at most two million journey rows.
+_MAX_VISITS_PER_TILE = 16_384
 _MAX_ORDERS_PER_TILE = 128
 
 
@@ -56,7 +58,7 @@ class Journeys:
         on the tile. Nearly all users fit in one tile; a busy user's tiles go to different tasks.
         """
         spark = self.visits.sparkSession
-        width = max(1, small_group_rows(spark) // 4)
+        width = min(small_group_rows(spark) // 4 + 1, _MAX_VISITS_PER_TILE)
         height = min(width, _MAX_ORDERS_PER_TILE)
         tile = ["user_id", "_visit_tile", "_order_tile"]
         visits = self.visits.select(

@@ -60,10 +60,14 @@ def nearest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and ordered within each group by ``order``, nulls first."""
+    """Rows grouped by non-null ``keys`` and ordered within each group by ``order``, nulls first.
+
+    ``whole`` holds the ordinary groups. ``blocked`` holds the ``hot`` ones, if there are any.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    hot: HotKeys
     whole: DataFrame
     blocked: DataFrame | None
 
@@ -73,13 +77,13 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Group ``rows``, cutting into blocks the groups that ``hot`` names."""
         if not hot:
-            return cls(tuple(keys), tuple(order), rows, None)
+            return cls(tuple(keys), tuple(order), hot, rows, None)
         ranged = rows.where(hot.holds_row()).repartitionByRange(
             sum(hot.pieces.values()), *keys, *order
         )
         # Range borders are sampled, so block numbers are only stable once they are stored.
         blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(tuple(keys), tuple(order), rows.where(~hot.holds_row()), blocked)
+        return cls(tuple(keys), tuple(order), hot, rows.where(~hot.holds_row()), blocked)
 
     @property
     def rows(self) -> DataFrame:
@@ -158,8 +162,11 @@ class OrderedGroups:
         )
         carried = {name: f.reduce(F.col(name)).over(other_blocks) for name, f in folds.items()}
         carry = totals.withColumns(carried).select(*block, F.struct(*folds).alias("_carry"))
+        if self.keys == self.hot.columns:
+            # Blocks are ranges of the key, so there is at most a row per block and per hot key.
+            carry = F.broadcast(carry)
         merged = {name: f.merge(F.col(name), F.col("_carry")[name]) for name, f in folds.items()}
-        return partial.join(carry, block).withColumns(merged).drop("_carry")
+        return partial.join(carry, block, "left").withColumns(merged).drop("_carry")
 
 
 def _passed(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

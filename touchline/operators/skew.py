@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from touchline.session import shuffle_partitions
 
 SMALL_GROUP_SETTING = "spark.touchline.smallGroupRows"
-DEFAULT_SMALL_GROUP_ROWS = 50_000
+DEFAULT_SMALL_GROUP_ROWS = 200_000
 
 _SAMPLED_ROWS_PER_GROUP = 64
-_TYPICAL_ROW_BYTES = 128
+_PIECES_PER_PARTITION = 4
+
+# What a row's random 64-digit id takes even when compressed. It bounds the rows in a small file.
+_LEAST_ROW_BYTES = 32
 
 
 def small_group_rows(spark: SparkSession) -> int:
@@ -47,14 +50,14 @@ class HotKeys:
 
 
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys would fill more than half of a shuffle partition.
+    """Estimate from a sample which keys would each fill more than one shuffle partition.
 
-    There are at most two such keys per partition, which bounds what is collected. The estimate
+    There are fewer such keys than partitions, which bounds what is collected. The estimate
     only chooses how rows are spread over tasks: every row is processed either way.
     """
     spark = frame.sparkSession
-    small, most = small_group_rows(spark), 2 * shuffle_partitions(spark)
-    if _input_bytes(frame) <= small * _TYPICAL_ROW_BYTES:
+    small, partitions = small_group_rows(spark), shuffle_partitions(spark)
+    if _input_bytes(frame) <= small * _LEAST_ROW_BYTES:
         return HotKeys(tuple(columns), {})
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / small)
     sizes = dict(
@@ -64,13 +67,13 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
         .rollup("key")
         .agg((F.count("*") / fraction).alias("rows"))
         .orderBy(F.desc("rows"))
-        .limit(most + 1)
+        .limit(partitions + 1)
         .collect()
     )
-    load = max(small, sizes.pop(None, 0) / most)
+    load = max(small, sizes.pop(None, 0) / partitions)
     # Powers of two keep the number of distinct counts, and so the generated code, small.
     pieces = {
-        key: 2 ** math.ceil(math.log2(2 * rows / load))
+        key: 2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * rows / load))
         for key, rows in sizes.items()
         if rows > load
     }

@@ -59,11 +59,12 @@ def append_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def upsert_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Give every scored order the credits of its latest usable response, and no others.
 
-    Stored credits take part in the comparison, so responses may be loaded in any order.
+    Credits from earlier loads take part in the comparison, so responses may come in any order.
     """
     offered = usable_credits(_screen(warehouse, responses, load_fault()))
     orders = key_set(offered.select("conv_id"))
-    stored = warehouse.credits.read().join(orders, "conv_id", "left_semi").select(*LOADED_CREDIT)
+    loaded = warehouse.credits.read().where(F.col("response_id").isNotNull())
+    stored = loaded.join(orders, "conv_id", "left_semi").select(*LOADED_CREDIT)
     warehouse.credits.upsert(latest_credits(offered.unionByName(stored)).distinct(), ["conv_id"])
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
-from touchline.analytics import audits
+from touchline.analytics import audits, hygiene
 from touchline.operators import constraints
 from touchline.sources.dataset import Dataset
 
@@ -77,3 +77,20 @@ def top_journey_users(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred users who make the most journey rows."""
     data = Dataset(spark, folder)
     return audits.top_journey_users(data.sessions, data.conversions)
+
+
+def duplicate_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that are recorded a second time under another id."""
+    return hygiene.duplicate_conversions(Dataset(spark, folder).conversions)
+
+
+def duplicate_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The visits that are recorded a second time under another id."""
+    data = Dataset(spark, folder)
+    return hygiene.duplicate_sessions(data.sessions, data.costs)
+
+
+def channel_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel labels that are only another spelling of a more common one."""
+    data = Dataset(spark, folder)
+    return hygiene.channel_label_variants(data.sessions, data.costs)

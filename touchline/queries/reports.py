@@ -20,12 +20,15 @@ from touchline.sources.sql import dataset_tables, run_select
 from touchline.sources.warehouse import Warehouse
 
 SPEND_ON_LARGE_BUYERS = """
-SELECT channel_name,
-       count(*) AS sessions,
-       count(DISTINCT user_id) AS users,
-       coalesce(sum(cost), 0) AS cost
-FROM session_sources LEFT JOIN session_costs USING (session_id)
-WHERE user_id IN (SELECT user_id FROM conversions WHERE revenue >= :min_revenue)
+WITH per_user AS (
+    SELECT user_id, channel_name, count(*) AS sessions, coalesce(sum(cost), 0) AS cost
+    FROM session_sources LEFT JOIN session_costs USING (session_id)
+    GROUP BY user_id, channel_name
+), large_buyers AS (
+    SELECT DISTINCT user_id FROM conversions WHERE revenue >= :min_revenue
+)
+SELECT channel_name, sum(sessions) AS sessions, count(*) AS users, sum(cost) AS cost
+FROM per_user JOIN large_buyers USING (user_id)
 GROUP BY channel_name
 """
 

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.bounded import narrowed
 from touchline.operators.skew import HotKeys, find_hot_keys, salted_join, small_group_rows
 from touchline.schemas import CREDITS
 from touchline.scratch import materialize
@@ -33,7 +34,8 @@ def admit_batches(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .select("response_id", "received_at", F.inline("scores"))
         .select("response_id", "received_at", *_KEY)
     )
-    blocked = materialize(claims.join(stored, _KEY, "left_semi").select("response_id").distinct())
+    taken = narrowed(stored.select(*_KEY), claims.select(*_KEY))
+    blocked = materialize(claims.join(taken, _KEY, "left_semi").select("response_id").distinct())
     contenders = claims.join(blocked, "response_id", "left_anti")
     refused = blocked.union(_losers(contenders, find_hot_keys(claims, _KEY)))
 

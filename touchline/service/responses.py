@@ -133,7 +133,7 @@ def usable_credits(parsed: DataFrame) -> DataFrame:
 
 
 def latest_credits(credits: DataFrame) -> DataFrame:
-    """Per order, the credits of the latest response. Credits from no response count as oldest.
+    """Per order, the credits of the latest response.
 
     Spark applies the rank limit before the shuffle too, so an order that is scored over and over
     sends only each task's latest version.

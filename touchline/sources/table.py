@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import DAY, UNDATED
 from touchline.operators.bounded import key_set, small_frame
-from touchline.operators.constraints import ConstraintError, require_constraints
+from touchline.operators.constraints import ConstraintError, count_valid_rows
 from touchline.operators.skew import small_group_rows
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
@@ -65,8 +65,8 @@ class Table:
         """Add all of ``rows`` or, if one breaks a constraint, none. Returns their number."""
         staged, sizes = self._stage(rows)
         if sizes and self.spec.key and self.days():
-            clashes = self.read().join(staged, list(self.spec.key), "left_semi").count()
-            if clashes:
+            keys = key_set(staged.select(*self.spec.key))
+            if clashes := self.read().join(keys, keys.columns, "left_semi").count():
                 raise ConstraintError(f"{self.spec.name}: {clashes} key(s) are already stored")
         self._write(staged, sizes, "append")
         return sum(sizes.values())
@@ -117,10 +117,7 @@ class Table:
             rows = rows.withColumn(DAY, day)
         columns = [F.col(name).cast(kind) for name, kind in types.items()]
         staged = materialize(rows.select(*columns, DAY))
-        sizes = dict(staged.groupBy(DAY).count().collect())
-        if sizes:
-            require_constraints(staged, self.spec)
-        return staged, sizes
+        return staged, count_valid_rows(staged, self.spec)
 
     def _survivors(
         self, searched: set[str], outdated: DataFrame, receiving: set[str]

@@ -126,9 +126,8 @@ def _follow_users(
         users = key_set(delivery.select("user_id"))
         earlier = materialize(finished.join(users, "user_id", "left_semi"))
         unseen = delivery.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti")
-        new = materialize(unseen)
-        history.write(new, batch_id)
-        handle(new, earlier, batch_id)
+        history.write(unseen, batch_id)
+        handle(history.read().where(F.col(BATCH) == batch_id).drop(BATCH), earlier, batch_id)
 
     both = events(sessions, SESSIONS).unionByName(
         events(orders, CONVERSIONS), allowMissingColumns=True
