@@ -32,10 +32,18 @@ def test_a_ready_made_query_is_printed(spark, shop, capsys):
     assert "Paid" in capsys.readouterr().out
 
 
+def test_a_parameter_that_is_not_json_is_text(spark, shop, capsys):
+    statement = "SELECT max(session_id) FROM session_sources WHERE channel_name = :channel"
+    main(["sql", statement, "--data", shop.folder, "--param", "channel=Paid"], spark)
+    assert "s5" in capsys.readouterr().out
+
+
 def test_mistakes_are_named_before_any_work(spark, warehouse, shop, monkeypatch):
     tables = ["--data", shop.folder, "--warehouse", warehouse.root]
     with pytest.raises(SystemExit, match="--data is required"):
         main(["run", "--warehouse", warehouse.root], spark)
+    with pytest.raises(SystemExit, match="has no table channel_reporting"):
+        main(["publish", "--warehouse", warehouse.root], spark)
     with pytest.raises(SystemExit, match="--end is required"):
         main(["run", *tables, "--start", "2023-09-02"], spark)
     with pytest.raises(SystemExit, match="unknown query"):

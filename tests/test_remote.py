@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 import uuid
+from dataclasses import replace
 
 import pytest
 
@@ -75,7 +76,7 @@ def test_the_whole_job_runs_on_the_services_credits(warehouse, shop, calls):
 def test_a_restart_sends_only_what_has_no_accepted_answer(warehouse, shop, calls):
     flaky = last_touch_service(calls, {"c2": 406, "c4": None})
     failing = RemoteScorer(warehouse, flaky, wave_size=2)
-    with pytest.raises(ScoringError, match="1 journey_error, 1 unreadable"):
+    with pytest.raises(ScoringError, match="1 journey_error, 1 undelivered; see .*service_answers"):
         store_credits(warehouse, shop.inputs, failing)
     assert asked(calls) == ["c1", "c2", "c4", "c4"]
     assert not warehouse.credits.days()
@@ -88,6 +89,14 @@ def test_a_restart_sends_only_what_has_no_accepted_answer(warehouse, shop, calls
     assert failing.answers.read().count() == 3
 
 
+def test_a_service_that_is_down_is_not_asked_again_and_again(warehouse, shop, calls):
+    down = last_touch_service(calls, dict.fromkeys(["c1", "c2", "c4"]))
+    scorer = RemoteScorer(warehouse, replace(down, concurrency=1, attempts=1, give_up_after=1))
+    with pytest.raises(ScoringError, match="3 undelivered"):
+        store_credits(warehouse, shop.inputs, scorer)
+    assert len(asked(calls)) == 1
+
+
 def test_the_access_key_is_required_and_never_shown(calls):
     assert KEY not in repr(last_touch_service(calls))
     with pytest.raises(ValueError, match="access key"):

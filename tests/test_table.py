@@ -48,6 +48,14 @@ def test_one_bad_row_rejects_a_whole_append(table, notes, bad):
     assert_rows(table.read(), FIRST_ROWS)
 
 
+def test_an_append_ignores_the_task_files_of_a_crashed_run(table, notes):
+    leftover = f"{table.path}/_temporary/0/task_0_0000_m_000000/day=2023-09-03"
+    notes(("d", "2023-09-03", 4)).write.parquet(leftover)
+    added = [("d", "2023-09-03", 4), ("e", "2023-09-01", 5)]
+    table.append(notes(*added))
+    assert_rows(table.read(), [*FIRST_ROWS, *added])
+
+
 def test_a_failed_replacement_leaves_the_old_rows(table, notes):
     with pytest.raises(ConstraintError):
         table.replace(notes(("d", "2023-09-01", 1), ("d", "2023-09-02", 2)))

@@ -25,7 +25,7 @@ from touchline.operators.scoring import PhaseWeights, Scorer, score_journeys
 from touchline.plans import attribution, coded, corrections, credit_loads, reports, staging
 from touchline.plans.incremental import incremental_run
 from touchline.plans.remote import RemoteScorer
-from touchline.schemas import REDISTRIBUTION_RULES
+from touchline.schemas import CREDITS, REDISTRIBUTION_RULES, REPORT, SESSIONS, TableSpec
 from touchline.semantics import Semantics
 from touchline.service.client import ScoringService, http_transport
 from touchline.session import build_session
@@ -54,7 +54,7 @@ _OPTIONS = {
     "--credit-field": {"default": "credit", "help": "what the service calls a session's credit"},
     "--rules": {"help": "Parquet table of channels that pass their credit on"},
     "--mode": {"choices": ("append", "upsert", "replace"), "default": "upsert"},
-    "--param": {"action": "append", "default": [], "metavar": "NAME=JSON", "help": "bind :NAME"},
+    "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "bind :NAME"},
     "--output": {"help": "write the result to this new Parquet folder and do not print it"},
     "database": {"help": "path of a SQLite file, or a jdbc: URL"},
     "landing": {"help": "folder into which Parquet files of orders are delivered"},
@@ -83,6 +83,12 @@ class Invocation:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.require("warehouse"))
 
+    def warehouse_with(self, spec: TableSpec) -> Warehouse:
+        """The warehouse, provided that an earlier step has stored a certain table in it."""
+        if not self.warehouse.table(spec).exists():
+            raise SystemExit(f"touchline: {self.warehouse.root} has no table {spec.name}")
+        return self.warehouse
+
     @property
     def dataset(self) -> Dataset:
         return Dataset(self.spark, self.require("data"), strict=True)
@@ -137,17 +143,18 @@ def _score(call: Invocation) -> None:
 
 def _report(call: Invocation) -> None:
     """Rebuild the report from the credit table and the inputs."""
-    reports.store_report(call.warehouse, call.inputs)
+    reports.store_report(call.warehouse_with(CREDITS), call.inputs)
 
 
 def _export(call: Invocation) -> None:
     """Export the stored report as CSV."""
-    reports.export_report(call.warehouse)
+    reports.export_report(call.warehouse_with(REPORT))
 
 
 def _publish(call: Invocation) -> None:
     """Publish a time-stamped CSV of the stored report."""
-    reports.publish_snapshot(call.warehouse, call.warehouse.report.read(), call.options.publish_to)
+    warehouse = call.warehouse_with(REPORT)
+    reports.publish_snapshot(warehouse, warehouse.report.read(), call.options.publish_to)
 
 
 def _incremental(call: Invocation) -> None:
@@ -203,7 +210,7 @@ def _ingest(call: Invocation) -> None:
 
 def _apply_arrivals(call: Invocation) -> None:
     """Merge late and corrected rows into the staged tables; update credits and the report."""
-    corrections.apply_arrivals(call.warehouse, call.dataset.arrivals, call.scorer())
+    corrections.apply_arrivals(call.warehouse_with(SESSIONS), call.dataset.arrivals, call.scorer())
 
 
 def _load_responses(call: Invocation) -> None:
@@ -228,11 +235,19 @@ def _sql(call: Invocation) -> None:
     options = call.options
     tables = sql.warehouse_tables(call.warehouse) if options.warehouse else {}
     tables |= sql.dataset_tables(call.dataset) if options.data else {}
-    pairs = (text.split("=", 1) for text in options.param)
-    parameters = {name: json.loads(value) for name, value in pairs}
+    parameters = dict(map(_parameter, options.param))
     call.deliver(sql.run_select(call.spark, tables, options.statement, parameters))
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """Split NAME=VALUE. The value is read as JSON if it is JSON, and as text otherwise."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _query(call: Invocation) -> None:
     """Run one of the ready-made queries on a data folder."""
     known = ready_made_queries()

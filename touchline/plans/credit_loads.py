@@ -42,7 +42,7 @@ def screen_responses(warehouse: Warehouse, responses: DataFrame, strict: bool =
     """
     parsed = _screen(warehouse, responses, rejection())
     if strict:
-        require_accepted(parsed)
+        require_accepted(parsed, warehouse.quarantine(RESPONSES).path)
     return parsed
 
 

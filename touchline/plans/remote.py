@@ -80,7 +80,8 @@ class RemoteScorer:
         answers = self.answers.read().join(requests, "request_key", "left_semi")
         parsed = materialize(parse_bodies(answers, self.service.credit_field).drop("body"))
         log_partial_errors(self.warehouse, parsed, SERVICE_ERRORS)
-        require_accepted(parsed)
+        outcome = F.when(F.col("failure").isNull(), F.col("outcome")).otherwise("undelivered")
+        require_accepted(parsed.withColumn("outcome", outcome), self.answers.path)
         sent = sendable.rows().select(*SCORED_COLUMNS)
         return parsed.select(F.inline("scores")).join(sent, ["conv_id", "session_id"], "left")
 
@@ -106,7 +107,6 @@ class RemoteScorer:
 def set_aside_oversize(warehouse: Warehouse, journeys: Journeys, limits: RequestLimits) -> Journeys:
     """List the journeys that are too long for a request, and return the others."""
     table = warehouse.table(OVERSIZE_JOURNEYS)
-    table.create()
     if listed := table.upsert(journeys.orders.where(limits.exceeded()), ["conv_id"]):
         log.warning("%d journey(s) are too long to send; see %s", listed, table.path)
     return journeys.where(~limits.exceeded())

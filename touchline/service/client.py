@@ -22,6 +22,8 @@ Transport = Callable[[str, str, str], str]
 ACCESS_KEY_HEADER = "x-api-key"
 CONVERSION_TYPE_PARAMETER = "conv_type_id"
 
+NOT_SENT = "not sent: the service seems to be down"
+
 _TOO_MANY_REQUESTS = 429
 _FIRST_SERVER_ERROR = 500
 
@@ -31,7 +33,8 @@ class ScoringService:
     """How to reach a scoring service and how hard to press it.
 
     At most ``concurrency`` requests are in flight. One whose transport raises is tried
-    ``attempts`` times in all, with a pause that starts at ``backoff_seconds`` and doubles.
+    ``attempts`` times in all, with a pause that starts at ``backoff_seconds`` and doubles. A task
+    stops sending once ``give_up_after`` requests in a row have failed that way.
     """
 
     transport: Transport
@@ -43,14 +46,15 @@ class ScoringService:
     concurrency: int = 8
     attempts: int = 3
     backoff_seconds: float = 1.0
+    give_up_after: int = 5
 
     def __post_init__(self) -> None:
         if not (self.access_key or "").strip():
             raise ValueError("the scoring service needs an access key")
         if not self.conversion_type:
             raise ValueError("the scoring service needs a conversion type id")
-        if min(self.concurrency, self.attempts) < 1:
-            raise ValueError("concurrency and attempts must be at least 1")
+        if min(self.concurrency, self.attempts, self.give_up_after) < 1:
+            raise ValueError("concurrency, attempts and give_up_after must be at least 1")
 
 
 def http_transport(url: str, timeout_seconds: float = 60.0) -> Transport:
@@ -80,6 +84,7 @@ def score_remote(requests: DataFrame, service: ScoringService) -> DataFrame:
     answers are not lost with it. Every evaluation sends again: store the result before using it.
     """
     transport, key, conversion_type = service.transport, service.access_key, service.conversion_type
+    patience = service.give_up_after
     pauses = [0.0] + [service.backoff_seconds * 2**n for n in range(service.attempts - 1)]
 
     def send(body: str) -> tuple[str | None, str | None]:
@@ -94,10 +99,12 @@ def score_remote(requests: DataFrame, service: ScoringService) -> DataFrame:
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(dict.fromkeys(("request_key", "body", "failure"), pa.string()))
+        misses = 0
         for batch in batches:
             for request_key, body in zip(batch["request_key"], batch["body"], strict=True):
-                answer = (request_key.as_py(), *send(body.as_py()))
-                yield pa.record_batch([[value] for value in answer], schema=schema)
+                answer, failure = send(body.as_py()) if misses < patience else (None, NOT_SENT)
+                misses = misses + 1 if failure else 0
+                yield pa.record_batch([[request_key.as_py()], [answer], [failure]], schema=schema)
 
     return (
         requests.select("request_key", "body")

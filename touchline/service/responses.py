@@ -101,12 +101,12 @@ def route_responses(parsed: DataFrame) -> DataFrame:
     )
 
 
-def require_accepted(parsed: DataFrame) -> None:
+def require_accepted(parsed: DataFrame, kept_in: str) -> None:
     """Raise :class:`ScoringError` unless every response is a success or a partial success."""
     failures = parsed.where(~F.col("accepted")).groupBy("outcome").count().collect()
     if failures:
         summary = ", ".join(f"{count} {outcome}" for outcome, count in sorted(failures))
-        raise ScoringError(f"responses not accepted: {summary}")
+        raise ScoringError(f"responses not accepted: {summary}; see {kept_in}")
 
 
 def decode_responses(parsed: DataFrame) -> DataFrame:

@@ -21,11 +21,8 @@ def dataset_tables(dataset: Dataset) -> dict[str, DataFrame]:
 def warehouse_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The source, credit and report tables that a warehouse holds, by name."""
     sources = (warehouse.sessions, warehouse.conversions, warehouse.costs)
-    return {
-        table.spec.name: table.read()
-        for table in (*sources, warehouse.credits, warehouse.report)
-        if files.exists(warehouse.spark, table.path)
-    }
+    tables = (*sources, warehouse.credits, warehouse.report)
+    return {table.spec.name: table.read() for table in tables if table.exists()}
 
 
 def run_select(

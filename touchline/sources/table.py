@@ -8,6 +8,7 @@ other days alone. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -38,9 +39,12 @@ class Table:
     spec: TableSpec
     default_day: Column | None = None
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def create(self) -> None:
         """Create the table if it is absent. Existing rows stay."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             self._blank_rows([]).write.partitionBy(DAY).parquet(self.path)
 
     def days(self) -> set[str]:
@@ -68,7 +72,13 @@ class Table:
             keys = key_set(staged.select(*self.spec.key))
             if clashes := self.read().join(keys, keys.columns, "left_semi").count():
                 raise ConstraintError(f"{self.spec.name}: {clashes} key(s) are already stored")
-        self._write(staged, sizes, "append")
+        # Not Spark's append mode: that would also commit the files left by a crashed earlier run.
+        rows, totals = staged, Counter(sizes)
+        if occupied := self.days() & set(sizes):
+            kept = self.read_by_day(occupied)
+            rows = rows.unionByName(kept)
+            totals.update(dict(kept.groupBy(DAY).count().collect()))
+        self._write(rows, totals)
         return sum(sizes.values())
 
     def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> int:
@@ -77,7 +87,7 @@ class Table:
         cleared = self.days() if days is None else self.days() & set(days)
         if days is not None and not set(sizes) <= set(days):
             raise ValueError(f"{self.spec.name}: rows lie outside the days to replace")
-        self._write(staged, dict.fromkeys(cleared, 0) | sizes, "overwrite")
+        self._write(staged, dict.fromkeys(cleared, 0) | sizes)
         return sum(sizes.values())
 
     def upsert(
@@ -95,17 +105,17 @@ class Table:
         need not even be searched. Returns the number of new rows.
         """
         staged, sizes = self._stage(rows)
-        added = sum(sizes.values())
+        rows, totals = staged, Counter(sizes)
         searched = self.days() & set(sizes) if same_day else self.days()
         if searched:
             outdated = staged.select(*on)
             if also_remove is not None:
                 outdated = outdated.union(also_remove.select(*on))
             kept, kept_sizes = self._survivors(searched, key_set(outdated), set(sizes))
-            staged = staged.unionByName(kept)
-            sizes = sizes | {day: size + sizes.get(day, 0) for day, size in kept_sizes.items()}
-        self._write(staged, sizes, "overwrite")
-        return added
+            rows = rows.unionByName(kept)
+            totals.update(kept_sizes)
+        self._write(rows, totals)
+        return sum(sizes.values())
 
     def _stage(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Compute and validate rows in the table's form, and count them per day."""
@@ -133,8 +143,10 @@ class Table:
         sizes = {day: size - lost for day, size, lost in per_day if lost or day in receiving}
         return stored.where(F.col(DAY).isin(list(sizes))).join(outdated, on, "left_anti"), sizes
 
-    def _write(self, rows: DataFrame, sizes: dict[str, int], mode: str) -> None:
+    def _write(self, rows: DataFrame, sizes: dict[str, int]) -> None:
+        """Put ``rows`` in place of the days in ``sizes``, which counts the rows of each."""
         if not sizes:
+            self.create()
             return
         # Spark only overwrites days that get a row, so an emptied day gets one that reads skip.
         emptied = [day for day, size in sizes.items() if size == 0]
@@ -146,7 +158,7 @@ class Table:
             rows = rows.repartition(tasks, DAY)
         else:
             rows = rows.hint("rebalance", DAY)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(DAY).parquet(self.path)
         log.info("%s: wrote %d rows in %d day(s)", self.spec.name, sum(sizes.values()), len(sizes))
 
