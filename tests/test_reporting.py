@@ -5,10 +5,10 @@ from tests import small_shop
 from tests.support import assert_rows, physical_plan, rows_of, settings
 from touchline.analytics.models import direct_report, time_decay_attribution
 from touchline.functions.kpis import with_kpis
+from touchline.inputs import Inputs
 from touchline.operators.bounded import small_frame
 from touchline.operators.reporting import channel_report, channel_report_coded
 from touchline.schemas import CONVERSIONS, COSTS, SESSIONS
-from touchline.sources.dataset import Inputs
 
 
 def test_each_cost_counts_once(shop):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import session_seconds, utc_date
 from touchline.functions.kpis import amount, amounts, default_cost, return_on_ad_spend
+from touchline.inputs import Inputs
 from touchline.operators.journeys import build_journeys, journey_summaries
 from touchline.operators.ordered import count
 from touchline.operators.reporting import (
@@ -27,7 +28,6 @@ from touchline.operators.timeline import (
     with_session_time,
 )
 from touchline.schemas import STORED_CREDITS
-from touchline.sources.dataset import Inputs
 
 
 def check_credit_sums(credits: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.analytics.spreading import Rule, ToEach, ToOne, latest_session, spread_credit
 from touchline.functions.clock import DAY_SECONDS
 from touchline.functions.kpis import amounts, default_cost, with_kpis
+from touchline.inputs import Inputs
 from touchline.operators.journeys import channel_timeline, journey_channels
 from touchline.operators.ordered import count, nearest, total
 from touchline.operators.reporting import add_spend, channel_day, join_session_costs
@@ -31,7 +32,6 @@ from touchline.operators.timeline import (
     timed_sessions,
     with_conversion_time,
 )
-from touchline.sources.dataset import Inputs
 
 DIRECT_CHANNEL = "Typed Address"
 

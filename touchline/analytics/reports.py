@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import session_seconds, utc_date, week_start
 from touchline.functions.kpis import amounts, with_kpis
+from touchline.inputs import Inputs
 from touchline.operators.reporting import AMOUNTS, counting_credits, session_results
 from touchline.operators.timeline import timed_conversions, timed_sessions
-from touchline.sources.dataset import Inputs
 
 
 def daily_results(credits: DataFrame, inputs: Inputs) -> DataFrame:

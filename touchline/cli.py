@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import queries
 from touchline.functions.clock import Period
+from touchline.inputs import Inputs
 from touchline.learning.credit_model import CreditModel
 from touchline.operators.journeys import build_journeys
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS
@@ -31,7 +32,7 @@ from touchline.service.client import ScoringService, http_transport
 from touchline.session import build_session
 from touchline.sources import sql
 from touchline.sources.database import JdbcDatabase, SqliteFile
-from touchline.sources.dataset import Dataset, Inputs, scan_table
+from touchline.sources.dataset import Dataset, scan_table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.attribution import attribute_arriving_orders
 from touchline.streaming.runner import Landing

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.kpis import amounts
+from touchline.inputs import Inputs
 from touchline.operators.reporting import counting_credits, join_session_costs
-from touchline.sources.dataset import Inputs
 
 
 def roas_confidence_intervals(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.inputs import Inputs
 from touchline.operators.ordered import count, minimum, nearest
 from touchline.operators.ranges import Backlog
 from touchline.operators.reporting import AMOUNTS, channel_day, coded_amounts, join_session_costs
@@ -23,7 +24,6 @@ from touchline.operators.timeline import (
 )
 from touchline.schemas import REPORT
 from touchline.semantics import Semantics
-from touchline.sources.dataset import Inputs
 
 
 def backlog_report(

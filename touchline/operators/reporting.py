@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import conversion_seconds
 from touchline.functions.kpis import amounts, default_cost
+from touchline.inputs import Inputs
 from touchline.operators.skew import join_orders
 from touchline.operators.timeline import with_session_time
 from touchline.schemas import COSTS, REPORT, SESSIONS, STORED_CREDITS
 from touchline.semantics import Semantics
-from touchline.sources.dataset import Inputs
 
 AMOUNTS = ("cost", "credit", "credit_revenue")
 

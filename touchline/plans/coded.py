@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from touchline.functions.clock import Instant, Period
+from touchline.inputs import Inputs
 from touchline.operators.backlog import backlog_report
 from touchline.operators.journeys import build_journeys
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS, Backlog, next_batch
@@ -18,7 +19,6 @@ from touchline.operators.reporting import channel_report_coded
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.plans.reports import export_report, insert_unreported, publish_snapshot
 from touchline.semantics import Semantics
-from touchline.sources.dataset import Inputs
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -10,17 +10,18 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.concurrency import together
 from touchline.functions.clock import Period, report_day
+from touchline.inputs import Inputs
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS, range_seconds
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.operators.timeline import conversions_in, timed_conversions
 from touchline.plans.attribution import history_of, rescore
 from touchline.plans.reports import refresh_report_days, report_days
 from touchline.sources.cursor import Progress
-from touchline.sources.dataset import Inputs
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,15 +76,10 @@ def plan_work(
     done = warehouse.cursor(CURSOR).read()
     seen = dict(done.seen)
     position, at_position = done.position, seen.pop(_ORDERS_AT_CURSOR, 0)
-    orders = inputs.conversions
-    if position is not None:
-        orders = conversions_in(orders, Period.closed(position, _END_OF_TIME))
-    earliest, newest, at_newest, waiting = (
-        timed_conversions(orders)
-        .groupBy("ts")
-        .count()
-        .agg(F.min("ts"), F.max("ts"), F.max_by("count", "ts"), F.sum("count"))
-        .first()
+    (earliest, newest, at_newest, waiting), counts = together(
+        warehouse.spark,
+        lambda: _orders_from(inputs.conversions, position),
+        lambda: sessions_per_day(inputs.sessions),
     )
     period = None
     if waiting and (newest != position or waiting != at_position):
@@ -91,8 +87,6 @@ def plan_work(
         ranges = (newest - start) // range_seconds(hours) + 1
         period = Period(start, start + min(ranges, max_ranges or ranges) * range_seconds(hours))
         position, at_position = (newest, at_newest) if period.end > newest else (period.end, 0)
-
-    counts = sessions_per_day(inputs.sessions)
     progress = Progress(position, {**counts, _ORDERS_AT_CURSOR: at_position})
     return PendingWork(period, changed_days(seen, counts), progress)
 
@@ -118,3 +112,11 @@ def sessions_per_day(sessions: DataFrame) -> dict[str, int]:
 def changed_days(before: Mapping[str, int], after: Mapping[str, int]) -> set[str]:
     """The days whose counts differ."""
     return {day for day, _ in before.items() ^ after.items()}
+
+
+def _orders_from(conversions: DataFrame, position: int | None) -> Row:
+    """From a time on: the first and last order time, the orders at the last one, and all orders."""
+    if position is not None:
+        conversions = conversions_in(conversions, Period.closed(position, _END_OF_TIME))
+    per_second = timed_conversions(conversions).groupBy("ts").count()
+    return per_second.agg(F.min("ts"), F.max("ts"), F.max_by("count", "ts"), F.sum("count")).first()

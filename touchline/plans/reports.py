@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import Instant, report_day
 from touchline.functions.kpis import amounts
+from touchline.inputs import Inputs
 from touchline.operators.reporting import (
     add_spend,
     channel_day,
@@ -19,7 +20,6 @@ from touchline.operators.reporting import (
 )
 from touchline.schemas import REPORT
 from touchline.scratch import materialize
-from touchline.sources.dataset import Inputs
 from touchline.sources.export import export_report_csv, publish_report, read_report_csv
 from touchline.sources.warehouse import Warehouse
 

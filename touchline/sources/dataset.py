@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.functions.clock import DAY, UNDATED, report_day
+from touchline.inputs import Inputs
 from touchline.schemas import TableSpec
 
 
@@ -17,25 +15,6 @@ class SchemaError(ValueError):
     """A source lacks a declared table or column."""
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """The three tables that attribution starts from."""
-
-    sessions: DataFrame
-    conversions: DataFrame
-    costs: DataFrame
-
-    def on_report_days(self, days: Collection[str]) -> Inputs:
-        """Keep the sessions reported on these days. Staged tables skip all other partitions."""
-        partitions = F.col(DAY).isin([*days, UNDATED])
-        sessions, costs = (
-            table.where(partitions) if DAY in table.columns else table
-            for table in (self.sessions, self.costs)
-        )
-        day = report_day("event_date") if UNDATED in days else F.col("event_date")
-        return replace(self, sessions=sessions.where(day.isin(list(days))), costs=costs)
-
-
 def scan_table(spark: SparkSession, spec: TableSpec, path: str, strict: bool = True) -> DataFrame:
     """Read Parquet files with a declared schema.
 

@@ -15,10 +15,10 @@ from touchline.functions.clock import (
     timestamp_day,
     utc_date,
 )
+from touchline.inputs import Inputs
 from touchline.schemas import TableSpec
 from touchline.scratch import fresh_folder
 from touchline.sources.cursor import Cursor
-from touchline.sources.dataset import Inputs
 from touchline.sources.table import Table
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from touchline.inputs import Inputs
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.plans.attribution import history_of, rescore
-from touchline.plans.incremental import changed_days, sessions_per_day
 from touchline.plans.reports import refresh_report_days, report_days
 from touchline.schemas import CONVERSIONS
-from touchline.sources.dataset import Inputs
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import Landing, drain
+from touchline.streaming.runner import GrownDays, Landing, drain
 
 JOB = "stream_attribution"
 
@@ -28,16 +27,12 @@ def attribute_arriving_orders(
     Orders may come twice or arbitrarily late, since nothing waits in a state store. Days that
     have gained sessions since the last run are refreshed too, even if no order has arrived.
     """
-    spark = warehouse.spark
-    cursor, counts = warehouse.cursor(JOB), sessions_per_day(sessions)
-    grown = changed_days(cursor.read().seen, counts)
+    spark, grown = warehouse.spark, GrownDays(warehouse, JOB, sessions)
 
     def refresh(credit_days: set[str]) -> None:
         inputs = Inputs(sessions, orders.read(spark, CONVERSIONS).distinct(), costs)
-        refresh_report_days(warehouse, inputs, credit_days, grown)
-        if grown:
-            cursor.move(None, counts)
-            grown.clear()
+        refresh_report_days(warehouse, inputs, credit_days, grown.days)
+        grown.settle()
 
     def attribute(delivery: DataFrame, batch_id: int) -> None:
         history = history_of(sessions, delivery)
@@ -45,5 +40,5 @@ def attribute_arriving_orders(
         refresh(report_days(journeys.visits))
 
     drain(warehouse, JOB, orders.stream(spark, CONVERSIONS), attribute)
-    if grown:
+    if grown.days:
         refresh(set())

@@ -8,12 +8,14 @@ instead, and each micro-batch revisits only the users that it mentions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import together
 from touchline.functions.clock import timestamp_day
-from touchline.operators.bounded import key_set
+from touchline.operators.bounded import key_set, narrowed
 from touchline.operators.journeys import join_prior_sessions
 from touchline.operators.skew import salted_join
 from touchline.operators.timeline import (
@@ -24,8 +26,8 @@ from touchline.operators.timeline import (
     timed_conversions,
     timed_sessions,
 )
+from touchline.plans.attribution import history_of
 from touchline.schemas import CONVERSIONS, SESSIONS, TableSpec
-from touchline.scratch import materialize
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import BATCH, BatchLog, Landing, drain
@@ -55,23 +57,35 @@ OPEN_JOURNEYS = TableSpec(
     key=("user_id",),
 )
 
-_EVENT_TYPES = {"event_id": "string", **SESSIONS.types, **CONVERSIONS.types}
+
+@dataclass(frozen=True)
+class _Events:
+    """One kind of event: those ``new`` in a micro-batch, and those that came ``earlier``."""
+
+    new: DataFrame
+    earlier: DataFrame
+
+    @property
+    def so_far(self) -> DataFrame:
+        return self.new.union(self.earlier)
 
 
 def join_arriving_journeys(warehouse: Warehouse, sessions: Landing, orders: Landing) -> DataFrame:
     """Append each journey row once, when the second of its two events lands. Returns all rows."""
     journey_rows = BatchLog(warehouse, JOURNEY_ROWS)
 
-    def append(new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
-        all_orders = new.unionByName(earlier).where(is_order())
-        pairs = join_prior_sessions(new.where(is_session()), all_orders)
-        if not earlier.isEmpty():
-            waiting = join_prior_sessions(earlier.where(is_session()), new.where(is_order()))
-            pairs = pairs.unionByName(waiting)
+    def append(visits: _Events, purchases: _Events, batch_id: int) -> None:
+        visitors = visits.new.select("user_id")
+        of_new_visits, of_new_orders = together(
+            warehouse.spark,
+            lambda: join_prior_sessions(visits.new, narrowed(purchases.so_far, visitors)),
+            lambda: join_prior_sessions(history_of(visits.earlier, purchases.new), purchases.new),
+        )
+        pairs = of_new_visits.union(of_new_orders)
         lag = F.col("conv_ts") - F.col("ts")
         journey_rows.write(pairs.withColumn("lag_seconds", lag), batch_id)
 
-    _follow_users(warehouse, "journeys", sessions, orders, append)
+    _follow_events(warehouse, "journeys", sessions, orders, append)
     return journey_rows.read().drop(BATCH)
 
 
@@ -79,12 +93,12 @@ def track_open_journeys(warehouse: Warehouse, sessions: Landing, orders: Landing
     """Keep a table of the users who have sessions that no order has followed, and return it."""
     table = warehouse.table(OPEN_JOURNEYS, timestamp_day("last_seen"))
 
-    def update(new: DataFrame, earlier: DataFrame, batch_id: int) -> None:
-        events = new.unionByName(earlier)
-        still_open = open_journeys(events.where(is_session()), events.where(is_order()))
-        table.upsert(still_open, OPEN_JOURNEYS.key, also_remove=new)
+    def update(visits: _Events, purchases: _Events, batch_id: int) -> None:
+        users = key_set(visits.new.select("user_id").union(purchases.new.select("user_id")))
+        theirs = (kind.so_far.join(users, "user_id", "left_semi") for kind in (visits, purchases))
+        table.upsert(open_journeys(*theirs), OPEN_JOURNEYS.key, also_remove=users)
 
-    _follow_users(warehouse, "open_journeys", sessions, orders, update)
+    _follow_events(warehouse, "open_journeys", sessions, orders, update)
     return table
 
 
@@ -107,29 +121,38 @@ def open_journeys(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _follow_users(
+def _follow_events(
     warehouse: Warehouse,
     job: str,
     sessions: Landing,
     orders: Landing,
-    handle: Callable[[DataFrame, DataFrame, int], None],
+    handle: Callable[[_Events, _Events, int], None],
 ) -> None:
-    """Call ``handle`` with each batch's new events and with their users' earlier events."""
-    history = BatchLog(warehouse, TableSpec(f"{job}_history", _EVENT_TYPES))
-
-    def events(landing: Landing, spec: TableSpec) -> DataFrame:
-        event_id = F.concat_ws(":", F.lit(spec.name), *spec.key)
-        return landing.stream(warehouse.spark, spec).withColumn("event_id", event_id)
-
-    def record(delivery: DataFrame, batch_id: int) -> None:
-        finished = history.read().where(F.col(BATCH) < batch_id).drop(BATCH)
-        users = key_set(delivery.select("user_id"))
-        earlier = materialize(finished.join(users, "user_id", "left_semi"))
-        unseen = delivery.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti")
+    """Read both landings as one stream, and call ``handle`` with the sessions and the orders."""
+    spark = warehouse.spark
+
+    def record(spec: TableSpec, delivered: DataFrame, batch_id: int) -> _Events:
+        history = BatchLog(warehouse, replace(spec, name=f"{job}_{spec.name}"))
+        key, unseen = list(spec.key), delivered.select(*spec.columns).distinct()
+        if batch_id > 0:
+            known = history.read().where(F.col(BATCH) < batch_id).select(*key)
+            unseen = unseen.join(narrowed(known, delivered.select(*key)), key, "left_anti")
         history.write(unseen, batch_id)
-        handle(history.read().where(F.col(BATCH) == batch_id).drop(BATCH), earlier, batch_id)
+        stored = history.read()
+        return _Events(
+            new=stored.where(F.col(BATCH) == batch_id),
+            earlier=stored.where(F.col(BATCH) < batch_id),
+        )
+
+    def take(delivery: DataFrame, batch_id: int) -> None:
+        visits, purchases = together(
+            spark,
+            lambda: record(SESSIONS, delivery.where(is_session()), batch_id),
+            lambda: record(CONVERSIONS, delivery.where(is_order()), batch_id),
+        )
+        handle(visits, purchases, batch_id)
 
-    both = events(sessions, SESSIONS).unionByName(
-        events(orders, CONVERSIONS), allowMissingColumns=True
+    both = sessions.stream(spark, SESSIONS).unionByName(
+        orders.stream(spark, CONVERSIONS), allowMissingColumns=True
     )
-    drain(warehouse, job, both, record)
+    drain(warehouse, job, both, take)

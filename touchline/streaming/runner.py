@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.bounded import small_frame
+from touchline.plans.incremental import changed_days, sessions_per_day
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
 from touchline.sources import files
@@ -57,6 +58,20 @@ class BatchLog:
         return spark.read.schema(ddl).parquet(path)
 
 
+class GrownDays:
+    """The report days on which the stored sessions have changed since a job last settled them."""
+
+    def __init__(self, warehouse: Warehouse, job: str, sessions: DataFrame) -> None:
+        self._cursor, self._counts = warehouse.cursor(job), sessions_per_day(sessions)
+        self.days = changed_days(self._cursor.read().seen, self._counts)
+
+    def settle(self) -> None:
+        """Note that the job has brought those days up to date."""
+        if self.days:
+            self._cursor.move(None, self._counts)
+            self.days = set()
+
+
 def drain(
     warehouse: Warehouse,
     job: str,

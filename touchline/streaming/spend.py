@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import together
 from touchline.functions.clock import report_day
 from touchline.functions.kpis import amount
+from touchline.inputs import Inputs
 from touchline.operators.arrivals import latest_arrivals
 from touchline.operators.bounded import key_set
 from touchline.operators.reporting import channel_day, join_session_costs
 from touchline.plans.corrections import quarantine_arrivals
-from touchline.plans.incremental import changed_days, sessions_per_day
 from touchline.plans.reports import report_days
 from touchline.schemas import COST_ARRIVALS, COSTS, TableSpec
-from touchline.sources.dataset import Inputs
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import BatchLog, Landing, drain
+from touchline.streaming.runner import BatchLog, GrownDays, Landing, drain
 
 JOB = "channel_spend"
 
@@ -38,25 +36,25 @@ def track_channel_spend(warehouse: Warehouse, corrections: Landing, inputs: Inpu
     """
     spend = warehouse.table(CHANNEL_SPEND, report_day("date"))
     received = BatchLog(warehouse, COST_ARRIVALS)
-    refreshed: set[str] = set()
+    grown = GrownDays(warehouse, JOB, inputs.sessions)
 
-    def refresh(days: Collection[str]) -> None:
-        if days:
+    def refresh(corrected_days: set[str]) -> None:
+        if days := corrected_days | grown.days:
             spend.replace(corrected_spend(inputs.on_report_days(days), received.read()), days)
-            refreshed.update(days)
+            grown.settle()
 
     def apply(delivery: DataFrame, batch_id: int) -> None:
-        quarantine_arrivals(warehouse, delivery, COST_ARRIVALS)
-        received.write(delivery, batch_id)
         corrected = key_set(delivery.select("session_id"))
-        refresh(report_days(inputs.sessions.join(corrected, "session_id", "left_semi")))
+        days, *_ = together(
+            warehouse.spark,
+            lambda: report_days(inputs.sessions.join(corrected, "session_id", "left_semi")),
+            lambda: received.write(delivery, batch_id),
+            lambda: quarantine_arrivals(warehouse, delivery, COST_ARRIVALS),
+        )
+        refresh(days)
 
     drain(warehouse, JOB, corrections.stream(warehouse.spark, COST_ARRIVALS), apply)
-
-    cursor, counts = warehouse.cursor(JOB), sessions_per_day(inputs.sessions)
-    if grown := changed_days(cursor.read().seen, counts):
-        refresh(grown - refreshed)
-        cursor.move(None, counts)
+    refresh(set())
     return spend
 
 
