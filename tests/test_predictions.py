@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_shop
 from tests.support import assert_rows, rows_of, sql_rows, write_tables
@@ -110,6 +111,13 @@ def test_few_distinct_mixes_get_a_segment_each(shop):
     assert segmentation.profiles.count() == 3 * 3
 
 
+@pytest.mark.parametrize("users", [["u1"], ["u1", "u4"]])
+def test_one_or_two_buyers_can_be_segmented(shop, users):
+    buyers = shop.conversions.where(F.col("user_id").isin(users))
+    members = segment_buyers(shop.sessions, buyers).members
+    assert_rows(members.select("segment"), zip(range(len(users))))
+
+
 def test_the_forecast_beats_the_recent_mean(spark, sample_root):
     folder = f"{sample_root}/sf0.1"
     rows = learning.forecast_channel_traffic(spark, folder).toArrow().to_pandas()

@@ -12,7 +12,7 @@ import pytest
 from tests.support import assert_rows
 from touchline.operators.scoring import project_attribution
 from touchline.plans.attribution import run_attribution, store_credits
-from touchline.plans.remote import OVERSIZE_JOURNEYS, SERVICE_ERRORS, RemoteScorer
+from touchline.plans.remote import OVERSIZE_JOURNEYS, SERVICE_ANSWERS, SERVICE_ERRORS, RemoteScorer
 from touchline.service.client import ScoringService, http_transport
 from touchline.service.requests import RequestLimits
 from touchline.service.responses import ScoringError
@@ -75,18 +75,18 @@ def test_the_whole_job_runs_on_the_services_credits(warehouse, shop, calls):
 
 def test_a_restart_sends_only_what_has_no_accepted_answer(warehouse, shop, calls):
     flaky = last_touch_service(calls, {"c2": 406, "c4": None})
-    failing = RemoteScorer(warehouse, flaky, wave_size=2)
     with pytest.raises(ScoringError, match="1 journey_error, 1 undelivered; see .*service_answers"):
-        store_credits(warehouse, shop.inputs, failing)
+        store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, flaky))
     assert asked(calls) == ["c1", "c2", "c4", "c4"]
     assert not warehouse.credits.days()
-    failures = failing.answers.read().select("failure").dropna()
-    assert_rows(failures, [("ConnectionError: no route for <access key>",)])
+    reasons = warehouse.quarantine(SERVICE_ANSWERS).read().select("reason")
+    assert_rows(reasons, [("journey_error",), ("ConnectionError: no route for <access key>",)])
 
-    store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, last_touch_service(calls)))
+    recovered = RemoteScorer(warehouse, last_touch_service(calls), wave_size=1)
+    store_credits(warehouse, shop.inputs, recovered)
     assert asked(calls) == ["c1", "c2", "c2", "c4", "c4", "c4"]
     assert_rows(project_attribution(warehouse.credits.read()), LAST_TOUCH)
-    assert failing.answers.read().count() == 3
+    assert warehouse.log(SERVICE_ANSWERS).read().count() == 3
 
 
 def test_a_service_that_is_down_is_not_asked_again_and_again(warehouse, shop, calls):

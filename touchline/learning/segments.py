@@ -59,7 +59,10 @@ def segment_buyers(
         .withColumn("shares", shares)
         .withColumn("features", array_to_vector(F.col("shares")))
     )
-    kmeans = KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", tol=1e-2)
+    # The block solver fails when it starts from fewer than k centres; the row solver does not.
+    kmeans = KMeans(
+        k=segments, seed=seed, weightCol="users", predictionCol="segment", tol=1e-2, solver="row"
+    )
     clustered = kmeans.fit(mixes).transform(mixes)
     assigned, centres = _fill_segments(clustered, min(segments, mixes.count()))
     placed = assigned.select("mix_id", "segment", "distance")

@@ -55,7 +55,8 @@ def incremental_run(
 ) -> PendingWork:
     """Work off all pending ranges of ``hours``, or the first ``max_ranges``. Returns that work.
 
-    Orders and sessions that turn up behind the cursor need :mod:`touchline.plans.corrections`.
+    Orders behind the cursor, sessions that change scored journeys, and costs that come after
+    their sessions are left to :mod:`touchline.plans.corrections`.
     """
     work = plan_work(warehouse, inputs, hours, max_ranges)
     if work:

@@ -9,12 +9,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import timestamp_day
+from touchline.operators.bounded import key_set
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import SCORED_COLUMNS
 from touchline.plans.credit_loads import log_partial_errors
 from touchline.schemas import TableSpec
-from touchline.scratch import materialize
+from touchline.scratch import fresh_folder, materialize
 from touchline.semantics import Semantics
 from touchline.service.client import ScoringService, score_remote
 from touchline.service.requests import (
@@ -23,8 +23,7 @@ from touchline.service.requests import (
     encode_requests,
     number_daily_requests,
 )
-from touchline.service.responses import parse_bodies, require_accepted
-from touchline.sources.table import Table
+from touchline.service.responses import ScoringError, parse_bodies, require_accepted
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,15 +34,8 @@ OVERSIZE_JOURNEYS = TableSpec(
 
 SERVICE_ANSWERS = TableSpec(
     "service_answers",
-    {
-        "request_key": "string",
-        "received_at": "timestamp",
-        "accepted": "boolean",
-        "body": "string",
-        "failure": "string",
-    },
+    {"request_key": "string", "received_at": "timestamp", "body": "string"},
     key=("request_key",),
-    optional=("body", "failure"),
 )
 
 SERVICE_ERRORS = TableSpec(
@@ -67,21 +59,14 @@ class RemoteScorer:
     semantics: Semantics = Semantics.SPEC
     wave_size: int = 100_000
 
-    @property
-    def answers(self) -> Table:
-        """The raw answer to each request."""
-        return self.warehouse.table(SERVICE_ANSWERS, timestamp_day("received_at"))
-
     def __call__(self, journeys: Journeys) -> DataFrame:
         """Score all journeys that fit a request; fail if any answer is not accepted."""
         sendable = set_aside_oversize(self.warehouse, journeys, self.service.limits)
         requests = self._encode(sendable)
-        self._send_unanswered(requests)
-        answers = self.answers.read().join(requests, "request_key", "left_semi")
-        parsed = materialize(parse_bodies(answers, self.service.credit_field).drop("body"))
-        log_partial_errors(self.warehouse, parsed, SERVICE_ERRORS)
-        outcome = F.when(F.col("failure").isNull(), F.col("outcome")).otherwise("undelivered")
-        require_accepted(parsed.withColumn("outcome", outcome), self.answers.path)
+        keys = key_set(requests.select("request_key"))
+        for wave in self._waves(requests.join(self._answers(keys), "request_key", "left_anti")):
+            self._send(wave)
+        parsed = parse_bodies(self._answers(keys), self.service.credit_field)
         sent = sendable.rows().select(*SCORED_COLUMNS)
         return parsed.select(F.inline("scores")).join(sent, ["conv_id", "session_id"], "left")
 
@@ -92,16 +77,36 @@ class RemoteScorer:
         digest = F.sha2(F.concat_ws("\n", F.lit(service.conversion_type), "body"), 256)
         return materialize(requests.select(digest.alias("request_key"), "body"))
 
-    def _send_unanswered(self, requests: DataFrame) -> None:
-        pending = requests.join(self.answers.read().where("accepted"), "request_key", "left_anti")
-        if self.answers.days():
-            pending = materialize(pending)
-        waves = math.ceil(pending.count() / self.wave_size)
-        for wave in range(waves):
-            due = pending.where(F.pmod(F.xxhash64("request_key"), F.lit(waves)) == wave)
-            answers = parse_bodies(score_remote(due, self.service), self.service.credit_field)
-            sent = self.answers.upsert(answers, ["request_key"])
-            log.info("sent %d request(s) in wave %d of %d", sent, wave + 1, waves)
+    def _answers(self, keys: DataFrame) -> DataFrame:
+        """The accepted answers that are stored for these requests."""
+        return self.warehouse.log(SERVICE_ANSWERS).read().join(keys, "request_key", "left_semi")
+
+    def _waves(self, pending: DataFrame) -> list[DataFrame]:
+        """Deal requests into waves. Several waves are stored apart, so each reads only its own."""
+        count = math.ceil(pending.count() / self.wave_size)
+        if count <= 1:
+            return [pending] * count
+        spark, wave = self.warehouse.spark, F.pmod(F.xxhash64("request_key"), F.lit(count))
+        folder = fresh_folder(spark, "waves")
+        dealt = pending.withColumn("wave", wave).hint("rebalance", "wave")
+        dealt.write.partitionBy("wave").parquet(folder)
+        stored = spark.read.schema(dealt.schema).parquet(folder)
+        return [stored.where(F.col("wave") == number) for number in range(count)]
+
+    def _send(self, requests: DataFrame) -> None:
+        """Store the accepted answers. Any other is quarantined and ends the job."""
+        answers = score_remote(requests, self.service)
+        outcome = F.when(F.col("failure").isNull(), F.col("outcome")).otherwise("undelivered")
+        parsed = materialize(parse_bodies(answers).withColumn("outcome", outcome))
+        log_partial_errors(self.warehouse, parsed, SERVICE_ERRORS)
+        self.warehouse.log(SERVICE_ANSWERS).append(parsed.where("accepted"))
+        quarantine = self.warehouse.quarantine(SERVICE_ANSWERS)
+        try:
+            require_accepted(parsed, quarantine.path)
+        except ScoringError:
+            explained = parsed.withColumn("reason", F.coalesce("failure", "outcome"))
+            quarantine.upsert(explained.where(~F.col("accepted")), SERVICE_ANSWERS.key)
+            raise
 
 
 def set_aside_oversize(warehouse: Warehouse, journeys: Journeys, limits: RequestLimits) -> Journeys:

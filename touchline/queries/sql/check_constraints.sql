@@ -19,7 +19,7 @@ WITH checked AS (
     SELECT 'cost_arrivals', [session_id], [], [] FROM cost_arrivals
     UNION ALL
     SELECT 'stored_credits', [conv_id, session_id], [credit::VARCHAR], [] FROM stored_credits
-), judged AS (
+), classified AS (
     SELECT *, list_count(row_key || required) + list_count(flags)
               < len(row_key || required) + len(flags) AS incomplete,
            list_count(row_key) = len(row_key)
@@ -32,5 +32,5 @@ SELECT table_name, count(row_key) AS row_count, count(*) FILTER (incomplete) AS
        null_rows + repeated_keys + bad_flag_rows = 0 AS passed
 FROM (SELECT unnest(['session_sources', 'conversions', 'session_costs', 'stored_credits',
                      'session_arrivals', 'conversion_arrivals', 'cost_arrivals']) AS table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN classified USING (table_name)
 GROUP BY table_name

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT channel_name, cost,
            CASE WHEN visits.session_id IS NULL THEN 'unknown_session'
                 WHEN costs.session_id IS NULL THEN 'no_cost_row'
@@ -8,4 +8,4 @@ WITH judged AS (
     FROM visits FULL JOIN session_costs costs ON costs.session_id = visits.session_id
 )
 SELECT channel_name, status, count(*) AS sessions, coalesce(sum(cost), 0) AS cost
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN earned IS NOT NULL THEN 'credited'
                    WHEN conv_ts IS NULL THEN 'invalid_time'
                    WHEN user_id NOT IN (SELECT user_id FROM visits) THEN 'no_sessions'
@@ -9,4 +9,4 @@ WITH judged AS (
 )
 SELECT conv_date, status, count(*) AS conversions, sum(revenue) AS revenue,
        coalesce(sum(earned), 0) AS credit_revenue
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def _resolve(spark: SparkSession, path: str):
+def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """The values of ``column`` for which a table's folder has a partition."""
+    parts = (name.partition("=") for name in list_names(spark, folder))
+    return {value for name, _, value in parts if name == column}
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, which PySpark has no wrapper for."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

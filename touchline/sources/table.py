@@ -49,8 +49,7 @@ class Table:
 
     def days(self) -> set[str]:
         """The days that have a partition."""
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return {day for column, _, day in names if column == DAY}
+        return files.partition_values(self.spark, self.path, DAY)
 
     def read(self) -> DataFrame:
         """The table's rows; none if nothing has been written yet."""

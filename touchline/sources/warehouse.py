@@ -18,6 +18,7 @@ from touchline.functions.clock import (
 from touchline.inputs import Inputs
 from touchline.schemas import TableSpec
 from touchline.scratch import fresh_folder
+from touchline.sources.batch_log import BatchLog
 from touchline.sources.cursor import Cursor
 from touchline.sources.table import Table
 
@@ -41,6 +42,9 @@ class Warehouse:
         """Where rejected rows of the form ``spec`` are kept."""
         return self.table(spec.quarantine(), default_day)
 
+    def log(self, spec: TableSpec) -> BatchLog:
+        return BatchLog(self.spark, self.folder(spec.name), spec)
+
     def cursor(self, job: str) -> Cursor:
         return Cursor(self.spark, self.folder(f"cursors/{job}"))
 

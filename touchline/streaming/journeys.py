@@ -28,9 +28,10 @@ from touchline.operators.timeline import (
 )
 from touchline.plans.attribution import history_of
 from touchline.schemas import CONVERSIONS, SESSIONS, TableSpec
+from touchline.sources.batch_log import BATCH
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import BATCH, BatchLog, Landing, drain
+from touchline.streaming.runner import Landing, drain
 
 JOURNEY_ROWS = TableSpec(
     "journey_rows",
@@ -72,7 +73,7 @@ class _Events:
 
 def join_arriving_journeys(warehouse: Warehouse, sessions: Landing, orders: Landing) -> DataFrame:
     """Append each journey row once, when the second of its two events lands. Returns all rows."""
-    journey_rows = BatchLog(warehouse, JOURNEY_ROWS)
+    journey_rows = warehouse.log(JOURNEY_ROWS)
 
     def append(visits: _Events, purchases: _Events, batch_id: int) -> None:
         visitors = visits.new.select("user_id")
@@ -132,7 +133,7 @@ def _follow_events(
     spark = warehouse.spark
 
     def record(spec: TableSpec, delivered: DataFrame, batch_id: int) -> _Events:
-        history = BatchLog(warehouse, replace(spec, name=f"{job}_{spec.name}"))
+        history = warehouse.log(replace(spec, name=f"{job}_{spec.name}"))
         key, unseen = list(spec.key), delivered.select(*spec.columns).distinct()
         if batch_id > 0:
             known = history.read().where(F.col(BATCH) < batch_id).select(*key)

@@ -7,17 +7,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.operators.bounded import small_frame
 from touchline.plans.incremental import changed_days, sessions_per_day
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
-from touchline.sources import files
 from touchline.sources.warehouse import Warehouse
 
-BATCH = "batch"
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -37,27 +32,6 @@ class Landing:
         return spark.read.schema(spec.ddl).parquet(self.folder, recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with a partition per micro-batch, so a replay overwrites itself."""
-
-    warehouse: Warehouse
-    spec: TableSpec
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        numbered = rows.select(*self.spec.columns, F.lit(batch_id).alias(BATCH))
-        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BATCH).parquet(self.warehouse.folder(self.spec.name))
-
-    def read(self) -> DataFrame:
-        """All rows so far, each with the number of its ``batch``."""
-        spark, path = self.warehouse.spark, self.warehouse.folder(self.spec.name)
-        ddl = f"{self.spec.ddl}, {BATCH} bigint"
-        if not files.exists(spark, path):
-            return small_frame(spark, [], ddl)
-        return spark.read.schema(ddl).parquet(path)
-
-
 class GrownDays:
     """The report days on which the stored sessions have changed since a job last settled them."""
 

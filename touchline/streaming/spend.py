@@ -17,7 +17,7 @@ from touchline.plans.reports import report_days
 from touchline.schemas import COST_ARRIVALS, COSTS, TableSpec
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import BatchLog, GrownDays, Landing, drain
+from touchline.streaming.runner import GrownDays, Landing, drain
 
 JOB = "channel_spend"
 
@@ -35,7 +35,7 @@ def track_channel_spend(warehouse: Warehouse, corrections: Landing, inputs: Inpu
     afresh, not adjusted by differences, so replays are harmless and no rounding error builds up.
     """
     spend = warehouse.table(CHANNEL_SPEND, report_day("date"))
-    received = BatchLog(warehouse, COST_ARRIVALS)
+    received = warehouse.log(COST_ARRIVALS)
     grown = GrownDays(warehouse, JOB, inputs.sessions)
 
     def refresh(corrected_days: set[str]) -> None:
