@@ -1,11 +1,12 @@
 """Every query that SQL can state gives what its plain SQL gives."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
-from tests.support import assert_rows, rows_of, run_sql, small_groups
+from tests.support import assert_rows, physical_plan, rows_of, run_sql, small_groups
 from touchline.cli import ready_made_queries
 from touchline.queries import expected_sql
 
@@ -28,6 +29,7 @@ def run_selected(request, spark, folder):
 
     def run(name):
         result = QUERIES[name](spark, folder)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", physical_plan(result))
         return result.columns, rows_of(result)
 
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]

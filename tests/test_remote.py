@@ -9,8 +9,9 @@ from dataclasses import replace
 
 import pytest
 
+from tests import small_shop
 from tests.support import assert_rows
-from touchline.operators.scoring import project_attribution
+from touchline.operators.scoring import project_attribution, score_journeys
 from touchline.plans.attribution import run_attribution, store_credits
 from touchline.plans.remote import OVERSIZE_JOURNEYS, SERVICE_ANSWERS, SERVICE_ERRORS, RemoteScorer
 from touchline.service.client import ScoringService, http_transport
@@ -73,6 +74,13 @@ def test_the_whole_job_runs_on_the_services_credits(warehouse, shop, calls):
     assert asked(calls) == ["c1", "c4"]
 
 
+def test_a_fallback_scores_what_is_too_long_to_send(warehouse, shop, calls):
+    service = last_touch_service(calls, limits=RequestLimits(1, 2))
+    store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, service, fallback=score_journeys))
+    expected = [*LAST_TOUCH[:2], *small_shop.CREDITS[2:5], *LAST_TOUCH[5:]]
+    assert_rows(project_attribution(warehouse.credits.read()), expected)
+
+
 def test_a_restart_sends_only_what_has_no_accepted_answer(warehouse, shop, calls):
     flaky = last_touch_service(calls, {"c2": 406, "c4": None})
     with pytest.raises(ScoringError, match="1 journey_error, 1 undelivered; see .*service_answers"):

@@ -8,14 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics.spreading import Rule, ToEach, ToOne, latest_session, spread_credit
 from touchline.functions.clock import DAY_SECONDS
 from touchline.functions.kpis import amounts, default_cost, with_kpis
 from touchline.inputs import Inputs
-from touchline.operators.journeys import channel_timeline, journey_channels
+from touchline.operators.channels import channel_timeline, journey_channels
 from touchline.operators.ordered import count, nearest, total
 from touchline.operators.reporting import add_spend, channel_day, join_session_costs
 from touchline.operators.scoring import EQUAL_WEIGHTS, PhaseWeights, score_rows
@@ -185,7 +185,7 @@ def lookback_sensitivity(
         raise ValueError(f"look-backs must be at least one day: {lookback_days}")
     journey = Window.partitionBy("conv_id", "lookback_days")
 
-    def share(name: str):
+    def share(name: str) -> Column:
         return F.try_divide(name, F.sum(name).over(journey))
 
     is_first = F.col("first") == F.min("first").over(journey)

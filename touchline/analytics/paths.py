@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.kpis import amount
 from touchline.operators.bounded import key_set, small_frame
-from touchline.operators.journeys import journey_channels
-from touchline.operators.ordered import OrderedGroups, checksum, count, nearest, total
+from touchline.operators.channels import journey_channels
+from touchline.operators.ordered import Fold, OrderedGroups, checksum, count, nearest, total
 from touchline.operators.timeline import (
     busy_users,
     buyer_timeline,
@@ -142,7 +142,7 @@ def _path_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Changes of channel with the path ``length`` they reach, and orders with their path's id."""
     channel, length = F.col("channel_name"), F.col("length")
 
-    def fingerprint(seed: int):
+    def fingerprint(seed: int) -> Fold:
         return checksum(F.when(is_session(), F.xxhash64(F.lit(seed), length, channel)))
 
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import session_seconds, utc_date, week_start
@@ -121,6 +121,6 @@ def spend_anomalies(
     )
 
 
-def _channel_calendar():
+def _channel_calendar() -> WindowSpec:
     """A channel's days in order. The rows are daily totals, so the calendar bounds a partition."""
     return Window.partitionBy("channel_name").orderBy(F.unix_date("day"))

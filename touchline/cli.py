@@ -29,6 +29,7 @@ from touchline.plans.remote import RemoteScorer
 from touchline.schemas import CREDITS, REDISTRIBUTION_RULES, REPORT, SESSIONS, TableSpec
 from touchline.semantics import Semantics
 from touchline.service.client import ScoringService, http_transport
+from touchline.service.requests import RequestLimits
 from touchline.session import build_session
 from touchline.sources import sql
 from touchline.sources.database import JdbcDatabase, SqliteFile
@@ -53,6 +54,8 @@ _OPTIONS = {
     "--service-url": {"help": f"score through this service, with the key in {ACCESS_KEY_VARIABLE}"},
     "--conversion-type": {"help": "the service's conversion type id"},
     "--credit-field": {"default": "credit", "help": "what the service calls a session's credit"},
+    "--request-limits": {"type": int, "nargs": 2, "default": (), "help": "journeys and sessions"},
+    "--score-oversize": {"action": "store_true", "help": "score too long journeys on the cluster"},
     "--rules": {"help": "Parquet table of channels that pass their credit on"},
     "--mode": {"choices": ("append", "upsert", "replace"), "default": "upsert"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "bind :NAME"},
@@ -63,8 +66,8 @@ _OPTIONS = {
     "name": {"help": "name of a function in touchline.queries"},
 }
 _TABLES = ("--data", "--warehouse")
-_SERVICE = ("--service-url", "--conversion-type", "--credit-field")
-_SCORING = ("--weights", "--model", *_SERVICE, "--rules")
+_SERVICE = ("--service-url", "--conversion-type", "--credit-field", "--request-limits")
+_SCORING = ("--weights", "--model", *_SERVICE, "--score-oversize", "--rules")
 
 
 @dataclass(frozen=True)
@@ -106,18 +109,19 @@ class Invocation:
 
     def scorer(self, semantics: Semantics = Semantics.SPEC) -> Scorer:
         options = self.options
+        scorer = partial(score_journeys, weights=PhaseWeights(*options.weights))
+        if options.model:
+            scorer = CreditModel(options.model)
         if options.service_url:
             service = ScoringService(
                 http_transport(options.service_url),
                 os.environ.get(ACCESS_KEY_VARIABLE, ""),
                 options.conversion_type,
+                RequestLimits(*options.request_limits),
                 credit_field=options.credit_field,
             )
-            scorer = RemoteScorer(self.warehouse, service, semantics)
-        elif options.model:
-            scorer = CreditModel(options.model)
-        else:
-            scorer = partial(score_journeys, weights=PhaseWeights(*options.weights))
+            fallback = scorer if options.score_oversize else None
+            scorer = RemoteScorer(self.warehouse, service, semantics, fallback)
         if options.rules is None:
             return scorer
         return redistributing(scorer, scan_table(self.spark, REDISTRIBUTION_RULES, options.rules))

@@ -24,22 +24,10 @@ def roas_confidence_intervals(
     id, so no task needs to see the others and the result does not depend on partitioning. Each
     resample is scaled back to the true number of orders.
     """
-    orders = (
-        counting_credits(credits, inputs.sessions, inputs.conversions)
-        .groupBy("conv_id", "channel_name")
-        .agg(*amounts("credit_revenue"))
-        .groupBy("conv_id")
-        .agg(F.collect_list(F.struct("channel_name", "credit_revenue")).alias("parts"))
-        .select(
-            F.shiftrightunsigned(F.xxhash64("conv_id", F.lit(seed)), 1).alias("seed"),
-            "parts.channel_name",
-            "parts.credit_revenue",
-        )
-    )
     resampled = F.when(F.col("resample") > 0, F.col("revenue") * F.col("scale"))
     tail = (1 - level) / 2
     earned = (
-        _resampled_revenue(orders, resamples)
+        _resampled_revenue(_seeded_orders(credits, inputs, seed), resamples)
         .groupBy("channel_name")
         .agg(
             F.max("conversions").alias("conversions"),
@@ -61,6 +49,22 @@ def roas_confidence_intervals(
     )
 
 
+def _seeded_orders(credits: DataFrame, inputs: Inputs, seed: int) -> DataFrame:
+    """Per credited order: a ``seed`` of its own, and aligned arrays of channels and revenue."""
+    return (
+        counting_credits(credits, inputs.sessions, inputs.conversions)
+        .groupBy("conv_id", "channel_name")
+        .agg(*amounts("credit_revenue"))
+        .groupBy("conv_id")
+        .agg(F.collect_list(F.struct("channel_name", "credit_revenue")).alias("parts"))
+        .select(
+            F.shiftrightunsigned(F.xxhash64("conv_id", F.lit(seed)), 1).alias("seed"),
+            "parts.channel_name",
+            "parts.credit_revenue",
+        )
+    )
+
+
 def _resampled_revenue(orders: DataFrame, resamples: int) -> DataFrame:
     """Revenue and ``scale`` per channel and ``resample``; resample 0 is the data as it is.
 

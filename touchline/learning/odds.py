@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import constant
 from touchline.learning import MAX_DENSE_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
-from touchline.operators.journeys import channels_before, first_contacts
+from touchline.operators.channels import channels_before, first_contacts
 from touchline.operators.timeline import timed_conversions
 from touchline.scratch import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import constant
 from touchline.learning import MAX_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
-from touchline.operators.journeys import channel_timeline, journey_channels
+from touchline.operators.channels import channel_timeline, journey_channels
 from touchline.operators.ordered import count
 from touchline.operators.timeline import is_order, is_session, timed_sessions
 from touchline.scratch import materialize

@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import constant
 from touchline.learning import MAX_DENSE_CHANNELS
 from touchline.operators.bounded import collect_at_most, small_frame
 from touchline.operators.skew import find_hot_keys, salted_join
@@ -48,8 +49,8 @@ def segment_buyers(
             small_frame(spark, [], _MEMBERS_DDL), small_frame(spark, [], SEGMENT_PROFILES.ddl)
         )
 
-    share_of = F.map_from_entries("mix")
-    shares = F.transform(F.lit(channels), lambda name: F.coalesce(share_of[name], F.lit(0.0)))
+    share_of, names = F.map_from_entries("mix"), constant(channels, "array<string>")
+    shares = F.transform(names, lambda name: F.coalesce(share_of[name], F.lit(0.0)))
     # A fixed placement and order of the rows makes the seeded start repeatable.
     mixes = materialize(
         buyers.groupBy("mix_id", "mix")

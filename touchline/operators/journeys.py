@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import Period, format_seconds
 from touchline.functions.expressions import quotient
-from touchline.operators.ordered import OrderedGroups, count, minimum, nearest
-from touchline.operators.skew import salted_join, small_group_rows
+from touchline.operators.ordered import OrderedGroups, count, nearest
+from touchline.operators.skew import small_group_rows
 from touchline.operators.timeline import (
-    busy_users,
     buyer_timeline,
     conversions_in,
     engagement_counts,
     filter_time_range,
     is_order,
     is_session,
-    merge_timeline,
-    skip_non_buyers,
-    timed_conversions,
-    timed_sessions,
 )
 from touchline.schemas import CONVERSIONS, SESSIONS
 from touchline.scratch import materialize
@@ -42,6 +37,9 @@ class Journeys:
     from 1. ``orders`` has the conversion columns, ``conv_ts``, the journey's numbers of
     ``sessions``, ``holders`` and ``closers``, and the position of its ``converting`` session.
     A journey is the user's visits up to position ``sessions``. Empty journeys are left out.
+
+    For the join, ``order_index`` counts a user's orders from 0, and each visit serves those from
+    ``first_order`` up to ``user_orders``.
     """
 
     visits: DataFrame
@@ -51,6 +49,11 @@ class Journeys:
         """Keep the journeys whose order summary meets ``condition``."""
         return replace(self, orders=self.orders.where(condition))
 
+    def up_to(self, length: int) -> Journeys:
+        """Keep the journeys of at most ``length`` sessions, and no visit beyond them."""
+        visits = self.visits.where(F.col("position") <= length)
+        return Journeys(visits, self.orders.where(F.col("sessions") <= length))
+
     def rows(self) -> DataFrame:
         """One row per order and session of its journey, with the columns of both.
 
@@ -71,10 +74,10 @@ class Journeys:
             _tiles(F.lit(0), F.col("sessions") - 1, width).alias("_visit_tile"),
             quotient(F.col("order_index"), height).alias("_order_tile"),
         )
-        # A fixed partition count: adaptive execution would size the tasks by input, not by output.
+        # Left to itself, Spark would broadcast or coalesce by the input's size, not the output's.
         return (
             visits.repartition(shuffle_partitions(spark), *tile)
-            .join(orders, tile)
+            .join(orders.hint("merge"), tile)
             .where(F.col("position") <= F.col("sessions"))
             .drop("_visit_tile", "_order_tile", "first_order", "user_orders", "order_index")
         )
@@ -185,18 +188,17 @@ def customer_journeys(
 
 
 def journey_summaries(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Every conversion with ``ts``, its journey's ``sessions``, ``first_ts`` and ``last`` session.
+    """Every conversion with ``ts``, its journey's number of ``sessions`` and the ``last`` one.
 
     ``last`` is a struct of session_id, channel_name and ts. Catalyst drops what is not selected.
     """
     visit = F.when(is_session(), F.struct("session_id", "channel_name", "ts"))
     timeline = buyer_timeline(sessions, conversions).before(
         sessions=count(is_session()),
-        first_ts=minimum(F.when(is_session(), F.col("ts"))),
         last=nearest(visit),
     )
     orders = timeline.rows.where(is_order())
-    return orders.select(*CONVERSIONS.columns, "ts", "sessions", "first_ts", "last")
+    return orders.select(*CONVERSIONS.columns, "ts", "sessions", "last")
 
 
 def converting_sessions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -210,47 +212,6 @@ def converting_sessions(sessions: DataFrame, conversions: DataFrame) -> DataFram
     )
 
 
-def journey_channels(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The conversions that have a journey, with ``ts`` and its sorted, distinct ``channels``.
-
-    Only a user's first contact with each channel matters, so sessions collapse before any join.
-    """
-    contacts = first_contacts(sessions)
-    orders = timed_conversions(conversions)
-    return (
-        salted_join(orders, contacts, busy_users(conversions), salt_by="conv_id")
-        .select(*CONVERSIONS.columns, "ts", channels_before(F.col("ts")).alias("channels"))
-        .where(F.size("channels") > 0)
-    )
-
-
-def channel_timeline(
-    sessions: DataFrame, conversions: DataFrame, orders: DataFrame
-) -> OrderedGroups:
-    """One timeline per user and channel, with each of ``orders`` in those of its ``channels``."""
-    markers = orders.withColumn("channel_name", F.explode("channels")).drop("channels")
-    busy = busy_users(sessions, conversions)
-    timeline = merge_timeline(timed_sessions(sessions), markers, busy, ("user_id", "channel_name"))
-    return skip_non_buyers(timeline, conversions)
-
-
-def first_contacts(sessions: DataFrame) -> DataFrame:
-    """Per user, ``contacts``: one (channel_name, since) element per channel, sorted by channel."""
-    return (
-        timed_sessions(sessions)
-        .groupBy("user_id", "channel_name")
-        .agg(F.min("ts").alias("since"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("channel_name", "since"))).alias("contacts"))
-    )
-
-
-def channels_before(seconds: Column) -> Column:
-    """The channels in ``contacts`` that the user met before a time; all of them if it is null."""
-    met = F.filter("contacts", lambda contact: seconds.isNull() | (contact["since"] < seconds))
-    return met["channel_name"]
-
-
 def _whole_histories(timeline: OrderedGroups, *extra: str) -> Journeys:
     """Give every order all sessions of its user's timeline."""
     passed = F.col("passed")

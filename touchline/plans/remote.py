@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.bounded import key_set
 from touchline.operators.journeys import Journeys
-from touchline.operators.scoring import SCORED_COLUMNS
+from touchline.operators.scoring import SCORED_COLUMNS, Scorer
 from touchline.plans.credit_loads import log_partial_errors
 from touchline.schemas import TableSpec
 from touchline.scratch import fresh_folder, materialize
@@ -52,11 +52,13 @@ class RemoteScorer:
 
     A request is known by the digest of its content, so a restart sends only what has no accepted
     answer yet. Requests go out in waves of about ``wave_size``, each stored before the next.
+    Journeys that are too long for a request are listed, and scored by ``fallback`` if given.
     """
 
     warehouse: Warehouse
     service: ScoringService
     semantics: Semantics = Semantics.SPEC
+    fallback: Scorer | None = None
     wave_size: int = 100_000
 
     def __call__(self, journeys: Journeys) -> DataFrame:
@@ -68,7 +70,11 @@ class RemoteScorer:
             self._send(wave)
         parsed = parse_bodies(self._answers(keys), self.service.credit_field)
         sent = sendable.rows().select(*SCORED_COLUMNS)
-        return parsed.select(F.inline("scores")).join(sent, ["conv_id", "session_id"], "left")
+        scores = parsed.select(F.inline("scores")).join(sent, ["conv_id", "session_id"], "left")
+        if self.fallback is None:
+            return scores
+        others = self.fallback(journeys.where(self.service.limits.exceeded()))
+        return scores.unionByName(others, allowMissingColumns=True).select(*scores.columns)
 
     def _encode(self, journeys: Journeys) -> DataFrame:
         service = self.service
@@ -114,7 +120,7 @@ def set_aside_oversize(warehouse: Warehouse, journeys: Journeys, limits: Request
     table = warehouse.table(OVERSIZE_JOURNEYS)
     if listed := table.upsert(journeys.orders.where(limits.exceeded()), ["conv_id"]):
         log.warning("%d journey(s) are too long to send; see %s", listed, table.path)
-    return journeys.where(~limits.exceeded())
+    return journeys.up_to(limits.max_sessions)
 
 
 def write_daily_requests(
