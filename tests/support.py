@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.inputs import Inputs
+from touchline.operators.bounded import small_frame
 from touchline.operators.skew import SMALL_GROUP_SETTING
 from touchline.queries import with_shared_definitions
-from touchline.schemas import INPUT_TABLES, TableSpec
+from touchline.schemas import CONVERSIONS, COSTS, INPUT_TABLES, SESSIONS, TableSpec
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -53,6 +55,20 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def busy_bot(spark: SparkSession, size: int) -> Inputs:
+    """One made-up user who alternates between a session and an order of 2, ``size`` times."""
+    moment = "cast(timestamp_ntz'2023-09-01' + make_dt_interval(0, 0, 0, id) AS string)"
+    when = (f"left({moment}, 10)", f"right({moment}, 8)")
+    traits = ("'Paid'", "1", "0", "0")
+    sessions = spark.range(0, 2 * size, 2).selectExpr("'s' || id", "'bot'", *when, *traits)
+    orders = spark.range(1, 2 * size, 2).selectExpr("'c' || id", "'bot'", *when, "2D")
+    return Inputs(
+        sessions.toDF(*SESSIONS.columns),
+        orders.toDF(*CONVERSIONS.columns),
+        small_frame(spark, [], COSTS.ddl),
+    )
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result as tuples, with timestamps in UTC and without a zone."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -16,6 +16,7 @@ from touchline.sources.export import (
     read_snapshots,
 )
 
+# Made-up labels that trip CSV writers and readers.
 CONTROL_CHARACTERS = ["a\rb", "a\r\nb", "\n", "\t", "a\0b", "\x1a", "\x85", "\u2028", "\ufeff"]
 LABELS = [*odd_shop.ODD_CHANNELS, *CONTROL_CHARACTERS, '"', '""', '\\"', "#", "x" * 9_000]
 

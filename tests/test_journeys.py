@@ -3,9 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import small_shop
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, busy_bot, physical_plan
 from touchline.functions.clock import Period
 from touchline.operators.bounded import small_frame
 from touchline.operators.journeys import build_journeys, converting_sessions, customer_journeys
@@ -49,6 +50,14 @@ def test_a_time_range_reaches_the_parquet_scan(shop):
     assert "GreaterThanOrEqual(event_date,2023-09-02)" in plan
 
 
+def test_the_rows_of_one_busy_user_are_spread_over_tasks(spark):
+    inputs = busy_bot(spark, 2_000)
+    rows = build_journeys(inputs.sessions, inputs.conversions).rows()
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000 * 2_001 // 2
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_orders_without_an_earlier_session_have_no_converting_one(shop):
     assert_rows(
         converting_sessions(shop.sessions, shop.conversions).drop("revenue"),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import small_shop
-from tests.support import assert_rows, physical_plan, rows_of, settings
+from tests.support import assert_rows, busy_bot, physical_plan, rows_of, settings
 from touchline.analytics.models import direct_report, time_decay_attribution
 from touchline.functions.kpis import with_kpis
 from touchline.inputs import Inputs
@@ -40,16 +40,7 @@ def test_sessions_meet_costs_and_credits_in_one_shuffle(spark, shop):
 
 def test_a_user_with_billions_of_pairs_takes_linear_work(spark):
     size = 100_000
-    moment = "cast(timestamp_ntz'2023-09-01' + make_dt_interval(0, 0, 0, id) AS string)"
-    when = (f"left({moment}, 10)", f"right({moment}, 8)")
-    sessions = spark.range(0, 2 * size, 2).selectExpr("'s' || id", "'bot'", *when, "'Paid'", *"100")
-    orders = spark.range(1, 2 * size, 2).selectExpr("'c' || id", "'bot'", *when, "2D")
-    inputs = Inputs(
-        sessions.toDF(*SESSIONS.columns),
-        orders.toDF(*CONVERSIONS.columns),
-        small_frame(spark, [], COSTS.ddl),
-    )
-    totals = direct_report(inputs).agg(F.sum("credit"), F.sum("credit_revenue"))
+    totals = direct_report(busy_bot(spark, size)).agg(F.sum("credit"), F.sum("credit_revenue"))
     assert rows_of(totals) == [pytest.approx((size, 2 * size))]
 
 

@@ -16,7 +16,7 @@ from touchline.operators.bounded import collect_at_most, small_frame
 from touchline.operators.skew import find_hot_keys, salted_join
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
-from touchline.session import shuffle_partitions
+from touchline.session import partitions_for
 
 SEGMENT_PROFILES = TableSpec(
     "segment_profiles",
@@ -55,7 +55,7 @@ def segment_buyers(
     mixes = materialize(
         buyers.groupBy("mix_id", "mix")
         .agg(F.count("*").alias("users"))
-        .repartition(shuffle_partitions(spark), "mix_id")
+        .repartition(partitions_for(spark, buyers.count()), "mix_id")
         .sortWithinPartitions("mix_id")
         .withColumn("shares", shares)
         .withColumn("features", array_to_vector(F.col("shares")))

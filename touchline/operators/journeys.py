@@ -22,7 +22,7 @@ from touchline.operators.timeline import (
 from touchline.schemas import CONVERSIONS, SESSIONS
 from touchline.scratch import materialize
 from touchline.semantics import Semantics
-from touchline.session import shuffle_partitions
+from touchline.session import partitions_for
 
 # A tile yields at most two million journey rows.
 _MAX_VISITS_PER_TILE = 16_384
@@ -75,8 +75,9 @@ class Journeys:
             quotient(F.col("order_index"), height).alias("_order_tile"),
         )
         # Left to itself, Spark would broadcast or coalesce by the input's size, not the output's.
+        output_rows = self.orders.agg(F.sum("sessions")).first()[0] or 0
         return (
-            visits.repartition(shuffle_partitions(spark), *tile)
+            visits.repartition(partitions_for(spark, output_rows), *tile)
             .join(orders.hint("merge"), tile)
             .where(F.col("position") <= F.col("sessions"))
             .drop("_visit_tile", "_order_tile", "first_order", "user_orders", "order_index")

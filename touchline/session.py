@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 5_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,3 +37,9 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of partitions, or another if ``rows`` would starve or swamp those."""
+    most, fewest = (math.ceil(rows / each) for each in (_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK))
+    return max(1, fewest, min(shuffle_partitions(spark), most))
