@@ -59,6 +59,10 @@ def test_a_period_that_ends_at_midnight_does_not_touch_that_date():
     assert Period.half_open("2023-09-01", "2023-10-01").dates == ("2023-09-01", "2023-09-30")
 
 
+def test_open_periods_cover_every_readable_date():
+    assert Period.until(Period.since(0).end + 100).dates == ("0001-01-01", "9999-12-31")
+
+
 @pytest.mark.parametrize("between", [Period.half_open, Period.closed])
 def test_unreadable_and_reversed_periods_are_refused(between):
     with pytest.raises(ValueError, match="unreadable"):

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from tests import small_shop
-from tests.support import Stop, assert_rows, data_files, rows_of, stopping_at
+from tests.support import Stop, assert_rows, data_files, rows_of, run_sql, stopping_at
 from touchline.functions.clock import Period, to_seconds
 from touchline.operators.bounded import small_frame
 from touchline.operators.scoring import project_attribution
 from touchline.plans import coded, incremental
 from touchline.plans.attribution import run_attribution
 from touchline.plans.reports import merge_report, store_report
+from touchline.plans.staging import store_sources
+from touchline.queries import expected_sql
 from touchline.schemas import SESSIONS
 from touchline.sources.cursor import Cursor
 from touchline.sources.export import read_snapshots
@@ -39,6 +41,18 @@ def test_a_range_run_keeps_and_reports_the_credits_of_other_orders(warehouse, sh
     assert_rows(run_attribution(warehouse, shop.inputs, second_day), small_shop.REPORT)
 
 
+def test_staged_inputs_give_the_same_report_with_other_days_skipped(warehouse, odd, odd_folder):
+    store_sources(warehouse, odd.inputs)
+    september = Period.half_open("2023-09-01", "2023-10-01")
+    _, expected = run_sql(odd_folder, expected_sql("attribution_report_range"))
+    assert_rows(run_attribution(warehouse, warehouse.inputs, september), expected)
+
+    legacy = Warehouse(warehouse.spark, warehouse.folder("legacy"))
+    legacy.cursor(coded.CURSOR).move("2023-08-29 08:00:02")
+    _, expected = run_sql(odd_folder, expected_sql("daily_run_coded"))
+    assert_rows(coded.daily_run(legacy, warehouse.inputs), expected)
+
+
 def test_a_merge_leaves_other_dates_untouched(warehouse, shop):
     store_report(warehouse, shop.inputs, credits=shop.credits.where("conv_id <> 'c4'"))
     first_day = f"{warehouse.report.path}/day=2023-09-01"

@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
@@ -26,6 +26,8 @@ Instant = str | datetime | int
 _DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME_PATTERN = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?\z"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_FIRST_INSTANT = "0001-01-01 00:00:00"
+_LAST_INSTANT = "9999-12-31 23:59:59"
 
 
 def calendar_date(date_column: str) -> Column:
@@ -136,16 +138,34 @@ class Period:
         inner = cls.half_open(first, last)
         return cls(inner.start, inner.end + 1)
 
+    @classmethod
+    def since(cls, start: int) -> Period:
+        """All time from ``start`` on."""
+        return cls.closed(start, _LAST_INSTANT)
+
+    @classmethod
+    def until(cls, end: int) -> Period:
+        """All time before ``end``."""
+        return cls(to_seconds(_FIRST_INSTANT), end)
+
     @property
     def dates(self) -> tuple[str, str]:
         """The first and the last date that the period touches."""
-        first, last = to_datetime(self.start), to_datetime(self.end - 1)
+        first = to_datetime(self.start)
+        last = to_datetime(min(self.end - 1, to_seconds(_LAST_INSTANT)))
         return first.date().isoformat(), last.date().isoformat()
 
     def holds(self, seconds: Column) -> Column:
         """Whether a time lies in the period."""
         return (seconds >= self.start) & (seconds < self.end)
 
+    def prune(self, table: DataFrame) -> DataFrame:
+        """Drop the rows dated outside the period, in a form that reaches files and partitions."""
+        for column in ("event_date", "conv_date", DAY):
+            if column in table.columns:
+                table = table.where(F.col(column).between(*self.dates))
+        return table
+
 
 def _date_sql(column: str) -> str:
     return f"CASE WHEN `{column}` RLIKE r'{_DATE_PATTERN}' THEN try_cast(`{column}` AS DATE) END"

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import DAY, UNDATED, report_day
+from touchline.functions.clock import DAY, UNDATED, Period, report_day
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,10 @@ class Inputs:
     conversions: DataFrame
     costs: DataFrame
 
+    def during(self, period: Period) -> Inputs:
+        """Keep the sessions on the period's dates. Staged costs skip all other partitions."""
+        return replace(self, sessions=period.prune(self.sessions), costs=period.prune(self.costs))
+
     def on_report_days(self, days: Collection[str]) -> Inputs:
         """Keep the sessions reported on these days. Staged tables skip all other partitions."""
         sessions, costs = (

@@ -31,8 +31,9 @@ def backlog_report(
 ) -> DataFrame:
     """Each channel-day as the first of the next ``runs`` coded runs to see it would report it."""
     earned = _credit_per_run(inputs, backlog, runs, weights)
+    costs = backlog.period(0, runs - 1).prune(inputs.costs)
     return (
-        join_session_costs(earned, inputs.costs, Semantics.CODED)
+        join_session_costs(earned, costs, Semantics.CODED)
         .groupBy(*channel_day(), "run")
         .agg(*coded_amounts())
         .groupBy(*REPORT.key)

@@ -99,7 +99,9 @@ def build_journeys(
     if Semantics(semantics) is Semantics.CODED:
         sessions = filter_time_range(sessions, period) if period else sessions
         return _whole_histories(buyer_timeline(sessions, conversions))
-    conversions = conversions_in(conversions, period) if period else conversions
+    if period:
+        sessions = Period.until(period.end).prune(sessions)
+        conversions = conversions_in(conversions, period)
     return _separate(
         buyer_timeline(sessions, conversions)
         .before(**engagement_counts(), order_index=count(is_order()))

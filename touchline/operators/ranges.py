@@ -105,7 +105,8 @@ class Backlog:
         cls, sessions: DataFrame, cursor: int | None, hours: int = DEFAULT_RANGE_HOURS
     ) -> Backlog:
         """The backlog after ``cursor``, or from the earliest session if there is no cursor."""
-        bounds = time_bounds(with_session_time(sessions))
+        pending = sessions if cursor is None else Period.since(cursor).prune(sessions)
+        bounds = time_bounds(with_session_time(pending))
         if bounds is None:
             return cls(0, 0, hours)
         return cls(bounds[0] if cursor is None else cursor, bounds[1], hours)

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import DAY, Period, conversion_seconds, session_seconds
+from touchline.functions.clock import Period, conversion_seconds, session_seconds
 from touchline.functions.expressions import evaluated_once
 from touchline.operators.ordered import Fold, OrderedGroups, count
 from touchline.operators.skew import HotKeys, find_hot_keys
@@ -53,12 +53,12 @@ def engagement_counts() -> dict[str, Fold]:
 
 def filter_time_range(sessions: DataFrame, period: Period) -> DataFrame:
     """The sessions timed in ``period``."""
-    return _on_dates(sessions, "event_date", period).where(period.holds(session_seconds()))
+    return period.prune(sessions).where(period.holds(session_seconds()))
 
 
 def conversions_in(conversions: DataFrame, period: Period) -> DataFrame:
     """The conversions timed in ``period``."""
-    return _on_dates(conversions, "conv_date", period).where(period.holds(conversion_seconds()))
+    return period.prune(conversions).where(period.holds(conversion_seconds()))
 
 
 def with_session_time(sessions: DataFrame) -> DataFrame:
@@ -122,11 +122,3 @@ def buyer_timeline(
         busy_users(sessions, conversions),
     )
     return skip_non_buyers(timeline, conversions)
-
-
-def _on_dates(frame: DataFrame, date_column: str, period: Period) -> DataFrame:
-    """Restate a period on stored columns, so that it reaches Parquet statistics and partitions."""
-    for column in (date_column, DAY):
-        if column in frame.columns:
-            frame = frame.where(F.col(column).between(*period.dates))
-    return frame

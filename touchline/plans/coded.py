@@ -35,7 +35,8 @@ def attribute_coded(
     """Score the sessions of a period, replace the credit table and add new channel-days."""
     warehouse.create_tables()
     _replace_credits(warehouse, inputs, period, scorer)
-    insert_unreported(warehouse, channel_report_coded(warehouse.credits.read(), inputs))
+    scope = inputs.during(period) if period else inputs
+    insert_unreported(warehouse, channel_report_coded(warehouse.credits.read(), scope))
 
 
 def daily_run(

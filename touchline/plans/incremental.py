@@ -19,7 +19,7 @@ from touchline.inputs import Inputs
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS, range_seconds
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.operators.timeline import conversions_in, timed_conversions
-from touchline.plans.attribution import history_of, rescore
+from touchline.plans.attribution import score_period
 from touchline.plans.reports import refresh_report_days, report_days
 from touchline.sources.cursor import Progress
 from touchline.sources.warehouse import Warehouse
@@ -30,7 +30,6 @@ CURSOR = "incremental"
 
 # Noted beside the daily session counts: how many orders of the cursor's own second are done.
 _ORDERS_AT_CURSOR = "orders at cursor"
-_END_OF_TIME = "9999-12-31 23:59:59"
 
 
 @dataclass(frozen=True)
@@ -98,9 +97,8 @@ def store_work(
     """Store the pending orders' credits and rewrite the report days that the work touches."""
     credit_days = set()
     if work.period is not None:
-        orders = conversions_in(inputs.conversions, work.period)
-        history = history_of(inputs.sessions, orders)
-        credit_days = report_days(rescore(warehouse, history, orders, scorer, same_day=True).visits)
+        journeys = score_period(warehouse, inputs, work.period, scorer, same_day=True)
+        credit_days = report_days(journeys.visits)
     refresh_report_days(warehouse, inputs, credit_days, work.session_days)
 
 
@@ -118,6 +116,6 @@ def changed_days(before: Mapping[str, int], after: Mapping[str, int]) -> set[str
 def _orders_from(conversions: DataFrame, position: int | None) -> Row:
     """From a time on: the first and last order time, the orders at the last one, and all orders."""
     if position is not None:
-        conversions = conversions_in(conversions, Period.closed(position, _END_OF_TIME))
+        conversions = conversions_in(conversions, Period.since(position))
     per_second = timed_conversions(conversions).groupBy("ts").count()
     return per_second.agg(F.min("ts"), F.max("ts"), F.max_by("count", "ts"), F.sum("count")).first()
