@@ -129,6 +129,15 @@ def test_no_point_of_a_fine_grid_beats_the_phase_weights(spark, truth):
     assert fitted[0][2:] == (60, pytest.approx(rmse(weights), abs=1e-7))
 
 
+def test_the_weights_query_fits_every_complete_score(spark, odd_folder):
+    complete = "SELECT initializer, holder, closer, credit FROM answer_scores"
+    examples = np.array([row for row in sql_rows(odd_folder, complete) if None not in row])
+    fitted = rows_of(learning.fit_phase_weights(spark, odd_folder))
+    errors = examples @ [*(row[1] for row in fitted), -1]
+    assert [row[0] for row in fitted] == ["initializer", "holder", "closer"]
+    assert fitted[0][2:] == (len(examples), pytest.approx(np.sqrt(np.mean(errors**2))))
+
+
 def test_phases_that_cannot_be_told_apart_still_get_weights(spark):
     fitted = fit_phase_weights(small_frame(spark, [(1.0, 1.0, 1.0, 0.5)], SCORES_DDL)).collect()
     assert sum(row.weight for row in fitted) == pytest.approx(1)

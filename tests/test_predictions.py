@@ -165,3 +165,10 @@ def test_response_curves_recover_a_power_law(square_root_returns):
 def test_the_budget_moves_to_the_best_return_within_its_limits(square_root_returns, shift, strong):
     plan = reallocate_budget(square_root_returns, shift).select("channel_name", "proposed_cost")
     assert_rows(plan, [("Strong", strong), ("Weak", 770 - strong), ("New", 7.0)])
+
+
+def test_the_budget_query_keeps_the_total_and_expects_more_revenue(spark, sample_root):
+    plan = learning.reallocate_budget(spark, f"{sample_root}/sf0.01").toArrow().to_pandas()
+    assert plan.proposed_cost.sum() == pytest.approx(plan.cost.sum())
+    assert (plan.proposed_cost / plan.cost).round(9).between(0.5, 1.5).all()
+    assert plan.expected_revenue.sum() > plan.credit_revenue.sum()

@@ -5,11 +5,13 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, small_groups, sql_rows
 from touchline.operators.bounded import small_frame
 from touchline.operators.journeys import build_journeys
 from touchline.plans.remote import OVERSIZE_JOURNEYS, write_daily_requests
+from touchline.queries import service
 from touchline.service.requests import RequestLimits, chunk_journeys, encode_requests
 
 
@@ -44,6 +46,14 @@ def test_chunks_do_not_depend_on_partitioning(spark):
         assert_rows(chunk_journeys(journeys.repartition(5)), plain)
 
 
+def test_the_chunk_query_places_every_journey_once(spark, odd_folder, splitting):
+    chunked = service.chunk_journeys(spark, odd_folder, RequestLimits(4, 60))
+    expected = sql_rows(odd_folder, "SELECT DISTINCT conv_id, steps, steps > 60 FROM journeys")
+    assert_rows(chunked.drop("chunk_id"), expected)
+    chunks = rows_of(chunked.groupBy("chunk_id").agg(F.count("*"), F.sum("sessions")))
+    assert all(count == 1 or (count <= 4 and sessions <= 60) for _, count, sessions in chunks)
+
+
 def test_daily_requests_parse_back_to_the_journeys(warehouse, odd, odd_folder, splitting):
     limits = RequestLimits(max_journeys=3, max_sessions=60)
     journeys = build_journeys(odd.sessions, odd.conversions)

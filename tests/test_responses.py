@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import answer, assert_rows, rows_of, utc
+from tests.support import answer, assert_rows, rows_of, sql_rows, utc
 from touchline.operators.bounded import small_frame
 from touchline.operators.scoring import project_attribution
 from touchline.plans.credit_loads import (
@@ -13,6 +13,7 @@ from touchline.plans.credit_loads import (
     screen_responses,
     upsert_responses,
 )
+from touchline.queries import service
 from touchline.schemas import RESPONSES, STORED_CREDITS
 from touchline.service.batches import admit_batches
 from touchline.service.responses import (
@@ -123,6 +124,20 @@ def test_appending_equals_loading_one_batch_after_another(spark, warehouse, spli
     assert_rows(project_attribution(warehouse.credits.read()), final)
 
 
+def test_the_append_query_equals_loading_the_odd_responses_in_turn(spark, odd_folder):
+    batches = sql_rows(
+        odd_folder,
+        """SELECT response_id,
+                  coalesce(list((conv_id, session_id, credit)) FILTER (position IS NOT NULL), [])
+           FROM answers LEFT JOIN answer_scores USING (response_id, received_at)
+           WHERE accepted GROUP BY response_id, received_at ORDER BY received_at, response_id""",
+    )
+    table = {row[:2]: row[2] for row in sql_rows(odd_folder, "FROM stored_credits")}
+    outcomes = append_in_turn(table, [scores for _, scores in batches])
+    expected = [(batches[turn][0], *outcome) for turn, *outcome in outcomes]
+    assert_rows(service.append_credits(spark, odd_folder), expected)
+
+
 def test_in_a_long_chain_of_conflicts_every_other_batch_wins(spark):
     batches = [[(f"c{n}", "s", 0.5), (f"c{n + 1}", "s", 0.5)] for n in range(300)]
     parsed = parse_responses(responses(spark, [answer(*scores) for scores in batches]))
