@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan, rows_of, settings
+from touchline.analytics.audits import check_credit_links
 from touchline.operators import bounded
 from touchline.operators.bounded import collect_at_most, key_set, narrowed, small_frame
 from touchline.operators.ordered import OrderedGroups, checksum, count, minimum, nearest, total
 from touchline.operators.skew import find_hot_keys, salted_join
+from touchline.schemas import STORED_CREDITS
 
 DDL = "key string, ts bigint, id bigint, value bigint"
 
@@ -90,6 +92,13 @@ def test_a_salted_join_equals_a_plain_one(spark, splitting, how):
     assert_rows(salted, rows_of(facts.join(lookup, "key", how)))
 
 
+def test_a_session_that_holds_most_credits_is_audited_in_full(spark, shop, splitting):
+    strays = [(f"x{number}", "s6", 0.5) for number in range(100)]
+    credits = shop.credits.union(small_frame(spark, strays, STORED_CREDITS.ddl))
+    expected = [("c4", "s6", 0.5, "no_cost_row"), *((*row, "unknown_conversion") for row in strays)]
+    assert_rows(check_credit_links(credits, shop.inputs), expected)
+
+
 def test_keys_are_only_broadcast_while_they_are_small(spark, monkeypatch):
     def plan():
         keys = key_set(spark.range(2_000_000).select((F.col("id") % 100).alias("id")))

@@ -18,7 +18,7 @@ from touchline.operators.reporting import (
     session_results,
 )
 from touchline.operators.scoring import score_journeys
-from touchline.operators.skew import join_orders, salted_join
+from touchline.operators.skew import find_hot_keys, join_orders, salted_join
 from touchline.operators.timeline import (
     busy_users,
     buyer_timeline,
@@ -48,10 +48,10 @@ def check_credit_sums(credits: DataFrame, tolerance: float = 0.001) -> DataFrame
 
 def check_credit_links(credits: DataFrame, inputs: Inputs) -> DataFrame:
     """The credits that lie outside their order's journey or lack a cost row, with the reason."""
-    linked = _with_link_fault(credits, inputs.sessions, inputs.conversions)
+    visits = join_session_costs(with_session_time(inputs.sessions), inputs.costs)
     reason = F.coalesce("fault", F.when(~F.col("has_cost_row"), "no_cost_row"))
     return (
-        join_session_costs(linked, inputs.costs)
+        _with_link_fault(credits, visits, inputs.conversions)
         .select(*STORED_CREDITS.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -65,7 +65,7 @@ def conversions_to_rescore(
     A credit's key is unique, so it is enough to compare counts; no journey is spelled out.
     """
     stored = (
-        _with_link_fault(credits, sessions, conversions)
+        _with_link_fault(credits, with_session_time(sessions), conversions)
         .groupBy("conv_id")
         .agg(F.count("*").alias("stored"), F.count("fault").alias("extra_sessions"))
     )
@@ -224,12 +224,11 @@ def top_journey_users(sessions: DataFrame, conversions: DataFrame, top: int = 10
     )
 
 
-def _with_link_fault(credits: DataFrame, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Add ``fault``: why a credit's session is not in its order's journey; null if it is."""
+def _with_link_fault(credits: DataFrame, visits: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Join credits to sessions with ``ts``. ``fault`` says why one is outside its journey."""
     orders = with_conversion_time(conversions).select(
         "conv_id", F.col("user_id").alias("buyer"), F.col("ts").alias("conv_ts")
     )
-    visits = with_session_time(sessions).select("session_id", "user_id", "ts")
     fault = (
         F.when(F.col("buyer").isNull(), "unknown_conversion")
         .when(F.col("user_id").isNull(), "unknown_session")
@@ -237,5 +236,7 @@ def _with_link_fault(credits: DataFrame, sessions: DataFrame, conversions: DataF
         .when(F.col("ts").isNull() | F.col("conv_ts").isNull(), "invalid_time")
         .when(F.col("ts") >= F.col("conv_ts"), "not_before")
     )
-    linked = join_orders(credits, orders, "left").join(visits, "session_id", "left")
-    return linked.select(*STORED_CREDITS.columns, fault.alias("fault"))
+    ordered = join_orders(credits.select(*STORED_CREDITS.columns), orders, "left")
+    much_credited = find_hot_keys(credits, ["session_id"])
+    linked = salted_join(ordered, visits, much_credited, salt_by="conv_id", how="left")
+    return linked.withColumn("fault", fault)
