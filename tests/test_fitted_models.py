@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, rows_of, sql_rows
+from touchline.learning.markov import markov_removal_effects
 from touchline.learning.odds import channel_conversion_odds
 from touchline.learning.phase_weights import fit_phase_weights
 from touchline.operators.bounded import small_frame
@@ -16,7 +17,7 @@ from touchline.queries import behaviour, learning, models
 SCORES_DDL = "initializer double, holder double, closer double, credit double"
 
 
-def test_removal_effects_equal_removing_each_channel(spark, odd_folder, splitting):
+def test_removal_effects_equal_removing_each_channel(spark, odd, odd_folder, splitting):
     paths = sql_rows(
         odd_folder,
         """SELECT list(channel_name ORDER BY ts, session_id), ending IS NOT NULL
@@ -43,6 +44,7 @@ def test_removal_effects_equal_removing_each_channel(spark, odd_folder, splittin
     scale = sum(converted for _, converted in paths) / sum(effects.values())
     expected = [(name, effect, effect * scale) for name, effect in effects.items()]
     assert_rows(models.markov_removal_effects(spark, odd_folder), expected)
+    assert_rows(markov_removal_effects(odd.sessions, odd.conversions, hubs=3), expected)
 
 
 def test_reweighting_equals_iterating_over_every_journey(spark, odd_folder, splitting):

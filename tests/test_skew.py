@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan, rows_of, settings
 from touchline.analytics.audits import check_credit_links
-from touchline.operators import bounded
-from touchline.operators.bounded import collect_at_most, key_set, narrowed, small_frame
-from touchline.operators.ordered import OrderedGroups, checksum, count, minimum, nearest, total
+from touchline.operators import bounded, components
+from touchline.operators.bounded import key_set, narrowed, small_frame
+from touchline.operators.ordered import (
+    OrderedGroups,
+    checksum,
+    count,
+    minimum,
+    nearest,
+    numbered,
+    total,
+)
 from touchline.operators.skew import find_hot_keys, salted_join
 from touchline.schemas import STORED_CREDITS
 
@@ -131,7 +139,16 @@ def test_narrowing_keeps_every_match_whether_or_not_it_can_broadcast(spark, monk
     assert narrowed(table, keys) is table
 
 
-def test_collecting_too_much_fails_and_never_truncates(spark):
-    assert len(collect_at_most(spark.range(3), 3, "channels")) == 3
-    with pytest.raises(ValueError, match="more than 3 channels"):
-        collect_at_most(spark.range(4), 3, "channels")
+def test_rows_are_numbered_across_tasks(spark, splitting):
+    rows = numbered(spark.range(0, 3_000, 3, 5), "id")
+    assert_rows(rows, [(3 * number, number) for number in range(1_000)])
+
+
+def test_components_of_a_chain_a_star_and_pairs_over_several_rounds(spark, monkeypatch):
+    monkeypatch.setattr(components, "partitions_for", lambda _, rows: -(-rows // 150))
+    chain, star = [(n, n + 1) for n in range(400)], [(-1, n) for n in range(1_000, 1_200)]
+    groups = [[*chain, (3, 2)], star, [(5_000, 5_000)], *([(n, -n)] for n in range(2_000, 2_020))]
+    links = small_frame(spark, [link for group in groups for link in group], "a long, b long")
+    found = components.connected_components(links).groupBy("component").agg(F.collect_list("node"))
+    expected = [sorted({node for link in group for node in link}) for group in groups]
+    assert sorted(sorted(nodes) for _, nodes in rows_of(found)) == sorted(expected)

@@ -5,13 +5,15 @@ User ids are hashed before they enter a sketch, because the sketches skip empty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import day_label, utc_date, week_start
 from touchline.operators.journeys import join_prior_sessions
+from touchline.operators.ordered import numbered
 from touchline.operators.timeline import timed_sessions
 from touchline.schemas import TableSpec
+from touchline.scratch import materialize
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
 
@@ -68,16 +70,15 @@ def channel_overlap(sessions: DataFrame) -> DataFrame:
 
     Sessions collapse to one theta sketch per channel first; only those few rows are paired.
     """
-    sketches = (
-        sessions.groupBy("channel_name")
-        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2).alias("users"))
-        .withColumn("number", F.row_number().over(Window.orderBy("channel_name")))
-    )
+    users = F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_SIZE_LOG2).alias("users")
+    per_channel = materialize(sessions.groupBy("channel_name").agg(users))
+    names = numbered(per_channel.select("channel_name"), "channel_name")
+    sketches = per_channel.join(names, "channel_name")
     earlier = sketches.toDF("channel_a", "users_a", "number")
-    later = sketches.where(F.col("number") > 1).select(
+    later = sketches.where(F.col("number") > 0).select(
         F.col("channel_name").alias("channel_b"),
         F.col("users").alias("users_b"),
-        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
+        F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("number"),
     )
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_SIZE_LOG2))
     shared = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))

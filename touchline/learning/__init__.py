@@ -1,6 +1,4 @@
-"""Models that are fitted to the data. Spark reduces the rows; only parameters are collected."""
+"""Models that are fitted to the data.
 
-# How many channel labels fit a model that keeps a few numbers per label,
-# and one that keeps a dense vector or matrix over them.
-MAX_CHANNELS = 100_000
-MAX_DENSE_CHANNELS = 5_000
+Spark reduces the rows, and channel labels stay in DataFrames, so there may be any number of them.
+"""

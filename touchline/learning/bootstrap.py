@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.hashing import scramble
 from touchline.functions.kpis import amounts
 from touchline.inputs import Inputs
 from touchline.operators.reporting import counting_credits, join_session_costs
 
+_ORDERS_AT_ONCE = 256
+
+# The draw from a Poisson distribution with mean 1 that each 16-bit number stands for.
+_POISSON_DRAWS = np.searchsorted(
+    np.cumsum([2**16 / math.e / math.factorial(count) for count in range(12)]),
+    np.arange(2**16) + 0.5,
+).astype(float)
+
 
 def roas_confidence_intervals(
     credits: DataFrame, inputs: Inputs, resamples: int = 1_000, level: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Per paid channel, return on ad spend with a bootstrap percentile interval; cost is fixed.
 
-    This is a Poisson bootstrap: each order draws its own weights from a generator seeded with its
-    id, so no task needs to see the others and the result does not depend on partitioning. Each
-    resample is scaled back to the true number of orders.
+    This is a Poisson bootstrap: an order's weights come from hashes of its id and the resample, so
+    no task needs to see the others and the result does not depend on partitioning. Each resample
+    is scaled back to the true number of orders.
     """
     resampled = F.when(F.col("resample") > 0, F.col("revenue") * F.col("scale"))
     tail = (1 - level) / 2
@@ -68,28 +77,41 @@ def _seeded_orders(credits: DataFrame, inputs: Inputs, seed: int) -> DataFrame:
 def _resampled_revenue(orders: DataFrame, resamples: int) -> DataFrame:
     """Revenue and ``scale`` per channel and ``resample``; resample 0 is the data as it is.
 
-    Each task returns one vector of sums per channel. A null channel, in which every order has
-    the amount 1, tracks the resamples' sizes.
+    A null channel, in which every order has the amount 1, tracks the resamples' sizes.
     """
 
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, counts = defaultdict(lambda: np.zeros(resamples + 1)), defaultdict(int)
-        for batch in batches:
-            for seed, channels, revenues in batch.itertuples(index=False):
-                weights = np.random.default_rng(seed).poisson(size=resamples + 1)
-                weights[0] = 1
-                for channel, revenue in zip([None, *channels], [1.0, *revenues], strict=True):
-                    sums[channel] += weights * revenue
-                    counts[channel] += 1
-        if sums:
-            rows = [(channel, counts[channel], sums[channel]) for channel in sums]
-            yield pd.DataFrame(rows, columns=["channel_name", "conversions", "sums"])
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_weighted_sums(batch, resamples + 1) for batch in batches)
 
+    tracked = orders.select(
+        "seed",
+        F.array_append("channel_name", F.lit(None).cast("string")).alias("channels"),
+        F.array_append("credit_revenue", 1.0).alias("amounts"),
+    )
     size_ratio = F.when(F.col("channel_name").isNull(), F.try_divide("conversions", "revenue"))
     return (
-        orders.mapInPandas(resample, "channel_name string, conversions bigint, sums array<double>")
+        tracked.mapInArrow(resample, "channel_name string, conversions bigint, sums array<double>")
         .select("channel_name", "conversions", F.posexplode("sums").alias("resample", "revenue"))
         .groupBy("channel_name", "resample")
         .agg(F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"))
         .withColumn("scale", F.max(size_ratio).over(Window.partitionBy("resample")))
     )
+
+
+def _weighted_sums(orders: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Per channel, its orders and ``width`` sums: channels by orders, times orders by resamples."""
+    channels = orders["channels"].flatten().dictionary_encode(null_encoding="encode")
+    channel, values = channels.indices.to_numpy(), orders["amounts"].flatten().to_numpy()
+    order, seeds = orders["channels"].value_parent_indices().to_numpy(), orders["seed"].to_numpy()
+    sums = np.zeros((len(channels.dictionary), width))
+    for first in range(0, len(orders), _ORDERS_AT_ONCE):
+        hashes = scramble(seeds[first : first + _ORDERS_AT_ONCE, None] + np.arange(-(-width // 4)))
+        weights = _POISSON_DRAWS[hashes.view(np.uint16)[:, :width]]
+        weights[:, 0] = 1
+        parts = slice(*np.searchsorted(order, [first, first + _ORDERS_AT_ONCE]))
+        present, row = np.unique(channel[parts], return_inverse=True)
+        earned = np.zeros((len(present), len(weights)))
+        earned[row, order[parts] - first] = values[parts]
+        sums[present] += earned @ weights
+    columns = [channels.dictionary, np.bincount(channel), pa.array(list(sums))]
+    return pa.record_batch(columns, ["channel_name", "conversions", "sums"])

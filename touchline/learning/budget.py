@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.learning import MAX_CHANNELS
-from touchline.operators.bounded import collect_at_most, small_frame
+from touchline.scratch import materialize
 
 # Amounts, and differences between them, below this many currency units count as nothing.
 SMALLEST_AMOUNT = 0.00001
@@ -15,7 +15,9 @@ SMALLEST_AMOUNT = 0.00001
 # Planning assumes diminishing but positive returns, whatever a noisy fit says.
 PLANNING_ELASTICITIES = (0.05, 0.95)
 
-_BISECTION_STEPS = 200
+# Each pass narrows the search by this many steps; together they exhaust a double's precision.
+_GRID_STEPS = 256
+_SEARCH_PASSES = 7
 
 
 def spend_response_curves(daily: DataFrame, min_days: int = 10) -> DataFrame:
@@ -56,45 +58,46 @@ def reallocate_budget(daily: DataFrame, max_shift: float = 0.5) -> DataFrame:
     if not 0 <= max_shift < 1:
         raise ValueError(f"max_shift must lie in [0, 1), not {max_shift}")
     curves = spend_response_curves(daily).select("channel_name", "elasticity")
-    paid = (
+    least, most = map(F.lit, PLANNING_ELASTICITIES)
+    movable = F.col("elasticity").isNotNull() & (F.col("credit_revenue") > 0)
+    paid = materialize(
         daily.groupBy("channel_name")
-        .agg(F.sum("cost").alias("cost"), F.sum("credit_revenue").alias("revenue"))
+        .agg(F.sum("cost").alias("cost"), F.sum("credit_revenue").alias("credit_revenue"))
         .where(F.col("cost") > 0)
         .join(curves, "channel_name", "left")
+        .withColumn("elasticity", F.when(movable, F.least(F.greatest("elasticity", least), most)))
     )
-    channels = sorted(collect_at_most(paid, MAX_CHANNELS, "channels"))
-    movable = [row for row in channels if row.elasticity is not None and row.revenue > 0]
-    plan = {row.channel_name: (None, 1.0, 1.0) for row in channels}
-    if movable:
-        cost, revenue, fitted = np.array([row[1:] for row in movable]).T
-        elasticity = np.clip(fitted, *PLANNING_ELASTICITIES)
-        factor = _equalize_returns(cost, revenue, elasticity, max_shift)
-        for row, power, scale in zip(movable, elasticity.tolist(), factor.tolist(), strict=True):
-            plan[row.channel_name] = (power, scale, scale**power)
-    rows = [
-        (name, cost, revenue, plan[name][0], cost * plan[name][1], revenue * plan[name][2])
-        for name, cost, revenue, _ in channels
-    ]
-    return small_frame(
-        daily.sparkSession,
-        rows,
-        "channel_name string, cost double, credit_revenue double, elasticity double, "
-        "proposed_cost double, expected_revenue double",
+    common = _common_return(paid.where(movable), max_shift)
+    factor = F.when(movable, _spend_factor(F.lit(common), max_shift)).otherwise(1.0)
+    growth = F.coalesce(F.pow(factor, "elasticity"), F.lit(1.0))
+    return paid.select(
+        "*",
+        (F.col("cost") * factor).alias("proposed_cost"),
+        (F.col("credit_revenue") * growth).alias("expected_revenue"),
     )
 
 
-def _equalize_returns(
-    cost: np.ndarray, revenue: np.ndarray, elasticity: np.ndarray, max_shift: float
-) -> np.ndarray:
-    """Spend factors that keep the total, found by bisection on the common log marginal return."""
-    log_return = np.log(elasticity * revenue / cost)
-    lowest, highest = np.log1p(-max_shift), np.log1p(max_shift)
+def _log_return() -> Column:
+    return F.expr("ln(elasticity * credit_revenue / cost)")
+
+
+def _spend_factor(target: Column, max_shift: float) -> Column:
+    """By how much a channel's spend changes if its log marginal return is to be ``target``."""
+    wanted = F.exp((_log_return() - target) / (1 - F.col("elasticity")))
+    return F.least(F.greatest(wanted, F.lit(1.0 - max_shift)), F.lit(1.0 + max_shift))
 
-    def factors(target: float) -> np.ndarray:
-        return np.exp(np.clip((log_return - target) / (1 - elasticity), lowest, highest))
 
-    low, high = log_return.min() - highest, log_return.max() - lowest
-    for _ in range(_BISECTION_STEPS):
-        middle = (low + high) / 2
-        low, high = (middle, high) if factors(middle) @ cost > cost.sum() else (low, middle)
-    return factors(high)
+def _common_return(channels: DataFrame, max_shift: float) -> float:
+    """The log marginal return that keeps the total spend, by sums over ever finer grids."""
+    low, high = channels.agg(F.min(_log_return()), F.max(_log_return())).first()
+    if low is None:
+        return 0.0
+    low, high = low - math.log1p(max_shift), high - math.log1p(-max_shift)
+    grid = channels.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_GRID_STEPS - 1))))
+    for _ in range(_SEARCH_PASSES):
+        width = (high - low) / _GRID_STEPS
+        extra = F.col("cost") * (_spend_factor(low + width * F.col("step"), max_shift) - 1)
+        overspent = grid.groupBy("step").agg(F.sum(extra).alias("extra")).where("extra > 0")
+        low += width * overspent.count()
+        high = low + width
+    return high

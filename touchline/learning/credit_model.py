@@ -1,34 +1,36 @@
 """A model that imitates an outside scoring service from the credits it has given.
 
-A Poisson regression learns how position, age, engagement and channel multiply a session's credit.
-Its predictions are then scaled to sum to 1 per journey.
+A Poisson regression learns how position, age and engagement multiply a session's credit. In turns
+with it, every channel label gets a factor of its own, which is shrunk towards 1 if the label is
+rare. Predictions are then scaled to sum to 1 per journey.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import HOUR_SECONDS
+from touchline.operators.bounded import broadcast_if_small
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import SCORED_COLUMNS, phase_shares, project_attribution
 from touchline.operators.skew import join_orders
 from touchline.operators.timeline import is_closer, is_holder
 from touchline.scratch import materialize
 
-# Labels rarer than this many rows, or beyond the most common ones, get no effect of their own.
-_MIN_CHANNEL_ROWS = 20
-_MAX_CHANNEL_EFFECTS = 200
+log = logging.getLogger(__name__)
 
-# With fewer labelled rows than this, the model splits every journey equally.
-_MIN_EXAMPLES = 20
+# Every channel starts as if it had earned this much credit, exactly as predicted.
+_PRIOR_CREDIT = 0.5
 
+_TURNS = 2
 _SMALLEST_WEIGHT = 1e-12
 
 
@@ -40,21 +42,32 @@ class CreditModel:
 
     @classmethod
     def train(cls, journeys: Journeys, credits: DataFrame, path: str) -> CreditModel:
-        """Learn from the ``credits`` in [0, 1] that lie in ``journeys``, and store the model."""
+        """Learn from the ``credits`` in [0, 1] that lie in ``journeys``, and store the model.
+
+        If none of them is positive, a warning says that the model splits journeys equally.
+        """
         labels = project_attribution(credits).where(F.col("credit").between(0, 1))
         labelled = _featured(journeys).join(labels, ["conv_id", "session_id"])
-        examples = materialize(labelled.drop(*SCORED_COLUMNS))
-        if examples.where(F.col("credit") > 0).count() < _MIN_EXAMPLES:
-            stages = [SQLTransformer(statement="SELECT *, 1D AS weight FROM __THIS__")]
+        examples = materialize(labelled.select("credit", "channel_name", *_numeric_features()))
+        effects = examples.select("channel_name", F.lit(0.0).alias("effect")).limit(0)
+        if examples.where(F.col("credit") > 0).isEmpty():
+            log.warning("no credit to learn from: the model at %s splits journeys equally", path)
+            model = PipelineModel([SQLTransformer(statement="SELECT *, 1D weight FROM __THIS__")])
         else:
-            stages = _regression_stages()
-        Pipeline(stages=stages).fit(examples).save(path)
+            for _ in range(_TURNS):
+                offset = _with_effects(examples, effects)
+                model = _regression().fit(offset)
+                effects = broadcast_if_small(_channel_effects(model.transform(offset)))
+        model.save(f"{path}/regression")
+        effects.write.parquet(f"{path}/channels")
         return cls(path)
 
     def __call__(self, journeys: Journeys) -> DataFrame:
         """Predict every journey session's ``credit``."""
         weight = F.greatest("weight", F.lit(_SMALLEST_WEIGHT)).alias("weight")
-        predicted = PipelineModel.load(self.path).transform(_featured(journeys))
+        effects = journeys.orders.sparkSession.read.parquet(f"{self.path}/channels")
+        inputs = _with_effects(_featured(journeys), broadcast_if_small(effects))
+        predicted = PipelineModel.load(f"{self.path}/regression").transform(inputs)
         rows = materialize(predicted.select(*SCORED_COLUMNS, weight))
         totals = rows.groupBy("conv_id").agg(F.sum("weight").alias("total"))
         credit = (F.col("weight") / F.col("total")).alias("credit")
@@ -88,21 +101,28 @@ def _numeric_features() -> dict[str, Column]:
 
 def _featured(journeys: Journeys) -> DataFrame:
     numeric = [value.cast("double").alias(name) for name, value in _numeric_features().items()]
-    # The term that every row has keeps the vocabulary from being empty.
-    terms = F.array(F.lit("any"), F.concat(F.lit("channel "), "channel_name"))
-    return journeys.rows().select(*SCORED_COLUMNS, terms.alias("terms"), *numeric)
-
-
-def _regression_stages() -> list:
-    return [
-        CountVectorizer(
-            inputCol="terms",
-            outputCol="channel",
-            minDF=_MIN_CHANNEL_ROWS,
-            vocabSize=_MAX_CHANNEL_EFFECTS,
-        ),
-        VectorAssembler(inputCols=[*_numeric_features(), "channel"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="poisson", labelCol="credit", predictionCol="weight", regParam=1e-3, tol=1e-3
-        ),
-    ]
+    return journeys.rows().select(*SCORED_COLUMNS, *numeric)
+
+
+def _with_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    return rows.join(effects, "channel_name", "left").fillna({"effect": 0.0})
+
+
+def _channel_effects(predicted: DataFrame) -> DataFrame:
+    """Per channel, the log ratio of its credit to what the regression alone predicts."""
+    expected = F.sum(F.col("weight") / F.exp("effect"))
+    ratio = (F.sum("credit") + _PRIOR_CREDIT) / (expected + _PRIOR_CREDIT)
+    return predicted.groupBy("channel_name").agg(F.log(ratio).alias("effect"))
+
+
+def _regression() -> Pipeline:
+    poisson = GeneralizedLinearRegression(
+        family="poisson",
+        labelCol="credit",
+        offsetCol="effect",
+        predictionCol="weight",
+        regParam=1e-3,
+        tol=1e-3,
+    )
+    assembler = VectorAssembler(inputCols=[*_numeric_features()], outputCol="features")
+    return Pipeline(stages=[assembler, poisson])

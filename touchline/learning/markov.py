@@ -1,13 +1,19 @@
-"""Attribution by removal effects in a first-order Markov chain of channels."""
+"""Attribution by removal effects in a first-order Markov chain of channels.
+
+Removing a channel loses the conversions that pass through it: the chance of ever entering it times
+the chance of converting from there. Both follow from expected numbers of visits, which are sums
+over all walks. Matrices here are sparse tables of ``origin``, ``target`` and ``value``. Walks
+through the many rare channels are summed by joins, and only the chain that this leaves between a
+fixed number of busy channels, the hubs, is held as an array.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.learning import MAX_DENSE_CHANNELS
-from touchline.operators.bounded import collect_at_most, small_frame
+from touchline.operators.bounded import small_frame
 from touchline.operators.ordered import nearest
 from touchline.operators.timeline import (
     busy_users,
@@ -17,6 +23,12 @@ from touchline.operators.timeline import (
 )
 from touchline.scratch import materialize
 
+# The names of states. A channel's state is its label after a prefix.
+_START, _ORDER, _CHANNEL = "start", "order", "channel "
+
+# Walks less likely than this cannot change a sum of doubles.
+_NEGLIGIBLE = 1e-20
+
 
 def path_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """The ``count`` of moves from ``origin`` to ``target`` over all users' paths.
@@ -38,36 +50,81 @@ def path_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def markov_removal_effects(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Per channel, the share of the chance to convert that is lost without it, and its credit."""
-    transitions = materialize(path_transitions(sessions, conversions))
-    entered = transitions.select("target").dropna().distinct()
-    channels = sorted(name for (name,) in collect_at_most(entered, MAX_DENSE_CHANNELS, "channels"))
-    rows = _solve(channels, transitions.collect())
-    ddl = "channel_name string, removal_effect double, credit double"
-    return small_frame(sessions.sparkSession, rows, ddl)
+def markov_removal_effects(
+    sessions: DataFrame, conversions: DataFrame, hubs: int = 256
+) -> DataFrame:
+    """Per channel, the share of the chance to convert that is lost without it, and its credit.
 
+    The number of ``hubs`` affects the cost but not the result.
+    """
+    counts = materialize(
+        path_transitions(sessions, conversions).select(
+            F.coalesce(F.concat(F.lit(_CHANNEL), "origin"), F.lit(_START)).alias("origin"),
+            F.coalesce(F.concat(F.lit(_CHANNEL), "target"), F.lit(_ORDER)).alias("target"),
+            "count",
+        )
+    )
+    entered = counts.groupBy(F.col("target").alias("origin")).agg(F.sum("count").alias("visits"))
+    busiest = entered.orderBy(F.col("origin") != _ORDER, F.desc("visits"), "origin").head(hubs + 1)
+    moves = counts.join(entered, "origin").selectExpr("origin", "target", "count / visits AS value")
+
+    # A path that enters a channel visits it "stays" times, so visits / stays paths enter it.
+    orders = dict(busiest).get(_ORDER, 0)
+    effect = F.least(F.expr("visits / stays * converts") / max(orders, 1), F.lit(1.0))
+    effects = materialize(
+        _expectations(moves, sorted({_ORDER, *dict(busiest)}))
+        .join(entered, "origin", "right")
+        .fillna({"stays": 1.0, "converts": 0.0})
+        .where(F.col("origin").startswith(_CHANNEL) & F.lit(orders > 0))
+        .select(F.substr("origin", F.lit(len(_CHANNEL) + 1)), effect)
+        .toDF("channel_name", "removal_effect")
+    )
+    total = effects.agg(F.sum("removal_effect")).first()[0] or 1
+    return effects.withColumn("credit", F.col("removal_effect") * (orders / total))
 
-def _solve(channels: list[str], transitions: list[Row]) -> list[tuple[str, float, float]]:
-    """Get all removal effects from one matrix inverse.
 
-    Removing a channel loses the conversions that pass through it: the chance of ever entering it
-    times the chance of converting from there.
-    """
-    state = {name: index for index, name in enumerate([None, *channels])}
-    moves, orders = np.zeros((len(state), len(state))), np.zeros(len(state))
-    for origin, target, count in transitions:
-        if target is None:
-            orders[state[origin]] = count
-        else:
-            moves[state[origin], state[target]] = count
-    if not orders.any():
-        return []
-    visits = moves.sum(axis=0)
-    visits[0] = moves[0].sum()
-    expected_visits = np.linalg.inv(np.eye(len(state)) - moves / visits[:, None])
-    converts = expected_visits @ (orders / visits)
-    enters = expected_visits[0] / expected_visits.diagonal()
-    effects = np.clip(enters * converts / converts[0], 0.0, 1.0)[1:]
-    credits = orders.sum() * effects / effects.sum()
-    return list(zip(channels, effects.tolist(), credits.tolist(), strict=True))
+def _expectations(moves: DataFrame, hubs: list[str]) -> DataFrame:
+    """Per ``origin``, the expected visits to itself, ``stays``, and to an order, ``converts``."""
+    spark, ddl = moves.sparkSession, "origin string, target string, value double"
+    from_hub, to_hub = F.col("origin").isin(hubs), F.col("target").isin(hubs)
+    rare = moves.where(~to_hub).select("target").union(moves.where(~from_hub).select("origin"))
+    detours = _all_walks(moves.where(~from_hub & ~to_hub), rare.distinct())
+    at_hub = small_frame(spark, [(hub, hub, 1.0) for hub in hubs], ddl)
+    next_hub = at_hub.union(_product(detours, moves.where(to_hub)))
+    before_next_hub = at_hub.union(_product(moves.where(from_hub), detours))
+
+    number = {hub: index for index, hub in enumerate(hubs)}
+    chain, walks = np.zeros((len(hubs), len(hubs))), np.eye(len(hubs))
+    for origin, target, chance in _product(moves.where(from_hub), next_hub).collect():
+        chain[number[origin], number[target]] = chance
+    while chain.max() > _NEGLIGIBLE:
+        walks, chain = walks + walks @ chain, chain @ chain
+    visits = [(hubs[i], hubs[j], walks[i, j]) for i, j in np.argwhere(walks)]
+    hub_visits = _product(next_hub, F.broadcast(small_frame(spark, visits, ddl)))
+
+    back = before_next_hub.toDF("target", "origin", "back")
+    through_hubs = hub_visits.join(back, ["origin", "target"], "left").select(
+        "origin",
+        F.expr("value * back").alias("stays"),
+        F.when(F.col("target") == _ORDER, F.col("value")).otherwise(0.0).alias("converts"),
+    )
+    past_hubs = detours.where("origin = target").select("origin", "value", F.lit(0.0))
+    return through_hubs.union(past_hubs).groupBy("origin").sum().toDF(*through_hubs.columns)
+
+
+def _all_walks(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The sum of all powers of ``moves``. Each round doubles the length of the walks covered."""
+    walks = states.toDF("origin").selectExpr("origin", "origin AS target", "1D AS value")
+    while not moves.isEmpty():
+        walks = materialize(_summed(walks.union(_product(walks, moves))))
+        moves = materialize(_product(moves, moves).where(F.col("value") > _NEGLIGIBLE))
+    return walks
+
+
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    steps = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
+    return _summed(steps.selectExpr("origin", "target", "first * second AS value"))
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("origin", "target").agg(F.sum("value").alias("value"))

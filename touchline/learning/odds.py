@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import constant
-from touchline.learning import MAX_DENSE_CHANNELS
-from touchline.operators.bounded import collect_at_most, small_frame
+from touchline.functions.expressions import constant, evaluated_once
+from touchline.operators.bounded import small_frame
 from touchline.operators.channels import channels_before, first_contacts
+from touchline.operators.ordered import numbered
 from touchline.operators.timeline import timed_conversions
 from touchline.scratch import materialize
 
@@ -18,6 +20,7 @@ _RESULT_DDL = "channel_name string, users bigint, buyers bigint, odds_ratio doub
 _MAX_STEPS = 100
 _LONGEST_STEP = 3.0
 _TOLERANCE = 1e-6
+_STEP_ACCURACY = 3e-3
 
 
 def exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -37,45 +40,43 @@ def exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def channel_conversion_odds(
-    sessions: DataFrame, conversions: DataFrame, penalty: float = 1.0
+    sessions: DataFrame, conversions: DataFrame, penalty: float = 1.0, common: int = 128
 ) -> DataFrame:
     """Odds ratios from a logistic regression of buying on exposure to each channel.
 
     The loss is the summed log loss plus ``penalty`` times half the squared coefficients. Users
-    with equal exposures are fitted as one weighted row.
+    with equal exposures are fitted as one weighted row. The curvature among the ``common``
+    commonest channels is computed in full, which speeds up the fit and does not change it.
     """
-    spark = sessions.sparkSession
-    patterns = materialize(exposure_patterns(sessions, conversions))
-    per_channel = (
-        patterns.withColumn("channel", F.explode("channels"))
-        .groupBy("channel")
-        .agg(F.sum("users").alias("users"), F.sum(F.col("users") * F.col("bought")).alias("buyers"))
+    patterns = exposure_patterns(sessions, conversions)
+    patterns = materialize(patterns.withColumn("pattern", F.monotonically_increasing_id()))
+    if patterns.select("bought").distinct().count() < 2:
+        return small_frame(sessions.sparkSession, [], _RESULT_DDL)
+    exposures = patterns.withColumn("channel_name", F.explode("channels"))
+    exposed = exposures.groupBy("channel_name").agg(
+        F.sum("users").alias("users"), F.sum(F.col("users") * F.col("bought")).alias("buyers")
+    )
+    channels = numbered(exposed.withColumn("rarity", -F.col("users")), "rarity", "channel_name")
+    own_input = (F.col("number") + 1).cast("int")
+    examples = materialize(
+        exposures.join(channels.select("channel_name", "number"), "channel_name")
+        .groupBy("pattern", "users", "bought")
+        .agg(F.array_prepend(F.sort_array(F.collect_list(own_input)), 0).alias("inputs"))
     )
-    exposed = sorted(collect_at_most(per_channel, MAX_DENSE_CHANNELS, "channels"))
-    if all(row.buyers == 0 for row in exposed) or all(row.buyers == row.users for row in exposed):
-        return small_frame(spark, [], _RESULT_DDL)
-    odds = np.exp(_fit(patterns, [row.channel for row in exposed], penalty)[1:]).tolist()
-    rows = [(*row, ratio) for row, ratio in zip(exposed, odds, strict=True)]
-    return small_frame(spark, rows, _RESULT_DDL)
+    fit = _fit(examples, np.append(0.0, np.full(channels.count(), penalty)), common + 1)
+    odds = constant(np.exp(fit).tolist(), "array<double>")[own_input]
+    return channels.select("channel_name", "users", "buyers", odds.alias("odds_ratio"))
 
 
-def _fit(patterns: DataFrame, channels: list[str], penalty: float) -> np.ndarray:
+def _fit(examples: DataFrame, ridge: np.ndarray, dense: int) -> np.ndarray:
     """The intercept and one coefficient per channel, by Newton's method.
 
-    Each step is one aggregation of the gradient and the curvature. It takes a handful of steps to
-    full precision, where MLlib's L-BFGS takes dozens and stalls on the rare channels.
+    It takes a handful of steps to full precision, where MLlib's L-BFGS takes dozens and stalls on
+    the rare channels. As there, only vectors of a number per input leave the executors.
     """
-    known = constant(channels, "array<string>")
-    numbers = F.transform("channels", lambda name: F.array_position(known, name))
-    numbered = patterns.withColumn("inputs", F.array_prepend(numbers.cast("array<int>"), 0))
-    ridge = np.diag([0.0] + [penalty] * len(channels))
     fit = np.zeros(len(ridge))
     for _ in range(_MAX_STEPS):
-        gradient, curvature = ridge @ fit, ridge.copy()
-        for row, column, residual, variance in _loss_derivatives(numbered, fit).collect():
-            curvature[row, column] += variance
-            gradient[row] += residual if column == 0 else 0.0
-        step = np.linalg.solve(curvature, gradient)
+        step = _newton_step(examples, fit, ridge, min(dense, len(ridge)))
         length = np.abs(step).max()
         fit -= step / max(1.0, length / _LONGEST_STEP)
         if length < _TOLERANCE:
@@ -83,15 +84,58 @@ def _fit(patterns: DataFrame, channels: list[str], penalty: float) -> np.ndarray
     raise ArithmeticError(f"the regression did not converge in {_MAX_STEPS} steps")
 
 
-def _loss_derivatives(patterns: DataFrame, fit: np.ndarray) -> DataFrame:
-    """Summed residuals and variances for each two inputs that occur together."""
-    coefficients = constant(fit.tolist(), "array<double>")
-    margin = F.aggregate("inputs", F.lit(0.0), lambda so_far, index: so_far + coefficients[index])
-    chance, users = F.col("chance"), F.col("users")
-    return (
-        patterns.withColumn("chance", 1 / (1 + F.exp(-margin)))
+def _newton_step(examples: DataFrame, fit: np.ndarray, ridge: np.ndarray, dense: int) -> np.ndarray:
+    """Solve curvature * step = gradient. The curvature is only ever applied to vectors.
+
+    Its first ``dense`` rows and columns and the rest of its diagonal precondition the search.
+    """
+    chance, users, row = F.col("chance"), F.col("users"), F.col("row")
+    judged = examples.withColumn("chance", evaluated_once(1 / (1 + F.exp(-_margin(fit)))))
+    variance = users * chance * (1 - chance)
+    partners = F.when(row < dense, F.col("leading")).otherwise(F.array(row))
+    rows, columns, residuals, variances = _arrays(
+        judged.withColumn("leading", F.filter("inputs", lambda index: index < dense))
         .withColumn("row", F.explode("inputs"))
-        .withColumn("column", F.explode("inputs"))
+        .withColumn("column", F.explode(partners))
         .groupBy("row", "column")
-        .agg(F.sum(users * (chance - F.col("bought"))), F.sum(users * chance * (1 - chance)))
+        .agg(F.sum(users * (chance - F.col("bought"))), F.sum(variance))
     )
+    gradient = ridge * fit + np.bincount(rows, residuals * (rows == columns))
+    diagonal = ridge + np.bincount(rows, variances * (rows == columns))
+    block, inside = np.diag(ridge[:dense]), rows < dense
+    block[rows[inside], columns[inside]] += variances[inside]
+    inverse = np.linalg.pinv(block, hermitian=True)
+
+    def roughly_solve(vector: np.ndarray) -> np.ndarray:
+        return np.append(inverse @ vector[:dense], (vector / diagonal)[dense:])
+
+    def curve(vector: np.ndarray) -> np.ndarray:
+        weighed = judged.withColumn("value", variance * _margin(vector))
+        per_input = weighed.withColumn("row", F.explode("inputs")).groupBy("row").sum("value")
+        return ridge * vector + np.bincount(*_arrays(per_input))
+
+    return _conjugate_gradients(curve, roughly_solve, gradient)
+
+
+def _conjugate_gradients(apply: Callable, roughly_solve: Callable, goal: np.ndarray) -> np.ndarray:
+    solution, left = np.zeros_like(goal), goal
+    direction = roughly_solve(left)
+    error = left @ direction
+    enough = error * _STEP_ACCURACY**2
+    while error > enough:
+        change = apply(direction)
+        length = error / (direction @ change)
+        solution, left = solution + length * direction, left - length * change
+        hint, previous = roughly_solve(left), error
+        error = left @ hint
+        direction = hint + error / previous * direction
+    return solution
+
+
+def _margin(coefficients: np.ndarray) -> Column:
+    values = constant(coefficients.tolist(), "array<double>")
+    return F.aggregate("inputs", F.lit(0.0), lambda so_far, index: so_far + values[index])
+
+
+def _arrays(totals: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in totals.toArrow().columns]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import constant
-from touchline.learning import MAX_CHANNELS
-from touchline.operators.bounded import collect_at_most, small_frame
+from touchline.operators.bounded import fits_broadcast
 from touchline.operators.channels import channel_timeline, journey_channels
 from touchline.operators.ordered import count
 from touchline.operators.timeline import is_order, is_session, timed_sessions
@@ -24,18 +22,21 @@ def reweighted_channel_credit(
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
-    per_channel = timed_sessions(sessions).groupBy("channel_name").count()
-    traffic = dict(collect_at_most(per_channel, MAX_CHANNELS, "channels"))
-    mixes = materialize(_journey_mixes(sessions, conversions))
-    weights = dict.fromkeys(traffic, 1.0)
+    per_channel = timed_sessions(sessions).groupBy("channel_name")
+    traffic = materialize(per_channel.agg(F.count("*").alias("sessions")))
+    mixes = _journey_mixes(sessions, conversions)
+    mixes = materialize(mixes.withColumn("mix_id", F.monotonically_increasing_id()))
+    parts = mixes.select("mix_id", "orders", "revenue", F.inline("mix"))
+    channels, few = traffic.withColumn("weight", F.lit(1.0)), fits_broadcast(traffic)
     for _ in range(iterations):
-        earned = dict.fromkeys(traffic, (0.0, 0.0)) | _share_orders(mixes, weights)
-        weights = {channel: credit / traffic[channel] for channel, (credit, _) in earned.items()}
-    return small_frame(
-        sessions.sparkSession,
-        [(channel, traffic[channel], *earned[channel], weights[channel]) for channel in traffic],
-        "channel_name string, sessions bigint, credit double, credit_revenue double, weight double",
-    )
+        weights = channels.select("channel_name", "weight")
+        earned = _share_orders(parts, F.broadcast(weights) if few else weights)
+        channels = materialize(
+            traffic.join(earned, "channel_name", "left")
+            .fillna(0)
+            .withColumn("weight", F.col("credit") / F.col("sessions"))
+        )
+    return channels
 
 
 def _journey_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -51,19 +52,15 @@ def _journey_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _share_orders(mixes: DataFrame, weights: dict[str, float]) -> dict[str, tuple[float, float]]:
+def _share_orders(parts: DataFrame, weights: DataFrame) -> DataFrame:
     """Each channel's credit and revenue when sessions earn in proportion to ``weights``."""
-    weight_of = constant(weights, "map<string, double>")
-    journey_weight = F.aggregate(
-        "mix",
-        F.lit(0.0),
-        lambda so_far, part: so_far + part["sessions"] * weight_of[part["channel_name"]],
-    )
-    share = F.col("sessions") * weight_of[F.col("channel_name")] / F.col("journey_weight")
-    totals = (
-        mixes.withColumn("journey_weight", journey_weight)
-        .select("orders", "revenue", "journey_weight", F.inline("mix"))
+    claim, share = F.col("sessions") * F.col("weight"), F.col("share")
+    return (
+        parts.join(weights, "channel_name")
+        .withColumn("share", claim / F.sum(claim).over(Window.partitionBy("mix_id")))
         .groupBy("channel_name")
-        .agg(F.sum(share * F.col("orders")), F.sum(share * F.col("revenue")))
+        .agg(
+            F.sum(share * F.col("orders")).alias("credit"),
+            F.sum(share * F.col("revenue")).alias("credit_revenue"),
+        )
     )
-    return {channel: (credit, revenue) for channel, credit, revenue in totals.collect()}

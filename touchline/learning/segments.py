@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchline.functions.expressions import constant
-from touchline.learning import MAX_DENSE_CHANNELS
-from touchline.operators.bounded import collect_at_most, small_frame
+from touchline.operators.bounded import small_frame
+from touchline.operators.ordered import numbered
 from touchline.operators.skew import find_hot_keys, salted_join
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
@@ -24,7 +23,6 @@ SEGMENT_PROFILES = TableSpec(
     key=("segment", "channel_name"),
 )
 
-_CENTRES_DDL = "segment int, size bigint, mean array<double>"
 _MEMBERS_DDL = "user_id string, sessions bigint, segment int, distance double"
 
 
@@ -42,40 +40,38 @@ def segment_buyers(
     """Cluster buyers' channel shares with k-means, over distinct mixes weighted by their users."""
     spark = sessions.sparkSession
     buyers = materialize(_buyer_mixes(sessions, conversions))
-    used = buyers.select(F.explode("mix.channel_name").alias("name")).distinct()
-    channels = sorted(row.name for row in collect_at_most(used, MAX_DENSE_CHANNELS, "channels"))
-    if not channels:
+    distinct = buyers.groupBy("mix_id", "mix").agg(F.count("*").alias("users"))
+    parts = materialize(distinct.select("mix_id", "users", F.inline("mix")))
+    channels = numbered(parts.select("channel_name").distinct(), "channel_name")
+    if not (width := channels.count()):
         return Segmentation(
             small_frame(spark, [], _MEMBERS_DDL), small_frame(spark, [], SEGMENT_PROFILES.ddl)
         )
 
-    share_of, names = F.map_from_entries("mix"), constant(channels, "array<string>")
-    shares = F.transform(names, lambda name: F.coalesce(share_of[name], F.lit(0.0)))
     # A fixed placement and order of the rows makes the seeded start repeatable.
     mixes = materialize(
-        buyers.groupBy("mix_id", "mix")
-        .agg(F.count("*").alias("users"))
+        parts.join(channels, "channel_name")
         .repartition(partitions_for(spark, buyers.count()), "mix_id")
+        .groupBy("mix_id", "users")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "share"))).alias("entries"))
+        .select("mix_id", "users", _sparse_vector(F.col("entries"), width).alias("features"))
         .sortWithinPartitions("mix_id")
-        .withColumn("shares", shares)
-        .withColumn("features", array_to_vector(F.col("shares")))
     )
     # The block solver fails when it starts from fewer than k centres; the row solver does not.
     kmeans = KMeans(
         k=segments, seed=seed, weightCol="users", predictionCol="segment", tol=1e-2, solver="row"
     )
-    clustered = kmeans.fit(mixes).transform(mixes)
-    assigned, centres = _fill_segments(clustered, min(segments, mixes.count()))
-    placed = assigned.select("mix_id", "segment", "distance")
+    clustered = materialize(kmeans.fit(mixes).transform(mixes).drop("features"))
+    placed, means, sizes = _fill_segments(clustered, parts, min(segments, mixes.count()))
     members = salted_join(buyers, placed, find_hot_keys(buyers, ["mix_id"]), salt_by="user_id")
-    profiles = [
-        (segment, users, channel, share)
-        for segment, users, centre in centres
-        for channel, share in zip(channels, centre, strict=True)
-    ]
+    profiles = (
+        channels.select("channel_name", F.posexplode(F.lit(sizes)).alias("segment", "users"))
+        .join(means, ["segment", "channel_name"], "left")
+        .fillna({"mean_share": 0.0})
+    )
     return Segmentation(
         members.select("user_id", "sessions", "segment", "distance"),
-        small_frame(spark, profiles, SEGMENT_PROFILES.ddl),
+        profiles.select(*SEGMENT_PROFILES.columns),
     )
 
 
@@ -102,21 +98,47 @@ def _buyer_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _fill_segments(mixes: DataFrame, wanted: int) -> tuple[DataFrame, list[tuple]]:
-    """Measure ``distance`` to the true segment means, which are returned too.
+def _sparse_vector(entries: Column, width: int) -> Column:
+    """An MLlib vector from (number, share) pairs. Only the JSON reader builds one in the JVM."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        entries["number"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _fill_segments(
+    mixes: DataFrame, parts: DataFrame, wanted: int
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Each mix's segment and ``distance``, the segments' true means, and their numbers of users.
 
     K-means may leave a segment empty. The mix farthest from its mean then founds that segment.
     """
     while True:
-        mean = Summarizer.mean(F.col("features"), F.col("users").cast("double"))
-        totals = mixes.groupBy("segment").agg(F.sum("users"), mean).collect()
-        centres = [(segment, users, centre.toArray().tolist()) for segment, users, centre in totals]
-        table = small_frame(mixes.sparkSession, centres, _CENTRES_DDL)
-        squares = F.zip_with("shares", "mean", lambda own, mean: (own - mean) * (own - mean))
-        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-        measured = mixes.join(F.broadcast(table), "segment").withColumn("distance", distance)
-        empty = set(range(wanted)) - {segment for segment, _, _ in centres}
-        if not empty:
-            return measured, centres
+        sizes = dict(mixes.groupBy("segment").sum("users").collect())
+        users = [sizes.get(segment, 0) for segment in range(wanted)]
+        shares = parts.join(mixes.drop("users"), "mix_id")
+        mean_share = F.sum(F.expr("share * users")) / F.lit(users)[F.col("segment")]
+        means = shares.groupBy("segment", "channel_name").agg(mean_share.alias("mean_share"))
+        means = materialize(means)
+        measured = _distances(shares, means)
+        if all(users):
+            return measured, means, users
         founds = F.col("mix_id") == measured.orderBy(F.desc("distance"), "mix_id").first().mix_id
-        mixes = mixes.withColumn("segment", F.when(founds, min(empty)).otherwise(F.col("segment")))
+        moved = F.when(founds, users.index(0)).otherwise(F.col("segment"))
+        mixes = mixes.withColumn("segment", moved)
+
+
+def _distances(shares: DataFrame, means: DataFrame) -> DataFrame:
+    """The mean's squared length, corrected for the few channels that a mix has."""
+    lengths = means.groupBy("segment").agg(F.sum(F.pow("mean_share", 2)).alias("length"))
+    return (
+        shares.join(means, ["segment", "channel_name"])
+        .groupBy("mix_id", "segment")
+        .agg(F.sum(F.expr("share * (share - 2 * mean_share)")).alias("own"))
+        .join(F.broadcast(lengths), "segment")
+        .selectExpr("mix_id", "segment", "greatest(length + own, 0D) AS distance")
+    )

@@ -1,11 +1,11 @@
-"""Broadcasts and collects, each behind a check of its size."""
+"""Broadcasts, each behind a check of its size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,16 +18,25 @@ MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows of ``keys``, ready to be joined to a large table.
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure whether ``frame`` is small enough to broadcast. The answer affects no result."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
 
-    A set that is measured to be small is broadcast, which spares the large table a shuffle. A
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute ``frame``, ready to be joined to a large table.
+
+    If it is measured to be small it is broadcast, which spares the large table a shuffle. A
     larger one is joined by shuffle, in a plain shape whose hot keys adaptive execution can split.
     """
-    distinct = materialize(keys.distinct())
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-    size = distinct.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(distinct) if size <= MAX_BROADCAST_BYTES else distinct
+    stored = materialize(frame)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys``, through :func:`broadcast_if_small`."""
+    return broadcast_if_small(keys.distinct())
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -43,14 +52,6 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi"))
 
 
-def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a model-sized aggregate, and fail rather than cut it short if it is too large."""
-    rows = frame.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit:,} {what}: map rare labels to a common one first")
-    return rows
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow keeps Python workers out of its plan."""
     schema = StructType.fromDDL(ddl)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import HotKeys
+from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.scratch import materialize
 
 _BLOCK = "_block"
@@ -78,9 +78,9 @@ class OrderedGroups:
         """Group ``rows``, cutting into blocks the groups that ``hot`` names."""
         if not hot:
             return cls(tuple(keys), tuple(order), hot, rows, None)
-        ranged = rows.where(hot.holds_row()).repartitionByRange(
-            sum(hot.pieces.values()), *keys, *order
-        )
+        # Range partitioning reads its input twice, so the hot rows are set aside first.
+        hot_rows = materialize(rows.where(hot.holds_row()))
+        ranged = hot_rows.repartitionByRange(sum(hot.pieces.values()), *keys, *order)
         # Range borders are sampled, so block numbers are only stable once they are stored.
         blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(tuple(keys), tuple(order), hot, rows.where(~hot.holds_row()), blocked)
@@ -169,6 +169,13 @@ class OrderedGroups:
         return partial.join(carry, block, "left").withColumns(merged).drop("_carry")
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Compute ``rows`` with a gapless ``number`` from 0. Many rows are numbered by many tasks."""
+    line = materialize(rows.withColumn("_line", F.lit(0)))
+    groups = OrderedGroups.of(line, ["_line"], order, find_hot_keys(line, ["_line"]))
+    return materialize(groups.before(number=count(F.lit(True))).rows.drop("_line"))
+
+
 def _passed(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     """The rows that a scan has already passed.
 

@@ -55,17 +55,29 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     There are fewer such keys than partitions, which bounds what is collected. The estimate
     only chooses how rows are spread over tasks: every row is processed either way.
     """
-    spark = frame.sparkSession
-    small, partitions = small_group_rows(spark), shuffle_partitions(spark)
-    if _input_bytes(frame) <= small * _LEAST_ROW_BYTES:
+    if is_small(frame):
         return HotKeys(tuple(columns), {})
-    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / small)
+    return hot_keys_in(frame.select(*columns).sample(sampled_share(frame.sparkSession), seed=0))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether what ``frame`` reads is too small to hold a hot key."""
+    return _input_bytes(frame) <= small_group_rows(frame.sparkSession) * _LEAST_ROW_BYTES
+
+
+def sampled_share(spark: SparkSession) -> float:
+    """The share of a table's rows that is enough to find its hot keys."""
+    return min(1.0, _SAMPLED_ROWS_PER_GROUP / small_group_rows(spark))
+
+
+def hot_keys_in(sample: DataFrame) -> HotKeys:
+    """The hot keys of a table, from the key columns of the :func:`sampled_share` of its rows."""
+    spark, columns = sample.sparkSession, sample.columns
+    small, partitions = small_group_rows(spark), shuffle_partitions(spark)
     sizes = dict(
-        frame.select(*columns)
-        .sample(fraction, seed=0)
-        .select(F.xxhash64(*columns).alias("key"))
+        sample.select(F.xxhash64(*columns).alias("key"))
         .rollup("key")
-        .agg((F.count("*") / fraction).alias("rows"))
+        .agg((F.count("*") / sampled_share(spark)).alias("rows"))
         .orderBy(F.desc("rows"))
         .limit(partitions + 1)
         .collect()

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.bounded import narrowed
-from touchline.operators.skew import HotKeys, find_hot_keys, salted_join, small_group_rows
+from touchline.operators.bounded import key_set
+from touchline.operators.components import connected_components
+from touchline.operators.skew import HotKeys, find_hot_keys, salted_join
 from touchline.schemas import CREDITS
 from touchline.scratch import materialize
 from touchline.service.responses import load_fault
 
 _KEY = list(CREDITS.key)
 
-# Contests that outlast this many passes are long chains, which a pass shortens by two links only.
-_PASSES_BEFORE_CHAINS = 3
-
 
 def admit_batches(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``outcome`` of appending each accepted response to the ``stored`` credits.
@@ -34,8 +32,7 @@ def admit_batches(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         .select("response_id", "received_at", F.inline("scores"))
         .select("response_id", "received_at", *_KEY)
     )
-    taken = narrowed(stored.select(*_KEY), claims.select(*_KEY))
-    blocked = materialize(claims.join(taken, _KEY, "left_semi").select("response_id").distinct())
+    blocked = materialize(claims.join(stored, _KEY, "left_semi").select("response_id").distinct())
     contenders = claims.join(blocked, "response_id", "left_anti")
     refused = blocked.union(_losers(contenders, find_hot_keys(claims, _KEY)))
 
@@ -54,41 +51,46 @@ def _losers(claims: DataFrame, hot: HotKeys) -> DataFrame:
     """The responses that claim a key after an earlier, successful response has claimed it.
 
     A response that is first in line for all its keys is sure to succeed, so those behind it lose.
-    Each pass removes such losers, which frees the responses that were waiting only for them.
+    That settles even a key that very many claim. The conflicts that remain fall into connected
+    groups, which are independent, and each is worked through in turn.
     """
-    turn = F.struct("received_at", "response_id")
-    losers = claims.select("response_id").limit(0)
-    for passes in itertools.count():
-        leaders = (
-            claims.groupBy(*_KEY)
-            .agg(F.min(turn)["response_id"].alias("leader"), F.count("*").alias("rivals"))
-            .where(F.col("rivals") > 1)
-        )
-        contested = materialize(salted_join(claims, leaders, hot, salt_by="response_id"))
-        remaining = contested.count()
-        if remaining == 0:
-            return losers
-        if passes >= _PASSES_BEFORE_CHAINS and remaining <= small_group_rows(claims.sparkSession):
-            return losers.union(_losers_in_turn(contested))
-        behind = contested.where(F.col("response_id") != F.col("leader"))
-        waiting = behind.select(F.col("response_id").alias("leader"))
-        beaten = behind.join(waiting, "leader", "left_anti").select("response_id").distinct()
-        losers = materialize(losers.union(beaten))
-        claims = contested.drop("leader", "rivals").join(losers, "response_id", "left_anti")
-
-
-def _losers_in_turn(few_claims: DataFrame) -> DataFrame:
-    """Settle a remainder of checked size in one task, one response after another."""
-
-    def settle(claims: pd.DataFrame) -> pd.DataFrame:
-        taken, losers = set(), []
-        for (_, response_id), batch in claims.groupby(["received_at", "response_id"]):
-            keys = set(zip(batch["conv_id"], batch["session_id"], strict=True))
-            if taken.isdisjoint(keys):
-                taken |= keys
-            else:
-                losers.append(response_id)
-        return pd.DataFrame({"response_id": losers}, dtype="int64")
-
-    in_micros = few_claims.withColumn("received_at", F.unix_micros("received_at"))
-    return in_micros.groupBy().applyInPandas(settle, "response_id bigint")
+    contested = _contested(claims, hot)
+    behind = contested.where(F.col("response_id") != F.col("leader"))
+    waiting = key_set(behind.select(F.col("response_id").alias("leader")))
+    busy = find_hot_keys(behind, ["leader"])
+    sure = salted_join(behind, waiting, busy, salt_by="response_id", how="left_anti")
+    beaten = materialize(sure.select("response_id").distinct())
+
+    left = _contested(contested.drop("leader").join(beaten, "response_id", "left_anti"), hot)
+    groups = connected_components(left.select("response_id", "leader"))
+    turns = (
+        left.groupBy("response_id", "received_at")
+        .agg(F.collect_list(F.to_json(F.struct(*_KEY))).alias("keys"))
+        .join(groups.toDF("response_id", "group"), "response_id")
+        .repartition("group")
+        .sortWithinPartitions("group", "received_at", "response_id")
+        .select("group", "response_id", "keys")
+    )
+    return beaten.union(turns.mapInArrow(_losers_in_turn, "response_id bigint"))
+
+
+def _contested(claims: DataFrame, hot: HotKeys) -> DataFrame:
+    """The claims to keys that have several, each with the earliest claimant as ``leader``."""
+    first = F.min(F.struct("received_at", "response_id"))["response_id"]
+    leaders = claims.groupBy(*_KEY).agg(first.alias("leader"), F.count("*").alias("rivals"))
+    leaders = leaders.where(F.col("rivals") > 1).drop("rivals")
+    return materialize(salted_join(claims, leaders, hot, salt_by="response_id"))
+
+
+def _losers_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted responses, holding only the contested keys won so far in the current group."""
+    current, taken = None, set()
+    for batch in batches:
+        lost = []
+        for group, keys in zip(batch["group"].to_pylist(), batch["keys"].to_pylist(), strict=True):
+            if group != current:
+                current, taken = group, set()
+            lost.append(not taken.isdisjoint(keys))
+            if not lost[-1]:
+                taken.update(keys)
+        yield batch.select(["response_id"]).filter(pa.array(lost, pa.bool_()))
