@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import settings
-from touchline.llm.frames import BROADCAST_SETTING
+from touchline.operators import bounded
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Join by shuffle, as on tables that are too large for anything else."""
-    with settings(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

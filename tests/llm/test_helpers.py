@@ -1,7 +1,6 @@
-"""Words, components, tiles and samples."""
+"""Words, tiles and samples."""
 
 import itertools
-import random
 from collections import Counter
 
 import numpy as np
@@ -11,9 +10,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import frame, smallest_reachable, words_of
+from tests.llm.corpus import frame, words_of
 from tests.support import rows_of, settings
-from touchline.llm import components
 from touchline.llm.frames import bounded_sample, distinct_documents
 from touchline.llm.tiles import TILE, compare_in_tiles, deal_into_tiles
 from touchline.llm.words import Texts
@@ -30,16 +28,6 @@ def test_runs_of_words_have_equal_hashes_only_if_they_are_equal(texts):
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes, strict=True)))
 
 
-def test_components_of_a_chain_a_star_and_pairs_over_several_rounds(spark, monkeypatch):
-    monkeypatch.setattr(components, "partitions_for", lambda _, rows: -(-rows // 150))
-    links = [(n, n + 1) for n in range(400)] + [(-1, n) for n in range(1_000, 1_200)]
-    links += [(n, n + 1) for n in range(2_000, 2_040, 2)] + [(3, 2), (5_000, 5_000)]
-    found = dict(rows_of(components.connected_components(frame(spark, links, "a long, b long"))))
-    expected = smallest_reachable(itertools.chain(*links), links)
-    assert {node: expected[component] for node, component in found.items()} == expected
-    assert len(set(found.values())) == len(set(expected.values()))
-
-
 def test_tiles_are_small_and_meet_each_unsettled_pair_once(spark):
     members = [(1, n, n >= 30) for n in range(200)] + [(2, 0, False), (2, 1, False), (3, 7, False)]
     tiles = deal_into_tiles(frame(spark, members, "bucket long, node long, settled boolean"), 10)

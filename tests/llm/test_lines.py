@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import physical_plan, rows_of
-from touchline.llm import frames, lines
+from touchline.llm import lines
 from touchline.llm.lines import LineSimilarity, remove_similar_lines
+from touchline.operators import bounded
 from touchline.scratch import materialize
 
 
@@ -46,7 +47,7 @@ def test_removals_match_a_brute_force_without_any_python_step(spark, monkeypatch
         plans.append(physical_plan(frame))
         return materialize(frame)
 
-    for module in (lines, frames):
+    for module in (lines, bounded):
         monkeypatch.setattr(module, "materialize", recorded)
     rows = variants()
     cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(rarity_cells=4_096))

@@ -1,60 +1,10 @@
-"""Connected components, by union-find within tasks and contraction between them."""
+"""Attaching connected components to the nodes that they were computed for."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import columns_of, scramble
-from touchline.llm.tasks import map_batches
-from touchline.scratch import materialize
-from touchline.session import partitions_for
-
-
-class UnionFind:
-    """Disjoint sets of ``range(size)``. ``roots`` holds the smallest member of each one's set."""
-
-    def __init__(self, size: int) -> None:
-        self.roots = np.arange(size)
-
-    def union(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Join the sets of each pair."""
-        while (apart := self.roots[left] != self.roots[right]).any():
-            left, right = self.roots[left[apart]], self.roots[right[apart]]
-            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(above := self.roots[self.roots], self.roots):
-                self.roots = above
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each end of ``links``, two columns of non-null integers.
-
-    A component is named after one of its nodes. Links are dealt out evenly, whatever their ends,
-    so a node with very many is no burden. Each task merges what its share connects. Where tasks
-    give one node different roots, those roots are the next round's links. Roots are picked by a
-    fresh hash in each round, so even a long chain loses a third of its links per round.
-    """
-    links = materialize(links.toDF("a", "b"))
-    rounds: list[DataFrame] = []
-    while count := links.count():
-        shares = links.repartition(partitions_for(links.sparkSession, count))
-        merge = partial(_local_roots, seed=len(rounds))
-        roots = materialize(map_batches(shares, merge, "node bigint, root bigint"))
-        rounds.append(roots.groupBy("node").agg(F.min("root").alias("component")))
-        disputed = roots.join(rounds[-1], "node").where("root <> component")
-        links = materialize(disputed.selectExpr("root AS a", "component AS b").distinct())
-
-    labels = rounds.pop() if rounds else links.toDF("node", "component")
-    for earlier in reversed(rounds):
-        renamed = earlier.join(labels.toDF("component", "merged"), "component", "left")
-        labels = materialize(renamed.selectExpr("node", "coalesce(merged, component) AS component"))
-    return labels
-
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add its ``component`` to each ``node``. A node without links is a component of its own."""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import evaluated_once
-from touchline.llm.arrays import below, list_array, scramble
+from touchline.functions.hashing import scramble
+from touchline.llm.arrays import below, list_array
 from touchline.llm.automaton import SuffixAutomaton
 from touchline.llm.frames import column, unused_name, with_fields
 from touchline.llm.tasks import per_text

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm import arrays
 from touchline.llm.binary_codes import Codebook, learn_codebook
-from touchline.llm.components import UnionFind, connected_components, with_smallest_id
+from touchline.llm.components import with_smallest_id
 from touchline.llm.frames import bounded_sample, column, fingerprint
 from touchline.llm.tasks import map_batches
 from touchline.llm.tiles import Pairs, compare_in_tiles, deal_into_tiles
 from touchline.operators.bounded import small_frame
+from touchline.operators.components import UnionFind, connected_components
 from touchline.scratch import materialize
 
 _LINKS = "node bigint, root bigint, links bigint"

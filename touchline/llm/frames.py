@@ -1,17 +1,12 @@
-"""DataFrame helpers that the corpus operators share: keys, added columns, samples, broadcasts."""
+"""DataFrame helpers that the corpus operators share: keys, added columns and samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.scratch import materialize
+from touchline.operators.bounded import broadcast_if_small
 
-BROADCAST_SETTING = "spark.touchline.llm.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-
-# What a broadcast hash table needs per row, beyond the values in it.
-_ROW_OVERHEAD_BYTES = 96
 _SAMPLE_RESOLUTION = 1 << 48
 
 
@@ -77,19 +72,6 @@ def distinct_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     return docs.join(repeated, identity == F.col(name), "left_anti").union(firsts)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether ``frame`` is small enough to broadcast. The answer affects no result."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = 2 * F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute one side of a join. If it proves small, the other side is spared a shuffle."""
-    stored = materialize(frame)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
 def bounded_sample(frame: DataFrame, rows: int, identity: Column) -> DataFrame:
     """The ``rows`` rows whose ``identity`` hashes lowest, in that order."""
     draw = F.pmod(F.xxhash64(identity), F.lit(_SAMPLE_RESOLUTION))

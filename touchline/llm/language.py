@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import evaluated_once
-from touchline.llm.arrays import borders_of, portions, scramble, segment_sums, unfold
+from touchline.functions.hashing import scramble
+from touchline.llm.arrays import borders_of, portions, segment_sums, unfold
 from touchline.llm.frames import column, unused_name, with_fields
 from touchline.llm.tasks import map_batches, per_text
 from touchline.llm.words import Texts

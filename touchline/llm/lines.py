@@ -21,14 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import evaluated_once, quotient
-from touchline.llm.frames import (
-    broadcast_if_small,
-    column,
-    distinct_documents,
-    document_key,
-    fingerprint,
-    unused_name,
-)
+from touchline.llm.frames import column, distinct_documents, document_key, fingerprint, unused_name
+from touchline.operators.bounded import broadcast_if_small
 from touchline.scratch import materialize
 
 _RESULT_NAMES = ("n_lines", "n_removed")

@@ -25,19 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.hashing import scramble
 from touchline.llm import arrays
-from touchline.llm.components import connected_components, with_component, with_smallest_id
-from touchline.llm.frames import (
-    broadcast_if_small,
-    column,
-    distinct_documents,
-    document_key,
-    unused_name,
-)
+from touchline.llm.components import with_component, with_smallest_id
+from touchline.llm.frames import column, distinct_documents, document_key, unused_name
 from touchline.llm.superminhash import ShingleSets, signatures
 from touchline.llm.tasks import map_groups, per_text
 from touchline.llm.tiles import Pairs, compare_in_tiles, deal_into_tiles
 from touchline.llm.words import text_blocks
+from touchline.operators.bounded import broadcast_if_small
+from touchline.operators.components import connected_components
 from touchline.scratch import materialize
 
 _LEADERS_TRIED = 2
@@ -214,7 +211,7 @@ def _one_of(count: Column) -> Column:
 def _sign(method: MinHash, texts: pa.Array) -> tuple:
     sets = ShingleSets.of(texts, method.shingle_words)
     values = signatures(sets, method.slots)
-    by_slot = arrays.scramble(values + np.arange(method.slots, dtype=np.uint64))
+    by_slot = scramble(values + np.arange(method.slots, dtype=np.uint64))
     buckets = by_slot.reshape(len(values), method.bands, method.band_rows).sum(axis=2)
     low_bytes = np.pad(values.astype(np.uint8), ((0, 0), (0, -method.slots % 64)))
     sketches = np.hstack([np.packbits(low_bytes & bit, axis=1) for bit in (1, 2)])

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import quotient
-from touchline.llm.arrays import columns_of, scramble, unfold
+from touchline.functions.hashing import scramble
+from touchline.llm.arrays import columns_of, unfold
 from touchline.llm.frames import column, columns_except, document_key, unused_name
 from touchline.llm.prefix_sums import RankedRows
 from touchline.llm.tasks import map_groups, per_text

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.functions.hashing import scramble
 from touchline.llm import arrays
 from touchline.llm.frames import column, columns_except, distinct_documents
 from touchline.llm.words import Texts, Words
@@ -117,7 +118,7 @@ def estimated_repeated(keys: np.ndarray, sketch: Sketch) -> np.ndarray:
     width = sketch.cells_per_window * len(keys)
     repeated = np.ones(len(keys), bool)
     for row in range(sketch.depth):
-        cells = arrays.below(arrays.scramble(keys, row), width).astype(np.uint32)
+        cells = arrays.below(scramble(keys, row), width).astype(np.uint32)
         ordered = np.sort(cells)
         reached_two = np.zeros(width, bool)
         reached_two[ordered[~arrays.opens_run(ordered)]] = True

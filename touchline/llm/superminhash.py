@@ -9,7 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.arrays import below, borders_of, opens_run, scramble, segment_sums, unfold
+from touchline.functions.hashing import scramble
+from touchline.llm.arrays import below, borders_of, opens_run, segment_sums, unfold
 from touchline.llm.words import Texts
 
 _RANK_BITS = 16

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchline.llm.arrays import borders_of, portions, scramble, unfold
+from touchline.functions.hashing import scramble
+from touchline.llm.arrays import borders_of, portions, unfold
 
 WHITESPACE = r"\x20\x09-\x0D"
 
