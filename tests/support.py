@@ -115,6 +115,30 @@ def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+def spoil(folder: str) -> None:
+    """Overwrite a folder's part files with made-up junk, so that any job that opens one fails."""
+    parts = list(Path(folder).rglob("part-*"))
+    assert parts
+    for part in parts:
+        part.write_bytes(b"not Parquet at all")
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that ``job`` reads from files, by the driver's own record of its stages."""
+
+    def per_stage() -> dict[int, int]:
+        context, nothing = spark._jsc.sc(), spark._jvm.java.util.ArrayList()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark._sc._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing)
+        each = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        return {stage.stageId(): stage.inputRecords() for stage in each}
+
+    earlier = per_stage()
+    job()
+    return sum(rows for stage, rows in per_stage().items() if stage not in earlier)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """What ``frame.explain("formatted")`` prints, as text."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString

@@ -6,25 +6,52 @@ from pathlib import Path
 import pytest
 
 from tests import small_shop
-from tests.support import Stop, assert_rows, data_files, rows_of, run_sql, stopping_at
+from tests.support import (
+    Stop,
+    answer,
+    assert_rows,
+    data_files,
+    rows_of,
+    rows_read,
+    run_sql,
+    settings,
+    spoil,
+    stopping_at,
+    utc,
+)
 from touchline.functions.clock import Period, to_seconds
 from touchline.operators.bounded import small_frame
 from touchline.operators.scoring import project_attribution
+from touchline.operators.skew import SMALL_GROUP_SETTING
 from touchline.plans import coded, incremental
-from touchline.plans.attribution import run_attribution
-from touchline.plans.reports import merge_report, store_report
+from touchline.plans.attribution import rescore, run_attribution
+from touchline.plans.credit_loads import upsert_responses
+from touchline.plans.reports import merge_report, refresh_report_days, report_days, store_report
 from touchline.plans.staging import store_sources
 from touchline.queries import expected_sql
-from touchline.schemas import SESSIONS
+from touchline.schemas import RESPONSES, SESSIONS
 from touchline.sources.cursor import Cursor
 from touchline.sources.export import read_snapshots
 from touchline.sources.warehouse import Warehouse
 
+CROWD = 100_000
+
 
 def stored_credits(warehouse):
     return project_attribution(warehouse.credits.read())
 
 
+@pytest.fixture(scope="module")
+def crowded(spark, shop, tmp_path_factory):
+    """The small shop, with many more visits that lead to no order. A bot makes a sixth of them."""
+    when = ("'2023-08-30'", "'10:00:00'")
+    user = "if(id % 6 = 0, 'bot', md5('u' || id))"
+    crowd = spark.range(CROWD).selectExpr("md5('s' || id)", user, *when, "'Paid'", *"000")
+    folder = str(tmp_path_factory.mktemp("crowded") / "sessions")
+    shop.sessions.union(crowd).write.parquet(folder)
+    return replace(shop.inputs, sessions=spark.read.parquet(folder))
+
+
 def test_the_whole_job_stores_exports_and_publishes(spark, warehouse, shop, tmp_path):
     location = str(tmp_path / "bucket")
     exported = run_attribution(warehouse, shop.inputs, publish_to=location, run_time="2023-09-03")
@@ -92,6 +119,51 @@ def test_an_order_in_the_cursors_second_and_an_untimed_session_are_noticed(spark
     assert warehouse.report.read().count() == 5
 
 
+def test_an_incremental_run_replaces_credits_that_a_response_brought(spark, warehouse, shop):
+    response = (1, 1, utc("2023-10-10"), answer(("c1", "s1", 0.5), ("c1", "s3", 0.5)))
+    upsert_responses(warehouse, small_frame(spark, [response], RESPONSES.ddl))
+    incremental.incremental_run(warehouse, shop.inputs)
+    assert_rows(stored_credits(warehouse), small_shop.CREDITS)
+    assert_rows(warehouse.report.read(), small_shop.STORED_REPORT)
+
+
+def test_a_day_that_only_loses_credit_is_refreshed(spark, warehouse, shop):
+    response = (1, 1, utc("2023-10-10"), answer(("c3", "s4", 1.0)))
+    upsert_responses(warehouse, small_frame(spark, [response], RESPONSES.ddl))
+    store_report(warehouse, shop.inputs)
+    journeys = rescore(warehouse, shop.sessions, shop.conversions.where("conv_id = 'c3'"))
+    refresh_report_days(warehouse, shop.inputs, report_days(journeys.visits), set())
+    assert_rows(warehouse.report.read(), [(*row[:3], 0.0, 0.0) for row in small_shop.REPORT])
+
+
+def test_one_new_order_opens_no_stored_credit_and_scans_sessions_once(spark, warehouse, crowded):
+    orders = crowded.conversions
+    store_sources(warehouse, replace(crowded, conversions=orders.where("conv_id <> 'c2'")))
+    incremental.incremental_run(warehouse, warehouse.inputs)
+    warehouse.conversions.append(orders.where("conv_id = 'c2'"))
+    spoil(warehouse.credits.path)
+    read = rows_read(spark, lambda: incremental.incremental_run(warehouse, warehouse.inputs))
+    assert CROWD < read < 1.1 * CROWD
+    assert_rows(warehouse.report.read().where("date > '2023-09'"), small_shop.STORED_REPORT)
+
+
+def test_the_whole_job_scans_sessions_three_times_with_a_busy_user(spark, warehouse, crowded):
+    with settings(spark, {SMALL_GROUP_SETTING: "5000"}):
+        read = rows_read(spark, lambda: run_attribution(warehouse, crowded))
+    times_the_bot_is_read_again = 6
+    assert 3 * CROWD < read < 3 * CROWD + times_the_bot_is_read_again * CROWD // 6 + 5_000
+    assert_rows(warehouse.report.read().where("date > '2023-09'"), small_shop.STORED_REPORT)
+
+
+def test_a_daily_run_that_stopped_after_publishing_can_be_retried(warehouse, shop):
+    with stopping_at(Cursor, "move"), pytest.raises(Stop):
+        coded.daily_run(warehouse, shop.inputs, run_time="2023-09-03")
+    report = coded.daily_run(warehouse, shop.inputs, run_time="2023-09-03")
+    published = read_snapshots(warehouse.spark, warehouse.folder("published"))
+    assert_rows(report, rows_of(published.drop("snapshot")))
+    assert warehouse.cursor(coded.CURSOR).read().position == to_seconds("2023-09-01 20:30:00")
+
+
 def test_catching_up_equals_one_daily_run_after_another(spark, warehouse, odd, tmp_path):
     hours, stepwise = 24 * 14, Warehouse(spark, str(tmp_path / "stepwise"))
     for day in (1, 2, 3):

@@ -1,13 +1,19 @@
 """Each stream ends at the batch result, despite a crash, a replay and rows delivered twice."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import odd_shop, small_shop
-from tests.support import Stop, assert_rows, data_files, sql_rows, utc, write_table
+from tests.support import Stop, assert_rows, data_files, spoil, sql_rows, utc, write_table
 from touchline import schemas
+from touchline.operators.scoring import project_attribution
+from touchline.sources.warehouse import Warehouse
 from touchline.streaming import attribution, journeys, responses, spend, traffic
-from touchline.streaming.runner import Landing, drain
+from touchline.streaming.runner import Landing, drain, record_unseen
 
 ODD_TABLES = odd_shop.tables()
 
@@ -16,12 +22,12 @@ ODD_TABLES = odd_shop.tables()
 def ordeal(warehouse, tmp_path, monkeypatch):
     """Runs a job on two overlapping deliveries. It crashes before the first one is committed."""
 
-    def crashing_drain(warehouse, job, stream, handle, *mode):
+    def crashing_drain(warehouse, job, stream, handle):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
             raise Stop
 
-        drain(warehouse, job, stream, handle_and_crash, *mode)
+        drain(warehouse, job, stream, handle_and_crash)
 
     def land(specs, name, part):
         for spec in specs:
@@ -70,14 +76,19 @@ def test_each_journey_row_is_written_once(ordeal, odd_folder):
     assert_rows(rows, sql_rows(odd_folder, f"SELECT {', '.join(rows.columns)} FROM journeys"))
 
 
-def test_orders_close_open_journeys(ordeal, odd_folder):
-    table = ordeal(journeys, journeys.track_open_journeys, schemas.SESSIONS, schemas.CONVERSIONS)
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_orders_close_open_journeys(ordeal, warehouse, odd_folder, compact_every):
+    job = partial(journeys.track_open_journeys, compact_every=compact_every)
+    table = ordeal(journeys, job, schemas.SESSIONS, schemas.CONVERSIONS)
     expected = """SELECT user_id, count(*), count(*) FILTER (closer_engagement = 1),
                          first(channel_name ORDER BY ts, session_id),
                          last(channel_name ORDER BY ts, session_id), max(ts)
                   FROM visits ANTI JOIN journeys USING (session_id)
                   WHERE ts IS NOT NULL GROUP BY ALL"""
     assert_rows(table.read(), sql_rows(odd_folder, expected))
+    if compact_every == 1:
+        remembered = warehouse.log(journeys.OPEN_EVENTS).read().where("batch = 1").dropna()
+        assert remembered.count() == table.read().agg(F.sum("open_sessions")).first()[0]
 
 
 def test_a_correction_replaces_the_cost_before_it(ordeal, odd, odd_folder):
@@ -109,10 +120,38 @@ def test_each_arrival_is_counted_or_quarantined_once(ordeal, warehouse):
     assert_rows(held.select("arrival_id"), rejected)
 
 
-def test_a_lateness_limit_ignores_older_sessions(warehouse, tmp_path):
-    landing = Landing(str(tmp_path / "arrivals"))
-    for number, date in enumerate(["2023-09-20", "2023-09-01"]):
-        row = (number, utc("2023-09-21"), f"s{number}", "u", date, "13:00:00", "Paid", 0, 0, 0)
-        write_table(tmp_path / "arrivals" / f"{number}.parquet", schemas.SESSION_ARRIVALS, [row])
-        table = traffic.count_arriving_traffic(warehouse, landing, max_lateness="2 days")
-    assert table.days() == {"2023-09-20"}
+def test_the_duplicate_check_opens_only_the_deliverys_days(warehouse, shop):
+    history = warehouse.daily_log(schemas.SESSIONS)
+    sessions = shop.sessions.withColumn("day", F.col("event_date"))
+    record_unseen(history, sessions.where("session_id <> 's4'"), 0)
+    spoil(f"{history.path}/day=2023-09-01")
+    unseen = record_unseen(history, sessions.where("day = '2023-09-02'"), 1)
+    assert_rows(unseen.select("session_id"), [("s4",)])
+
+
+def test_arriving_orders_replace_seeded_credits_and_their_own_earlier_versions(
+    warehouse, shop, tmp_path
+):
+    warehouse.credits.append(shop.credits)
+    misdated = [
+        ("c1", "u1", "2023-09-03", "12:00:00", 100.0),
+        ("c3", "u2", "2023-09-04", "08:00:00", 1.0),
+    ]
+    for number, orders in enumerate((misdated, small_shop.CONVERSIONS)):
+        write_table(tmp_path / "orders" / f"{number}.parquet", schemas.CONVERSIONS, orders)
+        landing = Landing(str(tmp_path / "orders"))
+        attribution.attribute_arriving_orders(warehouse, landing, shop.sessions, shop.costs)
+    at_once = Warehouse(warehouse.spark, warehouse.folder("at once"))
+    attribution.attribute_arriving_orders(at_once, landing, shop.sessions, shop.costs)
+    for result in (warehouse, at_once):
+        assert_rows(project_attribution(result.credits.read()), small_shop.CREDITS)
+        assert_rows(result.report.read(), small_shop.STORED_REPORT)
+
+
+def test_a_correction_that_comes_before_its_session_still_counts(warehouse, shop, tmp_path):
+    correction = (1, utc("2023-09-03"), "s4", 7.0)
+    write_table(tmp_path / "costs/0.parquet", schemas.COST_ARRIVALS, [correction])
+    for sessions in (shop.sessions.where("session_id <> 's4'"), shop.sessions):
+        inputs = replace(shop.inputs, sessions=sessions)
+        table = spend.track_channel_spend(warehouse, Landing(str(tmp_path / "costs")), inputs)
+    assert_rows(table.read().where("channel_name = 'Direct'"), [("Direct", "2023-09-02", 7.0, 1)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import Period, format_seconds
 from touchline.functions.expressions import quotient
 from touchline.operators.ordered import OrderedGroups, count, nearest
-from touchline.operators.skew import small_group_rows
+from touchline.operators.skew import HotKeys, small_group_rows
 from touchline.operators.timeline import (
     buyer_timeline,
     conversions_in,
@@ -40,10 +40,24 @@ class Journeys:
 
     For the join, ``order_index`` counts a user's orders from 0, and each visit serves those from
     ``first_order`` up to ``user_orders``.
+
+    Journeys of many runs can be scored at once. They are then ``by_run``: each user_id and conv_id
+    starts with the run's number and a colon, so that an order has one journey in each run.
     """
 
     visits: DataFrame
     orders: DataFrame
+    by_run: bool = False
+
+    @property
+    def run(self) -> Column:
+        """The number of the run that a row with a conv_id belongs to."""
+        return F.substring_index("conv_id", ":", 1).cast("bigint") if self.by_run else F.lit(0)
+
+    @property
+    def order_id(self) -> Column:
+        """A row's conv_id as the conversions have it."""
+        return F.substr("conv_id", F.instr("conv_id", ":") + 1) if self.by_run else F.col("conv_id")
 
     def where(self, condition: Column) -> Journeys:
         """Keep the journeys whose order summary meets ``condition``."""
@@ -52,7 +66,7 @@ class Journeys:
     def up_to(self, length: int) -> Journeys:
         """Keep the journeys of at most ``length`` sessions, and no visit beyond them."""
         visits = self.visits.where(F.col("position") <= length)
-        return Journeys(visits, self.orders.where(F.col("sessions") <= length))
+        return replace(self, visits=visits).where(F.col("sessions") <= length)
 
     def rows(self) -> DataFrame:
         """One row per order and session of its journey, with the columns of both.
@@ -89,21 +103,23 @@ def build_journeys(
     conversions: DataFrame,
     period: Period | None = None,
     semantics: Semantics | str = Semantics.SPEC,
+    busy: HotKeys | None = None,
 ) -> Journeys:
     """Find every order's journey among its user's readably timed sessions.
 
     By default a journey holds all sessions strictly before the order, and ``period`` selects
     orders. Under the coded rules ``period`` selects sessions, and each of the user's orders gets
-    all of them; if none precedes the order, the latest counts as the converting one.
+    all of them; if none precedes the order, the latest counts as the converting one. A caller who
+    knows the ``busy`` users saves the search for them.
     """
     if Semantics(semantics) is Semantics.CODED:
         sessions = filter_time_range(sessions, period) if period else sessions
-        return _whole_histories(buyer_timeline(sessions, conversions))
+        return _whole_histories(buyer_timeline(sessions, conversions, busy))
     if period:
         sessions = Period.until(period.end).prune(sessions)
         conversions = conversions_in(conversions, period)
     return _separate(
-        buyer_timeline(sessions, conversions)
+        buyer_timeline(sessions, conversions, busy)
         .before(**engagement_counts(), order_index=count(is_order()))
         .overall(user_orders=count(is_order()))
         .with_columns(

@@ -100,11 +100,15 @@ def channel_report_coded(credits: DataFrame, inputs: Inputs) -> DataFrame:
     )
 
 
+def session_spend(inputs: Inputs, *more: Column) -> DataFrame:
+    """Each session's channel, date and cost, and any ``more`` columns."""
+    return join_session_costs(inputs.sessions, inputs.costs).select(*channel_day(), "cost", *more)
+
+
 def add_spend(earned: DataFrame, inputs: Inputs, *, daily: bool = True) -> DataFrame:
     """Complete credit by channel, and by date if ``daily``, with the cost of all sessions."""
-    spend = join_session_costs(inputs.sessions, inputs.costs).select(*channel_day(), "cost")
     keys = REPORT.key if daily else ["channel_name"]
-    both = spend.unionByName(earned, allowMissingColumns=True)
+    both = session_spend(inputs).unionByName(earned, allowMissingColumns=True)
     return both.groupBy(*keys).agg(*amounts(*AMOUNTS))
 
 

@@ -109,7 +109,11 @@ def skip_non_buyers(timeline: OrderedGroups, orders: DataFrame) -> OrderedGroups
 
 
 def buyer_timeline(
-    sessions: DataFrame, conversions: DataFrame, *, keep_untimed: bool = False
+    sessions: DataFrame,
+    conversions: DataFrame,
+    busy: HotKeys | None = None,
+    *,
+    keep_untimed: bool = False,
 ) -> OrderedGroups:
     """The timeline of all orders and of their users' readably timed sessions.
 
@@ -119,6 +123,6 @@ def buyer_timeline(
     timeline = merge_timeline(
         with_session_time(sessions) if keep_untimed else timed_sessions(sessions),
         with_conversion_time(conversions),
-        busy_users(sessions, conversions),
+        busy_users(sessions, conversions) if busy is None else busy,
     )
     return skip_non_buyers(timeline, conversions)

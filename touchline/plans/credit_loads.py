@@ -1,4 +1,7 @@
-"""Loading stored scoring responses into the credit table: append, upsert or replace."""
+"""Loading stored scoring responses into the credit table: append, upsert or replace.
+
+``credit_field`` is the name under which the service reports a session's credit.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,11 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import together
 from touchline.functions.clock import timestamp_day
-from touchline.operators.bounded import key_set
 from touchline.schemas import RESPONSES, TableSpec
 from touchline.scratch import materialize
 from touchline.service.batches import admit_batches
 from touchline.service.responses import (
-    LOADED_CREDIT,
+    ScoringError,
     latest_credits,
     load_fault,
     parse_responses,
@@ -46,32 +48,48 @@ def screen_responses(warehouse: Warehouse, responses: DataFrame, strict: bool =
     return parsed
 
 
-def append_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+def append_responses(
+    warehouse: Warehouse, responses: DataFrame, credit_field: str = "credit"
+) -> DataFrame:
     """Append each response as an all-or-nothing batch, and return every batch's outcome."""
     warehouse.credits.create()
-    parsed = materialize(parse_responses(responses).drop("body"))
-    outcomes = materialize(admit_batches(parsed, warehouse.credits.read()))
+    parsed = materialize(parse_responses(responses, credit_field).drop("body"))
+    stored = warehouse.credits.read_orders(parsed.select(F.inline("scores")))
+    outcomes = materialize(admit_batches(parsed, stored))
     admitted = outcomes.where(F.col("outcome") == "appended")
-    warehouse.credits.append(usable_credits(parsed.join(admitted, "response_id", "left_semi")))
+    credits = usable_credits(parsed.join(admitted, "response_id", "left_semi"))
+    warehouse.credits.append(materialize(credits))
     return outcomes
 
 
-def upsert_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+def upsert_responses(
+    warehouse: Warehouse, responses: DataFrame, credit_field: str = "credit"
+) -> None:
     """Give every scored order the credits of its latest usable response, and no others.
 
-    Credits from earlier loads take part in the comparison, so responses may come in any order.
+    Credits from earlier loads take part in the comparison, so responses may come in any order,
+    and loading one again writes nothing.
     """
-    offered = usable_credits(_screen(warehouse, responses, load_fault()))
-    orders = key_set(offered.select("conv_id"))
-    loaded = warehouse.credits.read().where(F.col("response_id").isNotNull())
-    stored = loaded.join(orders, "conv_id", "left_semi").select(*LOADED_CREDIT)
-    warehouse.credits.upsert(latest_credits(offered.unionByName(stored)).distinct(), ["conv_id"])
+    offered = usable_credits(_screen(warehouse, responses, load_fault(), credit_field))
+    turn = F.struct("received_at", "response_id")
+    loaded = warehouse.credits.read_orders(offered).groupBy("conv_id").agg(F.max(turn).alias("had"))
+    compared = latest_credits(offered).join(loaded, "conv_id", "left")
+    newer = materialize(compared.where(F.col("had").isNull() | (turn > F.col("had"))).drop("had"))
+    warehouse.credits.upsert(newer, newer)
+
 
+def replace_with_responses(
+    warehouse: Warehouse, responses: DataFrame, credit_field: str = "credit"
+) -> None:
+    """Replace the whole credit table with each order's latest usable response.
 
-def replace_with_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Replace the whole credit table with each order's latest usable response."""
-    offered = usable_credits(_screen(warehouse, responses, load_fault()))
-    warehouse.credits.replace(latest_credits(offered))
+    If responses were refused and none has a usable credit, the job fails and the table stays.
+    """
+    parsed = _screen(warehouse, responses, load_fault(), credit_field)
+    latest = materialize(latest_credits(usable_credits(parsed)))
+    if latest.isEmpty() and not parsed.where(F.col("reason").isNotNull()).isEmpty():
+        raise ScoringError(f"no usable credits; see {warehouse.quarantine(RESPONSES).path}")
+    warehouse.credits.replace(latest)
 
 
 def log_partial_errors(warehouse: Warehouse, parsed: DataFrame, spec: TableSpec) -> None:
@@ -82,11 +100,13 @@ def log_partial_errors(warehouse: Warehouse, parsed: DataFrame, spec: TableSpec)
         log.warning("the service reported %d partial error(s); see %s", logged, table.path)
 
 
-def _screen(warehouse: Warehouse, responses: DataFrame, reason: Column) -> DataFrame:
+def _screen(
+    warehouse: Warehouse, responses: DataFrame, reason: Column, credit_field: str = "credit"
+) -> DataFrame:
     """Parse responses once and quarantine those that have a ``reason``, with their bodies."""
     rejected = F.col("reason").isNotNull()
     parsed = materialize(
-        parse_responses(responses)
+        parse_responses(responses, credit_field)
         .withColumn("reason", reason)
         .withColumn("body", F.when(rejected, F.col("body")))
     )

@@ -7,6 +7,9 @@ adds to them, so a run that stops anywhere can simply be started again.
 from __future__ import annotations
 
 import logging
+import re
+import zlib
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.concurrency import together
-from touchline.functions.clock import Period, report_day
+from touchline.functions.clock import DAY, UNDATED, Period, report_day
 from touchline.inputs import Inputs
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS, range_seconds
 from touchline.operators.scoring import Scorer, score_journeys
@@ -28,7 +31,7 @@ log = logging.getLogger(__name__)
 
 CURSOR = "incremental"
 
-# Noted beside the daily session counts: how many orders of the cursor's own second are done.
+# Noted beside the marks of the session days: how many orders of the cursor's own second are done.
 _ORDERS_AT_CURSOR = "orders at cursor"
 
 
@@ -76,19 +79,21 @@ def plan_work(
     done = warehouse.cursor(CURSOR).read()
     seen = dict(done.seen)
     position, at_position = done.position, seen.pop(_ORDERS_AT_CURSOR, 0)
-    (earliest, newest, at_newest, waiting), counts = together(
+    (earliest, at_earliest, newest, at_newest), marks = together(
         warehouse.spark,
         lambda: _orders_from(inputs.conversions, position),
-        lambda: sessions_per_day(inputs.sessions),
+        lambda: session_marks(warehouse, inputs.sessions),
     )
     period = None
-    if waiting and (newest != position or waiting != at_position):
+    if newest is not None and (newest, at_newest) != (position, at_position):
         start = earliest if position is None else position
         ranges = (newest - start) // range_seconds(hours) + 1
-        period = Period(start, start + min(ranges, max_ranges or ranges) * range_seconds(hours))
+        end = start + min(ranges, max_ranges or ranges) * range_seconds(hours)
+        first_second_is_done = (earliest, at_earliest) == (position, at_position)
+        period = Period(start + 1 if first_second_is_done else start, end)
         position, at_position = (newest, at_newest) if period.end > newest else (period.end, 0)
-    progress = Progress(position, {**counts, _ORDERS_AT_CURSOR: at_position})
-    return PendingWork(period, changed_days(seen, counts), progress)
+    progress = Progress(position, {**marks, _ORDERS_AT_CURSOR: at_position})
+    return PendingWork(period, changed_days(seen, marks), progress)
 
 
 def store_work(
@@ -97,25 +102,37 @@ def store_work(
     """Store the pending orders' credits and rewrite the report days that the work touches."""
     credit_days = set()
     if work.period is not None:
-        journeys = score_period(warehouse, inputs, work.period, scorer, same_day=True)
+        journeys = score_period(warehouse, inputs, work.period, scorer)
         credit_days = report_days(journeys.visits)
     refresh_report_days(warehouse, inputs, credit_days, work.session_days)
 
 
-def sessions_per_day(sessions: DataFrame) -> dict[str, int]:
-    """The number of sessions on each report day. It shows new sessions, readably timed or not."""
+def session_marks(warehouse: Warehouse, sessions: DataFrame) -> dict[str, int]:
+    """For each report day, a number that changes when the day gains sessions, however timed.
+
+    In general it is their count. For the warehouse's staged table it comes from the names of the
+    day's files, which every write renews, and only the few undated sessions are read.
+    """
+    marks: Counter[str] = Counter()
+    if DAY in sessions.columns and sessions.sameSemantics(warehouse.sessions.read_by_day()):
+        for file in sessions.inputFiles():
+            day, name = re.search(f"{DAY}=([^/]+)/([^/]+)$", file).groups()
+            marks[day] += zlib.crc32(name.encode())
+        sessions = sessions.where(F.col(DAY) == UNDATED)
     per_date = sessions.groupBy("event_date").count()
-    return dict(per_date.groupBy(report_day("event_date")).sum("count").collect())
+    marks.update(dict(per_date.groupBy(report_day("event_date")).sum("count").collect()))
+    return dict(marks)
 
 
 def changed_days(before: Mapping[str, int], after: Mapping[str, int]) -> set[str]:
-    """The days whose counts differ."""
+    """The days whose marks differ."""
     return {day for day, _ in before.items() ^ after.items()}
 
 
 def _orders_from(conversions: DataFrame, position: int | None) -> Row:
-    """From a time on: the first and last order time, the orders at the last one, and all orders."""
+    """From a time on: the first and the last order time, each with its number of orders."""
     if position is not None:
         conversions = conversions_in(conversions, Period.since(position))
     per_second = timed_conversions(conversions).groupBy("ts").count()
-    return per_second.agg(F.min("ts"), F.max("ts"), F.max_by("count", "ts"), F.sum("count")).first()
+    ends = F.min("ts"), F.min_by("count", "ts"), F.max("ts"), F.max_by("count", "ts")
+    return per_second.agg(*ends).first()

@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import Instant, report_day
 from touchline.functions.kpis import amounts
 from touchline.inputs import Inputs
+from touchline.operators.bounded import narrowed
 from touchline.operators.reporting import (
-    add_spend,
+    AMOUNTS,
     channel_day,
     channel_report,
     counting_credits,
+    session_spend,
     unreported_rows,
 )
-from touchline.schemas import REPORT
+from touchline.schemas import ARCHIVED_TOTALS, REPORT, STORED_CREDITS
 from touchline.scratch import materialize
+from touchline.sources.credits import PART
 from touchline.sources.export import export_report_csv, publish_report, read_report_csv
 from touchline.sources.warehouse import Warehouse
 
+# Sums that differ by less than this share of their size were only taken in another order.
+_ROUNDING_NOISE = 1e-12
+
 
 def report_days(sessions: DataFrame) -> set[str]:
     """The report partitions that rows with an event_date fall into; at most one per real date."""
@@ -39,16 +46,24 @@ def store_report(
 
     ``credits`` are by default the stored ones.
     """
-    if days is not None and not days:
-        return
     credits = warehouse.credits.read() if credits is None else credits
-    scope = inputs if days is None else inputs.on_report_days(days)
-    warehouse.report.replace(channel_report(credits, scope), days)
+    if days is not None:
+        if not days:
+            return
+        inputs = inputs.on_report_days(days)
+        sessions = inputs.sessions
+        credits = narrowed(credits.select(*STORED_CREDITS.columns), sessions.select("session_id"))
+        orders = narrowed(inputs.conversions, sessions.select("user_id"))
+        inputs = replace(inputs, conversions=orders)
+    rebuilt = _summed(channel_report(credits, inputs), _archive(warehouse))
+    warehouse.report.replace(_on_days(rebuilt, days), days)
 
 
-def refresh_report(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Like :func:`store_report`, but credits that carry their channel and date need no join."""
-    warehouse.report.replace(add_spend(_stored_earnings(warehouse, inputs), inputs))
+def refresh_report(warehouse: Warehouse, inputs: Inputs, spend: DataFrame | None = None) -> None:
+    """Like :func:`store_report`, but from the credit table's totals, and any known ``spend``."""
+    spend = session_spend(inputs) if spend is None else spend
+    earnings = _stored_earnings(warehouse, inputs)
+    warehouse.report.replace(_summed(spend, earnings, _archive(warehouse)))
 
 
 def refresh_report_days(
@@ -56,18 +71,26 @@ def refresh_report_days(
 ) -> None:
     """Rewrite the days whose credits have changed and those whose sessions or costs have.
 
-    New orders reach back to nearly every day. So sessions and costs are only joined for
-    ``spend_days`` and for days that are new to the report; the others keep their stored cost.
+    Beside ``credit_days``, those are the reported days that no longer agree with the credit table,
+    such as the days that a replaced order used to credit. New orders reach back to nearly every
+    day. So sessions and costs are only joined for ``spend_days`` and for days that are new to the
+    report; the others keep their stored cost.
     """
+    archive, reported = _archive(warehouse), warehouse.report.days()
+    known = _summed(_stored_earnings(warehouse, inputs), archive.withColumn("cost", F.lit(0.0)))
     days = credit_days | spend_days
+    stored = materialize(warehouse.report.read())
+    if reported:
+        known = materialize(known)
+        days |= _disagreeing_days(known, stored) & reported
     if not days:
         return
-    costed = (credit_days - spend_days) & warehouse.report.days()
-    known = _stored_earnings(warehouse, inputs).where(report_day("date").isin(list(days)))
-    if costed:
-        costs = warehouse.report.read_by_day(costed).select(*REPORT.key, "cost")
-        known = known.unionByName(costs, allowMissingColumns=True)
-    warehouse.report.replace(add_spend(known, inputs.on_report_days(days - costed)), days)
+    costed = (days - spend_days) & reported
+    parts = [_on_days(known, days), _on_days(stored.select(*REPORT.key, "cost"), costed)]
+    if uncosted := days - costed:
+        archived = _on_days(archive.select(*REPORT.key, "cost"), uncosted)
+        parts += [session_spend(inputs.on_report_days(uncosted)), archived]
+    warehouse.report.replace(_summed(*parts), days)
 
 
 def merge_report(
@@ -110,9 +133,36 @@ def publish_snapshot(
 
 def _stored_earnings(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """Stored credit and revenue by channel and date. Only credits without those are looked up."""
-    credits, unplaced = warehouse.credits.read(), F.col("channel_name").isNull()
-    totals = materialize(credits.groupBy(*REPORT.key).agg(*amounts("credit", "credit_revenue")))
-    if not totals.where(unplaced).count():
-        return totals
-    placed = counting_credits(credits.where(unplaced), inputs.sessions, inputs.conversions)
-    return totals.where(~unplaced).union(placed.select(*channel_day(), "credit", "credit_revenue"))
+    totals, unplaced = warehouse.credits.totals(), F.col("date").isNull()
+    placed = totals.where(~unplaced).drop(PART)
+    if parts := [part for (part,) in totals.where(unplaced).select(PART).collect()]:
+        credits = warehouse.credits.read(set(parts)).where(unplaced)
+        found = counting_credits(credits, inputs.sessions, inputs.conversions)
+        return placed.union(found.select(*channel_day(), "credit", "credit_revenue"))
+    return placed
+
+
+def _disagreeing_days(earnings: DataFrame, report: DataFrame) -> set[str]:
+    def differs(name: str) -> Column:
+        gap = F.abs(F.sum(F.col(name) * F.col("sign")))
+        return gap > _ROUNDING_NOISE * F.sum(F.abs(name))
+
+    both = earnings.withColumn("sign", F.lit(1)).unionByName(report.withColumn("sign", F.lit(-1)))
+    stale = (differs("credit") | differs("credit_revenue")).alias("stale")
+    compared = both.groupBy("channel_name", F.col("date").alias("event_date")).agg(stale)
+    return report_days(compared.where("stale"))
+
+
+def _archive(warehouse: Warehouse) -> DataFrame:
+    return warehouse.log(ARCHIVED_TOTALS).read().select(*REPORT.columns)
+
+
+def _on_days(rows: DataFrame, days: Collection[str] | None) -> DataFrame:
+    return rows if days is None else rows.where(report_day("date").isin(list(days)))
+
+
+def _summed(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The totals per channel-day of several tables, each of which has some of the amounts."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first.groupBy(*REPORT.key).agg(*amounts(*AMOUNTS))

@@ -109,12 +109,14 @@ REDISTRIBUTION_RULES = TableSpec(
 
 # A credit that is scored from a journey notes where it goes in the report, which saves two joins.
 # One that is loaded from a response notes that instead, so that an older one cannot displace it.
+# Where a service's credits are completed by estimates, the source tells the two apart.
 _CREDIT_NOTES = {
     "channel_name": "string",
     "date": "string",
     "credit_revenue": "double",
     "response_id": "bigint",
     "received_at": "timestamp",
+    "source": "string",
 }
 
 CREDITS = TableSpec(
@@ -136,6 +138,15 @@ REPORT = TableSpec(
     key=("channel_name", "date"),
 )
 
+# What deleted users added to the report.
+ARCHIVED_TOTALS = TableSpec("archived_totals", {**REPORT.types, "sessions": "bigint"})
+
+REPORT_SNAPSHOTS = TableSpec(
+    "report_snapshots",
+    {"report_id": "bigint", "published_at": "timestamp", **REPORT.types},
+    key=("report_id", "published_at", *REPORT.key),
+)
+
 SOURCE_TABLES = (SESSIONS, CONVERSIONS, COSTS)
 
 INPUT_TABLES = (
@@ -146,4 +157,5 @@ INPUT_TABLES = (
     CONVERSION_ARRIVALS,
     COST_ARRIVALS,
     REDISTRIBUTION_RULES,
+    REPORT_SNAPSHOTS,
 )

@@ -1,12 +1,14 @@
-"""A Parquet table that only grows, one numbered batch at a time."""
+"""Parquet tables that only grow, one numbered batch at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.clock import DAY
 from touchline.operators.bounded import small_frame
 from touchline.schemas import TableSpec
 from touchline.sources import files
@@ -32,10 +34,31 @@ class BatchLog:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the batch with this number."""
         numbered = rows.select(*self.spec.columns, F.lit(batch).alias(BATCH))
-        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BATCH).parquet(self.path)
+        files.overwrite_partitions(numbered, self.path, BATCH)
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the batch after the last one."""
         stored = files.partition_values(self.spark, self.path, BATCH)
         self.write(rows, max(map(int, stored), default=-1) + 1)
+
+
+@dataclass(frozen=True)
+class DailyLog:
+    """Like :class:`BatchLog` with a folder per ``day`` above the batches, to be read by day."""
+
+    spark: SparkSession
+    path: str
+    spec: TableSpec
+
+    def days(self) -> set[str]:
+        return files.partition_values(self.spark, self.path, DAY)
+
+    def read(self, days: Collection[str]) -> DataFrame:
+        """The rows of these days so far, each with its ``day`` and the number of its ``batch``."""
+        ddl = f"{self.spec.ddl}, {BATCH} bigint"
+        return files.read_partitions(self.spark, self.path, ddl, DAY, self.days() & set(days))
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows``, which have a ``day``, as the batch with this number."""
+        numbered = rows.select(*self.spec.columns, DAY, F.lit(batch).alias(BATCH))
+        files.overwrite_partitions(numbered.hint("rebalance", DAY), self.path, DAY, BATCH)

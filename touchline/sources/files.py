@@ -1,9 +1,13 @@
-"""Looking into folders on any file system that Spark can reach."""
+"""Folders and their partitions, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from touchline.operators.bounded import small_frame
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,6 +30,23 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     return {value for name, _, value in parts if name == column}
 
 
+def read_partitions(
+    spark: SparkSession, folder: str, ddl: str, column: str, values: Collection[str]
+) -> DataFrame:
+    """The rows of some existing partitions, with their text ``column``. No other is even listed."""
+    ddl = f"{ddl}, {column} string"
+    if not values:
+        return small_frame(spark, [], ddl)
+    folders = [f"{folder}/{column}={value}" for value in sorted(values)]
+    return spark.read.schema(ddl).option("basePath", folder).parquet(*folders)
+
+
+def overwrite_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+    """Replace the partitions that get a row, once all tasks have succeeded. Others stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(folder)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, which PySpark has no wrapper for."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -58,10 +58,7 @@ class Table:
     def read_by_day(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of all days or of the given ones, with the partition column."""
         wanted = self.days() if days is None else self.days() & set(days)
-        if not wanted:
-            return self._blank_rows([])
-        folders = [f"{self.path}/{DAY}={day}" for day in sorted(wanted)]
-        rows = self.spark.read.schema(self._ddl).option("basePath", self.path).parquet(*folders)
+        rows = files.read_partitions(self.spark, self.path, self.spec.ddl, DAY, wanted)
         return rows.where(F.col(self.spec.required[0]).isNotNull())
 
     def append(self, rows: DataFrame) -> int:
@@ -116,6 +113,10 @@ class Table:
         self._write(rows, totals)
         return sum(sizes.values())
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that match one of the distinct ``keys``, rewriting only their days."""
+        self._write(*self._survivors(self.days(), keys, set()))
+
     def _stage(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Compute and validate rows in the table's form, and count them per day."""
         types, given = self.spec.types, rows.columns
@@ -157,14 +158,9 @@ class Table:
             rows = rows.repartition(tasks, DAY)
         else:
             rows = rows.hint("rebalance", DAY)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(DAY).parquet(self.path)
+        files.overwrite_partitions(rows, self.path, DAY)
         log.info("%s: wrote %d rows in %d day(s)", self.spec.name, sum(sizes.values()), len(sizes))
 
     def _blank_rows(self, days: Collection[str]) -> DataFrame:
         blanks = [(*(None for _ in self.spec.columns), day) for day in days]
-        return small_frame(self.spark, blanks, self._ddl)
-
-    @property
-    def _ddl(self) -> str:
-        return f"{self.spec.ddl}, {DAY} string"
+        return small_frame(self.spark, blanks, f"{self.spec.ddl}, {DAY} string")

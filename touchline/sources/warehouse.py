@@ -12,13 +12,13 @@ from touchline.functions.clock import (
     day_label,
     report_day,
     session_seconds,
-    timestamp_day,
     utc_date,
 )
 from touchline.inputs import Inputs
 from touchline.schemas import TableSpec
 from touchline.scratch import fresh_folder
-from touchline.sources.batch_log import BatchLog
+from touchline.sources.batch_log import BatchLog, DailyLog
+from touchline.sources.credits import CreditTable
 from touchline.sources.cursor import Cursor
 from touchline.sources.table import Table
 
@@ -45,6 +45,9 @@ class Warehouse:
     def log(self, spec: TableSpec) -> BatchLog:
         return BatchLog(self.spark, self.folder(spec.name), spec)
 
+    def daily_log(self, spec: TableSpec) -> DailyLog:
+        return DailyLog(self.spark, self.folder(spec.name), spec)
+
     def cursor(self, job: str) -> Cursor:
         return Cursor(self.spark, self.folder(f"cursors/{job}"))
 
@@ -52,9 +55,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     @property
-    def credits(self) -> Table:
-        """Credit per order and session, by the day of the order or of the scoring response."""
-        return self.table(schemas.CREDITS, timestamp_day("received_at"))
+    def credits(self) -> CreditTable:
+        """Credit per order and session."""
+        path = self.folder(schemas.CREDITS.name)
+        return CreditTable(self.spark, path, self.folder("credit_summaries"))
 
     @property
     def report(self) -> Table:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.inputs import Inputs
 from touchline.operators.scoring import Scorer, score_journeys
 from touchline.plans.attribution import history_of, rescore
 from touchline.plans.reports import refresh_report_days, report_days
 from touchline.schemas import CONVERSIONS
+from touchline.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import GrownDays, Landing, drain
 
@@ -24,21 +26,32 @@ def attribute_arriving_orders(
 ) -> None:
     """Score each delivery of orders against stored sessions, and refresh the days it touches.
 
-    Orders may come twice or arbitrarily late, since nothing waits in a state store. Days that
-    have gained sessions since the last run are refreshed too, even if no order has arrived.
+    Orders may come twice or arbitrarily late, since nothing waits in a state store. An order that
+    comes again with other values replaces the version in the older file. Days that have gained
+    sessions since the last run are refreshed too, even if no order has arrived.
     """
     spark, grown = warehouse.spark, GrownDays(warehouse, JOB, sessions)
 
     def refresh(credit_days: set[str]) -> None:
-        inputs = Inputs(sessions, orders.read(spark, CONVERSIONS).distinct(), costs)
-        refresh_report_days(warehouse, inputs, credit_days, grown.days)
+        landed = _latest(_with_file(orders.read(spark, CONVERSIONS)))
+        refresh_report_days(warehouse, Inputs(sessions, landed, costs), credit_days, grown.days)
         grown.settle()
 
     def attribute(delivery: DataFrame, batch_id: int) -> None:
-        history = history_of(sessions, delivery)
-        journeys = rescore(warehouse, history, delivery.distinct(), scorer, same_day=True)
+        latest = materialize(_latest(delivery))
+        journeys = rescore(warehouse, history_of(sessions, latest), latest, scorer)
         refresh(report_days(journeys.visits))
 
-    drain(warehouse, JOB, orders.stream(spark, CONVERSIONS), attribute)
+    drain(warehouse, JOB, _with_file(orders.stream(spark, CONVERSIONS)), attribute)
     if grown.days:
         refresh(set())
+
+
+def _with_file(orders: DataFrame) -> DataFrame:
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return orders.select(*CONVERSIONS.columns, file.alias("file"))
+
+
+def _latest(orders: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("file", *CONVERSIONS.columns)).alias("newest")
+    return orders.groupBy("conv_id").agg(newest).select("newest.*").drop("file")

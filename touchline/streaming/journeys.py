@@ -7,14 +7,13 @@ instead, and each micro-batch revisits only the users that it mentions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import together
-from touchline.functions.clock import timestamp_day
+from touchline.functions.clock import DAY, day_label, timestamp_day, utc_date
 from touchline.operators.bounded import key_set, narrowed
 from touchline.operators.journeys import join_prior_sessions
 from touchline.operators.skew import salted_join
@@ -28,10 +27,11 @@ from touchline.operators.timeline import (
 )
 from touchline.plans.attribution import history_of
 from touchline.schemas import CONVERSIONS, SESSIONS, TableSpec
+from touchline.scratch import materialize
 from touchline.sources.batch_log import BATCH
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import Landing, drain
+from touchline.streaming.runner import Landing, days_of, drain, record_unseen
 
 JOURNEY_ROWS = TableSpec(
     "journey_rows",
@@ -58,59 +58,99 @@ OPEN_JOURNEYS = TableSpec(
     key=("user_id",),
 )
 
-
-@dataclass(frozen=True)
-class _Events:
-    """One kind of event: those ``new`` in a micro-batch, and those that came ``earlier``."""
-
-    new: DataFrame
-    earlier: DataFrame
-
-    @property
-    def so_far(self) -> DataFrame:
-        return self.new.union(self.earlier)
+# All that open journeys depend on. A row without a session is the time of its user's last order.
+OPEN_EVENTS = TableSpec(
+    "open_events",
+    {
+        "user_id": "string",
+        "ts": "bigint",
+        "session_id": "string",
+        "channel_name": "string",
+        "closer_engagement": "int",
+    },
+    optional=("session_id", "channel_name", "closer_engagement"),
+)
 
 
 def join_arriving_journeys(warehouse: Warehouse, sessions: Landing, orders: Landing) -> DataFrame:
     """Append each journey row once, when the second of its two events lands. Returns all rows."""
     journey_rows = warehouse.log(JOURNEY_ROWS)
+    visits, purchases = (
+        warehouse.daily_log(replace(spec, name=f"journeys_{spec.name}"))
+        for spec in (SESSIONS, CONVERSIONS)
+    )
 
-    def append(visits: _Events, purchases: _Events, batch_id: int) -> None:
-        visitors = visits.new.select("user_id")
-        of_new_visits, of_new_orders = together(
+    def of_new_visits(new: DataFrame) -> DataFrame:
+        first = min(days_of(new), default=None)
+        later = purchases.read([day for day in purchases.days() if first and day >= first])
+        return join_prior_sessions(new, narrowed(later, new.select("user_id")))
+
+    def of_new_orders(new: DataFrame, batch_id: int) -> DataFrame:
+        last = max(days_of(new), default="")
+        earlier = visits.read([day for day in visits.days() if day <= last])
+        return join_prior_sessions(history_of(earlier.where(F.col(BATCH) < batch_id), new), new)
+
+    def append(events: DataFrame, batch_id: int) -> None:
+        events = events.withColumn(DAY, day_label(utc_date(F.col("ts"))))
+        new_visits, new_orders = together(
+            warehouse.spark,
+            lambda: record_unseen(visits, events.where(is_session()), batch_id),
+            lambda: record_unseen(purchases, events.where(is_order()), batch_id),
+        )
+        one, other = together(
             warehouse.spark,
-            lambda: join_prior_sessions(visits.new, narrowed(purchases.so_far, visitors)),
-            lambda: join_prior_sessions(history_of(visits.earlier, purchases.new), purchases.new),
+            lambda: of_new_visits(new_visits),
+            lambda: of_new_orders(new_orders, batch_id),
         )
-        pairs = of_new_visits.union(of_new_orders)
         lag = F.col("conv_ts") - F.col("ts")
-        journey_rows.write(pairs.withColumn("lag_seconds", lag), batch_id)
+        journey_rows.write(one.union(other).withColumn("lag_seconds", lag), batch_id)
 
-    _follow_events(warehouse, "journeys", sessions, orders, append)
+    drain(warehouse, "journeys", _events(warehouse, sessions, orders), append)
     return journey_rows.read().drop(BATCH)
 
 
-def track_open_journeys(warehouse: Warehouse, sessions: Landing, orders: Landing) -> Table:
-    """Keep a table of the users who have sessions that no order has followed, and return it."""
+def track_open_journeys(
+    warehouse: Warehouse, sessions: Landing, orders: Landing, compact_every: int = 16
+) -> Table:
+    """Keep a table of the users who have sessions that no order has followed, and return it.
+
+    The job remembers only open sessions and each user's last order. Every ``compact_every``
+    batches it writes them afresh, and never again reads what orders have closed before then.
+    """
     table = warehouse.table(OPEN_JOURNEYS, timestamp_day("last_seen"))
+    memory = warehouse.log(OPEN_EVENTS)
+
+    def update(events: DataFrame, batch_id: int) -> None:
+        events, users = events.select(*OPEN_EVENTS.columns), key_set(events.select("user_id"))
+        compacted_at = (batch_id - 1) // compact_every * compact_every
+        known = memory.read().where(F.col(BATCH).between(compacted_at, batch_id - 1)).drop(BATCH)
+        theirs = salted_join(known, users, busy_users(known), salt_by="ts", how="left_semi")
+        current = materialize(_open_events(materialize(theirs.unionByName(events))))
+        if batch_id and batch_id % compact_every == 0:
+            memory.write(_open_events(known.unionByName(events)), batch_id)
+        else:
+            memory.write(current.intersect(events), batch_id)
+        table.upsert(_open_journeys(current), OPEN_JOURNEYS.key, also_remove=users)
+
+    drain(warehouse, "open_journeys", _events(warehouse, sessions, orders), update)
+    return table
 
-    def update(visits: _Events, purchases: _Events, batch_id: int) -> None:
-        users = key_set(visits.new.select("user_id").union(purchases.new.select("user_id")))
-        theirs = (kind.so_far.join(users, "user_id", "left_semi") for kind in (visits, purchases))
-        table.upsert(open_journeys(*theirs), OPEN_JOURNEYS.key, also_remove=users)
 
-    _follow_events(warehouse, "open_journeys", sessions, orders, update)
-    return table
+def _open_events(events: DataFrame) -> DataFrame:
+    """Once each, a user's last order and the sessions that it does not come strictly after."""
+    ordered = events.where(~is_session()).groupBy("user_id").agg(F.max("ts").alias("ordered"))
+    return (
+        salted_join(events, ordered, busy_users(events), salt_by="ts", how="left")
+        .where(F.col("ordered").isNull() | (F.col("ts") >= F.col("ordered")))
+        .select(*OPEN_EVENTS.columns)
+        .distinct()
+    )
 
 
-def open_journeys(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Per user, a summary of the sessions that no order comes strictly after."""
-    ordered = timed_conversions(conversions).groupBy("user_id").agg(F.max("ts").alias("ordered"))
+def _open_journeys(open_events: DataFrame) -> DataFrame:
     turn = F.struct("ts", "session_id")
-    busy = busy_users(sessions)
     return (
-        salted_join(timed_sessions(sessions), ordered, busy, salt_by="session_id", how="left")
-        .where(F.col("ordered").isNull() | (F.col("ts") >= F.col("ordered")))
+        open_events.where(is_session())
         .groupBy("user_id")
         .agg(
             F.count("*").alias("open_sessions"),
@@ -122,38 +162,8 @@ def open_journeys(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _follow_events(
-    warehouse: Warehouse,
-    job: str,
-    sessions: Landing,
-    orders: Landing,
-    handle: Callable[[_Events, _Events, int], None],
-) -> None:
-    """Read both landings as one stream, and call ``handle`` with the sessions and the orders."""
-    spark = warehouse.spark
-
-    def record(spec: TableSpec, delivered: DataFrame, batch_id: int) -> _Events:
-        history = warehouse.log(replace(spec, name=f"{job}_{spec.name}"))
-        key, unseen = list(spec.key), delivered.select(*spec.columns).distinct()
-        if batch_id > 0:
-            known = history.read().where(F.col(BATCH) < batch_id).select(*key)
-            unseen = unseen.join(narrowed(known, delivered.select(*key)), key, "left_anti")
-        history.write(unseen, batch_id)
-        stored = history.read()
-        return _Events(
-            new=stored.where(F.col(BATCH) == batch_id),
-            earlier=stored.where(F.col(BATCH) < batch_id),
-        )
-
-    def take(delivery: DataFrame, batch_id: int) -> None:
-        visits, purchases = together(
-            spark,
-            lambda: record(SESSIONS, delivery.where(is_session()), batch_id),
-            lambda: record(CONVERSIONS, delivery.where(is_order()), batch_id),
-        )
-        handle(visits, purchases, batch_id)
-
-    both = sessions.stream(spark, SESSIONS).unionByName(
-        orders.stream(spark, CONVERSIONS), allowMissingColumns=True
-    )
-    drain(warehouse, job, both, take)
+def _events(warehouse: Warehouse, sessions: Landing, orders: Landing) -> DataFrame:
+    """Both landings as one stream of readably timed rows."""
+    visits = timed_sessions(sessions.stream(warehouse.spark, SESSIONS))
+    purchases = timed_conversions(orders.stream(warehouse.spark, CONVERSIONS))
+    return visits.unionByName(purchases, allowMissingColumns=True)

@@ -7,10 +7,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.plans.incremental import changed_days, sessions_per_day
+from touchline.functions.clock import DAY
+from touchline.operators.bounded import narrowed
+from touchline.plans.incremental import changed_days, session_marks
 from touchline.schemas import TableSpec
 from touchline.scratch import materialize
+from touchline.sources.batch_log import BATCH, DailyLog
 from touchline.sources.warehouse import Warehouse
 
 
@@ -36,22 +40,38 @@ class GrownDays:
     """The report days on which the stored sessions have changed since a job last settled them."""
 
     def __init__(self, warehouse: Warehouse, job: str, sessions: DataFrame) -> None:
-        self._cursor, self._counts = warehouse.cursor(job), sessions_per_day(sessions)
-        self.days = changed_days(self._cursor.read().seen, self._counts)
+        self._cursor, self._marks = warehouse.cursor(job), session_marks(warehouse, sessions)
+        self.days = changed_days(self._cursor.read().seen, self._marks)
 
     def settle(self) -> None:
         """Note that the job has brought those days up to date."""
         if self.days:
-            self._cursor.move(None, self._counts)
+            self._cursor.move(None, self._marks)
             self.days = set()
 
 
+def record_unseen(history: DailyLog, delivery: DataFrame, batch_id: int) -> DataFrame:
+    """Add to ``history`` the rows whose key no earlier batch had on their ``day``; return them.
+
+    Only the delivery's own days of the history are opened.
+    """
+    key = list(history.spec.key)
+    unseen = delivery.select(*history.spec.columns, DAY).distinct()
+    if batch_id > 0:
+        known = history.read(days_of(delivery)).where(F.col(BATCH) < batch_id).select(*key)
+        unseen = unseen.join(narrowed(known, delivery.select(*key)), key, "left_anti")
+    unseen = materialize(unseen)
+    history.write(unseen, batch_id)
+    return unseen
+
+
+def days_of(rows: DataFrame) -> set[str]:
+    """The values of the column ``day``."""
+    return {day for (day,) in rows.select(DAY).distinct().collect()}
+
+
 def drain(
-    warehouse: Warehouse,
-    job: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call ``handle`` with each micro-batch that ``job`` has not finished, then stop.
 
@@ -71,8 +91,7 @@ def drain(
             spark.catalog.dropGlobalTempView(view)
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(hand_over)
+        stream.writeStream.foreachBatch(hand_over)
         .option("checkpointLocation", warehouse.folder(f"checkpoints/{job}"))
         .trigger(availableNow=True)
         .start()

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import together
-from touchline.functions.clock import report_day
+from touchline.functions.clock import DAY, UNDATED, report_day
 from touchline.functions.kpis import amount
 from touchline.inputs import Inputs
 from touchline.operators.arrivals import latest_arrivals
 from touchline.operators.bounded import key_set
 from touchline.operators.reporting import channel_day, join_session_costs
 from touchline.plans.corrections import quarantine_arrivals
-from touchline.plans.reports import report_days
 from touchline.schemas import COST_ARRIVALS, COSTS, TableSpec
+from touchline.scratch import materialize
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import GrownDays, Landing, drain
+from touchline.streaming.runner import GrownDays, Landing, days_of, drain
 
 JOB = "channel_spend"
 
@@ -27,6 +29,9 @@ CHANNEL_SPEND = TableSpec(
     key=("channel_name", "date"),
 )
 
+# Each session's latest correction, under the day on which that session is reported.
+LATEST_CORRECTIONS = replace(COST_ARRIVALS, name="latest_cost_corrections")
+
 
 def track_channel_spend(warehouse: Warehouse, corrections: Landing, inputs: Inputs) -> Table:
     """Keep a table of spend per channel and date, and return it.
@@ -35,24 +40,25 @@ def track_channel_spend(warehouse: Warehouse, corrections: Landing, inputs: Inpu
     afresh, not adjusted by differences, so replays are harmless and no rounding error builds up.
     """
     spend = warehouse.table(CHANNEL_SPEND, report_day("date"))
-    received = warehouse.log(COST_ARRIVALS)
+    latest = warehouse.table(LATEST_CORRECTIONS)
     grown = GrownDays(warehouse, JOB, inputs.sessions)
 
     def refresh(corrected_days: set[str]) -> None:
         if days := corrected_days | grown.days:
-            spend.replace(corrected_spend(inputs.on_report_days(days), received.read()), days)
+            totals = corrected_spend(inputs.on_report_days(days), latest.read_by_day(days))
+            spend.replace(totals, days)
             grown.settle()
 
     def apply(delivery: DataFrame, batch_id: int) -> None:
-        corrected = key_set(delivery.select("session_id"))
-        days, *_ = together(
+        days, _ = together(
             warehouse.spark,
-            lambda: report_days(inputs.sessions.join(corrected, "session_id", "left_semi")),
-            lambda: received.write(delivery, batch_id),
+            lambda: _store_latest(latest, delivery, inputs.sessions),
             lambda: quarantine_arrivals(warehouse, delivery, COST_ARRIVALS),
         )
         refresh(days)
 
+    if grown.days and latest.days():
+        _follow_sessions(latest, inputs.on_report_days(grown.days).sessions)
     drain(warehouse, JOB, corrections.stream(warehouse.spark, COST_ARRIVALS), apply)
     refresh(set())
     return spend
@@ -68,3 +74,25 @@ def corrected_spend(inputs: Inputs, arrivals: DataFrame) -> DataFrame:
         .groupBy(*channel_day())
         .agg(amount(cost).alias("cost"), F.count(cost).alias("costed_sessions"))
     )
+
+
+def _store_latest(latest: Table, delivery: DataFrame, sessions: DataFrame) -> set[str]:
+    """Merge a delivery into the latest corrections, and return the days of its sessions."""
+    corrected = key_set(delivery.select("session_id"))
+    versions = latest.read().join(corrected, "session_id", "left_semi").unionByName(delivery)
+    days = _report_days_of(sessions.join(corrected, "session_id", "left_semi"))
+    placed = latest_arrivals(versions, LATEST_CORRECTIONS).join(days, "session_id", "left")
+    winners = materialize(placed.fillna({DAY: UNDATED}))
+    latest.upsert(winners, COSTS.key)
+    return days_of(winners)
+
+
+def _follow_sessions(latest: Table, sessions: DataFrame) -> None:
+    """Move the corrections of sessions that came after them, or that have changed their day."""
+    filed = latest.read_by_day().withColumnRenamed(DAY, "filed_under")
+    compared = filed.join(_report_days_of(sessions), "session_id")
+    latest.upsert(compared.where(F.col("filed_under") != F.col(DAY)), COSTS.key)
+
+
+def _report_days_of(sessions: DataFrame) -> DataFrame:
+    return sessions.select("session_id", report_day("event_date").alias(DAY))

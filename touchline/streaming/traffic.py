@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import together
-from touchline.functions.clock import event_timestamp, timestamp_day
+from touchline.functions.clock import DAY, event_timestamp, timestamp_day
 from touchline.operators.arrivals import missing_value_reason
 from touchline.schemas import SESSION_ARRIVALS, TableSpec
 from touchline.sources.table import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import Landing, drain
+from touchline.streaming.runner import Landing, days_of, drain, record_unseen
 
 TRAFFIC_WINDOWS = TableSpec(
     "traffic_windows",
@@ -26,46 +28,45 @@ TRAFFIC_WINDOWS = TableSpec(
     key=("window_start", "channel_name"),
 )
 
+COUNTED_ARRIVALS = replace(SESSION_ARRIVALS, name="counted_arrivals", key=("arrival_id",))
+
 
-def count_arriving_traffic(
-    warehouse: Warehouse, arrivals: Landing, hours: int = 12, max_lateness: str | None = None
-) -> Table:
+def count_arriving_traffic(warehouse: Warehouse, arrivals: Landing, hours: int = 12) -> Table:
     """Keep a table of arrivals per channel and window of session time, and return it.
 
-    An arrival counts once however often it is delivered. By default none is ever too late, so
-    the state keeps every arrival id. ``max_lateness``, such as "30 days", bounds the state with
-    a watermark, at the price of ignoring sessions that are older than that when they land.
+    An arrival counts once however often it is delivered, and none is ever too late. Counted
+    arrivals are stored by the day of their session, not in a state store, and a delivery opens and
+    recounts only its own days. So ``hours`` must divide a day.
     """
+    if hours < 1 or 24 % hours:
+        raise ValueError(f"windows of {hours} hours do not divide a day")
     windows = warehouse.table(TRAFFIC_WINDOWS, timestamp_day("window_start"))
     quarantine = warehouse.quarantine(SESSION_ARRIVALS, timestamp_day("arrived_at"))
-    unreadable = F.when(F.col("event_ts").isNull(), "invalid_time")
-    stream = (
-        arrivals.stream(warehouse.spark, SESSION_ARRIVALS)
-        .withColumn("event_ts", event_timestamp("event_date", "event_time"))
-        .withColumn("reason", F.coalesce(missing_value_reason(SESSION_ARRIVALS), unreadable))
-    )
-    accepted = stream.where(F.col("reason").isNull())
-    if max_lateness is not None:
-        accepted = accepted.withWatermark("event_ts", max_lateness)
+    counted = warehouse.daily_log(COUNTED_ARRIVALS)
+    unreadable = F.when(event_timestamp("event_date", "event_time").isNull(), "invalid_time")
+    reason = F.coalesce(missing_value_reason(SESSION_ARRIVALS), unreadable)
 
-    def hold(rejected: DataFrame, batch_id: int) -> None:
-        quarantine.upsert(rejected.distinct(), ["arrival_id"], same_day=True)
+    def count(accepted: DataFrame, batch_id: int) -> None:
+        new = record_unseen(counted, accepted.withColumn(DAY, F.col("event_date")), batch_id)
+        days = days_of(new)
+        windows.replace(_window_counts(counted.read(days), hours), days)
 
-    def store(updated: DataFrame, batch_id: int) -> None:
-        windows.upsert(updated, TRAFFIC_WINDOWS.key, same_day=True)
+    def take(delivery: DataFrame, batch_id: int) -> None:
+        rejected = delivery.withColumn("reason", reason).where(reason.isNotNull()).distinct()
+        together(
+            warehouse.spark,
+            lambda: quarantine.upsert(rejected, ["arrival_id"], same_day=True),
+            lambda: count(delivery.where(reason.isNull()), batch_id),
+        )
 
-    together(
-        warehouse.spark,
-        lambda: drain(warehouse, "traffic_rejects", stream.where("reason IS NOT NULL"), hold),
-        lambda: drain(warehouse, "traffic", _window_counts(accepted, hours), store, "update"),
-    )
+    drain(warehouse, "traffic", arrivals.stream(warehouse.spark, SESSION_ARRIVALS), take)
     return windows
 
 
 def _window_counts(arrivals: DataFrame, hours: int) -> DataFrame:
+    window = F.window(event_timestamp("event_date", "event_time"), f"{hours} hours")
     return (
-        arrivals.dropDuplicates(["arrival_id", "event_ts"])
-        .groupBy(F.window("event_ts", f"{hours} hours"), "channel_name")
+        arrivals.groupBy(window, "channel_name")
         .agg(
             F.count("*").alias("arrivals"),
             F.count_if(F.col("holder_engagement") == 1).alias("holders"),
