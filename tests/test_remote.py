@@ -10,13 +10,22 @@ from dataclasses import replace
 import pytest
 
 from tests import small_shop
-from tests.support import assert_rows
+from tests.support import answer, assert_rows, rows_of
 from touchline.operators.scoring import project_attribution, score_journeys
+from touchline.plans import coded
 from touchline.plans.attribution import run_attribution, store_credits
-from touchline.plans.remote import OVERSIZE_JOURNEYS, SERVICE_ANSWERS, SERVICE_ERRORS, RemoteScorer
+from touchline.plans.remote import (
+    OVERSIZE_JOURNEYS,
+    SERVICE_ANSWERS,
+    SERVICE_ERRORS,
+    UNSCORED_JOURNEYS,
+    RemoteScorer,
+)
+from touchline.semantics import Semantics
 from touchline.service.client import ScoringService, http_transport
 from touchline.service.requests import RequestLimits
 from touchline.service.responses import ScoringError
+from touchline.sources.warehouse import Warehouse
 
 KEY = "made-up-key"
 LAST_TOUCH = [
@@ -48,8 +57,8 @@ def last_touch_service(calls, statuses=None, limits=RequestLimits(max_journeys=1
     def transport(body, conversion_type, access_key):
         assert (conversion_type, access_key) == ("orders", KEY)
         rows = json.loads(body)["customer_journeys"]
-        conv_id = rows[0]["conversion_id"]
-        (calls / f"{conv_id}-{uuid.uuid4().hex}").touch()
+        for conv_id in {row["conversion_id"] for row in rows}:
+            (calls / f"{conv_id}-{uuid.uuid4().hex}").touch()
         status = (statuses or {}).get(conv_id, 200)
         if status is None:
             raise ConnectionError(f"no route for {access_key}")
@@ -86,7 +95,7 @@ def test_a_restart_sends_only_what_has_no_accepted_answer(warehouse, shop, calls
     with pytest.raises(ScoringError, match="1 journey_error, 1 undelivered; see .*service_answers"):
         store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, flaky))
     assert asked(calls) == ["c1", "c2", "c4", "c4"]
-    assert not warehouse.credits.days()
+    assert not warehouse.credits.parts()
     reasons = warehouse.quarantine(SERVICE_ANSWERS).read().select("reason")
     assert_rows(reasons, [("journey_error",), ("ConnectionError: no route for <access key>",)])
 
@@ -97,6 +106,56 @@ def test_a_restart_sends_only_what_has_no_accepted_answer(warehouse, shop, calls
     assert warehouse.log(SERVICE_ANSWERS).read().count() == 3
 
 
+def answering(calls, body):
+    return replace(last_touch_service(calls, limits=RequestLimits()), transport=lambda *_: body)
+
+
+def test_answers_that_do_not_match_their_request_are_refused_and_sent_again(warehouse, shop, calls):
+    faults = [
+        ("foreign_key", answer(("zz", "yy", 1.0))),
+        ("foreign_key", answer(*LAST_TOUCH, ("c1", "s7", 0.0))),
+        ("missing_key", answer(*LAST_TOUCH[:5])),
+        ("missing_key", answer(*LAST_TOUCH[:6], status=206)),
+        ("null_field", answer(*((*row[:2], None) for row in LAST_TOUCH))),
+        ("credit_range", answer(*((*row[:2], 7.0) for row in LAST_TOUCH))),
+    ]
+    for fault, body in faults:
+        with pytest.raises(ScoringError, match=f"1 {fault}"):
+            store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, answering(calls, body)))
+        assert_rows(warehouse.quarantine(SERVICE_ANSWERS).read().select("body"), [(body,)])
+    store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, last_touch_service(calls)))
+    assert_rows(project_attribution(warehouse.credits.read()), LAST_TOUCH)
+
+
+def test_journeys_that_a_partial_success_leaves_out_are_listed(warehouse, shop, calls):
+    service = answering(calls, answer(*LAST_TOUCH[:5], status=206))
+    store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, service))
+    assert_rows(project_attribution(warehouse.credits.read()), LAST_TOUCH[:5])
+    assert_rows(warehouse.table(UNSCORED_JOURNEYS).read(), [("c4",)])
+
+
+def test_one_more_order_sends_only_its_own_journey(warehouse, shop, calls):
+    scorer = RemoteScorer(warehouse, last_touch_service(calls, limits=RequestLimits()))
+    fewer = replace(shop.inputs, conversions=shop.conversions.where("conv_id <> 'c1'"))
+    for inputs in (fewer, shop.inputs):
+        store_credits(warehouse, inputs, scorer)
+    assert asked(calls) == ["c1", "c2", "c4"]
+    assert_rows(project_attribution(warehouse.credits.read()), LAST_TOUCH)
+
+
+def test_catching_up_through_a_service_equals_its_daily_runs(spark, warehouse, odd, calls):
+    hours, stepwise = 24 * 20, Warehouse(spark, warehouse.folder("stepwise"))
+    service = last_touch_service(calls, limits=RequestLimits(10, 20))
+    scorer = RemoteScorer(stepwise, service, Semantics.CODED, send_oversize=True)
+    for day in ("2023-11-01", "2023-11-02"):
+        expected = coded.daily_run(stepwise, odd.inputs, hours=hours, scorer=scorer, run_time=day)
+    sent = asked(calls)
+    report = coded.catch_up_with_service(warehouse, odd.inputs, service, hours=hours)
+    assert_rows(report, rows_of(expected))
+    assert_rows(warehouse.credits.read(), rows_of(stepwise.credits.read()))
+    assert asked(calls) == sorted(sent * 2)
+
+
 def test_a_service_that_is_down_is_not_asked_again_and_again(warehouse, shop, calls):
     down = last_touch_service(calls, dict.fromkeys(["c1", "c2", "c4"]))
     scorer = RemoteScorer(warehouse, replace(down, concurrency=1, attempts=1, give_up_after=1))

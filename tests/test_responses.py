@@ -10,6 +10,7 @@ from touchline.operators.scoring import project_attribution
 from touchline.plans.credit_loads import (
     PARTIAL_ERRORS,
     append_responses,
+    replace_with_responses,
     screen_responses,
     upsert_responses,
 )
@@ -34,6 +35,9 @@ def test_only_one_complete_json_object_is_readable(spark):
     outcomes = {
         ' \n{"x": {"statusCode": 1}, "statusCode": 200}\n': "success",
         '{"statusCode": 206, "partialFailureErrors": ["plain text", 7]}': "partial",
+        '{"end of body": true, "statusCode": 200}': "success",
+        '{"statusCode": 200, "end of body": [{}]}': "success",
+        '{"statusCode": 200}, {"end of body": true}': "unreadable",
         '{"statusCode": 400}': "invalid_input",
         '{"statusCode": 406, "value": {"not": "a list"}}': "journey_error",
         '{"statusCode": 503}': "unknown",
@@ -85,6 +89,16 @@ def test_an_older_response_never_displaces_a_newer_one(spark, warehouse):
     )
 
 
+def test_a_replacement_without_any_usable_answer_fails_and_keeps_the_table(spark, warehouse, shop):
+    warehouse.credits.append(shop.credits)
+    received = responses(spark, [answer(("c1", "s1", 1.0)).replace("credit", "share")])
+    with pytest.raises(ScoringError, match="no usable credits"):
+        replace_with_responses(warehouse, received)
+    assert warehouse.credits.read().count() == 7
+    replace_with_responses(warehouse, received, credit_field="share")
+    assert_rows(project_attribution(warehouse.credits.read()), [("c1", "s1", 1.0)])
+
+
 def append_in_turn(table, batches):
     """Apply batches of scores to a dictionary, one after another."""
     for number, scores in enumerate(batches):

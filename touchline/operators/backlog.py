@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.inputs import Inputs
+from touchline.operators.journeys import Journeys, build_journeys
 from touchline.operators.ordered import count, minimum, nearest
 from touchline.operators.ranges import Backlog
 from touchline.operators.reporting import AMOUNTS, channel_day, coded_amounts, join_session_costs
@@ -23,6 +26,7 @@ from touchline.operators.timeline import (
     with_session_time,
 )
 from touchline.schemas import REPORT
+from touchline.scratch import materialize
 from touchline.semantics import Semantics
 
 
@@ -31,7 +35,42 @@ def backlog_report(
 ) -> DataFrame:
     """Each channel-day as the first of the next ``runs`` coded runs to see it would report it."""
     earned = _credit_per_run(inputs, backlog, runs, weights)
-    costs = backlog.period(0, runs - 1).prune(inputs.costs)
+    return _first_reports(earned, backlog.period(0, runs - 1).prune(inputs.costs))
+
+
+def backlog_journeys(inputs: Inputs, backlog: Backlog, runs: int) -> Journeys:
+    """The journeys of the next ``runs`` coded runs side by side, for any scorer to take at once."""
+    sessions = with_session_time(filter_time_range(inputs.sessions, backlog.period(0, runs - 1)))
+    visits, conversions = _in_runs(sessions, backlog, runs), inputs.conversions
+    active = visits.select("user_id", "run").distinct()
+    orders = salted_join(conversions, active, busy_users(conversions), salt_by="conv_id")
+
+    def named_by_run(rows: DataFrame, *ids: str) -> DataFrame:
+        return rows.withColumns({name: F.concat_ws(":", "run", name) for name in ids})
+
+    journeys = build_journeys(
+        named_by_run(visits, "user_id"),
+        materialize(named_by_run(orders, "user_id", "conv_id")),
+        semantics=Semantics.CODED,
+    )
+    return replace(journeys, by_run=True)
+
+
+def scored_backlog_report(scores: DataFrame, costs: DataFrame) -> DataFrame:
+    """Like :func:`backlog_report`, from scored journey rows that have their ``run``."""
+    per_session = scores.groupBy("session_id", "run", "channel_name", "event_date")
+    earned = per_session.agg(F.count("*").alias("credits"), F.sum("credit").alias("credit"))
+    return _first_reports(earned, costs)
+
+
+def _in_runs(sessions: DataFrame, backlog: Backlog, runs: int) -> DataFrame:
+    """Each session once per ``run`` that takes it: twice if it lies on a border."""
+    ts = F.col("ts")
+    own_runs = F.array_distinct(F.array(backlog.run_at(ts - 1), backlog.run_at(ts)))
+    return sessions.withColumn("run", F.explode(own_runs)).where(F.col("run").between(0, runs - 1))
+
+
+def _first_reports(earned: DataFrame, costs: DataFrame) -> DataFrame:
     return (
         join_session_costs(earned, costs, Semantics.CODED)
         .groupBy(*channel_day(), "run")
@@ -53,13 +92,8 @@ def _credit_per_run(
     period, ts = backlog.period(0, runs - 1), F.col("ts")
     busy = busy_users(inputs.sessions, inputs.conversions)
     buyers = inputs.conversions.groupBy("user_id").agg(F.count("*").alias("credits"))
-    own_runs = F.array_distinct(F.array(backlog.run_at(ts - 1), backlog.run_at(ts)))
     sessions = with_session_time(filter_time_range(inputs.sessions, period))
-    visits = (
-        salted_join(sessions, buyers, busy, salt_by="session_id")
-        .withColumn("run", F.explode(own_runs))
-        .where(F.col("run").between(0, runs - 1))
-    )
+    visits = _in_runs(salted_join(sessions, buyers, busy, salt_by="session_id"), backlog, runs)
     orders = with_conversion_time(conversions_in(inputs.conversions, period))
     orders = orders.withColumn("run", backlog.run_at(ts - 1))
 

@@ -9,16 +9,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.clock import Instant, Period
 from touchline.inputs import Inputs
-from touchline.operators.backlog import backlog_report
+from touchline.operators.backlog import backlog_journeys, backlog_report, scored_backlog_report
 from touchline.operators.journeys import build_journeys
 from touchline.operators.ranges import DEFAULT_RANGE_HOURS, Backlog, next_batch
 from touchline.operators.reporting import channel_report_coded
-from touchline.operators.scoring import Scorer, score_journeys
+from touchline.operators.scoring import SCORED_COLUMNS, Scorer, project_attribution, score_journeys
+from touchline.plans.remote import RemoteScorer
 from touchline.plans.reports import export_report, insert_unreported, publish_snapshot
+from touchline.scratch import materialize
 from touchline.semantics import Semantics
+from touchline.service.client import ScoringService
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,24 +78,52 @@ def catch_up(
     *,
     hours: int = DEFAULT_RANGE_HOURS,
     max_runs: int | None = None,
+    scorer: Scorer = score_journeys,
 ) -> int:
     """Leave the tables and the cursor as all pending daily runs would, or the next ``max_runs``.
 
-    All ranges go through one pass of the built-in model. Only the last range's credits would
-    survive, so only those are written. Returns the number of runs covered.
+    All ranges go through ``scorer`` in one pass, and the built-in model needs no journey
+    rows for that. Only the last range's credits would survive, so only those are written. Returns
+    the number of runs covered.
     """
     cursor = warehouse.cursor(CURSOR)
     backlog = Backlog.of(inputs.sessions, cursor.read().position, hours)
     runs = backlog.runs if max_runs is None else min(backlog.runs, max_runs)
-    if runs:
-        insert_unreported(warehouse, backlog_report(inputs, backlog, runs))
+    if not runs:
+        return 0
+    if scorer is score_journeys:
         _replace_credits(warehouse, inputs, backlog.period(runs - 1, runs - 1), score_journeys)
-        cursor.move(backlog.cursor_after(runs))
+        report = backlog_report(inputs, backlog, runs)
+    else:
+        journeys = backlog_journeys(inputs, backlog, runs)
+        named = {"run": journeys.run, "conv_id": journeys.order_id}
+        scores = materialize(scorer(journeys).select(*SCORED_COLUMNS, "credit").withColumns(named))
+        warehouse.credits.replace(project_attribution(scores.where(F.col("run") == runs - 1)))
+        report = scored_backlog_report(scores, backlog.period(0, runs - 1).prune(inputs.costs))
+    insert_unreported(warehouse, report)
+    cursor.move(backlog.cursor_after(runs))
     return runs
 
 
+def catch_up_with_service(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    service: ScoringService,
+    *,
+    hours: int = DEFAULT_RANGE_HOURS,
+    publish_to: str | None = None,
+    run_time: Instant | None = None,
+) -> DataFrame:
+    """Have ``service`` score every journey of all pending ranges, and deliver the report."""
+    scorer = RemoteScorer(warehouse, service, Semantics.CODED, send_oversize=True)
+    catch_up(warehouse, inputs, hours=hours, scorer=scorer)
+    report = export_report(warehouse)
+    publish_snapshot(warehouse, report, publish_to, run_time)
+    return report
+
+
 def _replace_credits(
     warehouse: Warehouse, inputs: Inputs, period: Period | None, scorer: Scorer
 ) -> None:
     journeys = build_journeys(inputs.sessions, inputs.conversions, period, Semantics.CODED)
-    warehouse.credits.replace(scorer(journeys))
+    warehouse.credits.replace(project_attribution(scorer(journeys)), journeys.orders)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import evaluated_once
 from touchline.operators.bounded import key_set
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import SCORED_COLUMNS, Scorer
@@ -20,10 +22,12 @@ from touchline.service.client import ScoringService, score_remote
 from touchline.service.requests import (
     RequestLimits,
     chunk_journeys,
+    encode_journeys,
     encode_requests,
     number_daily_requests,
+    request_body,
 )
-from touchline.service.responses import ScoringError, parse_bodies, require_accepted
+from touchline.service.responses import ScoringError, answer_fault, parse_bodies, require_accepted
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,9 +36,16 @@ OVERSIZE_JOURNEYS = TableSpec(
     "oversize_journeys", {"conv_id": "string", "sessions": "bigint"}, key=("conv_id",)
 )
 
+UNSCORED_JOURNEYS = TableSpec("unscored_journeys", {"conv_id": "string"}, key=("conv_id",))
+
 SERVICE_ANSWERS = TableSpec(
     "service_answers",
-    {"request_key": "string", "received_at": "timestamp", "body": "string"},
+    {
+        "request_key": "string",
+        "received_at": "timestamp",
+        "body": "string",
+        "journeys": "array<struct<order_id: string, journey_key: string>>",
+    },
     key=("request_key",),
 )
 
@@ -50,9 +61,13 @@ SERVICE_ERRORS = TableSpec(
 class RemoteScorer:
     """A scorer that asks ``service`` and keeps every raw answer in ``warehouse``.
 
-    A request is known by the digest of its content, so a restart sends only what has no accepted
-    answer yet. Requests go out in waves of about ``wave_size``, each stored before the next.
-    Journeys that are too long for a request are listed, and scored by ``fallback`` if given.
+    A journey is known by the digest of its content. Only journeys without an accepted answer are
+    packed into requests, so neither a restart nor a change to other orders sends one again.
+    Requests go out in waves of about ``wave_size``, each checked and stored before the next.
+
+    Journeys that are too long for a request are listed, and scored by ``fallback`` if given. With
+    ``send_oversize`` each is sent in a request of its own instead. Journeys that a partial success
+    leaves out are listed too, and get no credit.
     """
 
     warehouse: Warehouse
@@ -60,32 +75,70 @@ class RemoteScorer:
     semantics: Semantics = Semantics.SPEC
     fallback: Scorer | None = None
     wave_size: int = 100_000
+    send_oversize: bool = False
 
     def __call__(self, journeys: Journeys) -> DataFrame:
-        """Score all journeys that fit a request; fail if any answer is not accepted."""
-        sendable = set_aside_oversize(self.warehouse, journeys, self.service.limits)
-        requests = self._encode(sendable)
-        keys = key_set(requests.select("request_key"))
-        for wave in self._waves(requests.join(self._answers(keys), "request_key", "left_anti")):
+        """Score the journeys; fail if an answer is refused or does not match its request."""
+        limits, sendable = self.service.limits, journeys
+        if not self.send_oversize:
+            sendable = set_aside_oversize(self.warehouse, journeys, limits)
+        encoded = materialize(self._encode(sendable))
+        for wave in self._waves(self._pack(self._unanswered(encoded))):
             self._send(wave)
-        parsed = parse_bodies(self._answers(keys), self.service.credit_field)
-        sent = sendable.rows().select(*SCORED_COLUMNS)
-        scores = parsed.select(F.inline("scores")).join(sent, ["conv_id", "session_id"], "left")
-        if self.fallback is None:
+        credits = self._stored_credits(encoded.select("conv_id", "order_id", "journey_key"))
+        scores = credits.join(sendable.rows().select(*SCORED_COLUMNS), ["conv_id", "session_id"])
+        if self.fallback is None or self.send_oversize:
             return scores
-        others = self.fallback(journeys.where(self.service.limits.exceeded()))
+        others = self.fallback(journeys.where(limits.exceeded()))
         return scores.unionByName(others, allowMissingColumns=True).select(*scores.columns)
 
     def _encode(self, journeys: Journeys) -> DataFrame:
-        service = self.service
-        chunked = replace(journeys, orders=chunk_journeys(journeys.orders, service.limits))
-        requests = encode_requests(chunked, ["chunk_id"], service.redistribution, self.semantics)
-        digest = F.sha2(F.concat_ws("\n", F.lit(service.conversion_type), "body"), 256)
-        return materialize(requests.select(digest.alias("request_key"), "body"))
-
-    def _answers(self, keys: DataFrame) -> DataFrame:
-        """The accepted answers that are stored for these requests."""
-        return self.warehouse.log(SERVICE_ANSWERS).read().join(keys, "request_key", "left_semi")
+        question = json.dumps([self.service.conversion_type, dict(self.service.redistribution)])
+        digest = F.sha2(F.concat(F.lit(question), "listing"), 256)
+        return encode_journeys(journeys, self.semantics).withColumn("journey_key", digest)
+
+    def _unanswered(self, encoded: DataFrame) -> DataFrame:
+        stored = self.warehouse.log(SERVICE_ANSWERS).read()
+        return encoded.join(stored.select(F.inline("journeys")), "journey_key", "left_anti")
+
+    def _pack(self, encoded: DataFrame) -> DataFrame:
+        """Requests with their ``journeys``, and those journeys' sessions as ``asked``."""
+        once = encoded.dropDuplicates(["journey_key"])
+        chunks = chunk_journeys(once, self.service.limits, apart="run").groupBy("run", "chunk_id")
+        body = request_body(F.col("listings"), self.service.redistribution)
+        return materialize(
+            chunks.agg(
+                F.sort_array(F.collect_list("listing")).alias("listings"),
+                F.collect_list(F.struct("order_id", "journey_key")).alias("journeys"),
+                F.collect_list(F.struct("order_id", "session_ids")).alias("asked"),
+            )
+            .select(body.alias("body"), "journeys", "asked")
+            .withColumn("request_key", F.sha2(F.to_json(F.sort_array("journeys")), 256))
+        )
+
+    def _stored_credits(self, wanted: DataFrame) -> DataFrame:
+        """The credits that the stored answers give these journeys. The unscored ones are listed."""
+        stored = self.warehouse.log(SERVICE_ANSWERS).read()
+        listed = stored.select("request_key", F.inline("journeys"))
+        keys = key_set(listed.join(wanted, "journey_key", "left_semi").select("request_key"))
+
+        def with_scores(journey: Column) -> Column:
+            own = F.filter("scores", lambda score: score["conv_id"] == journey["order_id"])
+            return journey.withField("own", own)
+
+        answered = materialize(
+            parse_bodies(stored.join(keys, "request_key", "left_semi"), self.service.credit_field)
+            .select("journeys", evaluated_once(F.col("scores")).alias("scores"))
+            .select(F.inline(F.transform("journeys", with_scores)))
+            .join(wanted, ["journey_key", "order_id"])
+        )
+        table = self.warehouse.table(UNSCORED_JOURNEYS)
+        orders = answered.select(F.col("order_id").alias("conv_id"), "own")
+        left_out = orders.where(F.size("own") == 0).drop("own").distinct()
+        if count := table.upsert(left_out, ["conv_id"], also_remove=orders):
+            log.warning("the service left %d journey(s) unscored; see %s", count, table.path)
+        scores = answered.select("conv_id", F.explode("own").alias("score"))
+        return scores.select("conv_id", "score.session_id", "score.credit")
 
     def _waves(self, pending: DataFrame) -> list[DataFrame]:
         """Deal requests into waves. Several waves are stored apart, so each reads only its own."""
@@ -100,10 +153,17 @@ class RemoteScorer:
         return [stored.where(F.col("wave") == number) for number in range(count)]
 
     def _send(self, requests: DataFrame) -> None:
-        """Store the accepted answers. Any other is quarantined and ends the job."""
-        answers = score_remote(requests, self.service)
-        outcome = F.when(F.col("failure").isNull(), F.col("outcome")).otherwise("undelivered")
-        parsed = materialize(parse_bodies(answers).withColumn("outcome", outcome))
+        """Store the sound answers. Any other is quarantined and ends the job, to be sent again."""
+        answers = materialize(score_remote(requests, self.service))
+        fault = F.when(F.col("failure").isNull(), answer_fault("asked")).otherwise("undelivered")
+        parsed = materialize(
+            parse_bodies(answers, self.service.credit_field)
+            .join(requests.drop("body"), "request_key")
+            .withColumn("fault", fault)
+            .withColumn("outcome", F.coalesce("fault", "outcome"))
+            .withColumn("accepted", F.col("fault").isNull())
+            .drop("asked", "scores")
+        )
         log_partial_errors(self.warehouse, parsed, SERVICE_ERRORS)
         self.warehouse.log(SERVICE_ANSWERS).append(parsed.where("accepted"))
         quarantine = self.warehouse.quarantine(SERVICE_ANSWERS)

@@ -39,13 +39,16 @@ class RequestLimits:
 DEFAULT_LIMITS = RequestLimits()
 
 
-def chunk_journeys(orders: DataFrame, limits: RequestLimits = DEFAULT_LIMITS) -> DataFrame:
+def chunk_journeys(
+    orders: DataFrame, limits: RequestLimits = DEFAULT_LIMITS, apart: str | None = None
+) -> DataFrame:
     """Add ``oversize`` and ``chunk_id`` to rows that have conv_id and a journey's ``sessions``.
 
     A journey weighs the larger of its shares of the two limits. Journeys of one size class are
     laid end to end in conv_id order, and the line is cut at a stride that leaves room for the
     heaviest of them to overhang. Chunks thus depend on the rows alone and not on partitioning,
-    and on average they are at least half full. Heavier journeys travel alone.
+    and on average they are at least half full. Heavier journeys travel alone. If a column is named
+    in ``apart``, each of its values is packed and numbered on its own.
     """
     capacity = limits.max_journeys * limits.max_sessions
     weight = F.greatest(F.col("sessions") * limits.max_journeys, F.lit(limits.max_sessions))
@@ -58,7 +61,7 @@ def chunk_journeys(orders: DataFrame, limits: RequestLimits = DEFAULT_LIMITS) ->
         F.concat(F.lit("single-"), "conv_id")
     )
     return (
-        _lined_up(classed, "_stride", weight)
+        _lined_up(classed, [apart, "_stride"] if apart else ["_stride"], weight)
         .withColumns({"oversize": limits.exceeded(), "chunk_id": chunk_id})
         .drop("_stride", "_offset")
     )
@@ -66,7 +69,7 @@ def chunk_journeys(orders: DataFrame, limits: RequestLimits = DEFAULT_LIMITS) ->
 
 def number_daily_requests(orders: DataFrame, max_journeys: int) -> DataFrame:
     """Add ``request_no``, filling each order date's requests in conv_id order."""
-    lined_up = _lined_up(orders, "conv_date", F.lit(1))
+    lined_up = _lined_up(orders, ["conv_date"], F.lit(1))
     request_no = quotient(F.col("_offset"), max_journeys)
     return lined_up.withColumn("request_no", request_no).drop("_offset")
 
@@ -82,12 +85,7 @@ def encode_requests(
     ``request_key`` names the columns of ``journeys.orders`` that assign journeys to requests of
     bounded size. Sessions are listed by order and then by time, so equal input gives equal text.
     """
-    element = F.struct("conv_id", "position", F.struct(*journey_fields(semantics)).alias("fields"))
-    body = F.concat(
-        F.lit('{"customer_journeys":'),
-        F.to_json(F.sort_array(F.collect_list(element))["fields"], {"ignoreNullFields": "false"}),
-        F.lit(f',"redistribution_parameter":{json.dumps(dict(redistribution or {}))}}}'),
-    )
+    body = request_body(F.array(_listing(semantics)), redistribution)
     return (
         flag_converting_session(journeys.rows())
         .groupBy(*request_key)
@@ -99,7 +97,35 @@ def encode_requests(
     )
 
 
-def _lined_up(orders: DataFrame, line: str, weight: Column) -> DataFrame:
+def encode_journeys(journeys: Journeys, semantics: Semantics | str = Semantics.SPEC) -> DataFrame:
+    """Per journey its ``run``, ``order_id``, ``sessions``, ``session_ids`` and JSON ``listing``."""
+    rows = flag_converting_session(journeys.rows()).withColumns(
+        {"journey": F.col("conv_id"), "run": journeys.run, "conv_id": journeys.order_id}
+    )
+    return (
+        rows.groupBy("journey", "run", "conv_id")
+        .agg(F.count("*"), F.collect_list("session_id"), _listing(semantics))
+        .toDF("conv_id", "run", "order_id", "sessions", "session_ids", "listing")
+    )
+
+
+def request_body(listings: Column, redistribution: Mapping[str, object] | None) -> Column:
+    """The JSON text of a request for an array of journeys' listings."""
+    return F.concat(
+        F.lit('{"customer_journeys":['),
+        F.array_join(listings, ","),
+        F.lit(f'],"redistribution_parameter":{json.dumps(dict(redistribution or {}))}}}'),
+    )
+
+
+def _listing(semantics: Semantics | str) -> Column:
+    """A group's journey rows as JSON objects with commas between them."""
+    element = F.struct("conv_id", "position", F.struct(*journey_fields(semantics)).alias("fields"))
+    in_order = F.sort_array(F.collect_list(element))["fields"]
+    return F.btrim(F.to_json(in_order, {"ignoreNullFields": "false"}), F.lit("[]"))
+
+
+def _lined_up(orders: DataFrame, line: Sequence[str], weight: Column) -> DataFrame:
     """Add ``_offset``: the total weight of the orders with a smaller conv_id in the same line."""
-    lines = OrderedGroups.of(orders, [line], ["conv_id"], find_hot_keys(orders, [line]))
+    lines = OrderedGroups.of(orders, line, ["conv_id"], find_hot_keys(orders, line))
     return lines.before(_offset=total(weight)).rows

@@ -19,6 +19,9 @@ LOADED_CREDIT = (*STORED_CREDITS.columns, "response_id", "received_at")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ERROR_SCHEMA = "conversion_id string, message string"
 
+# The largest credit, with room for a service's rounding.
+_MOST = 1.000001
+
 
 class ScoringError(RuntimeError):
     """The service did not accept a request, or its answer could not be read."""
@@ -35,8 +38,8 @@ def parse_bodies(responses: DataFrame, credit_field: str = "credit") -> DataFram
     # The parser stops after the first value. Put in a list, the body is directly followed by a
     # marker only if it is exactly one value, neither cut off nor trailed by anything.
     framed = F.concat(F.lit("["), body, F.lit(',{"end of body":true}]'))
-    markers = F.from_json(framed, "array<struct<`end of body`: boolean>>", _STRICT_JSON)
-    complete = markers["end of body"] == F.lit([None, True])
+    markers = F.from_json(framed, "array<struct<`end of body`: string>>", _STRICT_JSON)
+    complete = F.slice(markers["end of body"], 2, 2) == F.lit(["true"])
     schema = (
         f"statusCode int, value {_scores_type('conversion_id', credit_field)}, "
         "partialFailureErrors array<string>"
@@ -78,10 +81,7 @@ def load_fault() -> Column:
     def incomplete(score: Column) -> Column:
         return score["conv_id"].isNull() | score["session_id"].isNull() | score["credit"].isNull()
 
-    def key(score: Column) -> Column:
-        return F.concat_ws(":", F.length(score["conv_id"]), score["conv_id"], score["session_id"])
-
-    distinct_keys = F.size(F.array_distinct(F.transform("scores", key)))
+    distinct_keys = F.size(F.array_distinct(_scored_keys()))
     return (
         rejection()
         .when(F.exists("scores", incomplete), "null_field")
@@ -89,6 +89,30 @@ def load_fault() -> Column:
     )
 
 
+def answer_fault(asked: str) -> Column:
+    """Why a parsed response does not answer its request; null if it does.
+
+    The column ``asked`` lists the request's journeys, each an ``order_id`` and ``session_ids``. A
+    success must score every session of them. A partial success may leave out whole journeys.
+    """
+
+    def keys(journey: Column) -> Column:
+        return F.transform(journey["session_ids"], lambda each: _key(journey["order_id"], each))
+
+    def is_due(journey: Column) -> Column:
+        begun = F.array_contains("scores.conv_id", journey["order_id"])
+        return (F.col("outcome") == "success") | begun
+
+    foreign = F.array_except(_scored_keys(), F.flatten(F.transform(asked, keys)))
+    due = F.flatten(F.filter(asked, is_due)["session_ids"])
+    return (
+        load_fault()
+        .when(F.size(foreign) > 0, "foreign_key")
+        .when(F.size("scores") < F.size(due), "missing_key")
+        .when(F.exists("scores.credit", lambda credit: ~credit.between(0, _MOST)), "credit_range")
+    )
+
+
 def route_responses(parsed: DataFrame) -> DataFrame:
     """Each response's outcome, with its numbers of scores and errors."""
     return parsed.select(
@@ -180,6 +204,14 @@ def failed_journeys(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _key(conv_id: Column, session_id: Column) -> Column:
+    return F.concat_ws(":", F.length(conv_id), conv_id, session_id)
+
+
+def _scored_keys() -> Column:
+    return F.transform("scores", lambda score: _key(score["conv_id"], score["session_id"]))
+
+
 def _mention(conv_id: Column, position: Column, message: Column) -> Column:
     return F.struct(conv_id.alias("conv_id"), position.alias("position"), message.alias("message"))
 
