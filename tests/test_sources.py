@@ -11,6 +11,7 @@ from tests.support import assert_rows, physical_plan
 from touchline.functions.clock import Period
 from touchline.operators.timeline import filter_time_range
 from touchline.plans.staging import IncompleteLoadError, ingest_database, stage_sources
+from touchline.queries.steps import default_cost
 from touchline.schemas import COSTS, SESSIONS, SOURCE_TABLES, STORED_CREDITS
 from touchline.sources.database import JdbcDatabase, SqliteFile
 from touchline.sources.dataset import SchemaError, scan_table
@@ -108,6 +109,17 @@ def test_sql_may_begin_with_a_common_table_expression(spark, shop):
     assert_rows(run_select(spark, dataset_tables(shop), statement), small_shop.COSTS)
 
 
+@pytest.mark.parametrize("ending", ["", "; -- it's done", ";/* done; */ ;\n", " -- a; b\n;"])
+def test_sql_may_end_with_a_semicolon_and_comments(spark, ending):
+    assert_rows(run_select(spark, {}, f"SELECT 'a\\'; --'{ending}"), [("a'; --",)])
+
+
+def test_a_query_fails_on_a_table_that_lacks_a_column(spark, shop, tmp_path):
+    shop.costs.withColumnRenamed("cost", "price").write.parquet(f"{tmp_path}/session_costs.parquet")
+    with pytest.raises(SchemaError, match="cost"):
+        default_cost(spark, str(tmp_path))
+
+
 def test_sql_errors_reach_the_caller_and_commands_are_refused(spark, shop):
     with pytest.raises(AnalysisException, match="nowhere"):
         run_select(spark, {}, "SELECT * FROM nowhere")

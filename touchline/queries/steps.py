@@ -18,7 +18,7 @@ _PAIR = ("conv_id", "session_id")
 def scan_table(spark: SparkSession, folder: str, table: str = SESSIONS.name) -> DataFrame:
     """An input table with its declared types; an error if a column is missing."""
     specs = {spec.name: spec for spec in INPUT_TABLES}
-    return Dataset(spark, folder, strict=True).table(specs[table])
+    return Dataset(spark, folder).table(specs[table])
 
 
 def event_timestamp(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,17 +30,23 @@ def scan_table(spark: SparkSession, spec: TableSpec, path: str, strict: bool = T
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each input table as a file or folder named ``<table>.parquet``."""
+    """A folder that holds each input table as a file or folder named ``<table>.parquet``.
+
+    A table is opened, and its columns are checked, when it is first asked for.
+    """
 
     spark: SparkSession
     folder: str
-    strict: bool = False
+    strict: bool = True
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
     def table(self, spec: TableSpec) -> DataFrame:
-        return scan_table(self.spark, spec, self.path(spec), self.strict)
+        if spec.name not in self._opened:
+            self._opened[spec.name] = scan_table(self.spark, spec, self.path(spec), self.strict)
+        return self._opened[spec.name]
 
     @property
     def sessions(self) -> DataFrame:

@@ -56,10 +56,12 @@ def publish_report(
 ) -> str:
     """Write a snapshot named after ``run_time`` to a folder or object store. Returns its path.
 
-    Snapshots never change: publishing twice under one name is an error.
+    Snapshots never change. A retry that finds its own figures, completely written, accepts them;
+    anything else under the name is an error.
     """
     path = f"{location}/{name}_{to_datetime(run_time).strftime(SNAPSHOT_TIME_FORMAT)}.csv"
-    _writer(_csv_rows(report)).mode("errorifexists").csv(path)
+    if not _already_published(report, path):
+        _writer(_csv_rows(report)).mode("errorifexists").csv(path)
     return path
 
 
@@ -77,6 +79,24 @@ def read_snapshots(spark: SparkSession, location: str, name: str = REPORT.name)
     return _as_report(rows.withColumn("snapshot", snapshot), "snapshot")
 
 
+def read_history(spark: SparkSession, location: str, report_id: int = 0) -> DataFrame:
+    """The snapshots in ``location`` as the history of one report, timed by their names."""
+    stamp = F.concat(F.regexp_extract("snapshot", r"(\d{8}_\d{6})\.csv$", 1), F.lit("Z"))
+    return read_snapshots(spark, location).select(
+        F.lit(report_id).cast("bigint").alias("report_id"),
+        F.to_timestamp(stamp, "yyyyMMdd_HHmmssX").alias("published_at"),
+        *REPORT.columns,
+    )
+
+
+def _already_published(report: DataFrame, path: str) -> bool:
+    if not files.exists(report.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    wanted = report.select(*REPORT.columns)
+    found = read_report_csv(report.sparkSession, path).select(*REPORT.columns)
+    return wanted.exceptAll(found).union(found.exceptAll(wanted)).isEmpty()
+
+
 def _csv_rows(report: DataFrame) -> DataFrame:
     rows = with_kpis(report).withColumnsRenamed({"cpo": "CPO", "roas": "ROAS"})
     return rows.select(*CSV_COLUMNS).hint("rebalance").sortWithinPartitions("date", "channel_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ from touchline.sources import files
 from touchline.sources.dataset import Dataset
 from touchline.sources.warehouse import Warehouse
 
+# Quoted text and comments, which stay as they are, or a semicolon that only comments follow.
+_COMMENT = r"--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/"
+_QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*\Z)", re.DOTALL)
+
 
 def dataset_tables(dataset: Dataset) -> dict[str, DataFrame]:
     """The input tables that a folder holds, by name."""
@@ -38,5 +44,5 @@ def run_select(
     """
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    query = statement.rstrip().removesuffix(";")
+    query = _FINAL_SEMICOLON.sub(r"\1", statement)
     return spark.sql(f"({query}\n)", args=dict(parameters or {}))
