@@ -60,6 +60,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
             (None, 0.5),
             ("", 0.125),
         ],
+        "report_snapshots": shop.repeated(shop.snapshots()),
     }
 
 
@@ -111,6 +112,17 @@ class _Shop:
         score |= {name: self.below(5) / 4 for name in numbers}
         return {name: value for name, value in score.items() if self.chance(0.98)}
 
+    def snapshots(self) -> list[tuple]:
+        figures = [2.0, 2.0, 2.0, 2.0 + 2**-30, 0.0, -0.5]
+        return [
+            (report, utc(DATES[run]), channel, date, *self.random.choices(figures, k=3))
+            for report, runs in enumerate(([0], [1, 2], [0, 1, 3, 4, 7]))
+            for run in runs
+            for channel in ODD_CHANNELS
+            for date in ("2023-08-29", "")
+            if self.chance(0.75)
+        ]
+
     def moment(self):
         return utc("2023-10-11 23:00:00") + timedelta(hours=self.pick([0, 1, 13, 25, 72]))
 

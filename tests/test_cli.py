@@ -1,7 +1,9 @@
+import json
+
 import pytest
 
 from tests import small_shop
-from tests.support import assert_rows
+from tests.support import answer, assert_rows, utc, write_tables
 from touchline.cli import ACCESS_KEY_VARIABLE, main
 from touchline.schemas import REDISTRIBUTION_RULES
 from touchline.sources.export import read_report_csv, read_snapshots
@@ -27,6 +29,30 @@ def test_weights_and_rules_reach_the_scorer(spark, warehouse, shop, tmp_path):
     assert_rows(spark.read.parquet(output), expected)
 
 
+def test_stored_answers_may_have_their_own_name_for_credit(spark, warehouse, tmp_path):
+    body = answer(("c1", "s1", 1.0)).replace("credit", "share")
+    folder = write_tables(tmp_path, {"scoring_responses": [(1, 1, utc("2023-10-10"), body)]})
+    tables = ["--data", folder, "--warehouse", warehouse.root]
+    main(["load-responses", *tables, "--credit-field", "share"], spark)
+    assert_rows(warehouse.credits.read().select("credit"), [(1.0,)])
+
+
+def test_catching_up_sends_the_redistribution_to_the_service(spark, warehouse, shop, monkeypatch):
+    def echo_fraction(body, *_):
+        request = json.loads(body)
+        share = {"credit": request["redistribution_parameter"]["Direct"]}
+        scores = [row | share for row in request["customer_journeys"]]
+        return json.dumps({"statusCode": 200, "value": scores})
+
+    # The service and its key are made up.
+    monkeypatch.setattr("touchline.cli.http_transport", lambda url: echo_fraction)
+    monkeypatch.setenv(ACCESS_KEY_VARIABLE, "made-up-key")
+    tables = ["--data", shop.folder, "--warehouse", warehouse.root]
+    service = ["--service-url", "https://scoring.invalid", "--conversion-type", "orders"]
+    main(["catch-up-coded", *tables, *service, "--redistribution", '{"Direct": 0.25}'], spark)
+    assert_rows(warehouse.report.read().select("credit").distinct(), [(0.25,)])
+
+
 def test_a_ready_made_query_is_printed(spark, shop, capsys):
     main(["query", "channel_report", "--data", shop.folder], spark)
     assert "Paid" in capsys.readouterr().out

@@ -6,8 +6,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tests import odd_shop, small_shop
-from tests.support import assert_rows, data_files, rows_of
+from tests.support import assert_rows, data_files, rows_of, utc
 from touchline.operators.bounded import small_frame
+from touchline.queries.reports import report_revisions
 from touchline.schemas import REPORT
 from touchline.sources.export import (
     export_report_csv,
@@ -67,6 +68,15 @@ def test_snapshots_add_up_to_a_history_and_never_change(spark, report, tmp_path)
     )
 
 
+def test_a_folder_of_snapshots_shows_its_revisions(spark, report, tmp_path):
+    publish_report(report.where("channel_name <> 'Direct'"), str(tmp_path), "2023-10-01 02:30:00")
+    publish_report(report.replace(9.0, 7.0), str(tmp_path), "2023-10-02")
+    found = report_revisions(spark, str(tmp_path))
+    before = utc("2023-10-01 02:30:00").replace(tzinfo=None)
+    expected = [("Direct", before, "added", 0.0), ("Paid", before, "revised", -2.0)]
+    assert_rows(found.select("channel_name", "previous_at", "change", "cost_change"), expected)
+
+
 def test_a_failed_publication_reaches_the_caller(report, tmp_path):
     (tmp_path / "taken").write_text("a file, where a folder is needed")
     with pytest.raises(Py4JJavaError):

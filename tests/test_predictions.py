@@ -12,15 +12,37 @@ from tests import odd_shop
 from tests.support import assert_rows, rows_of, sql_rows, write_tables
 from touchline.functions.clock import conversion_seconds, session_seconds, to_seconds
 from touchline.learning.budget import reallocate_budget, spend_response_curves
+from touchline.learning.credit_model import CreditModel
 from touchline.learning.forecast import forecast_week
 from touchline.learning.propensity import session_examples
 from touchline.learning.segments import segment_buyers
 from touchline.operators.bounded import small_frame
+from touchline.operators.journeys import build_journeys
+from touchline.plans.gap_filling import fill_credit_gaps
 from touchline.queries import jobs, learning
+from touchline.sources.dataset import Dataset
 
 TRAFFIC_DDL = "channel_name string, day date, sessions bigint, cost double"
 DAILY_DDL = "channel_name string, cost double, credit_revenue double"
 
+# Which journeys the service has scored, and what an equal split would give in place of a model.
+MARKED_JOURNEYS = """
+WITH scored AS (
+    SELECT conv_id FROM journeys FULL JOIN stored_credits USING (conv_id, session_id)
+    GROUP BY ALL HAVING bool_and(ts IS NOT NULL AND (credit BETWEEN 0 AND 1) IS TRUE)
+), marked AS (
+    SELECT *, conv_id IN (FROM scored) AS given
+    FROM journeys LEFT JOIN stored_credits USING (conv_id, session_id)
+), daily AS (
+    SELECT channel_name, event_date, cost,
+           sum(if(given, credit, 0)), sum(if(given, credit * revenue, 0)),
+           sum(if(NOT given, 1 / steps, 0)) AS credit,
+           sum(if(NOT given, revenue / steps, 0)) AS revenue,
+           sum(if(given AND conv_ts >= '2023-09-25', 1 / steps - credit, 0)) AS error
+    FROM spend LEFT JOIN marked USING (channel_name, event_date) GROUP BY ALL
+)
+"""
+
 
 def test_learned_credit_beats_an_equal_split_on_later_orders(spark, sample_root):
     rows = learning.learn_service_credit(spark, f"{sample_root}/sf0.01").toArrow().to_pandas()
@@ -46,13 +68,38 @@ def test_later_credits_do_not_affect_learned_credit(spark, odd_folder, tmp_path)
     assert_rows(without, with_credits, tolerance=1e-6)
 
 
-def test_an_imitated_service_is_named_as_such_and_loses_no_order(spark, odd_folder):
-    report = jobs.hosted_model_report(spark, odd_folder)
-    totals = report.groupBy("scorer").sum("cost", "credit", "credit_revenue")
-    expected = "SELECT 'imitation', sum(cost), sum(credit), sum(credit_revenue) FROM model_report"
+def test_one_journey_is_enough_to_learn_from_and_none_is_announced(shop, tmp_path, caplog):
+    journey = build_journeys(shop.sessions, shop.conversions.where("conv_id = 'c2'"))
+    learned = CreditModel.train(journey, shop.credits, str(tmp_path / "one"))(journey)
+    assert learned.where("session_id = 's3'").first().credit < 0.05 and not caplog.text
+    untrained = CreditModel.train(journey, shop.credits.limit(0), str(tmp_path / "none"))(journey)
+    assert_rows(untrained.select("credit"), [(1 / 3,)] * 3)
+    assert "splits journeys equally" in caplog.text
+
+
+def test_an_imitated_service_loses_no_order(spark, odd_folder):
+    report = jobs.imitated_service_report(spark, odd_folder)
+    totals = report.groupBy().sum("cost", "credit", "credit_revenue")
+    expected = "SELECT sum(cost), sum(credit), sum(credit_revenue) FROM model_report"
     assert_rows(totals, sql_rows(odd_folder, expected))
 
 
+def test_gaps_are_filled_and_the_services_credits_kept(spark, warehouse, sample_root):
+    folder = f"{sample_root}/sf0.01"
+    data = Dataset(spark, folder)
+    report = fill_credit_gaps(warehouse, data.inputs, data.credits, "2023-09-25")
+    exact = "SELECT * EXCLUDE (credit, revenue, error) FROM daily"
+    assert_rows(report.select(*report.columns[:5]), sql_rows(folder, MARKED_JOURNEYS + exact))
+    totals = "SELECT sum(credit), sum(revenue), sum(abs(error)) FROM daily"
+    (equal,) = sql_rows(folder, MARKED_JOURNEYS + totals)
+    estimates = F.sum("estimated_credit"), F.sum("estimated_revenue"), F.sum(F.abs("test_error"))
+    found = report.agg(*estimates).first()
+    assert found[:2] == pytest.approx(equal[:2]) and 0 < found[2] <= 0.6 * equal[2]
+    sources = "SELECT conv_id, session_id, if(given, 'service', 'estimated') FROM marked"
+    stored = warehouse.credits.read().select("conv_id", "session_id", "source")
+    assert_rows(stored, sql_rows(folder, MARKED_JOURNEYS + sources))
+
+
 def test_propensity_ranks_and_is_calibrated_on_later_sessions(spark, sample_root):
     folder = f"{sample_root}/sf0.01"
     rows = learning.conversion_propensity(spark, folder).toArrow().to_pandas()
@@ -100,7 +147,8 @@ def test_segments_are_tight_around_their_means(spark, odd_folder, sample_root, s
     assert distances.sum() <= 0.8 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
-def test_segments_do_not_depend_on_partitioning(odd):
+def test_segments_do_not_depend_on_partitioning(odd, monkeypatch):
+    monkeypatch.setattr("touchline.session._MIN_ROWS_PER_TASK", 5)
     first = rows_of(segment_buyers(odd.sessions, odd.conversions).members)
     assert_rows(segment_buyers(odd.sessions.repartition(7), odd.conversions).members, first)
 

@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import queries
+from touchline.analytics.revisions import report_revisions
 from touchline.functions.clock import Period
 from touchline.inputs import Inputs
 from touchline.learning.credit_model import CreditModel
@@ -24,8 +25,10 @@ from touchline.operators.ranges import DEFAULT_RANGE_HOURS
 from touchline.operators.redistribution import redistributing
 from touchline.operators.scoring import PhaseWeights, Scorer, score_journeys
 from touchline.plans import attribution, coded, corrections, credit_loads, reports, staging
+from touchline.plans.gap_filling import fill_credit_gaps
 from touchline.plans.incremental import incremental_run
 from touchline.plans.remote import RemoteScorer
+from touchline.plans.retention import expire_inactive_users
 from touchline.schemas import CREDITS, REDISTRIBUTION_RULES, REPORT, SESSIONS, TableSpec
 from touchline.semantics import Semantics
 from touchline.service.client import ScoringService, http_transport
@@ -34,6 +37,7 @@ from touchline.session import build_session
 from touchline.sources import sql
 from touchline.sources.database import JdbcDatabase, SqliteFile
 from touchline.sources.dataset import Dataset, scan_table
+from touchline.sources.export import read_history
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.attribution import attribute_arriving_orders
 from touchline.streaming.runner import Landing
@@ -49,14 +53,17 @@ _OPTIONS = {
     "--hours": {"type": int, "default": DEFAULT_RANGE_HOURS, "help": "width of a time range"},
     "--max-ranges": {"type": int, "help": "stop after this many ranges"},
     "--publish-to": {"help": "folder or URI for snapshots; by default inside the warehouse"},
-    "--weights": {"type": float, "nargs": 3, "default": (1, 1, 1), "help": "three phase weights"},
+    "--weights": {"type": float, "nargs": 3, "help": "three phase weights"},
     "--model": {"help": "path of a trained credit model"},
     "--service-url": {"help": f"score through this service, with the key in {ACCESS_KEY_VARIABLE}"},
     "--conversion-type": {"help": "the service's conversion type id"},
     "--credit-field": {"default": "credit", "help": "what the service calls a session's credit"},
     "--request-limits": {"type": int, "nargs": 2, "default": (), "help": "journeys and sessions"},
+    "--redistribution": {"type": json.loads, "default": {}, "help": "JSON to send to the service"},
+    "--concurrency": {"type": int, "default": 8, "help": "requests to have in flight at once"},
     "--score-oversize": {"action": "store_true", "help": "score too long journeys on the cluster"},
     "--rules": {"help": "Parquet table of channels that pass their credit on"},
+    "--cutoff": {"help": "a time in UTC"},
     "--mode": {"choices": ("append", "upsert", "replace"), "default": "upsert"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "bind :NAME"},
     "--output": {"help": "write the result to this new Parquet folder and do not print it"},
@@ -66,8 +73,9 @@ _OPTIONS = {
     "name": {"help": "name of a function in touchline.queries"},
 }
 _TABLES = ("--data", "--warehouse")
-_SERVICE = ("--service-url", "--conversion-type", "--credit-field", "--request-limits")
-_SCORING = ("--weights", "--model", *_SERVICE, "--score-oversize", "--rules")
+_SERVICE = ("--service-url", "--conversion-type", "--credit-field", "--redistribution")
+_REQUESTS = ("--request-limits", "--concurrency", "--score-oversize")
+_SCORING = ("--weights", "--model", *_SERVICE, *_REQUESTS, "--rules")
 
 
 @dataclass(frozen=True)
@@ -95,7 +103,7 @@ class Invocation:
 
     @property
     def dataset(self) -> Dataset:
-        return Dataset(self.spark, self.require("data"), strict=True)
+        return Dataset(self.spark, self.require("data"))
 
     @property
     def inputs(self) -> Inputs:
@@ -108,8 +116,9 @@ class Invocation:
         return between(self.require("start"), self.require("end"))
 
     def scorer(self, semantics: Semantics = Semantics.SPEC) -> Scorer:
-        options = self.options
-        scorer = partial(score_journeys, weights=PhaseWeights(*options.weights))
+        options, scorer = self.options, score_journeys
+        if options.weights:
+            scorer = partial(score_journeys, weights=PhaseWeights(*options.weights))
         if options.model:
             scorer = CreditModel(options.model)
         if options.service_url:
@@ -118,10 +127,13 @@ class Invocation:
                 os.environ.get(ACCESS_KEY_VARIABLE, ""),
                 options.conversion_type,
                 RequestLimits(*options.request_limits),
-                credit_field=options.credit_field,
+                options.redistribution,
+                options.credit_field,
+                options.concurrency,
             )
             fallback = scorer if options.score_oversize else None
-            scorer = RemoteScorer(self.warehouse, service, semantics, fallback)
+            whole = semantics is Semantics.CODED and fallback is None
+            scorer = RemoteScorer(self.warehouse, service, semantics, fallback, send_oversize=whole)
         if options.rules is None:
             return scorer
         return redistributing(scorer, scan_table(self.spark, REDISTRIBUTION_RULES, options.rules))
@@ -197,8 +209,8 @@ def _daily_coded(call: Invocation) -> None:
 
 def _catch_up_coded(call: Invocation) -> None:
     """Under the coded rules, process all pending ranges in one pass."""
-    options = call.options
-    coded.catch_up(call.warehouse, call.inputs, hours=options.hours, max_runs=options.max_ranges)
+    hours, most, scorer = call.options.hours, call.options.max_ranges, call.scorer(Semantics.CODED)
+    coded.catch_up(call.warehouse, call.inputs, hours=hours, max_runs=most, scorer=scorer)
 
 
 def _stage(call: Invocation) -> None:
@@ -225,7 +237,7 @@ def _load_responses(call: Invocation) -> None:
         "upsert": credit_loads.upsert_responses,
         "replace": credit_loads.replace_with_responses,
     }
-    loaders[call.options.mode](call.warehouse, call.dataset.responses)
+    loaders[call.options.mode](call.warehouse, call.dataset.responses, call.options.credit_field)
 
 
 def _train(call: Invocation) -> None:
@@ -235,6 +247,24 @@ def _train(call: Invocation) -> None:
     CreditModel.train(journeys, data.credits, call.require("model"))
 
 
+def _fill_gaps(call: Invocation) -> None:
+    """Estimate the orders that the service has not scored, learning from those before --cutoff."""
+    data, cutoff, options = call.dataset, call.require("cutoff"), call.options
+    targets = {"model_path": options.model, "publish_to": options.publish_to}
+    call.deliver(fill_credit_gaps(call.warehouse, data.inputs, data.credits, cutoff, **targets))
+
+
+def _expire(call: Invocation) -> None:
+    """Delete the users who have been inactive since --cutoff; their totals stay in the report."""
+    expire_inactive_users(call.warehouse_with(SESSIONS), call.require("cutoff"))
+
+
+def _revisions(call: Invocation) -> None:
+    """Show what each published snapshot changed."""
+    location = call.options.publish_to or call.warehouse.folder("published")
+    call.deliver(report_revisions(read_history(call.spark, location)))
+
+
 def _sql(call: Invocation) -> None:
     """Run a SELECT over the tables of a data folder, a warehouse or both."""
     options = call.options
@@ -271,12 +301,15 @@ _COMMANDS = {
     "stream": (_stream, "landing", *_TABLES, *_SCORING),
     "run-coded": (_run_coded, *_TABLES, "--start", "--end", *_SCORING),
     "daily-coded": (_daily_coded, *_TABLES, "--start", "--hours", "--publish-to", *_SCORING),
-    "catch-up-coded": (_catch_up_coded, *_TABLES, "--hours", "--max-ranges"),
+    "catch-up-coded": (_catch_up_coded, *_TABLES, "--hours", "--max-ranges", *_SCORING),
     "stage": (_stage, *_TABLES),
     "ingest": (_ingest, "database", "--warehouse"),
     "apply-arrivals": (_apply_arrivals, *_TABLES, *_SCORING),
-    "load-responses": (_load_responses, *_TABLES, "--mode"),
+    "load-responses": (_load_responses, *_TABLES, "--mode", "--credit-field"),
     "train": (_train, "--data", "--model"),
+    "fill-gaps": (_fill_gaps, *_TABLES, "--cutoff", "--model", "--publish-to", "--output"),
+    "expire": (_expire, "--warehouse", "--cutoff"),
+    "revisions": (_revisions, "--warehouse", "--publish-to", "--output"),
     "sql": (_sql, "statement", *_TABLES, "--param", "--output"),
     "query": (_query, "name", "--data", "--output"),
 }

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.analytics import reports as views
+from touchline.analytics import revisions
 from touchline.functions.clock import Instant, to_datetime
 from touchline.functions.kpis import with_kpis
 from touchline.operators import reporting
 from touchline.plans import reports as stored
-from touchline.schemas import REPORT
+from touchline.schemas import REPORT, REPORT_SNAPSHOTS
 from touchline.scratch import fresh_folder
-from touchline.sources import export
+from touchline.sources import export, files
 from touchline.sources.dataset import Dataset
 from touchline.sources.sql import dataset_tables, run_select
 from touchline.sources.warehouse import Warehouse
@@ -153,6 +154,16 @@ def publish_report_snapshots(
     return export.read_snapshots(spark, location)
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel-days that each snapshot added, removed or revised, against the one before it.
+
+    The folder holds the table ``report_snapshots``, or else one report's published CSV snapshots.
+    """
+    if any(name.startswith(f"{REPORT.name}_") for name in files.list_names(spark, folder)):
+        return revisions.report_revisions(export.read_history(spark, folder))
+    return revisions.report_revisions(Dataset(spark, folder).table(REPORT_SNAPSHOTS))
+
+
 def _split_credits(data: Dataset, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The credits of orders whose date text sorts before ``cutoff``, and those of the others."""
     early = data.conversions.where(F.col("conv_date") < cutoff)
