@@ -1,17 +1,14 @@
 """Similar lines, against a comparison of every line with all before it."""
 
 import random
-import re
 from collections import Counter
 
 import pytest
 
 from tests.llm import corpus
-from tests.support import physical_plan, rows_of
+from tests.support import rows_of
 from touchline.llm import lines
 from touchline.llm.lines import LineSimilarity, remove_similar_lines
-from touchline.operators import bounded
-from touchline.scratch import materialize
 
 
 def brute_force(rows, percent):
@@ -20,7 +17,8 @@ def brute_force(rows, percent):
         given, kept = [] if text is None else text.split("\n"), []
         for line in given:
             words = frozenset(corpus.words_of(line.lower()))
-            if not (words and any(100 * len(words & x) >= percent * len(words | x) for x in earlier)):
+            matches = (100 * len(words & x) >= percent * len(words | x) for x in earlier)
+            if not (words and any(matches)):
                 kept.append(line)
             earlier.add(words)
         yield doc_id, text and "\n".join(kept), len(given), len(given) - len(kept)
@@ -40,25 +38,20 @@ def variants():
     return corpus.numbered(texts + corpus.ODD_TEXTS + ["a b c\r\n\r\nA B C d\r\n\nÉa\néa\n"])
 
 
-def test_removals_match_a_brute_force_without_any_python_step(spark, monkeypatch):
-    plans = []
-
-    def recorded(frame):
-        plans.append(physical_plan(frame))
-        return materialize(frame)
-
-    for module in (lines, bounded):
-        monkeypatch.setattr(module, "materialize", recorded)
+def test_removals_match_a_brute_force(spark):
     rows = variants()
-    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(rarity_cells=4_096))
+    cleaned = remove_similar_lines(corpus.frame(spark, rows))
     assert sorted(rows_of(cleaned)) == list(brute_force(rows, 75))
-    assert not re.search(r"\) \w*(Python|Pandas|Arrow|Cartesian|NestedLoop)", "".join(plans))
 
 
 @pytest.mark.parametrize("percent", [50, 90])
-def test_other_thresholds_with_a_useless_rarity_table(spark, no_broadcasts, percent):
+def test_the_second_round_alone_with_hot_words_and_a_useless_rarity_table(
+    spark, no_broadcasts, monkeypatch, percent
+):
+    likely = lines.likely_partners
+    monkeypatch.setattr(lines, "likely_partners", lambda *x: likely(*x).where("later % 5 = 0"))
     rows = variants()
-    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(percent, 1))
+    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(percent, 1, 25))
     assert sorted(rows_of(cleaned)) == list(brute_force(rows, percent))
 
 

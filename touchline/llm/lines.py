@@ -1,54 +1,65 @@
-"""Removing lines that resemble an earlier one, by an exact set-similarity join (PPJoin).
+"""Removing lines that resemble an earlier one, by an exact set-similarity join.
 
-Everything here is DataFrame functions. The words of each line are ordered by their rarity in the
-corpus, and lines with equal sets of words become one node. Two similar lines must share a word
-among the first few of each, their prefixes, so only prefixes are joined. The join's condition
-holds the length and positional filters of Xiao et al. (2008) and the bitmap filter of Sandes et
-al. (2020). None of them loses a match, and what passes is verified on the words themselves.
+The words of each line are ordered by their rarity in the corpus, and lines with equal sets of words
+become one node. :mod:`touchline.llm.prefix_join` names the pairs that may match, and those are
+verified on the words themselves.
 
-A line goes as soon as one earlier match is known. So that thousands of variants of a line are
-not all paired, a first round joins all lines to only the earliest line of each crowd. The second
-round, which is exhaustive, then skips the pairs of which both lines have already gone.
+A line goes as soon as one earlier match is known. So that thousands of variants of a line are not
+all paired, a first round tries one likely partner per line. Only the lines that this leaves search
+exhaustively in the second.
 """
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import evaluated_once, quotient
-from touchline.llm.frames import column, distinct_documents, document_key, fingerprint, unused_name
+from touchline.functions.expressions import evaluated_once
+from touchline.llm import arrays
+from touchline.llm.frames import column, distinct_documents, document_key, unused_name
+from touchline.llm.prefix_join import likely_partners, parities, possible_partners, prefix_lengths
+from touchline.llm.tasks import map_batches, per_text
+from touchline.llm.words import Texts, text_blocks
 from touchline.operators.bounded import broadcast_if_small
 from touchline.scratch import materialize
 
 _RESULT_NAMES = ("n_lines", "n_removed")
-_CROWD = 4
-_PIVOTS_PER_WORD = 2
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 2
-
-# Lines of at least this many words get a bitmap of 128 and of 256 bits in place of 64.
-_WIDE, _WIDEST = 30, 90
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEVELS_PER_DOUBLING = 4
+_LINE_FIELDS = {
+    "number": "int",
+    "high": "bigint",
+    "low": "bigint",
+    "size": "int",
+    "prefix": "array<int>",
+    "parities": "array<bigint>",
+}
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines match if the Jaccard similarity of their sets of words is ``percent`` % or more.
 
-    Words are counted in ``rarity_cells`` hashed cells, which every task holds at a byte each.
-    Words that share a cell seem commoner than they are, which costs time but no match.
+    Words are counted in ``rarity_cells`` hashed cells, which are broadcast at a byte each. Words
+    that share a cell seem commoner than they are, which costs time but no match. A task of the
+    join takes about ``block_entries`` words of prefixes at a time.
     """
 
     percent: int = 75
     rarity_cells: int = 1 << 20
+    block_entries: int = 250_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or self.rarity_cells < 1:
-            raise ValueError("percent must lie in (0, 100], and rarity_cells be positive")
+        if min(vars(self).values()) < 1 or self.percent > 100:
+            raise ValueError("settings must be positive, and percent at most 100")
 
 
 def remove_similar_lines(
@@ -67,193 +78,146 @@ def remove_similar_lines(
     """
     docs = distinct_documents(docs.drop(*_RESULT_NAMES), id_col, text_col)
     key, text = document_key(id_col, text_col), column(text_col).cast("string")
-    texts = docs.select(key.alias("key"), text.alias("text"))
-    nodes = materialize(_distinct_lines(texts, similarity))
-    survivors = nodes.join(_later_matches(nodes, texts, similarity.percent), "node", "left_anti")
+    texts = docs.select(key.alias("key"), F.make_valid_utf8(text).alias("text"))
+    with _shuffles_released(docs.sparkSession):
+        nodes = materialize(_distinct_lines(texts, similarity)).withColumn("open", F.lit(True))
+        for partners in (likely_partners, possible_partners):
+            pairs = materialize(partners(nodes, similarity.percent, similarity.block_entries))
+            matched = broadcast_if_small(_verified(pairs, nodes, texts, similarity.percent))
+            marked = nodes.join(matched, F.expr("node = later"), "left")
+            nodes = marked.withColumn("open", F.expr("open AND later IS NULL")).drop("later")
 
     name = unused_name(docs, "kept")
-    numbers = survivors.groupBy("place.key").agg(F.collect_list("place.number").alias("numbers"))
-    kept = broadcast_if_small(numbers.select(F.struct("*").alias(name)))
-    lines = F.col(name)["lines"]
-    blank = F.transform(lines, lambda line, number: F.when(line.rlike(r"\A\s*\z"), number))
-    staying = F.sort_array(F.concat(F.col(name)["numbers"], F.array_compact(blank)))
-    split = F.struct(
-        F.split(text, "\n").alias("lines"), F.coalesce(F.col(name)["numbers"], F.array()).alias("numbers")
-    )
+    numbers = F.collect_list("place.number").alias("numbers")
+    kept = nodes.where("open").groupBy("place.key").agg(numbers).select(F.struct("*").alias(name))
+    split = F.struct(F.split(text, "\n").alias("lines"), F.col(name)["numbers"].alias("numbers"))
     return (
-        docs.join(kept, key == F.col(name)["key"], "left")
+        docs.join(broadcast_if_small(kept), key == F.col(name)["key"], "left")
         .withColumn(name, evaluated_once(split))
-        .withColumn(name, evaluated_once(F.col(name).withField("numbers", staying)))
-        .withColumns(
-            {
-                text_col: F.array_join(F.transform(F.col(name)["numbers"], lambda n: lines[n]), "\n"),
-                "n_lines": _count(lines),
-                "n_removed": _count(lines) - _count(F.col(name)["numbers"]),
-            }
-        )
+        .withColumns(_outcome(F.col(name)["lines"], F.col(name)["numbers"], text_col))
         .drop(name)
     )
 
 
-def _count(items: Column) -> Column:
-    return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
-
-
-def _words(line: Column) -> Column:
-    """The words of a line, with repeats. Splitting at one character is the faster way."""
-    other_space = reduce(operator.or_, (line.contains(space) for space in "\t\v\f\r"))
-    spaced = F.when(other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line)
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
-
-
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-
-
-def _rarity_levels(texts: DataFrame, cells: int) -> Column:
-    """An array with the logarithm of the number of words in each cell, as a subquery."""
-    words = _lines(texts).select(F.explode(_words(F.col("line"))).alias("word"))
-    every_cell = texts.sparkSession.range(cells)
-    counts = every_cell.union(words.select(F.pmod(F.xxhash64("word"), cells))).groupBy("id").count()
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
-    by_cell = F.sort_array(F.collect_list(F.col("id") * 128 + level))
-    table = counts.agg(F.transform(by_cell, lambda cell: (cell % 128).cast("tinyint")))
-    return materialize(table).scalar()
-
-
-def _distinct_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A ``node`` for each set of words, with its earliest ``place`` and what the filters need."""
-
-    def token(hashed: Column) -> Column:
-        """A word's rarity in the upper bits, so that tokens sort by it, and its hash below."""
-        level = F.col("levels")[F.pmod(hashed, similarity.rarity_cells)].cast("bigint")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
-
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    tokens, size = F.col("tokens"), F.size("tokens")
-    overlap = quotient(size.cast("bigint") * similarity.percent + 99, 100)
-    prefix = F.slice(tokens, 1, (size - overlap + 1).cast("int"))
-    summary = {
-        "size": size,
-        "prefix": F.transform(prefix, lambda word: F.hash(word)),
-        "parity0": _parity(tokens, 0),
-        "parity1": F.when(size >= _WIDE, _parity(tokens, 1)),
-        "parity2": F.when(size >= _WIDEST, _parity(tokens, 2)),
-        "parity3": F.when(size >= _WIDEST, _parity(tokens, 3)),
+def _outcome(lines: Column, numbers: Column, text_col: str) -> dict[str, Column]:
+    """What is left if the lines with these numbers stay, and those without words."""
+    blank = F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number))
+    staying = F.sort_array(F.concat(F.coalesce(numbers, F.array()), F.array_compact(blank)))
+    return {
+        text_col: F.array_join(F.transform(staying, lambda number: lines[number]), "\n"),
+        "n_lines": _count(lines),
+        "n_removed": _count(lines) - _count(staying),
     }
-    return (
-        _lines(texts)
-        .withColumn("levels", _rarity_levels(texts, similarity.rarity_cells))
-        .select(F.struct("key", "number").alias("place"), F.transform(hashes, token).alias("ranked"))
-        .select("place", evaluated_once(F.sort_array("ranked")).alias("tokens"))
-        .where(size > 0)
-        .withColumns(summary)
-        .groupBy(fingerprint(tokens).alias("digest"))
-        .agg(F.min("place").alias("place"), *(F.first(name).alias(name) for name in summary))
-        .select(F.monotonically_increasing_id().alias("node"), "place", *summary)
-    )
 
 
-def _parity(tokens: Column, quarters: int) -> Column:
-    """The exclusive or of a bit per token, over the tokens that have these of two further bits."""
-
-    def flipped(bits: Column, token: Column) -> Column:
-        changed = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(token)))
-        if not quarters:
-            return changed
-        return F.when(token.bitwiseAND(quarters) == quarters, changed).otherwise(bits)
-
-    return F.aggregate(tokens, F.lit(0).cast("bigint"), flipped)
-
-
-def _later_matches(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The nodes that match a node with an earlier place."""
-    pivots = broadcast_if_small(_pivot_entries(nodes))
-    gone = materialize(_verified(_candidates(_entries(nodes), pivots, percent), nodes, texts, percent))
-    lookup = broadcast_if_small(gone)
-    rest = _entries(nodes.join(lookup, "node", "left_anti"))
-    removed = broadcast_if_small(_entries(nodes.join(lookup, "node", "left_semi")))
-
-    # The smaller line of a pair needs a shorter prefix, since it must give more of its words.
-    as_smaller = rest.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
-    ordered = F.expr("b.size < a.size OR b.size = a.size AND b.node < a.node")
-    pairs = _candidates(rest, as_smaller, percent, ordered).union(_candidates(rest, removed, percent))
-    return gone.union(_verified(pairs, nodes, texts, percent))
+def _count(items: Column) -> Column:
+    return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
-def _entries(nodes: DataFrame) -> DataFrame:
-    """A row per ``word`` of each prefix, with the number of words ``left`` from it onwards."""
-    entries = nodes.select("*", F.posexplode("prefix").alias("position", "word"))
-    sized = entries.withColumn("size", F.col("size").cast("bigint"))
-    return sized.withColumn("left", F.expr("size - position")).drop("place", "prefix", "position")
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, so they never add up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _pivot_entries(nodes: DataFrame) -> DataFrame:
-    """The entries of the earliest lines of the largest crowds that agree in two rare words."""
-    crowds = (
-        nodes.groupBy(F.xxhash64(F.array_min("prefix"), F.array_max("prefix")))
-        .agg(F.min_by("node", "place").alias("node"), F.count("*").alias("crowd"))
-        .where(F.col("crowd") >= _CROWD)
-        .select("node", "crowd")
+def _distinct_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A ``node`` for each set of words, ascending by its earliest ``place``, with its summary."""
+    levels = texts.sparkSession.sparkContext.broadcast(_rarity(texts, similarity.rarity_cells))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _LINE_FIELDS.items())
+    described = per_text(
+        lambda block: [_describe(block, levels.value, similarity.percent)],
+        f"lines array<struct<{fields}>>",
+        F.col("text"),
     )
-    largest = Window.partitionBy("word").orderBy(F.desc("crowd"), "node")
+    line = F.struct(F.struct("key", "number").alias("place"), "size", "prefix", "parities")
     return (
-        _entries(nodes.join(broadcast_if_small(crowds), "node"))
-        .withColumn("rank", F.row_number().over(largest))
-        .where(F.col("rank") <= _PIVOTS_PER_WORD)
-        .drop("crowd", "rank")
+        texts.select("key", F.inline_outer(described["lines"]))
+        .groupBy("high", "low")
+        .agg(F.min(line).alias("line"))
+        .select("line.*")
+        .where("size > 0")
+        .repartitionByRange("place")
+        .sortWithinPartitions("place")
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _candidates(left: DataFrame, right: DataFrame, percent: int, *more: Column) -> DataFrame:
-    """The pairs of nodes that share a word of their prefixes and pass all filters."""
-    both = F.expr("a.size + b.size")
-    filters = [
-        F.expr("a.word = b.word AND a.node <> b.node"),
-        *more,
-        100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"),
-        (100 + percent) * F.least("a.left", "b.left") >= percent * both,
-        (100 + percent) * _least_difference() <= (100 - percent) * both,
+def _rarity(texts: DataFrame, cells: int) -> np.ndarray:
+    """For each cell, the scaled logarithm of the number of words of the corpus in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        counts = np.zeros(cells, np.int64)
+        for batch in batches:
+            for rows in text_blocks(batch["text"]):
+                hashes = Texts.of(pc.utf8_lower(batch["text"][rows])).words().hashes()
+                np.add.at(counts, arrays.below(hashes, cells), 1)
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    partial_counts = map_batches(texts.select("text"), count, "cell int, n bigint")
+    totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(cells, np.uint8)
+    levels[totals["cell"].to_numpy()] = _LEVELS_PER_DOUBLING * np.log2(totals["n"].to_numpy())
+    return levels
+
+
+def _describe(texts: pa.Array, levels: np.ndarray, percent: int) -> pa.ListArray:
+    """For each text, its lines that have words: their sets' 128-bit digests and summaries."""
+    block = Texts.of(pc.utf8_lower(texts))
+    words, breaks = block.words(), np.flatnonzero(block.codes() == ord("\n"))
+    line, _ = arrays.unfold(np.diff(words.starts.searchsorted(breaks), prepend=0))
+    hashes = words.hashes()
+    rarity = levels[arrays.below(hashes, len(levels))].astype(np.uint64)
+    rarest_first = np.argsort(rarity << 56 | hashes >> 8)
+    order = rarest_first[np.sort(line[rarest_first] << 32 | np.arange(len(line))) & 0xFFFFFFFF]
+    order = order[arrays.opens_run(line[order], hashes[order])]
+    line, hashes, other_hashes = line[order], hashes[order], words.hashes(seed=1)[order]
+
+    borders = arrays.run_borders(line)
+    sizes, starts = np.diff(borders), borders[:-1]
+    first_lines = breaks.searchsorted(block.borders)
+    text = first_lines.searchsorted(line[starts], "right") - 1
+    (owners, position), lengths = arrays.unfold(sizes), prefix_lengths(sizes, percent)
+    columns = [
+        line[starts] - first_lines[text],
+        *(np.add.reduceat(half, starts).view(np.int64) for half in (hashes, other_hashes)),
+        sizes,
+        arrays.list_array(lengths, hashes[position < lengths[owners]].astype(np.int32)),
+        arrays.rows_as_lists(parities(owners, other_hashes, sizes)),
     ]
-    ends = F.least("a.node", "b.node").alias("one"), F.greatest("a.node", "b.node").alias("other")
-    return left.alias("a").join(right.alias("b"), filters).select(*ends)
-
-
-def _least_difference() -> Column:
-    """A lower bound on the words that only one of two lines has: each flips one bit of a bitmap.
-
-    The bitmaps of disjoint halves or quarters of the words follow from the stored parities.
-    """
-    d0, d1, d2, d3 = (f"(a.parity{index} ^ b.parity{index})" for index in range(4))
-    quarters = (d3, f"{d1} ^ {d3}", f"{d2} ^ {d3}", f"{d0} ^ {d1} ^ {d2} ^ {d3}")
-    widths = (quarters, (d1, f"{d0} ^ {d1}"), (d0,))
-    return F.coalesce(*(F.expr(" + ".join(f"bit_count({x})" for x in parts)) for parts in widths))
+    lines = pa.StructArray.from_arrays(columns, list(_LINE_FIELDS))
+    return arrays.list_array(np.bincount(text, minlength=len(block)), lines)
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The later ``node`` of each pair whose lines, read again from the texts, truly match."""
-    pairs = materialize(pairs.distinct())
-    involved = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
+    """The ``later`` node of each pair whose lines, read again from the texts, truly match."""
+    involved = pairs.select(F.explode(F.array("later", "earlier")).alias("node")).distinct()
     wanted = nodes.join(broadcast_if_small(involved), "node").groupBy("place.key")
     by_document = wanted.agg(F.collect_list(F.struct("node", "place.number")).alias("wanted"))
 
     def fetched(line: Column) -> Column:
-        return line.withField("line", F.col("lines")[line["number"]])
+        return F.struct(line["node"], F.col("lines")[line["number"]])
 
     lines = materialize(
         texts.join(broadcast_if_small(by_document), "key")
-        .select("key", "wanted", evaluated_once(F.split("text", "\n")).alias("lines"))
-        .select("key", F.inline(F.transform("wanted", fetched)))
-        .select("node", F.struct("key", "number").alias("place"), "line")
+        .select("wanted", evaluated_once(F.split("text", "\n")).alias("lines"))
+        .select(F.inline(F.transform("wanted", fetched)))
     )
-    sets = (F.array_distinct(_words(F.col(f"{side}.line"))).alias(side) for side in "ab")
-    later = F.when(F.expr("a.place > b.place"), F.col("one")).otherwise(F.col("other"))
-    common = F.size(F.array_intersect("a", "b")).cast("bigint")
+    verdict = per_text(partial(_match, percent), "match boolean", F.col("line"), F.col("other"))
     return (
-        pairs.join(lines.alias("a"), F.expr("one = a.node"))
-        .join(lines.alias("b"), F.expr("other = b.node"))
-        .select(later.alias("node"), F.inline(F.array(F.struct(*sets))))
-        .where(100 * common >= percent * (F.size("a") + F.size("b") - common))
-        .select("node")
+        pairs.join(lines.toDF("later", "line"), "later")
+        .join(lines.toDF("earlier", "other"), "earlier")
+        .where(verdict["match"])
+        .select("later")
         .distinct()
     )
+
+
+def _match(percent: int, *sides: pa.Array) -> list[list[bool]]:
+    lowered = (pc.utf8_lower(side).cast(pa.large_binary()).to_pylist() for side in sides)
+    sets = ((set(line.split()) for line in side) for side in lowered)
+    return [[100 * len(a & b) >= percent * len(a | b) for a, b in zip(*sets, strict=True)]]
