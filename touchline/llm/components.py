@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.scratch import materialize
+
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add its ``component`` to each ``node``. A node without links is a component of its own."""
@@ -16,17 +18,6 @@ def with_smallest_id(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest ``first_id`` among the nodes of each one's component."""
     linked = nodes.select("node", "first_id").join(components, "node")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = components.join(smallest, "component").drop("component")
+    named = components.join(materialize(smallest), "component").drop("component")
     joined = nodes.join(named, "node", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "first_id"))
-
-
-def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple]:
-    ends = [np.stack(columns_of(batch, "a", "b")) for batch in batches]
-    if not ends:
-        return
-    nodes = np.concatenate(ends, axis=1).ravel()
-    _, firsts, ranks = np.unique(scramble(nodes, seed), return_index=True, return_inverse=True)
-    sets = UnionFind(len(firsts))
-    sets.union(*ranks.reshape(2, -1))
-    yield nodes[firsts], nodes[firsts[sets.roots]]

@@ -7,8 +7,8 @@ out, in two steps that never list a bucket's pairs:
 1. Each node is verified against the two bucket leaders that it meets most often. That joins
    nearly all of a group of near copies, however large, in linear work.
 2. Buckets that still hold several components are searched in tiles, on two-bit sketches of the
-   signatures. A node that may match a member of another component is verified against the whole
-   block of that component in which the member lies.
+   signatures. Nodes with the same first leader share a home, which is cut into blocks. A node that
+   may match some of a block visits it once, and is verified against all who live there.
 """
 
 from __future__ import annotations
@@ -34,11 +34,13 @@ from touchline.llm.tasks import map_groups, per_text
 from touchline.llm.tiles import Pairs, compare_in_tiles, deal_into_tiles
 from touchline.llm.words import text_blocks
 from touchline.operators.bounded import broadcast_if_small
-from touchline.operators.components import connected_components
+from touchline.operators.components import UnionFind, connected_components
 from touchline.scratch import materialize
 
 _LEADERS_TRIED = 2
 _SKETCH_SIGMAS = 5
+_SKETCHES_PER_ROW = 4
+_EVERY_BLOCK = -1
 
 # A set counts as one row of a block, and as one more for each of this many shingles.
 _SHINGLES_PER_ROW = 2_000
@@ -127,21 +129,23 @@ def _groups(docs: DataFrame, method: MinHash, id_col: str, text_col: str) -> Dat
 def _components(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = materialize(banded.join(shared.where("size > 1").drop("size"), "bucket"))
+    leaders = broadcast_if_small(shared.where("size > 1").drop("size"))
+    members = materialize(banded.join(leaders, "bucket"))
+    homes = members.groupBy("node").agg(F.min("leader").alias("home"))
     candidates = materialize(
         nodes.drop("digest", "buckets")
-        .join(members.select("node").distinct(), "node")
+        .join(homes, "node")
         .withColumn("weight", 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_ROW))
     )
-    wanted = broadcast_if_small(candidates.select(F.col("first_id").alias("key"), "node", "weight"))
+    wanted = broadcast_if_small(candidates.select(F.col("first_id").alias("key"), "node"))
     contents = materialize(texts.join(wanted, "key").drop("key"))
 
-    alone = candidates.select("node", F.col("node").alias("host"), F.lit(0).alias("part"))
-    first = connected_components(_verify(_leader_visits(members), alone, contents, method))
+    alone = candidates.selectExpr("node", "node AS home", "0 AS block")
+    to_leaders = _leader_visits(members).join(candidates.select("node", "weight"), "node")
+    first = connected_components(_verify(to_leaders, alone, contents, method))
 
-    placed = materialize(_in_parts(with_component(candidates.drop("first_id"), first), method))
-    visits = _remaining_visits(members, placed, method)
-    later = _verify(visits, placed.select("node", "host", "part"), contents, method)
+    placed = materialize(_in_blocks(with_component(candidates.drop("first_id"), first), method))
+    later = _verify(_remaining_visits(members, placed, method), placed, contents, method)
     return connected_components(first.where("node <> component").union(later))
 
 
@@ -150,58 +154,74 @@ def _leader_visits(members: DataFrame) -> DataFrame:
     likeliest = Window.partitionBy("node").orderBy(F.desc("count"), "leader")
     return (
         members.where("node <> leader")
+        .repartition("node")
         .groupBy("node", "leader")
         .count()
         .where("count > 1")
         .withColumn("rank", F.row_number().over(likeliest))
         .where(F.col("rank") <= _LEADERS_TRIED)
-        .select("node", F.col("leader").alias("host"), F.lit(0).alias("part"))
+        .selectExpr("node", "leader AS home", "0 AS block")
     )
 
 
-def _in_parts(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """Make each component a ``host`` of some ``host_weight``, cut into parts of bounded weight."""
-    hosted = nodes.withColumnRenamed("component", "host")
-    weights = hosted.groupBy("host").agg(F.sum("weight").alias("host_weight"))
-    parts = F.ceil(F.col("host_weight") / method.block_rows)
-    return hosted.join(weights, "host").withColumn("part", _one_of(parts))
+def _in_blocks(nodes: DataFrame, method: MinHash) -> DataFrame:
+    """Add a node's ``block`` among its home's ``blocks``, and its component's size, ``family``."""
+    blocks = nodes.groupBy("home").agg(F.ceil(F.sum("weight") / method.block_rows).alias("blocks"))
+    families = nodes.groupBy("component").agg(F.count("*").alias("family"))
+    return (
+        nodes.join(broadcast_if_small(blocks.where("blocks > 1")), "home", "left")
+        .join(broadcast_if_small(families.where("family > 1")), "component", "left")
+        .fillna({"blocks": 1, "family": 1})
+        .withColumn("block", _one_of(F.col("blocks")))
+    )
 
 
 def _remaining_visits(members: DataFrame, placed: DataFrame, method: MinHash) -> DataFrame:
-    """Send each node to every part of a heavier component in which it may have a match."""
-    rows = members.drop("leader").join(placed.drop("weight"), "node")
-    heaviest = F.max(F.struct("host_weight", "host"))["host"]
+    """Send each node to every block in which it may match a member of a larger component."""
+    addressed = placed.withColumnRenamed("block", "home_block")
+    rows = materialize(members.select("node", "bucket").join(addressed, "node"))
     mixed = (
         rows.groupBy("bucket")
-        .agg(heaviest.alias("heaviest"), (F.min("host") < F.max("host")).alias("mixed"))
+        .agg(
+            F.max(F.struct("family", "component"))["component"].alias("largest"),
+            (F.min("component") < F.max("component")).alias("mixed"),
+        )
         .where("mixed")
     )
-    undecided = rows.join(mixed, "bucket").select(
-        *rows.columns, (F.col("host") == F.col("heaviest")).alias("settled")
+    undecided = rows.join(broadcast_if_small(mixed), "bucket").select(
+        *rows.columns, (F.col("component") == F.col("largest")).alias("settled")
+    )
+    tiles = deal_into_tiles(undecided, _SKETCHES_PER_ROW * method.block_rows)
+    ddl = "node bigint, weight bigint, home bigint, blocks bigint, block bigint"
+    visits = compare_in_tiles(tiles, partial(_plausible_visits, method), ddl)
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    chosen = F.when(F.array_contains("named", _EVERY_BLOCK), every_block).otherwise(F.col("named"))
+    return (
+        visits.groupBy("node", "weight", "home", "blocks")
+        .agg(F.collect_set("block").alias("named"))
+        .select("node", "weight", "home", F.explode(chosen).alias("block"))
     )
-    tiles = deal_into_tiles(materialize(undecided), method.block_rows)
-    search = partial(_plausible_visits, method)
-    return compare_in_tiles(tiles, search, "node bigint, host bigint, part bigint").distinct()
 
 
 def _verify(
     visits: DataFrame, residents: DataFrame, contents: DataFrame, method: MinHash
 ) -> DataFrame:
-    """The ``node`` and ``host`` of the visits that find a match among the part's residents.
+    """Links that connect each visitor with all residents of the visited block that it matches.
 
-    A part with many visitors receives them in shifts of bounded weight, in different tasks.
+    A block with many visitors receives them in shifts of bounded weight, in different tasks.
     """
-    part = ["host", "part"]
-    visits = materialize(visits.join(contents.select("node", "weight"), "node"))
-    shifts = visits.groupBy(*part).agg(F.ceil(F.sum("weight") / method.block_rows).alias("shifts"))
+    block, visits = ["home", "block"], materialize(visits)
+    needed = F.ceil(F.sum("weight") / method.block_rows).alias("shifts")
+    shifts = broadcast_if_small(visits.groupBy(*block).agg(needed))
     every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1))
-    staying = residents.join(shifts, part).select(
-        "node", *part, every_shift.alias("shift"), F.lit(False).alias("visiting")
+    staying = residents.join(shifts, block).select(
+        "node", *block, every_shift.alias("shift"), F.lit(False).alias("visiting")
     )
-    coming = visits.join(shifts, part).select("node", *part, _one_of(F.col("shifts")), F.lit(True))
-    rows = staying.union(coming).join(contents.select("node", "text"), "node")
-    match = partial(_matching_visitors, method)
-    return map_groups(rows, [*part, "shift"], ["visiting"], match, "node bigint, host bigint")
+    own_shift = _one_of(F.col("shifts"))
+    coming = visits.join(shifts, block).select("node", *block, own_shift, F.lit(True))
+    rows = staying.union(coming).join(contents, "node")
+    link = partial(_verified_links, method)
+    return map_groups(rows, [*block, "shift"], ["visiting"], link, "node bigint, root bigint")
 
 
 def _one_of(count: Column) -> Column:
@@ -223,38 +243,48 @@ def _sign(method: MinHash, texts: pa.Array) -> tuple:
     )
 
 
-def _plausible_visits(method: MinHash, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[np.ndarray]:
-    names = ("node", "host", "part", "host_weight", "n_shingles")
-    node, host, part, weight, size = arrays.columns_of(batch, *names)
+def _plausible_visits(method: MinHash, batch: pa.RecordBatch, pairs: Pairs) -> Iterator[list]:
+    """A node that may match in most blocks of a home names the whole home, in one row."""
+    node, weight, home, blocks = arrays.columns_of(batch, "node", "weight", "home", "blocks")
+    component, family, size = arrays.columns_of(batch, "component", "family", "n_shingles")
     planes = arrays.lists_as_rows(batch["sketch"]).view(np.uint64).reshape(len(node), 2, -1)
-    standing = np.argsort(np.lexsort((host, weight)))
+    standing = np.argsort(np.lexsort((component, family)))
+    places = np.stack((home, blocks, batch["home_block"]))
+    addresses, address = np.unique(places, axis=1, return_inverse=True)
+    visits = []
     for left, right in pairs:
         smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        possible = (host[left] != host[right]) & (100 * smaller >= method.percent * larger)
+        apart = component[left] != component[right]
+        possible = apart & (100 * smaller >= method.percent * larger)
         left, right = left[possible], right[possible]
         changed = planes[left] ^ planes[right]
         near = np.bitwise_count(changed[:, 0] | changed[:, 1]).sum(axis=1) <= method.sketch_radius
         left, right = left[near], right[near]
         guest, owner = np.where(standing[left] < standing[right], (left, right), (right, left))
-        yield np.unique(np.stack((node[guest], host[owner], part[owner])), axis=1)
-
-
-def _matching_visitors(
-    method: MinHash, batch: pa.RecordBatch, borders: np.ndarray
-) -> Iterator[tuple]:
-    node, host, visiting = arrays.columns_of(batch, "node", "host", "visiting")
+        visits.append(np.unique(guest * len(node) + address[owner]))
+    guest, visited = np.divmod(np.unique(np.concatenate(visits)), len(node))
+    home, blocks, block = addresses[:, visited]
+    named = np.diff(arrays.run_borders(guest, home))
+    trip, stop = arrays.unfold(named)
+    most = 2 * named[trip] > np.minimum(blocks, method.block_rows)
+    columns = node[guest], weight[guest], home, blocks, np.where(most, _EVERY_BLOCK, block)
+    yield [values[~most | (stop == 0)] for values in columns]
+
+
+def _verified_links(method: MinHash, batch: pa.RecordBatch, borders: np.ndarray) -> Iterator[tuple]:
+    node, visiting = arrays.columns_of(batch, "node", "visiting")
     blocks = (batch["text"][rows] for rows in text_blocks(batch["text"]))
     sets = [one for block in blocks for one in ShingleSets.of(block, method.shingle_words).each()]
-    sizes = np.array([len(one) for one in sets])
-    matched = []
+    sizes, linked = np.array([len(one) for one in sets]), UnionFind(len(node))
     for start, end in pairwise(borders.tolist()):
         first_visitor = end - int(visiting[start:end].sum())
         theirs, their_sizes = np.concatenate(sets[start:first_visitor]), sizes[start:first_visitor]
         their_starts = arrays.borders_of(their_sizes)[:-1]
-        for visitor in range(first_visitor, end):
-            mine = sets[visitor]
-            found = mine.take(mine.searchsorted(theirs), mode="clip") == theirs
-            common = np.add.reduceat(found, their_starts, dtype=np.int64)
-            if (100 * common >= method.percent * (len(mine) + their_sizes - common)).any():
-                matched.append(visitor)
-    yield node[matched], host[matched]
+        visitors = sets[first_visitor:end]
+        found = (own.take(own.searchsorted(theirs), mode="clip") == theirs for own in visitors)
+        common = np.array([np.add.reduceat(hits, their_starts, dtype=np.int64) for hits in found])
+        united = sizes[first_visitor:end, None] + their_sizes - common
+        visitor, resident = np.nonzero(100 * common >= method.percent * united)
+        linked.union(first_visitor + visitor, start + resident)
+    joined = node != node[linked.roots]
+    yield node[joined], node[linked.roots[joined]]

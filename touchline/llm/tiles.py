@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import columns_of, portions, segment_sums, unfold
 from touchline.llm.tasks import map_groups
+from touchline.operators.bounded import broadcast_if_small
 
 TILE = ("bucket", "low", "high")
 
@@ -44,7 +45,7 @@ def deal_into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(settled, open_blocks + F.pmod(draw, closed_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
     return (
-        members.join(sizes, "bucket")
+        members.join(broadcast_if_small(sizes), "bucket")
         .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
