@@ -32,7 +32,7 @@ def by_definition(text):
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
     for kind, (pattern, passes) in rules.items():
-        yield from ((kind, *found.span()) for found in re.finditer(pattern, text) if passes(found[0]))
+        yield from ((kind, *hit.span()) for hit in re.finditer(pattern, text) if passes(hit[0]))
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,7 @@ def test_the_model_adds_what_patterns_miss_and_leaves_lookalikes(spark, tagger):
         "+12345678@example.com twice": "<email> twice",
     }
     harmless = ["on 2021-03-04 at 10:30", "not 4111111111111112 nor 300.1.1.1", *corpus.ODD_TEXTS]
+    harmless += ["He. Meet at station. At at that."]
     assert mask(spark, tagger, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 

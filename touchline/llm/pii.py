@@ -25,6 +25,7 @@ from touchline.llm.pii_patterns import (
     PATTERN_KINDS,
     Span,
     is_card_number,
+    is_email_address,
     is_ip_address,
     is_phone_number,
     pattern_spans,
@@ -34,7 +35,7 @@ from touchline.llm.tasks import per_text
 
 # What a shape cannot show. A tagged span of one of these kinds counts only if it passes.
 _CHECKS = {
-    "email": re.compile(r"\w\W*(@|\Wat\W)\W*\w.*(\.|\Wdot\W)\W*\w", re.IGNORECASE).search,
+    "email": is_email_address,
     "ip": lambda text: is_ip_address(text) or "::" in text or text.count(":") == 7,
     "card": partial(is_card_number, least_digits=13),
     "phone": is_phone_number,
@@ -57,7 +58,8 @@ class PiiTagger:
         tagged = labels[borders[:-1]] > 0
         first, last, words = borders[:-1][tagged], borders[1:][tagged] - 1, tokens.words
         starts, ends = words.texts.code_points(np.stack((words.starts[first], words.ends[last])))
-        for row, label, start, end in np.c_[words.owners(first), labels[first], starts, ends].tolist():
+        runs = np.column_stack((words.owners(first), labels[first], starts, ends))
+        for row, label, start, end in runs.tolist():
             yield row, Span(self.kinds[label - 1], start, end)
 
     def spans(self, texts: pa.Array) -> list[list[tuple]]:
@@ -107,7 +109,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger, *, text_col: str = "text") -> D
     model adds those that overlap none of them. A null text has none. Every row is judged alone.
     """
     fields = "pii array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-    return with_fields(docs, per_text(lambda texts: [tagger.spans(texts)], fields, column(text_col)))
+    found = per_text(lambda texts: [tagger.spans(texts)], fields, column(text_col))
+    return with_fields(docs, found)
 
 
 def masked(text: Column, pii: Column) -> Column:

@@ -39,10 +39,16 @@ def pattern_spans(text: str) -> Iterator[Span]:
             yield Span("phone", *match.span())
 
 
+def is_email_address(text: str) -> bool:
+    """Whether it has an at and a dot, as signs or words. A bare "at" needs a spelled-out dot."""
+    parts = set(re.findall(r"@|[\[(]at[\])]|\bat\b|\bdot\b|\b\.\b", text.lower()))
+    return {"at", "dot"} <= parts or bool(parts & {"@", "[at]", "(at)"} and parts & {".", "dot"})
+
+
 def is_ip_address(text: str) -> bool:
     """Whether this is four numbers of at most 255, with dots between them."""
-    parts = [part.lstrip("0").zfill(3) for part in text.split(".") if part.isdecimal()]
-    return text.count(".") == 3 and len(parts) == 4 and all(len(p) == 3 and p < "256" for p in parts)
+    numbers = re.fullmatch(r"\.".join(["0*([0-9]{1,3})"] * 4), text)
+    return bool(numbers) and max(map(int, numbers.groups())) <= 255
 
 
 def is_card_number(text: str, least_digits: int = 16) -> bool:
