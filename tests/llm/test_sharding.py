@@ -25,7 +25,8 @@ def test_cuts_match_a_running_sum(spark):
         shard = (2 * offset + size) * 7 // (2 * sum(sizes))
         expected.append((number, size, shard, filled[shard]))
         offset, filled[shard] = offset + size, filled[shard] + 1
-    assert sorted(rows_of(assign_shards(rows, 7, F.col("size"), F.col("n"), F.col("n")))) == expected
+    sharded = assign_shards(rows, 7, F.col("size"), F.col("n"), F.col("n"))
+    assert sorted(rows_of(sharded)) == expected
 
 
 def test_small_groups_stay_whole_and_a_huge_one_is_split(spark, tmp_path):

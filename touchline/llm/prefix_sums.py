@@ -16,7 +16,7 @@ from touchline.scratch import materialize
 class RankedRows:
     """Rows in a global order, the ``total`` of their amounts and the ``largest`` amount.
 
-    Only one row per partition passes through the driver.
+    Only one row per partition is collected.
     """
 
     placed: DataFrame

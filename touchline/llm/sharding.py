@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import constant, quotient
 from touchline.llm.frames import column, columns_except, row_hash
 from touchline.llm.prefix_sums import RankedRows
+from touchline.scratch import materialize
 
 
 def stored_bytes(text: Column) -> Column:
@@ -65,8 +66,8 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _cuts(line: RankedRows, shards: int) -> list[dict]:
     """The rank of the ``first`` row of each ``shard`` that has one."""
-    rows = line.summed.select("group", "size", "rank", "offset")
-    groups = (
+    rows = materialize(line.summed.select("group", "size", "rank", "offset"))
+    groups = materialize(
         rows.groupBy("group")
         .agg(F.min("offset").alias("start"), F.sum("size").alias("length"), F.count("*").alias("n"))
         .where((F.col("n") > 1) & (F.col("length") <= line.largest))
