@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import arrays
@@ -20,6 +20,7 @@ from touchline.llm.crf import Chains, Crf, DenseFeatures, fit_crf
 from touchline.llm.frames import bounded_sample, column, with_fields
 from touchline.llm.tasks import per_text
 from touchline.llm.words import Texts, byte_set
+from touchline.scratch import materialize
 
 BAD, GOOD = 0, 1
 
@@ -54,7 +55,8 @@ class Lines:
         lengths = arrays.segment_sums(sizes, borders)
 
         def of_bytes(members: bytes) -> np.ndarray:
-            return np.diff(np.flatnonzero(block.codes(members)).searchsorted(byte_borders)) / lengths
+            places = np.flatnonzero(block.codes(members))
+            return np.diff(places.searchsorted(byte_borders)) / lengths
 
         def of_words(chosen: np.ndarray) -> np.ndarray:
             return arrays.segment_sums(chosen, borders) / word_counts
@@ -116,20 +118,17 @@ def train_quality_model(
     )
     chosen = F.broadcast(bounded_sample(known, max_documents, F.col("id")))
     fields = "lengths array<bigint>, measures array<double>"
-    examples = (
+    examples = materialize(
         texts.join(chosen, "id")
         .groupBy("id", "label")
         .agg(F.min("text").alias("text"))
         .select("id", "label", F.inline(F.array(per_text(_measured, fields, F.col("text")))))
         .where(F.size("lengths").between(1, max_lines))
     )
-    drawn = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    sample = (
-        examples.withColumn("lines", F.sum(F.size("lengths")).over(drawn))
-        .where(2 * F.col("lines") <= max_lines)
-        .toArrow()
-        .sort_by("id")
-    )
+    sizes = examples.select(F.xxhash64("id"), F.size("lengths")).collect()
+    draws, line_counts = np.array(sorted(sizes), np.int64).reshape(-1, 2).T
+    last_draw = int(draws[line_counts.cumsum() <= max_lines].max(initial=-(2**63)))
+    sample = examples.where(F.xxhash64("id") <= last_draw).toArrow().sort_by("id")
     counts, lengths = arrays.list_parts(sample["lengths"].combine_chunks())
     width = Lines.of(pa.array([""])).measures.shape[1]
     measures = arrays.list_parts(sample["measures"].combine_chunks())[1].reshape(-1, width)
