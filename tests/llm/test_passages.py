@@ -39,8 +39,8 @@ def test_removals_match_a_brute_force(spark, width, sketch):
     passages = [corpus.prose(chance, count) for count in (19, 20, 21, 45, 70)]
     texts = [
         corpus.prose(chance, chance.randint(0, 30))
-        + corpus.edited(chance, chance.choice(passages), chance.randint(0, 1)) * chance.randint(1, 2)
-        for _ in range(150)
+        + corpus.edited(chance, chance.choice(passages), chance.randint(0, 1)) * repeats
+        for repeats in (1, 2) * 75
     ]
     spaced = [chance.choice([" ", "\n", " \t"]).join(words) for words in texts]
     rows = corpus.numbered(spaced + corpus.ODD_TEXTS + [spaced[0].upper()])
@@ -60,7 +60,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 
 def test_all_three_passes_share_one_shuffle_of_the_texts(spark, sample_root):
-    cleaned = remove_repeated_passages(spark.read.parquet(f"{sample_root}/sf0.001/documents.parquet"))
+    docs = spark.read.parquet(f"{sample_root}/sf0.001/documents.parquet")
+    cleaned = remove_repeated_passages(docs)
     cleaned.collect()
     final_plan = physical_plan(cleaned).partition("== Initial Plan ==")[0]
     assert final_plan.count("Scan parquet") == 1 and final_plan.count("ReusedExchange") == 2

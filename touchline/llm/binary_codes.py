@@ -41,7 +41,8 @@ class Codebook:
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """For each code, its key in each table."""
         bits = np.unpackbits(codes.view(np.uint8), axis=1, count=self.tables * self.key_bits)
-        return bits.reshape(len(codes), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
+        substrings = bits.reshape(len(codes), self.tables, self.key_bits)
+        return substrings @ (1 << np.arange(self.key_bits))
 
     def within_radius(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
         return np.bitwise_count(codes ^ others).sum(axis=1) <= self.radius
@@ -62,7 +63,10 @@ def learn_codebook(sample: np.ndarray, rows: int, cosine: float, recall: float)
     def tables_for(bits: int) -> int:
         return math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip) ** bits)))
 
-    key_bits = min(range(6, 49), key=lambda n: tables_for(n) * (_PAIRS_PER_ROW + rows / 2 ** (n + 1)))
+    def cost(bits: int) -> float:
+        return tables_for(bits) * (_PAIRS_PER_ROW + rows / 2 ** (bits + 1))
+
+    key_bits = min(range(6, 49), key=cost)
     tables = tables_for(key_bits)
     width = min(sample.shape[1], _BITS_PER_ROTATION)
     count = math.ceil(tables * key_bits / width)

@@ -115,7 +115,8 @@ def _links(nodes: DataFrame, index: HammingIndex) -> DataFrame:
         "node", "length", "code", table_and_key.alias("bucket"), F.lit(False).alias("settled")
     )
     tiles = deal_into_tiles(members, index.block_rows).drop("settled")
-    close = compare_in_tiles(tiles, partial(_close_members, book), tiles.schema.toNullable().toDDL())
+    tile_ddl = tiles.schema.toNullable().toDDL()
+    close = compare_in_tiles(tiles, partial(_close_members, book), tile_ddl)
     with_vectors = close.join(nodes.select("node", "copies", "vector"), "node")
     return compare_in_tiles(with_vectors, partial(_rerank, book, index.cosine), _LINKS)
 
