@@ -123,20 +123,26 @@ def spoil(folder: str) -> None:
         part.write_bytes(b"not Parquet at all")
 
 
-def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The rows that ``job`` reads from files, by the driver's own record of its stages."""
-
-    def per_stage() -> dict[int, int]:
-        context, nothing = spark._jsc.sc(), spark._jvm.java.util.ArrayList()
+def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The rows that ``job`` reads from files, by an event log that is written to ``folder``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        job()
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark._sc._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing)
-        each = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-        return {stage.stageId(): stage.inputRecords() for stage in each}
-
-    earlier = per_stage()
-    job()
-    return sum(rows for stage, rows in per_stage().items() if stage not in earlier)
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -136,22 +136,26 @@ def test_a_day_that_only_loses_credit_is_refreshed(spark, warehouse, shop):
     assert_rows(warehouse.report.read(), [(*row[:3], 0.0, 0.0) for row in small_shop.REPORT])
 
 
-def test_one_new_order_opens_no_stored_credit_and_scans_sessions_once(spark, warehouse, crowded):
+def test_one_new_order_opens_no_stored_credit_and_scans_sessions_once(
+    spark, warehouse, crowded, tmp_path
+):
     orders = crowded.conversions
     store_sources(warehouse, replace(crowded, conversions=orders.where("conv_id <> 'c2'")))
     incremental.incremental_run(warehouse, warehouse.inputs)
     warehouse.conversions.append(orders.where("conv_id = 'c2'"))
     spoil(warehouse.credits.path)
-    read = rows_read(spark, lambda: incremental.incremental_run(warehouse, warehouse.inputs))
+    staged = warehouse.inputs
+    read = rows_read(spark, tmp_path, lambda: incremental.incremental_run(warehouse, staged))
     assert CROWD < read < 1.1 * CROWD
     assert_rows(warehouse.report.read().where("date > '2023-09'"), small_shop.STORED_REPORT)
 
 
-def test_the_whole_job_scans_sessions_three_times_with_a_busy_user(spark, warehouse, crowded):
+def test_the_whole_job_scans_sessions_three_times_with_a_busy_user(
+    spark, warehouse, crowded, tmp_path
+):
     with settings(spark, {SMALL_GROUP_SETTING: "5000"}):
-        read = rows_read(spark, lambda: run_attribution(warehouse, crowded))
-    times_the_bot_is_read_again = 6
-    assert 3 * CROWD < read < 3 * CROWD + times_the_bot_is_read_again * CROWD // 6 + 5_000
+        read = rows_read(spark, tmp_path, lambda: run_attribution(warehouse, crowded))
+    assert 3 * CROWD < read < 3.1 * CROWD
     assert_rows(warehouse.report.read().where("date > '2023-09'"), small_shop.STORED_REPORT)
 
 
