@@ -65,8 +65,15 @@ def test_a_very_long_journey_is_written_by_several_tasks(table, credits):
 
 
 def test_summaries_recover_from_a_stop_after_the_credits_were_written(table, credits):
-    with stopping_at(CreditTable, "_summarise"), pytest.raises(Stop):
+    after_the_write = stopping_at(CreditTable, "_summarise", lambda _, parts: "1-0of0" in parts)
+    with after_the_write, pytest.raises(Stop):
         table.upsert(credits(), credits(*SEEDED[:8]))
     assert_holds(table, SEEDED[8:])
     table.replace(credits())
     assert_holds(table, [])
+
+
+def test_a_table_in_the_earlier_layout_by_day_is_not_taken_for_empty(warehouse, credits):
+    credits(*SEEDED).write.parquet(f"{warehouse.credits.path}/day=undated")
+    with pytest.raises(ValueError, match="by day"):
+        warehouse.credits.read()

@@ -5,4 +5,4 @@ and writes storage, ``service`` talks to an outside scorer, ``plans`` and ``stre
 these into restartable jobs, and ``queries`` runs any of them on a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

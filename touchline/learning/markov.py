@@ -72,7 +72,7 @@ def markov_removal_effects(
     orders = dict(busiest).get(_ORDER, 0)
     effect = F.least(F.expr("visits / stays * converts") / max(orders, 1), F.lit(1.0))
     effects = materialize(
-        _expectations(moves, sorted({_ORDER, *dict(busiest)}))
+        _expectations(materialize(moves), sorted({_ORDER, *dict(busiest)}))
         .join(entered, "origin", "right")
         .fillna({"stays": 1.0, "converts": 0.0})
         .where(F.col("origin").startswith(_CHANNEL) & F.lit(orders > 0))

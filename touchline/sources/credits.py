@@ -21,6 +21,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.clock import DAY
 from touchline.functions.kpis import amounts
 from touchline.operators.bounded import key_set, small_frame
 from touchline.operators.constraints import ConstraintError, any_null
@@ -63,6 +64,8 @@ class CreditTable:
             self._blank_rows([]).write.partitionBy(PART).parquet(self.path)
 
     def parts(self) -> set[str]:
+        if files.partition_values(self.spark, self.path, DAY):
+            raise ValueError(f"{self.path} is laid out by day: append its rows to a new warehouse")
         return files.partition_values(self.spark, self.path, PART)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -111,12 +114,12 @@ class CreditTable:
         staying: DataFrame | None = None,
     ) -> None:
         """Store ``rows`` as the next batch, leaving only ``staying`` in the ``rewritten`` parts."""
-        earlier = self._summarised_parts()
+        earlier = self._summarised_parts() if rewritten else self.parts()
         batch = max((_numbers_of(part)[0] for part in earlier), default=-1) + 1
         added = self._checked_batch(rows, lengths, batch)
         if rewritten:
             # Spark only writes parts that get a row, so these get one that reads skip. The batch's
-            # own blank part shows that there was a write, even if it adds no credit.
+            # own blank part, which has no bucket, shows that it rewrote others.
             kept = self._blank_rows([*rewritten, f"{batch}-0of0"])
             kept = kept if staying is None else kept.unionByName(staying)
             added = added.unionByName(kept.hint("rebalance", PART))
@@ -127,7 +130,8 @@ class CreditTable:
                 raise ConstraintError(_REFUSAL) from error
             raise
         written = rewritten | self.parts() - earlier
-        self._summarise(written)
+        if rewritten:
+            self._summarise(written)
         log.info("%s: wrote %d part(s)", CREDITS.name, len(written))
 
     def _checked_batch(self, rows: DataFrame, lengths: DataFrame | None, batch: int) -> DataFrame:
@@ -171,10 +175,13 @@ class CreditTable:
         return self._part_names(listed.join(orders, F.col("order_hash") == _order_hash(), "semi"))
 
     def _summarised_parts(self) -> set[str]:
-        """All parts. If a write stopped before its summaries were stored, they are made afresh."""
+        """All parts, after summarising the new ones.
+
+        If a write changed old parts and stopped before their summaries, all are made afresh.
+        """
         parts = self.parts()
-        if parts != files.partition_values(self.spark, f"{self.summary_path}/kind=totals", PART):
-            self._summarise(parts)
+        new = parts - files.partition_values(self.spark, f"{self.summary_path}/kind=totals", PART)
+        self._summarise(parts if any(_numbers_of(part)[2] == 0 for part in new) else new)
         return parts
 
     def _summarise(self, parts: set[str]) -> None:
