@@ -30,7 +30,7 @@ ODD_TEXTS = [
 # The names of the operators' working and result columns, and some that need quoting.
 CLASHING_NAMES = (
     "key node size rank count row group block doc draw others digest kept dropped repeated planned "
-    "findings verdict characters unit origin lines _part Score n_words spans shard a.b c`d"
+    "findings decision characters unit origin lines _part Score n_words spans shard a.b c`d"
 ).split()
 
 

@@ -107,7 +107,7 @@ def identify_language(
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
     learned. Ties go to the language that sorts first. Every row is judged alone.
     """
-    return with_fields(docs, _verdict(docs, filters, text_col))
+    return with_fields(docs, _decision(docs, filters, text_col))
 
 
 def keep_identified(
@@ -119,14 +119,14 @@ def keep_identified(
     """
     if not filters.languages:
         return docs.where(column(text_col).rlike(r"\p{L}"))
-    name = unused_name(docs, "verdict")
-    verdict = F.col(name)
-    judged = docs.withColumn(name, evaluated_once(_verdict(docs, filters, text_col)))
-    accepted = (verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score)
+    name = unused_name(docs, "decision")
+    decision = F.col(name)
+    judged = docs.withColumn(name, evaluated_once(_decision(docs, filters, text_col)))
+    accepted = (decision["lang_pred"] != UNDETERMINED) & (decision["score"] >= min_score)
     return judged.where(accepted).drop(name)
 
 
-def _verdict(docs: DataFrame, filters: LanguageFilters, text_col: str) -> Column:
+def _decision(docs: DataFrame, filters: LanguageFilters, text_col: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def judge(texts: pa.Array) -> tuple:

@@ -207,11 +207,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
         .select("wanted", evaluated_once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(F.transform("wanted", fetched)))
     )
-    verdict = per_text(partial(_match, percent), "match boolean", F.col("line"), F.col("other"))
+    decision = per_text(partial(_match, percent), "match boolean", F.col("line"), F.col("other"))
     return (
         pairs.join(lines.toDF("later", "line"), "later")
         .join(lines.toDF("earlier", "other"), "earlier")
-        .where(verdict["match"])
+        .where(decision["match"])
         .select("later")
         .distinct()
     )
