@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import bounded_sample, column
 from touchline.llm.tasks import map_batches
+from touchline.scratch import materialize
 
 # In a format, # is a digit, % a hex digit, ^ a letter or digit and ~ a word; {n} repeats one of
 # these. Angle brackets enclose the personal data if there is more around it.
@@ -45,15 +46,20 @@ FORMATS = {
     ),
 }
 LOOKALIKES = (
-    "#", "##", "###", "####", "#{5}", "#{8}", "#.#", "##.##", "#,###,###", "### ###", "####-##-##",
-    "##.##.####", "##/##/####", "##:##", "##:##:##", "####-####", "(####)", "(###)", "+##", "$##.##",
-    "version #.#.#", "Version #.#.", "ISBN ###-#-###-#{5}-#", "order #{10}", "commit %{40}",
-    "www.~.com", "~.org/~", "@~", "at ~", "at ~ at ~", "dot", "~ = \"~\"", "~-~ #.#", "~_~", "~##",
-    "~~~~~~", "key", "the token", "call ~", "card", "~ (~)", "[~]",
+    "#", "##", "###", "####", "#{5}", "#{8}", "#.#", "##.##", "#,###,###", "### ###",
+    "####-##-##", "##.##.####", "##/##/####", "##:##", "##:##:##", "####-####", "(####)",
+    "(###)", "+##", "$##.##", "version #.#.#", "Version #.#.", "ISBN ###-#-###-#{5}-#",
+    "order #{10}", "commit %{40}", "www.~.com", "~.org/~", "@~", "at ~", "at ~ at ~", "dot",
+    '~ = "~"', "~-~ #.#", "~_~", "~##", "~~~~~~", "key", "the token", "call ~", "card",
+    "~ (~)", "[~]",
 )
 
 _SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
-_ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "#": string.digits,
+    "%": "0123456789abcdef",
+    "^": string.ascii_letters + string.digits,
+}
 _SNIPPET = r"(?U)(?<!\S)[^\s0-9@]{1,40}(?: [^\s0-9@]{1,40}){5,11}(?!\S)"
 _PLAIN_SNIPPET = "Please write to us, or look at the page if anything is unclear."
 
@@ -65,8 +71,8 @@ def made_up_examples(docs: DataFrame, rows: int = 2_000, *, text_col: str = "tex
     """
     snippets = docs.select(F.regexp_extract(column(text_col), _SNIPPET, 0).alias("snippet"))
     always = docs.sparkSession.range(1).select(F.lit(_PLAIN_SNIPPET))
-    usable = snippets.where("snippet <> ''").union(always).distinct()
-    chosen = bounded_sample(usable, rows, F.col("snippet"))
+    usable = materialize(snippets.union(always).distinct()).where("snippet <> ''")
+    chosen = materialize(bounded_sample(usable, rows, F.col("snippet")))
     variants = F.explode(F.sequence(F.lit(1), F.lit(max(1, rows // chosen.count()))))
     return map_batches(chosen.withColumn("variant", variants), _examples, _SCHEMA)
 
