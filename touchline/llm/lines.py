@@ -2,7 +2,7 @@
 
 The words of each line are ordered by their rarity in the corpus, and lines with equal sets of words
 become one node. :mod:`touchline.llm.prefix_join` names the pairs that may match, and those are
-verified on the words themselves.
+verified on the words themselves. No Python runs on the executors.
 
 A line goes as soon as one earlier match is known. So that thousands of variants of a line are not
 all paired, a first round tries one likely partner per line. Only the lines that this leaves search
@@ -14,48 +14,34 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import evaluated_once
-from touchline.llm import arrays
 from touchline.llm.frames import column, distinct_documents, document_key, unused_name
-from touchline.llm.prefix_join import likely_partners, parities, possible_partners, prefix_lengths
-from touchline.llm.tasks import map_batches, per_text
-from touchline.llm.words import Texts, text_blocks
+from touchline.llm.prefix_join import likely_partners, nodes_of, possible_partners
+from touchline.llm.word_sets import BITMAPS, normalised, with_prefixes, word_sets
 from touchline.operators.bounded import broadcast_if_small
-from touchline.scratch import materialize
+from touchline.scratch import fresh_folder, materialize
 
 _RESULT_NAMES = ("n_lines", "n_removed")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_LEVELS_PER_DOUBLING = 4
-_LINE_FIELDS = {
-    "number": "int",
-    "high": "bigint",
-    "low": "bigint",
-    "size": "int",
-    "prefix": "array<int>",
-    "parities": "array<bigint>",
-}
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines match if the Jaccard similarity of their sets of words is ``percent`` % or more.
 
-    Words are counted in ``rarity_cells`` hashed cells, which are broadcast at a byte each. Words
-    that share a cell seem commoner than they are, which costs time but no match. A task of the
-    join takes about ``block_entries`` words of prefixes at a time.
+    Words are counted in ``rarity_cells`` hashed cells, which a task holds at eight bytes each.
+    Words that share a cell seem commoner than they are, which costs time but no match. The lines
+    that share a word of their prefixes are compared in blocks of about ``block_entries``.
     """
 
     percent: int = 75
     rarity_cells: int = 1 << 20
-    block_entries: int = 250_000
+    block_entries: int = 1_000
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1 or self.percent > 100:
@@ -78,14 +64,12 @@ def remove_similar_lines(
     """
     docs = distinct_documents(docs.drop(*_RESULT_NAMES), id_col, text_col)
     key, text = document_key(id_col, text_col), column(text_col).cast("string")
-    texts = docs.select(key.alias("key"), F.make_valid_utf8(text).alias("text"))
+    texts = docs.select(key.alias("key"), text.alias("text"))
     with _shuffles_released(docs.sparkSession):
-        nodes = materialize(_distinct_lines(texts, similarity)).withColumn("open", F.lit(True))
-        for partners in (likely_partners, possible_partners):
-            pairs = materialize(partners(nodes, similarity.percent, similarity.block_entries))
-            matched = broadcast_if_small(_verified(pairs, nodes, texts, similarity.percent))
-            marked = nodes.join(matched, F.expr("node = later"), "left")
-            nodes = marked.withColumn("open", F.expr("open AND later IS NULL")).drop("later")
+        nodes = _distinct_lines(texts, similarity).withColumn("open", F.lit(True))
+        nodes = _close_matches(likely_partners(nodes), nodes, texts, similarity.percent)
+        pairs = possible_partners(nodes, similarity.percent, similarity.block_entries)
+        nodes = _close_matches(pairs, nodes, texts, similarity.percent)
 
     name = unused_name(docs, "kept")
     numbers = F.collect_list("place.number").alias("numbers")
@@ -126,98 +110,57 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 def _distinct_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A ``node`` for each set of words, ascending by its earliest ``place``, with its summary."""
-    levels = texts.sparkSession.sparkContext.broadcast(_rarity(texts, similarity.rarity_cells))
-    fields = ", ".join(f"{name}: {kind}" for name, kind in _LINE_FIELDS.items())
-    described = per_text(
-        lambda block: [_describe(block, levels.value, similarity.percent)],
-        f"lines array<struct<{fields}>>",
-        F.col("text"),
-    )
-    line = F.struct(F.struct("key", "number").alias("place"), "size", "prefix", "parities")
-    return (
-        texts.select("key", F.inline_outer(described["lines"]))
-        .groupBy("high", "low")
-        .agg(F.min(line).alias("line"))
-        .select("line.*")
-        .where("size > 0")
-        .repartitionByRange("place")
-        .sortWithinPartitions("place")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    """A ``node`` for each set of words, with its earliest ``place`` and its summary.
+
+    They are stored as Parquet, because most steps read only a few of the columns.
+    """
+    folder = fresh_folder(texts.sparkSession, "lines")
+    sets = word_sets(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        nodes = (
+            with_prefixes(sets, similarity.percent, similarity.rarity_cells)
+            .groupBy("high", "low")
+            .agg(F.min(F.struct("place", "size", "crowd", "prefix", *BITMAPS)).alias("line"))
+            .select("line.*")
+            .where("size > 0")
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        nodes.write.option("parquet.enable.dictionary", False).parquet(folder)
+    finally:
+        sets.unpersist()
+    return texts.sparkSession.read.parquet(folder)
 
 
-def _rarity(texts: DataFrame, cells: int) -> np.ndarray:
-    """For each cell, the scaled logarithm of the number of words of the corpus in it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros(cells, np.int64)
-        for batch in batches:
-            for rows in text_blocks(batch["text"]):
-                hashes = Texts.of(pc.utf8_lower(batch["text"][rows])).words().hashes()
-                np.add.at(counts, arrays.below(hashes, cells), 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    partial_counts = map_batches(texts.select("text"), count, "cell int, n bigint")
-    totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    levels = np.zeros(cells, np.uint8)
-    levels[totals["cell"].to_numpy()] = _LEVELS_PER_DOUBLING * np.log2(totals["n"].to_numpy())
-    return levels
-
-
-def _describe(texts: pa.Array, levels: np.ndarray, percent: int) -> pa.ListArray:
-    """For each text, its lines that have words: their sets' 128-bit digests and summaries."""
-    block = Texts.of(pc.utf8_lower(texts))
-    words, breaks = block.words(), np.flatnonzero(block.codes() == ord("\n"))
-    line, _ = arrays.unfold(np.diff(words.starts.searchsorted(breaks), prepend=0))
-    hashes = words.hashes()
-    rarity = levels[arrays.below(hashes, len(levels))].astype(np.uint64)
-    rarest_first = np.argsort(rarity << 56 | hashes >> 8)
-    order = rarest_first[np.sort(line[rarest_first] << 32 | np.arange(len(line))) & 0xFFFFFFFF]
-    order = order[arrays.opens_run(line[order], hashes[order])]
-    line, hashes, other_hashes = line[order], hashes[order], words.hashes(seed=1)[order]
-
-    borders = arrays.run_borders(line)
-    sizes, starts = np.diff(borders), borders[:-1]
-    first_lines = breaks.searchsorted(block.borders)
-    text = first_lines.searchsorted(line[starts], "right") - 1
-    (owners, position), lengths = arrays.unfold(sizes), prefix_lengths(sizes, percent)
-    columns = [
-        line[starts] - first_lines[text],
-        *(np.add.reduceat(half, starts).view(np.int64) for half in (hashes, other_hashes)),
-        sizes,
-        arrays.list_array(lengths, hashes[position < lengths[owners]].astype(np.int32)),
-        arrays.rows_as_lists(parities(owners, other_hashes, sizes)),
-    ]
-    lines = pa.StructArray.from_arrays(columns, list(_LINE_FIELDS))
-    return arrays.list_array(np.bincount(text, minlength=len(block)), lines)
+def _close_matches(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``nodes``, no longer ``open`` where they are the later one of a pair that truly matches."""
+    matched = broadcast_if_small(_verified(materialize(pairs), nodes, texts, percent))
+    marked = nodes.join(matched, F.expr("node = later"), "left")
+    return marked.withColumn("open", F.expr("open AND later IS NULL")).drop("later")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``later`` node of each pair whose lines, read again from the texts, truly match."""
-    involved = pairs.select(F.explode(F.array("later", "earlier")).alias("node")).distinct()
-    wanted = nodes.join(broadcast_if_small(involved), "node").groupBy("place.key")
+    wanted = nodes_of(pairs, nodes).groupBy("place.key")
     by_document = wanted.agg(F.collect_list(F.struct("node", "place.number")).alias("wanted"))
 
     def fetched(line: Column) -> Column:
-        return F.struct(line["node"], F.col("lines")[line["number"]])
+        return F.struct(line["node"].alias("node"), F.col("lines")[line["number"]].alias("line"))
+
+    def words(line: str) -> Column:
+        return evaluated_once(F.array_except(F.split(line, " "), F.array(F.lit("")))).alias(line)
 
     lines = materialize(
         texts.join(broadcast_if_small(by_document), "key")
         .select("wanted", evaluated_once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(F.transform("wanted", fetched)))
+        .select("node", normalised(F.col("line")).alias("line"))
     )
-    decision = per_text(partial(_match, percent), "match boolean", F.col("line"), F.col("other"))
+    common = F.size(F.array_intersect("a", "b")).cast("bigint")
     return (
-        pairs.join(lines.toDF("later", "line"), "later")
-        .join(lines.toDF("earlier", "other"), "earlier")
-        .where(decision["match"])
+        pairs.join(lines.toDF("later", "a"), "later")
+        .join(lines.toDF("earlier", "b"), "earlier")
+        .select("later", words("a"), words("b"))
+        .where((100 + percent) * common >= percent * (_count(F.col("a")) + _count(F.col("b"))))
         .select("later")
         .distinct()
     )
-
-
-def _match(percent: int, *sides: pa.Array) -> list[list[bool]]:
-    lowered = (pc.utf8_lower(side).cast(pa.large_binary()).to_pylist() for side in sides)
-    sets = ((set(line.split()) for line in side) for side in lowered)
-    return [[100 * len(a & b) >= percent * len(a | b) for a, b in zip(*sets, strict=True)]]
