@@ -76,3 +76,9 @@ def test_repeated_rows_null_ids_and_sources_without_weight_or_words(spark):
     expected = {(1, 18.0, 3): 2, (None, 18.0, 3): 1, (2, 0.0, 0): 1, (3, 0.0, 0): 1}
     assert Counter(rows_of(plan)) == expected
     corpus.assert_extras_survive(mix_sources(docs, weights))
+
+
+def test_drawing_the_last_document_meets_the_budget_over_many_small_sources(spark):
+    docs = corpus.frame(spark, [(n, "a b c", f"host{n}") for n in range(4_000)], SOURCED)
+    plan = plan_mixture(docs, repeating_weights(docs, [1]), Mixture(budget=0.3, draw_last=True))
+    assert plan.groupBy().avg("copies").first()[0] == pytest.approx(0.3, abs=0.025)

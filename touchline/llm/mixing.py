@@ -33,12 +33,17 @@ class Mixture:
 
     The same ``seed`` and ``fan_in`` give the same mix, however the input is partitioned. A node
     of the reduction tree takes about ``fan_in`` documents.
+
+    The document left at a tree's root is rounded to the nearer whole number, which keeps its source
+    closest to the target. With ``draw_last`` it is rounded at random. A source may then be a whole
+    document off, but is right on average, which suits very many small sources.
     """
 
     budget: float = 1.0
     max_copies: int = 3
     seed: int = 0
     fan_in: int = 1024
+    draw_last: bool = False
 
     def __post_init__(self) -> None:
         if self.budget < 0 or self.max_copies < 1 or self.fan_in < 2:
@@ -69,9 +74,9 @@ def plan_mixture(
     A size is a number of words between ASCII whitespace. ``weights`` has a ``weight`` per
     ``source``; null is a source like any other, and one without a positive weight gets nothing.
     The sources share the budget by weight. A target stops at ``max_copies`` times the source's
-    size, and the excess is shared again among the others. Each source then misses its target by
-    at most half a document. A row without words is not taken. Rows with the same id, text and
-    source are rounded as one document, and each of them gets its number of copies.
+    size, and the excess is shared again among the others. By default a source then misses its
+    target by at most half a document. A row without words is not taken. Rows with the same id, text
+    and source are rounded as one document, and each of them gets its number of copies.
     """
     plan = _plan(docs, weights, mixture, _unit(id_col, text_col, source_col), column(text_col))
     return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
@@ -137,7 +142,7 @@ def _plan(
         ((expected - F.floor(expected)) * F.col("words")).alias("mass"),
     )
     widest = sources.agg(F.max(leaves)).first()[0] or 1
-    return _reduce(pending, widest, mixture.fan_in).select("facts.*", "copies")
+    return _reduce(pending, widest, mixture).select("facts.*", "copies")
 
 
 def _with_targets(units: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
@@ -163,11 +168,11 @@ def _with_targets(units: DataFrame, weights: DataFrame, mixture: Mixture) -> Dat
         level = higher
 
 
-def _reduce(pending: DataFrame, widest: int, fan_in: int) -> DataFrame:
+def _reduce(pending: DataFrame, widest: int, mixture: Mixture) -> DataFrame:
     """Climb all sources' trees a level at a time. A decided row has no ``mass`` any more."""
-    ddl, decided = pending.schema.toNullable().toDDL(), []
+    ddl, fan_in, decided = pending.schema.toNullable().toDDL(), mixture.fan_in, []
     while True:
-        duels = partial(_hold_duels, len(decided))
+        duels = partial(_hold_duels, len(decided), mixture.draw_last)
         level = materialize(map_groups(pending, ["tree", "branch"], ["draw"], duels, ddl))
         decided.append(level.where("mass IS NULL"))
         if widest == 1:
@@ -180,7 +185,9 @@ def _reduce(pending: DataFrame, widest: int, fan_in: int) -> DataFrame:
         pending = level.where("mass IS NOT NULL").withColumns(parents)
 
 
-def _hold_duels(level: int, batch: pa.RecordBatch, borders: np.ndarray) -> Iterator[list]:
+def _hold_duels(
+    level: int, draw_last: bool, batch: pa.RecordBatch, borders: np.ndarray
+) -> Iterator[list]:
     """Leave one undecided row per node, and none at a root. A mass is a chance times the words."""
     draw, words, branches = columns_of(batch, "draw", "words", "branches")
     copies, mass = (values.copy() for values in columns_of(batch, "copies", "mass"))
@@ -201,7 +208,8 @@ def _hold_duels(level: int, batch: pa.RecordBatch, borders: np.ndarray) -> Itera
         alive, counts = np.delete(alive, seconds), (counts + 1) // 2
 
     last = alive[branches[alive] == 1]
-    copies[last] += 2 * mass[last] > words[last]
+    needed = scramble(draw[last], level + 1) / 2.0**64 if draw_last else 0.5
+    copies[last] += mass[last] > needed * words[last]
     decided = np.ones(len(draw), bool)
     decided[alive[branches[alive] > 1]] = False
     changed = {"copies": copies, "mass": pa.array(mass, mask=decided)}
