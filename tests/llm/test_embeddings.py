@@ -68,3 +68,11 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     found = near_duplicate_vectors(corpus.with_clashing_columns(corpus.frame(spark, rows, VECTORS)))
     expected = [(n, 0, n, True) for n in [*range(12), 22, None]] + [(20, 3, 20, True)] * 2
     assert Counter(rows_of(found)) == Counter([*expected, (21, 3, 20, False), (None, 3, 20, False)])
+
+
+def test_a_stray_long_vector_links_with_its_copy_and_stays_out_of_the_index(spark):
+    stray = [1.0] * 100_000
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (4, stray), (5, stray)]
+    found = near_duplicate_vectors(corpus.frame(spark, rows, "vec_id int, embedding array<float>"))
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True)]
+    assert sorted(rows_of(found)) == [*expected, (5, 1, 4, False)]

@@ -100,9 +100,12 @@ def _has_direction(vector: Column) -> Column:
 
 def _links(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """Partial counts of each node's links to other nodes' rows, and a node that it is joined to."""
-    count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    lengths = nodes.groupBy(F.size("vector").alias("length")).count().where("count > 1")
+    count, width = lengths.agg(F.sum("count"), F.max("length")).first()
     if not count:
         return small_frame(nodes.sparkSession, [], _LINKS)
+    # A longer vector is alone with its length. It has no link, and would only widen the index.
+    nodes = nodes.where(F.size("vector") <= width)
     sample = bounded_sample(nodes, index.sample_rows, F.col("digest")).select("vector").toArrow()
     directions = _directions(sample["vector"].combine_chunks(), width)
     book = learn_codebook(directions, count, index.cosine, index.recall)
