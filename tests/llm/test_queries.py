@@ -3,11 +3,20 @@
 import hashlib
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 import corpus_pipeline
-from tests.llm import corpus, test_decontamination, test_minhash, test_passages, test_pii
+from tests.llm import (
+    corpus,
+    test_decontamination,
+    test_lines,
+    test_minhash,
+    test_mixing,
+    test_passages,
+    test_pii,
+)
 from tests.support import rows_of
 from touchline.llm import queries
 from touchline.llm.decontamination import Limits, find_contamination
@@ -69,6 +78,27 @@ def test_repeated_passages(spark, folder, texts):
     assert sorted(rows_of(queries.repeated_passages(spark, folder))) == digests
 
 
+def test_similar_lines(spark, folder, texts):
+    report = queries.similar_lines(spark, folder).select("doc_id", "text", "n_lines", "n_removed")
+    assert sorted(rows_of(report)) == list(test_lines.brute_force(texts.items(), 75))
+
+
+def test_source_mix(spark, folder, texts):
+    docs = queries.read_table(spark, folder, "documents")
+    report = queries.source_mix(spark, folder).join(docs, "doc_id").collect()
+    words = {doc_id: len(corpus.words_of(text)) for doc_id, text in texts.items()}
+    assert sorted((row.doc_id, row.size) for row in report) == sorted(words.items())
+    sizes, taken = Counter(), Counter()
+    for row in report:
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    targets = test_mixing.exact_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
+    for row in report:
+        assert row.target == pytest.approx(float(targets[row.source]))
+        assert abs(taken[row.source] - row.target) <= max(words.values()) / 2
+        assert row.taken <= 3 * row.size
+
+
 def test_personal_data(spark, folder, texts):
     report = queries.personal_data(spark, folder).collect()
     assert len(report) == len(texts) and any(row.spans for row in report)
