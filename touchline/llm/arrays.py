@@ -65,6 +65,17 @@ def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lengths, lists.flatten().to_numpy(zero_copy_only=False)
 
 
+def packed(borders: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of each segment of ``values``. Spark copies those whole, but a list by items."""
+    buffers = [None, pa.py_buffer(borders * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+
+
+def unpacked(segments: pa.Array, kind: type) -> np.ndarray:
+    """Undo :func:`packed`: the values of all segments, end to end."""
+    return np.frombuffer(b"".join(segments.to_pylist()), kind)
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of a matrix."""
     return list_array(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
