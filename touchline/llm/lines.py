@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from touchline.scratch import materialize
 _RESULT_NAMES = ("n_lines", "n_removed")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEVELS_PER_DOUBLING = 4
+_CELLS_PER_MESSAGE = 1 << 10
 _LINE_FIELDS = {
     "number": "int",
     "high": "bigint",
@@ -148,18 +150,29 @@ def _distinct_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _rarity(texts: DataFrame, cells: int) -> np.ndarray:
-    """For each cell, the scaled logarithm of the number of words of the corpus in it."""
+    """For each cell, the scaled logarithm of the number of words of the corpus in it.
+
+    Any fixed order of words gives the same matches, so it is enough to lower A to Z here.
+    """
+    borders = np.append(np.arange(0, cells, _CELLS_PER_MESSAGE), cells)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros(cells, np.int64)
         for batch in batches:
             for rows in text_blocks(batch["text"]):
-                hashes = Texts.of(pc.utf8_lower(batch["text"][rows])).words().hashes()
+                hashes = Texts.of(batch["text"][rows]).lower().words().hashes()
                 np.add.at(counts, arrays.below(hashes, cells), 1)
+        yield borders[:-1], arrays.packed(borders, counts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        counts = np.zeros(cells, np.int64)
+        for message in chain.from_iterable(batch.to_pylist() for batch in batches):
+            part = np.frombuffer(message["counts"], np.int64)
+            counts[message["first"] : message["first"] + len(part)] += part
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    partial_counts = map_batches(texts.select("text"), count, "cell int, n bigint")
-    totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    messages = map_batches(texts.select("text"), count, "first int, counts binary")
+    totals = map_batches(messages.repartition("first"), add_up, "cell int, n bigint").toArrow()
     levels = np.zeros(cells, np.uint8)
     levels[totals["cell"].to_numpy()] = _LEVELS_PER_DOUBLING * np.log2(totals["n"].to_numpy())
     return levels
