@@ -55,6 +55,23 @@ def test_the_second_round_alone_with_hot_words_and_a_useless_rarity_table(
     assert sorted(rows_of(cleaned)) == list(brute_force(rows, percent))
 
 
+def test_a_crowd_of_variants_is_settled_with_a_few_pairs_for_each(spark, monkeypatch):
+    chance = random.Random(11)
+    original = corpus.prose(chance, 40, 100_000)
+    crowd = [original, *(corpus.edited(chance, original, 2) for _ in range(3000))]
+    verify, compared = lines._verified, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(lines, "_verified", counting)
+    rows = [(number, " ".join(line)) for number, line in enumerate(crowd)]
+    cleaned = remove_similar_lines(corpus.frame(spark, rows))
+    assert rows_of(cleaned.where("n_removed = 0").select("doc_id")) == [(0,)]
+    assert sum(compared) < 5 * len(crowd)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(5, "a b c\na b c"), (5, "a b c\na b c"), (None, "z\nc b a d"), (6, None)]
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
