@@ -82,7 +82,8 @@ def remove_contamination(
     """Cut the spans of :func:`find_contamination` out of the texts.
 
     A row goes altogether if more than ``max_hit_share`` of its words are hit. Rows without a hit,
-    null texts among them, stay as they are.
+    null texts among them, stay as they are. Texts are judged once, as given: the words that a cut
+    brings together are not matched again.
     """
     name = unused_name(docs, "findings")
     found = F.col(name)
