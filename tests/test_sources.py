@@ -10,9 +10,15 @@ from tests import odd_shop, small_shop
 from tests.support import assert_rows, physical_plan
 from touchline.functions.clock import Period
 from touchline.operators.timeline import filter_time_range
-from touchline.plans.staging import IncompleteLoadError, ingest_database, stage_sources
+from touchline.plans.staging import (
+    IncompleteLoadError,
+    ingest_database,
+    stage_sources,
+    with_session_day,
+)
 from touchline.queries.steps import default_cost
 from touchline.schemas import COSTS, SESSIONS, SOURCE_TABLES, STORED_CREDITS
+from touchline.scratch import materialize
 from touchline.sources.database import JdbcDatabase, SqliteFile
 from touchline.sources.dataset import SchemaError, scan_table
 from touchline.sources.sql import dataset_tables, run_select
@@ -50,6 +56,12 @@ def test_slices_cover_a_table_exactly_once(spark, database_file, slices):
     assert_rows(SqliteFile(database_file, slices).read(spark, COSTS), ODD_TABLES[COSTS.name])
 
 
+def test_database_tables_are_not_taken_for_small_enough_to_broadcast(spark, database_file):
+    database = SqliteFile(database_file, slices=2)
+    costs, sessions = (materialize(database.read(spark, spec)) for spec in (COSTS, SESSIONS))
+    assert "Broadcast" not in physical_plan(with_session_day(costs, sessions))
+
+
 def test_a_missing_database_or_table_is_named(spark, database_file, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.db"):
         SqliteFile(str(tmp_path / "absent.db")).read(spark, COSTS)

@@ -58,7 +58,10 @@ class SqliteFile:
                     while rows := cursor.fetchmany(_FETCH_ROWS):
                         yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
-        return spark.range(self.slices, numPartitions=self.slices).mapInArrow(read_slices, spec.ddl)
+        # Spark takes the rows to be as large as the slice numbers that they come from. Those of a
+        # range are known to be tiny, so a join would broadcast the table. An RDD has no known size.
+        numbers = spark.sparkContext.parallelize([(n,) for n in range(self.slices)], self.slices)
+        return spark.createDataFrame(numbers, "id bigint").mapInArrow(read_slices, spec.ddl)
 
     def count(self, spark: SparkSession, spec: TableSpec) -> int:
         return self._ask(spec, "count(*)")
