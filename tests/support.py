@@ -69,6 +69,21 @@ def busy_bot(spark: SparkSession, size: int) -> Inputs:
     )
 
 
+def regulars(spark: SparkSession, users: int, visits: int) -> Inputs:
+    """Made-up users who each make ``visits`` sessions on one day and an order of 2 on the next."""
+    traits = ("'2023-09-01'", "'10:00:00'", "'Paid'", "1", "0", "0")
+    sessions = spark.range(users * visits).selectExpr(
+        "sha2('s' || id, 256)", f"'u' || id % {users}", *traits
+    )
+    when = ("'2023-09-02'", "'09:00:00'")
+    orders = spark.range(users).selectExpr("'c' || id", "'u' || id", *when, "2D")
+    return Inputs(
+        sessions.toDF(*SESSIONS.columns),
+        orders.toDF(*CONVERSIONS.columns),
+        small_frame(spark, [], COSTS.ddl),
+    )
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result as tuples, with timestamps in UTC and without a zone."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
@@ -125,6 +140,17 @@ def spoil(folder: str) -> None:
 
 def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
     """The rows that ``job`` reads from files, by an event log that is written to ``folder``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, job))
+
+
+def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The rows that ``job`` writes to shuffles."""
+    tasks = task_metrics(spark, folder, job)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of ``job``, by an event log that is written to ``folder``."""
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false")
     conf.set("spark.eventLog.rolling.enabled", "false")
@@ -141,8 +167,7 @@ def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> i
         context.removeSparkListener(logger)
         logger.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def physical_plan(frame: DataFrame) -> str:
