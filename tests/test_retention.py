@@ -3,7 +3,7 @@
 import pytest
 
 from tests import small_shop
-from tests.support import Stop, assert_rows, stopping_at
+from tests.support import Stop, assert_rows, regulars, rows_shuffled, stopping_at
 from touchline.operators.bounded import small_frame
 from touchline.operators.scoring import project_attribution
 from touchline.plans.reports import refresh_report_days, store_report
@@ -36,3 +36,12 @@ def test_stops_and_a_later_cutoff_lose_and_double_nothing(spark, warehouse, shop
     assert_rows(warehouse.report.read(), small_shop.STORED_REPORT)
     refresh_report_days(warehouse, warehouse.inputs, {"2023-09-02"}, {"2023-09-01"})
     assert_rows(warehouse.report.read(), small_shop.STORED_REPORT)
+
+
+def test_the_rows_that_stay_are_rewritten_without_a_shuffle(spark, warehouse, tmp_path):
+    sessions = regulars(spark, 10, 500).sessions
+    warehouse.sessions.replace(sessions)
+    gone = sessions.where("user_id = 'u0'").select("session_id")
+    assert rows_shuffled(spark, tmp_path, lambda: warehouse.sessions.delete(gone)) < 1_000
+    left = warehouse.sessions.read().groupBy("user_id").count()
+    assert_rows(left, [(f"u{number}", 500) for number in range(1, 10)])

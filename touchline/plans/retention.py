@@ -14,10 +14,9 @@ from touchline.concurrency import together
 from touchline.functions.clock import Instant, Period, to_seconds
 from touchline.functions.kpis import amounts
 from touchline.inputs import Inputs
-from touchline.operators.bounded import key_set
+from touchline.operators.membership import KeyFilter
 from touchline.operators.reporting import AMOUNTS, channel_day, session_results
-from touchline.operators.skew import salted_join
-from touchline.operators.timeline import busy_users, conversions_in, filter_time_range
+from touchline.operators.timeline import conversions_in, filter_time_range
 from touchline.schemas import ARCHIVED_TOTALS, REPORT
 from touchline.scratch import materialize
 from touchline.sources.warehouse import Warehouse
@@ -37,14 +36,14 @@ def expire_inactive_users(warehouse: Warehouse, cutoff: Instant) -> None:
     progress = cursor.read()
     run = progress.seen.get(_FINISHED_RUNS, 0)
     if _DELETING in progress.seen:
-        _delete(warehouse, _expired(warehouse.inputs, progress.position))
+        _delete(warehouse, *_expired(warehouse, progress.position))
         run += 1
         cursor.move(progress.position, {_FINISHED_RUNS: run})
 
-    expired = _expired(warehouse.inputs, to_seconds(cutoff))
+    expired, session_ids = _expired(warehouse, to_seconds(cutoff))
     warehouse.log(ARCHIVED_TOTALS).write(_totals(warehouse, expired), run)
     cursor.move(cutoff, {_FINISHED_RUNS: run, _DELETING: 1})
-    _delete(warehouse, expired)
+    _delete(warehouse, expired, session_ids)
     cursor.move(cutoff, {_FINISHED_RUNS: run + 1})
 
 
@@ -61,30 +60,27 @@ def _totals(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     return per_day.agg(F.count("*").alias("sessions"), *amounts(*AMOUNTS))
 
 
-def _expired(inputs: Inputs, cutoff: int) -> Inputs:
-    """The sessions and orders of inactive users. Deleting them makes nobody else inactive."""
-    recent = Period.since(cutoff)
+def _expired(warehouse: Warehouse, cutoff: int) -> tuple[Inputs, KeyFilter]:
+    """Inactive users' rows and their session ids. Deleting them makes nobody else inactive."""
+    inputs, recent = warehouse.inputs, Period.since(cutoff)
     visitors = filter_time_range(inputs.sessions, recent).select("user_id")
     buyers = conversions_in(inputs.conversions, recent).select("user_id")
-    active = key_set(visitors.union(buyers))
-    busy = busy_users(inputs.sessions, inputs.conversions)
-    sessions, conversions = (
-        materialize(salted_join(table, active, busy, salt_by=key, how="left_anti"))
-        for table, key in ((inputs.sessions, "session_id"), (inputs.conversions, "conv_id"))
-    )
-    return Inputs(sessions, conversions, inputs.costs)
+    active = KeyFilter.of(visitors.union(buyers), inputs.sessions, inputs.conversions)
+    sessions, conversions = active.outside(inputs.sessions), active.outside(inputs.conversions)
+    naming = (inputs.sessions, inputs.costs, warehouse.credits.read())
+    session_ids = KeyFilter.of(sessions.select("session_id"), *naming)
+    return Inputs(sessions, materialize(conversions), session_ids.inside(inputs.costs)), session_ids
 
 
-def _delete(warehouse: Warehouse, expired: Inputs) -> None:
+def _delete(warehouse: Warehouse, expired: Inputs, sessions: KeyFilter) -> None:
     """Costs and credits go first, since a rerun can only find them through sessions and orders."""
-    sessions = key_set(expired.sessions.select("session_id"))
-    orders = key_set(expired.conversions.select("conv_id"))
+    credits = warehouse.credits
+    naming = (warehouse.conversions.read(), credits.read())
+    orders = KeyFilter.of(expired.conversions.select("conv_id"), *naming)
 
     def delete_credits() -> None:
-        strays = warehouse.credits.read().join(sessions, "session_id", "left_semi")
-        touched = materialize(strays.select("conv_id").union(orders).distinct())
-        theirs = warehouse.credits.read_orders(touched).join(orders, "conv_id", "left_anti")
-        warehouse.credits.upsert(theirs.join(sessions, "session_id", "left_anti"), touched)
+        strays = materialize(orders.outside(sessions.inside(credits.read())).select("conv_id"))
+        credits.upsert(sessions.outside(credits.read_orders(strays)), strays.union(orders.keys))
 
     together(warehouse.spark, delete_credits, lambda: warehouse.costs.delete(sessions))
     together(

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.bounded import small_frame
 
+# Ids make up most of every table. They hardly repeat, so Snappy would leave them at full size.
+COMPRESSION = "zstd"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -44,7 +47,7 @@ def read_partitions(
 def overwrite_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
     """Replace the partitions that get a row, once all tasks have succeeded. Others stay."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(folder)
+    writer.partitionBy(*columns).parquet(folder, compression=COMPRESSION)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

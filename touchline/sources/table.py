@@ -115,9 +115,14 @@ class Table:
         self._write(rows, totals)
         return sum(sizes.values())
 
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows that match one of the distinct ``keys``, rewriting only their days."""
-        self._write(*self._survivors(self.read_by_day(), KeyFilter(keys), set()))
+    def delete(self, keys: DataFrame | KeyFilter) -> None:
+        """Remove the rows that match one of ``keys``, rewriting only their days.
+
+        The rows that stay come from files of one day each, so they are written without a shuffle.
+        """
+        stored = self.read_by_day()
+        outdated = keys if isinstance(keys, KeyFilter) else KeyFilter.of(keys, stored)
+        self._overwrite(*self._survivors(stored, outdated, set()))
 
     def _stage(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Compute and validate rows in the table's form, and count them per day."""
@@ -145,6 +150,16 @@ class Table:
         return outdated.outside(stored.where(F.col(DAY).isin(list(sizes)))), sizes
 
     def _write(self, rows: DataFrame, sizes: dict[str, int]) -> None:
+        """Bring the rows of each day together, and :meth:`_overwrite` those days."""
+        # Small days get one file each. Rebalancing splits large ones by size.
+        if max(sizes.values(), default=0) > small_group_rows(self.spark):
+            rows = rows.hint("rebalance", DAY)
+        elif sizes:
+            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartition(tasks, DAY)
+        self._overwrite(rows, sizes)
+
+    def _overwrite(self, rows: DataFrame, sizes: dict[str, int]) -> None:
         """Put ``rows`` in place of the days in ``sizes``, which counts the rows of each."""
         if not sizes:
             self.create()
@@ -153,12 +168,6 @@ class Table:
         emptied = [day for day, size in sizes.items() if size == 0]
         if emptied:
             rows = rows.unionByName(self._blank_rows(emptied))
-        # Small days get one file each. Rebalancing splits large ones by size.
-        if max(sizes.values()) <= small_group_rows(self.spark):
-            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-            rows = rows.repartition(tasks, DAY)
-        else:
-            rows = rows.hint("rebalance", DAY)
         files.overwrite_partitions(rows, self.path, DAY)
         log.info("%s: wrote %d rows in %d day(s)", self.spec.name, sum(sizes.values()), len(sizes))
 
