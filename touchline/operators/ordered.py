@@ -53,6 +53,11 @@ def minimum(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
+def maximum(value: Column) -> Fold:
+    """The largest value."""
+    return Fold(value, F.max, F.greatest)
+
+
 def nearest(value: Column) -> Fold:
     """The non-null value closest to the current row."""
     return Fold(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, positional=True)
@@ -125,6 +130,10 @@ class OrderedGroups:
         """Keep the rows that meet ``condition``."""
         return self._map(lambda rows: rows.where(condition))
 
+    def aggregated(self, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate by ``columns``, which include the keys. Only hot groups are shuffled again."""
+        return self._map(lambda rows: rows.groupBy(*columns).agg(*aggregates)).rows
+
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         blocked = None if self.blocked is None else step(self.blocked)
         return replace(self, whole=step(self.whole), blocked=blocked)

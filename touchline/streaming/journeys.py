@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import together
 from touchline.functions.clock import DAY, day_label, timestamp_day, utc_date
-from touchline.operators.bounded import key_set, narrowed
+from touchline.operators.bounded import narrowed
 from touchline.operators.journeys import join_prior_sessions
-from touchline.operators.skew import salted_join
+from touchline.operators.membership import KeyFilter
+from touchline.operators.ordered import OrderedGroups, maximum
 from touchline.operators.timeline import (
     busy_users,
     is_closer,
@@ -121,29 +122,38 @@ def track_open_journeys(
     memory = warehouse.log(OPEN_EVENTS)
 
     def update(events: DataFrame, batch_id: int) -> None:
-        events, users = events.select(*OPEN_EVENTS.columns), key_set(events.select("user_id"))
         compacted_at = (batch_id - 1) // compact_every * compact_every
         known = memory.read().where(F.col(BATCH).between(compacted_at, batch_id - 1)).drop(BATCH)
-        theirs = salted_join(known, users, busy_users(known), salt_by="ts", how="left_semi")
-        current = materialize(_open_events(materialize(theirs.unionByName(events))))
+        users = KeyFilter.of(events.select("user_id"), known)
         if batch_id and batch_id % compact_every == 0:
-            memory.write(_open_events(known.unionByName(events)), batch_id)
+            remembered = materialize(_open_events(known, events))
+            current = users.marked(remembered, "mentioned").where("mentioned OR delivered")
         else:
-            memory.write(current.intersect(events), batch_id)
-        table.upsert(_open_journeys(current), OPEN_JOURNEYS.key, also_remove=users)
+            current = materialize(_open_events(users.inside(known), events))
+            remembered = current.where("delivered")
+        memory.write(remembered, batch_id)
+        # Only a buyer can be left with nothing open. All other users get a new row.
+        buyers = current.where(~is_session())
+        table.upsert(_open_journeys(current), OPEN_JOURNEYS.key, also_remove=buyers)
 
     drain(warehouse, "open_journeys", _events(warehouse, sessions, orders), update)
     return table
 
 
-def _open_events(events: DataFrame) -> DataFrame:
-    """Once each, a user's last order and the sessions that it does not come strictly after."""
-    ordered = events.where(~is_session()).groupBy("user_id").agg(F.max("ts").alias("ordered"))
+def _open_events(known: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Once each, a user's last order and the sessions that it does not come strictly after.
+
+    ``delivered`` marks those in ``delivery``. One shuffle by user serves all of this.
+    """
+    events = known.withColumn("delivered", F.lit(False)).unionByName(
+        delivery.select(*OPEN_EVENTS.columns, F.lit(True).alias("delivered"))
+    )
+    order_time = F.when(~is_session() & F.col("user_id").isNotNull(), F.col("ts"))
     return (
-        salted_join(events, ordered, busy_users(events), salt_by="ts", how="left")
+        OrderedGroups.of(events, ["user_id"], ["ts", "session_id"], busy_users(events))
+        .overall(ordered=maximum(order_time))
         .where(F.col("ordered").isNull() | (F.col("ts") >= F.col("ordered")))
-        .select(*OPEN_EVENTS.columns)
-        .distinct()
+        .aggregated(OPEN_EVENTS.columns, F.max("delivered").alias("delivered"))
     )
 
 
