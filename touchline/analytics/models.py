@@ -19,6 +19,7 @@ from touchline.operators.channels import channel_timeline, journey_channels
 from touchline.operators.ordered import count, nearest, total
 from touchline.operators.reporting import add_spend, channel_day, join_session_costs
 from touchline.operators.scoring import EQUAL_WEIGHTS, PhaseWeights, score_rows
+from touchline.operators.skew import small_tasks
 from touchline.operators.timeline import (
     busy_users,
     buyer_timeline,
@@ -32,6 +33,7 @@ from touchline.operators.timeline import (
     timed_sessions,
     with_conversion_time,
 )
+from touchline.scratch import materialize
 
 DIRECT_CHANNEL = "Typed Address"
 
@@ -230,20 +232,24 @@ def _channels_within(
 
     A marker at the order and one at the start of each look-back read the channel's running
     counts; their differences describe the sessions in between.
+
+    Tasks are sized by rows. Markers compress well and are sorted several times, so Spark, which
+    goes by compressed bytes, would give a task many times the memory that it aims for.
     """
-    days = F.col("lookback_days")
-    markers = (
-        journey_channels(sessions, conversions)
-        .withColumn("lookback_days", F.explode(F.lit([0, *lookback_days])))
-        .withColumn("ts", F.col("ts") - days.cast("bigint") * DAY_SECONDS)
+    spark, days, offsets = sessions.sparkSession, F.col("lookback_days"), [0, *lookback_days]
+    orders = materialize(journey_channels(sessions, conversions).drop("conv_date", "conv_time"))
+    marker_rows = len(offsets) * (orders.agg(F.sum(F.size("channels"))).first()[0] or 0)
+    markers = orders.withColumn("lookback_days", F.explode(F.lit(offsets))).withColumn(
+        "ts", F.col("ts") - days.cast("bigint") * DAY_SECONDS
     )
+    tasks = small_tasks(spark, marker_rows + sessions.count())
     visit = nearest(F.when(is_session(), F.struct("ts", "session_id")))
     readings = (
-        channel_timeline(sessions, conversions, markers)
+        channel_timeline(sessions, conversions, markers, tasks)
         .before(**engagement_counts(), last=visit)
         .after(first=visit)
         .rows.where(is_order())
-        .repartition("conv_id")
+        .repartition(small_tasks(spark, marker_rows), "conv_id")
     )
     from_order = Window.partitionBy("conv_id", "channel_name").orderBy(days)
     between = {name: F.first(name).over(from_order) - F.col(name) for name in engagement_counts()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,17 @@ def journey_channels(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def channel_timeline(
-    sessions: DataFrame, conversions: DataFrame, orders: DataFrame
+    sessions: DataFrame, conversions: DataFrame, orders: DataFrame, tasks: int | None = None
 ) -> OrderedGroups:
-    """One timeline per user and channel, with each of ``orders`` in those of its ``channels``."""
+    """One timeline per user and channel, with each of ``orders`` in those of its ``channels``.
+
+    Ordinary users are spread over ``tasks``, or over as many as Spark chooses.
+    """
     markers = orders.withColumn("channel_name", F.explode("channels")).drop("channels")
     busy = busy_users(sessions, conversions)
     timeline = merge_timeline(timed_sessions(sessions), markers, busy, ("user_id", "channel_name"))
+    if tasks:
+        timeline = replace(timeline, whole=timeline.whole.repartition(tasks, "user_id"))
     return skip_non_buyers(timeline, conversions)
 
 
