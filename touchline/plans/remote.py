@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import evaluated_once
-from touchline.operators.bounded import key_set
+from touchline.operators.bounded import broadcast_if_small, key_set
 from touchline.operators.journeys import Journeys
 from touchline.operators.scoring import SCORED_COLUMNS, Scorer
+from touchline.operators.skew import small_group_rows
 from touchline.plans.credit_loads import log_partial_errors
 from touchline.schemas import TableSpec
 from touchline.scratch import fresh_folder, materialize
@@ -32,6 +33,10 @@ from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A session is several times larger as JSON than as a row, so a task takes fewer of them.
+_LANES_PER_SMALL_GROUP = 8
+_LANES_PER_TASK = 2
+
 OVERSIZE_JOURNEYS = TableSpec(
     "oversize_journeys", {"conv_id": "string", "sessions": "bigint"}, key=("conv_id",)
 )
@@ -103,8 +108,9 @@ class RemoteScorer:
 
     def _pack(self, encoded: DataFrame) -> DataFrame:
         """Requests with their ``journeys``, and those journeys' sessions as ``asked``."""
-        once = encoded.dropDuplicates(["journey_key"])
-        chunks = chunk_journeys(once, self.service.limits, apart="run").groupBy("run", "chunk_id")
+        lanes = _in_lanes(encoded.dropDuplicates(["journey_key"]))
+        chunked = chunk_journeys(lanes, self.service.limits, apart="lane", bounded=True)
+        chunks = chunked.groupBy("lane", "chunk_id")
         body = request_body(F.col("listings"), self.service.redistribution)
         return materialize(
             chunks.agg(
@@ -199,3 +205,13 @@ def write_daily_requests(
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("conv_date").text(warehouse.folder("requests"))
     return requests
+
+
+def _in_lanes(encoded: DataFrame) -> DataFrame:
+    """Partition journeys by ``lane``: a share of one run, with a bounded number of sessions."""
+    lane_sessions = small_group_rows(encoded.sparkSession) // _LANES_PER_SMALL_GROUP + 1
+    load = (F.sum("sessions") / lane_sessions).alias("load")
+    runs = broadcast_if_small(encoded.groupBy("run").agg(load))
+    tasks = math.ceil((runs.agg(F.sum("load")).first()[0] or 1) / _LANES_PER_TASK)
+    lane = F.concat_ws(":", "run", F.pmod(F.xxhash64("journey_key"), F.ceil("load")))
+    return encoded.join(runs, "run").withColumn("lane", lane).repartition(tasks, "lane")

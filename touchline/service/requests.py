@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import quotient
 from touchline.operators.journeys import Journeys, flag_converting_session, journey_fields
 from touchline.operators.ordered import OrderedGroups, total
-from touchline.operators.skew import find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.scratch import materialize
 from touchline.semantics import Semantics
 
@@ -40,7 +40,11 @@ DEFAULT_LIMITS = RequestLimits()
 
 
 def chunk_journeys(
-    orders: DataFrame, limits: RequestLimits = DEFAULT_LIMITS, apart: str | None = None
+    orders: DataFrame,
+    limits: RequestLimits = DEFAULT_LIMITS,
+    apart: str | None = None,
+    *,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add ``oversize`` and ``chunk_id`` to rows that have conv_id and a journey's ``sessions``.
 
@@ -48,23 +52,26 @@ def chunk_journeys(
     laid end to end in conv_id order, and the line is cut at a stride that leaves room for the
     heaviest of them to overhang. Chunks thus depend on the rows alone and not on partitioning,
     and on average they are at least half full. Heavier journeys travel alone. If a column is named
-    in ``apart``, each of its values is packed and numbered on its own.
+    in ``apart``, each of its values is packed and numbered on its own. ``bounded`` promises that
+    each fits a task. Rows that are partitioned by it are then packed where they are.
     """
     capacity = limits.max_journeys * limits.max_sessions
     weight = F.greatest(F.col("sessions") * limits.max_journeys, F.lit(limits.max_sessions))
     stride = F.when(weight == limits.max_sessions, capacity)
     for heaviest in (capacity // parts for parts in _SIZE_CLASSES):
         stride = stride.when(weight <= heaviest, capacity - heaviest)
-    classed = materialize(orders.withColumn("_stride", stride.otherwise(0)))
+    classed = orders.withColumn("_stride", stride.otherwise(0))
+    line = (apart, "_stride") if apart else ("_stride",)
+    if bounded:
+        lined_up = _lined_up(classed, line, weight, HotKeys(line, {}))
+    else:
+        lined_up = _lined_up(materialize(classed), line, weight)
     number = quotient(F.col("_offset"), F.greatest("_stride", F.lit(1)))
     chunk_id = F.when(F.col("_stride") > 0, F.concat_ws("-", "_stride", number)).otherwise(
         F.concat(F.lit("single-"), "conv_id")
     )
-    return (
-        _lined_up(classed, [apart, "_stride"] if apart else ["_stride"], weight)
-        .withColumns({"oversize": limits.exceeded(), "chunk_id": chunk_id})
-        .drop("_stride", "_offset")
-    )
+    chunked = lined_up.withColumns({"oversize": limits.exceeded(), "chunk_id": chunk_id})
+    return chunked.drop("_stride", "_offset")
 
 
 def number_daily_requests(orders: DataFrame, max_journeys: int) -> DataFrame:
@@ -125,7 +132,10 @@ def _listing(semantics: Semantics | str) -> Column:
     return F.btrim(F.to_json(in_order, {"ignoreNullFields": "false"}), F.lit("[]"))
 
 
-def _lined_up(orders: DataFrame, line: Sequence[str], weight: Column) -> DataFrame:
+def _lined_up(
+    orders: DataFrame, line: Sequence[str], weight: Column, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``_offset``: the total weight of the orders with a smaller conv_id in the same line."""
-    lines = OrderedGroups.of(orders, line, ["conv_id"], find_hot_keys(orders, line))
+    hot = find_hot_keys(orders, line) if hot is None else hot
+    lines = OrderedGroups.of(orders, line, ["conv_id"], hot)
     return lines.before(_offset=total(weight)).rows
