@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 
 from tests import small_shop
-from tests.support import answer, assert_rows, rows_of
+from tests.support import answer, assert_rows, physical_plan, rows_of
 from touchline.operators.scoring import project_attribution, score_journeys
 from touchline.plans import coded
 from touchline.plans.attribution import run_attribution, store_credits
@@ -22,7 +22,7 @@ from touchline.plans.remote import (
     RemoteScorer,
 )
 from touchline.semantics import Semantics
-from touchline.service.client import ScoringService, http_transport
+from touchline.service.client import ScoringService, http_transport, score_remote
 from touchline.service.requests import RequestLimits
 from touchline.service.responses import ScoringError
 from touchline.sources.warehouse import Warehouse
@@ -134,6 +134,20 @@ def test_journeys_that_a_partial_success_leaves_out_are_listed(warehouse, shop,
     assert_rows(warehouse.table(UNSCORED_JOURNEYS).read(), [("c4",)])
 
 
+def test_credits_reach_their_sessions_in_whatever_order_they_are_listed(warehouse, shop, calls):
+    service = answering(calls, answer(*reversed(small_shop.CREDITS)))
+    store_credits(warehouse, shop.inputs, RemoteScorer(warehouse, service))
+    assert_rows(project_attribution(warehouse.credits.read()), small_shop.CREDITS)
+
+
+def test_requests_and_answers_meet_without_a_shuffle(spark, calls):
+    columns = ("string(id) AS request_key", "'?' AS body", "array(id) AS asked")
+    answers = score_remote(spark.range(0, 9, 1, 4).selectExpr(*columns), answering(calls, "!"))
+    assert "Exchange" not in physical_plan(answers)
+    assert answers.rdd.getNumPartitions() == 2
+    assert_rows(answers.drop("received_at"), [(str(n), [n], "!", None) for n in range(9)])
+
+
 def test_one_more_order_sends_only_its_own_journey(warehouse, shop, calls):
     scorer = RemoteScorer(warehouse, last_touch_service(calls, limits=RequestLimits()))
     fewer = replace(shop.inputs, conversions=shop.conversions.where("conv_id <> 'c1'"))

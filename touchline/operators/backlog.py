@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.inputs import Inputs
 from touchline.operators.journeys import Journeys, build_journeys
+from touchline.operators.membership import KeyFilter
 from touchline.operators.ordered import count, minimum, nearest
 from touchline.operators.ranges import Backlog
 from touchline.operators.reporting import AMOUNTS, channel_day, coded_amounts, join_session_costs
@@ -40,8 +41,11 @@ def backlog_report(
 
 def backlog_journeys(inputs: Inputs, backlog: Backlog, runs: int) -> Journeys:
     """The journeys of the next ``runs`` coded runs side by side, for any scorer to take at once."""
-    sessions = with_session_time(filter_time_range(inputs.sessions, backlog.period(0, runs - 1)))
-    visits, conversions = _in_runs(sessions, backlog, runs), inputs.conversions
+    period = backlog.period(0, runs - 1)
+    sessions = with_session_time(filter_time_range(inputs.sessions, period))
+    conversions = inputs.conversions
+    buyers = KeyFilter.of(conversions.select("user_id"), period.prune(inputs.sessions))
+    visits = _in_runs(buyers.inside(sessions), backlog, runs)
     active = visits.select("user_id", "run").distinct()
     orders = salted_join(conversions, active, busy_users(conversions), salt_by="conv_id")
 

@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import evaluated_once
+from touchline.functions.expressions import evaluated_once, quotient
 from touchline.operators.bounded import broadcast_if_small, key_set
 from touchline.operators.journeys import Journeys
-from touchline.operators.scoring import SCORED_COLUMNS, Scorer
+from touchline.operators.membership import KeyFilter
+from touchline.operators.scoring import Scorer
 from touchline.operators.skew import small_group_rows
 from touchline.plans.credit_loads import log_partial_errors
 from touchline.schemas import TableSpec
@@ -29,6 +30,7 @@ from touchline.service.requests import (
     request_body,
 )
 from touchline.service.responses import ScoringError, answer_fault, parse_bodies, require_accepted
+from touchline.sources.files import COMPRESSION
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,8 @@ log = logging.getLogger(__name__)
 _LANES_PER_SMALL_GROUP = 8
 _LANES_PER_TASK = 2
 
+_STRETCHES_PER_WAVE = 100
+
 OVERSIZE_JOURNEYS = TableSpec(
     "oversize_journeys", {"conv_id": "string", "sessions": "bigint"}, key=("conv_id",)
 )
@@ -90,8 +94,7 @@ class RemoteScorer:
         encoded = materialize(self._encode(sendable))
         for wave in self._waves(self._pack(self._unanswered(encoded))):
             self._send(wave)
-        credits = self._stored_credits(encoded.select("conv_id", "order_id", "journey_key"))
-        scores = credits.join(sendable.rows().select(*SCORED_COLUMNS), ["conv_id", "session_id"])
+        scores = self._stored_scores(encoded.select("conv_id", "order_id", "journey_key", "visits"))
         if self.fallback is None or self.send_oversize:
             return scores
         others = self.fallback(journeys.where(limits.exceeded()))
@@ -104,57 +107,69 @@ class RemoteScorer:
 
     def _unanswered(self, encoded: DataFrame) -> DataFrame:
         stored = self.warehouse.log(SERVICE_ANSWERS).read()
-        return encoded.join(stored.select(F.inline("journeys")), "journey_key", "left_anti")
+        answered = stored.select(F.explode("journeys.journey_key").alias("journey_key"))
+        return encoded if stored.isEmpty() else KeyFilter.of(answered, encoded).outside(encoded)
 
     def _pack(self, encoded: DataFrame) -> DataFrame:
         """Requests with their ``journeys``, and those journeys' sessions as ``asked``."""
-        lanes = _in_lanes(encoded.dropDuplicates(["journey_key"]))
+        lanes = _in_lanes(_once_each(encoded))
         chunked = chunk_journeys(lanes, self.service.limits, apart="lane", bounded=True)
         chunks = chunked.groupBy("lane", "chunk_id")
         body = request_body(F.col("listings"), self.service.redistribution)
+        asked = F.struct("order_id", F.col("visits.session_id").alias("session_ids"))
         return materialize(
             chunks.agg(
                 F.sort_array(F.collect_list("listing")).alias("listings"),
                 F.collect_list(F.struct("order_id", "journey_key")).alias("journeys"),
-                F.collect_list(F.struct("order_id", "session_ids")).alias("asked"),
+                F.collect_list(asked).alias("asked"),
             )
             .select(body.alias("body"), "journeys", "asked")
             .withColumn("request_key", F.sha2(F.to_json(F.sort_array("journeys")), 256))
         )
 
-    def _stored_credits(self, wanted: DataFrame) -> DataFrame:
-        """The credits that the stored answers give these journeys. The unscored ones are listed."""
+    def _stored_scores(self, wanted: DataFrame) -> DataFrame:
+        """These journeys' rows with credit from the stored answers. The unscored ones are listed.
+
+        A stored answer scores each session of a journey once, or none of them. In the order of
+        their session ids, its credits therefore line up with the journey's ``visits``.
+        """
         stored = self.warehouse.log(SERVICE_ANSWERS).read()
         listed = stored.select("request_key", F.inline("journeys"))
         keys = key_set(listed.join(wanted, "journey_key", "left_semi").select("request_key"))
 
-        def with_scores(journey: Column) -> Column:
+        def with_credits(journey: Column) -> Column:
             own = F.filter("scores", lambda score: score["conv_id"] == journey["order_id"])
-            return journey.withField("own", own)
+            credits = F.sort_array(own)["credit"].alias("credits")
+            return F.struct(journey["journey_key"].alias("journey_key"), credits)
 
         answered = materialize(
             parse_bodies(stored.join(keys, "request_key", "left_semi"), self.service.credit_field)
             .select("journeys", evaluated_once(F.col("scores")).alias("scores"))
-            .select(F.inline(F.transform("journeys", with_scores)))
-            .join(wanted, ["journey_key", "order_id"])
+            .select(F.inline(F.transform("journeys", with_credits)))
+            .join(wanted, "journey_key")
         )
         table = self.warehouse.table(UNSCORED_JOURNEYS)
-        orders = answered.select(F.col("order_id").alias("conv_id"), "own")
-        left_out = orders.where(F.size("own") == 0).drop("own").distinct()
+        orders = answered.select(F.col("order_id").alias("conv_id"), "credits")
+        left_out = orders.where(F.size("credits") == 0).drop("credits").distinct()
         if count := table.upsert(left_out, ["conv_id"], also_remove=orders):
             log.warning("the service left %d journey(s) unscored; see %s", count, table.path)
-        scores = answered.select("conv_id", F.explode("own").alias("score"))
-        return scores.select("conv_id", "score.session_id", "score.credit")
+        return (
+            answered.where(F.size("credits") > 0)
+            .select("conv_id", F.inline(F.arrays_zip("visits", "credits")))
+            .select("conv_id", "visits.*", F.col("credits").alias("credit"))
+        )
 
     def _waves(self, pending: DataFrame) -> list[DataFrame]:
         """Deal requests into waves. Several waves are stored apart, so each reads only its own."""
         count = math.ceil(pending.count() / self.wave_size)
         if count <= 1:
             return [pending] * count
-        spark, wave = self.warehouse.spark, F.pmod(F.xxhash64("request_key"), F.lit(count))
+        # Neighbouring requests share a wave, so a task writes few files without any shuffle.
+        spark, length = self.warehouse.spark, self.wave_size // _STRETCHES_PER_WAVE + 1
+        stretch = quotient(F.monotonically_increasing_id(), length)
         folder = fresh_folder(spark, "waves")
-        dealt = pending.withColumn("wave", wave).hint("rebalance", "wave")
-        dealt.write.partitionBy("wave").parquet(folder)
+        dealt = pending.withColumn("wave", F.pmod(F.xxhash64(stretch), F.lit(count)))
+        dealt.write.partitionBy("wave").parquet(folder, compression=COMPRESSION)
         stored = spark.read.schema(dealt.schema).parquet(folder)
         return [stored.where(F.col("wave") == number) for number in range(count)]
 
@@ -164,7 +179,6 @@ class RemoteScorer:
         fault = F.when(F.col("failure").isNull(), answer_fault("asked")).otherwise("undelivered")
         parsed = materialize(
             parse_bodies(answers, self.service.credit_field)
-            .join(requests.drop("body"), "request_key")
             .withColumn("fault", fault)
             .withColumn("outcome", F.coalesce("fault", "outcome"))
             .withColumn("accepted", F.col("fault").isNull())
@@ -207,6 +221,18 @@ def write_daily_requests(
     return requests
 
 
+def _once_each(encoded: DataFrame) -> DataFrame:
+    """One journey per journey_key. Only those whose key's hash is repeated are shuffled for it."""
+    hashed = F.xxhash64("journey_key")
+    copies = encoded.groupBy(hashed.alias("repeated")).count()
+    repeated = broadcast_if_small(copies.where("count > 1").select("repeated"))
+    if repeated.isEmpty():
+        return encoded
+    suspect = hashed == F.col("repeated")
+    firsts = encoded.join(repeated, suspect, "left_semi").dropDuplicates(["journey_key"])
+    return encoded.join(repeated, suspect, "left_anti").unionByName(materialize(firsts))
+
+
 def _in_lanes(encoded: DataFrame) -> DataFrame:
     """Partition journeys by ``lane``: a share of one run, with a bounded number of sessions."""
     lane_sessions = small_group_rows(encoded.sparkSession) // _LANES_PER_SMALL_GROUP + 1

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.service.requests import DEFAULT_LIMITS, RequestLimits
 
@@ -27,6 +28,9 @@ NOT_SENT = "not sent: the service seems to be down"
 _TOO_MANY_REQUESTS = 429
 _FIRST_SERVER_ERROR = 500
 
+# With this many partitions of requests for each sender, all have work without a shuffle.
+_PARTITIONS_PER_SENDER = 2
+
 
 @dataclass(frozen=True)
 class ScoringService:
@@ -78,7 +82,7 @@ def http_transport(url: str, timeout_seconds: float = 60.0) -> Transport:
 
 
 def score_remote(requests: DataFrame, service: ScoringService) -> DataFrame:
-    """Send each request's ``body``; return request_key, received_at, body and failure.
+    """Send each request's ``body``; return its other columns, received_at, body and failure.
 
     A request that cannot be delivered yields a null body and the ``failure``, so that the other
     answers are not lost with it. Every evaluation sends again: store the result before using it.
@@ -98,17 +102,19 @@ def score_remote(requests: DataFrame, service: ScoringService) -> DataFrame:
         return None, failure
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(("request_key", "body", "failure"), pa.string()))
         misses = 0
         for batch in batches:
-            for request_key, body in zip(batch["request_key"], batch["body"], strict=True):
+            others = batch.drop_columns(["body"])
+            for row, body in enumerate(batch["body"]):
                 answer, failure = send(body.as_py()) if misses < patience else (None, NOT_SENT)
                 misses = misses + 1 if failure else 0
-                yield pa.record_batch([[request_key.as_py()], [answer], [failure]], schema=schema)
-
-    return (
-        requests.select("request_key", "body")
-        .repartition(service.concurrency, "request_key")
-        .mapInArrow(send_all, "request_key string, body string, failure string")
-        .withColumn("received_at", F.current_timestamp())
-    )
+                answered = others.take([row]).append_column("body", pa.array([answer], pa.string()))
+                yield answered.append_column("failure", pa.array([failure], pa.string()))
+
+    if requests.rdd.getNumPartitions() >= _PARTITIONS_PER_SENDER * service.concurrency:
+        dealt = requests.coalesce(service.concurrency)
+    else:
+        dealt = requests.repartition(service.concurrency, "request_key")
+    added = StructType.fromDDL("body string, failure string")
+    schema = StructType([*requests.drop("body").schema, *added])
+    return dealt.mapInArrow(send_all, schema).withColumn("received_at", F.current_timestamp())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import quotient
 from touchline.operators.journeys import Journeys, flag_converting_session, journey_fields
 from touchline.operators.ordered import OrderedGroups, total
-from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.operators.scoring import SCORED_COLUMNS
+from touchline.operators.skew import HotKeys, find_hot_keys, small_tasks
 from touchline.scratch import materialize
 from touchline.semantics import Semantics
 
@@ -105,14 +106,22 @@ def encode_requests(
 
 
 def encode_journeys(journeys: Journeys, semantics: Semantics | str = Semantics.SPEC) -> DataFrame:
-    """Per journey its ``run``, ``order_id``, ``sessions``, ``session_ids`` and JSON ``listing``."""
+    """Per journey its ``run``, ``order_id``, ``sessions``, ``visits`` and JSON ``listing``.
+
+    ``visits`` holds what a scorer keeps of each journey row, in the order of the session ids.
+    """
+    details = (name for name in SCORED_COLUMNS if name not in ("conv_id", "session_id"))
+    visits = F.sort_array(F.collect_list(F.struct("session_id", *details)))
     rows = flag_converting_session(journeys.rows()).withColumns(
         {"journey": F.col("conv_id"), "run": journeys.run, "conv_id": journeys.order_id}
     )
+    # Plain rows are smaller to shuffle than half-built lists, which repeat their ids.
+    sessions = journeys.orders.agg(F.sum("sessions")).first()[0] or 0
     return (
-        rows.groupBy("journey", "run", "conv_id")
-        .agg(F.count("*"), F.collect_list("session_id"), _listing(semantics))
-        .toDF("conv_id", "run", "order_id", "sessions", "session_ids", "listing")
+        rows.repartition(small_tasks(rows.sparkSession, sessions), "journey")
+        .groupBy("journey", "run", "conv_id")
+        .agg(F.count("*"), visits, _listing(semantics))
+        .toDF("conv_id", "run", "order_id", "sessions", "visits", "listing")
     )
 
 
