@@ -9,6 +9,7 @@ from tests.llm import corpus
 from tests.support import rows_of
 from touchline.llm import lines
 from touchline.llm.lines import LineSimilarity, remove_similar_lines
+from touchline.llm.tasks import map_batches
 
 
 def brute_force(rows, percent):
@@ -79,3 +80,19 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     expected = [(5, "a b c", 1), (None, "z", 1), (6, None, 0)]
     assert Counter(rows_of(cleaned.select("doc_id", "text", "n_removed"))) == Counter(expected)
     corpus.assert_extras_survive(cleaned)
+
+
+def test_long_rows_reach_python_in_small_batches_during_the_join(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, search, sizes = spark.conf.get(setting), lines.possible_partners, []
+
+    def probing(*arguments):
+        long_rows = spark.range(0, 400, 1, 1).selectExpr("repeat('x', 50000 + int(id))")
+        batches = map_batches(long_rows, lambda given: ([[x.nbytes]] for x in given), "size bigint")
+        sizes.extend(size for (size,) in rows_of(batches))
+        return search(*arguments)
+
+    monkeypatch.setattr(lines, "possible_partners", probing)
+    remove_similar_lines(corpus.frame(spark, [(1, "a b")]), LineSimilarity(rarity_cells=16))
+    assert max(sizes) < 4_000_000 < sum(sizes)
+    assert spark.conf.get(setting) == before
