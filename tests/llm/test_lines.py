@@ -1,13 +1,14 @@
 """Similar lines, against a comparison of every line with all before it."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tests.llm import corpus
-from tests.support import rows_of
-from touchline.llm import lines
+from tests.support import physical_plan, rows_of
+from touchline.llm import lines, word_sets
 from touchline.llm.lines import LineSimilarity, remove_similar_lines
 from touchline.llm.tasks import map_batches
 
@@ -73,6 +74,54 @@ def test_a_crowd_of_variants_is_settled_with_a_few_pairs_for_each(spark, monkeyp
     assert sum(compared) < 5 * len(crowd)
 
 
+def test_a_crowd_without_likely_partners_needs_one_pair_for_each_line(spark, monkeypatch):
+    shared = " ".join(f"w{number}" for number in range(40))
+    rows = [(number, f"{shared} own{number}") for number in range(300)]
+    likely, verify, compared = lines.likely_partners, lines._verified, []
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(lines, "likely_partners", lambda *x: likely(*x).limit(0))
+    monkeypatch.setattr(lines, "_verified", counting)
+    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(rarity_cells=4096))
+    assert rows_of(cleaned.where("n_removed = 0").select("doc_id")) == [(0,)]
+    assert sum(compared) == len(rows) - 1
+
+
+def test_no_match_is_lost_to_rough_word_counts_or_a_false_closest_partner(spark, monkeypatch):
+    closest = lines.closest_partners
+
+    def misled(*arguments):
+        return closest(*arguments).selectExpr("later", "if(others, 0, earlier) earlier", "others")
+
+    monkeypatch.setattr(word_sets, "_COUNTED_BYTES", 20_000)
+    monkeypatch.setattr(lines, "closest_partners", misled)
+    rows = variants()
+    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(rarity_cells=1000))
+    assert sorted(rows_of(cleaned)) == list(brute_force(rows, 75))
+
+
+def test_words_are_lowered_letter_by_letter_without_python_on_the_executors(spark, monkeypatch):
+    docs = corpus.frame(spark, [(1, "ΟΔΟΣ İz c\nοδοσ\viz\fc d\r\nοδος iz c")])
+    store, plans = type(docs).checkpoint, []
+
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return store(frame)
+
+    monkeypatch.setattr(type(docs), "checkpoint", recording)
+    cleaned = remove_similar_lines(docs, LineSimilarity(rarity_cells=16)).checkpoint()
+    assert rows_of(cleaned) == [(1, "ΟΔΟΣ İz c\nοδος iz c", 3, 1)]
+    assert len(plans) > 1 and not re.findall("EvalPython|InArrow|InPandas", "".join(plans))
+
+
+def test_the_rarity_table_is_not_copied_into_rows(spark):
+    texts = corpus.frame(spark, [(1, "a b")]).toDF("key", "text")
+    assert "AS levels" not in physical_plan(word_sets.word_sets(texts, 75, 16))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(5, "a b c\na b c"), (5, "a b c\na b c"), (None, "z\nc b a d"), (6, None)]
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
