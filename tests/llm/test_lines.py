@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import physical_plan, rows_of
-from touchline.llm import lines, word_sets
+from touchline.llm import lines, prefix_join, word_sets
 from touchline.llm.lines import LineSimilarity, remove_similar_lines
 from touchline.llm.tasks import map_batches
 
@@ -90,6 +90,29 @@ def test_a_crowd_without_likely_partners_needs_one_pair_for_each_line(spark, mon
     assert sum(compared) == len(rows) - 1
 
 
+@pytest.mark.parametrize(("members", "readings"), [(40, 1), (600, 2)])
+def test_only_a_large_crowd_is_worth_reading_the_texts_once_more(
+    spark, monkeypatch, members, readings
+):
+    shared = " ".join(f"w{number}" for number in range(40))
+    texts = [f"{shared} own{number}" for number in range(members)]
+    texts += [" ".join(f"w{line}.{number}" for number in range(40)) for line in range(100)]
+    rows = list(enumerate([*texts, f"{texts[-1]} more"]))
+    verify, calls = lines._verified, []
+    monkeypatch.setattr(lines, "_verified", lambda *x: calls.append(1) or verify(*x))
+    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(rarity_cells=1))
+    assert sorted(rows_of(cleaned)) == list(brute_force(rows, 75))
+    assert len(calls) == readings
+
+
+def test_lines_settled_by_likely_partners_still_remove_later_ones(spark, monkeypatch):
+    monkeypatch.setattr(prefix_join, "_BREAK_EVEN_PAIRS", 0)
+    monkeypatch.setattr(prefix_join, "_LEAST_CROWD", 8)
+    rows = [*variants(), (-(1 << 63), "p q\n \t\v\f\r\n\xa0"), ((1 << 63) - 1, "\xa0\n\v\nq p")]
+    cleaned = remove_similar_lines(corpus.frame(spark, rows), LineSimilarity(75, 1, 25))
+    assert sorted(rows_of(cleaned)) == list(brute_force(rows, 75))
+
+
 def test_no_match_is_lost_to_rough_word_counts_or_a_false_closest_partner(spark, monkeypatch):
     closest = lines.closest_partners
 
